@@ -1,0 +1,76 @@
+"""What reports start from. A sale is an order line whose order has a header.
+
+These views join on the narrow natural ids and bring in only the dimensions that a report asks for. Their
+attributes equal those of the wide table, which a report can also be given instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmill.functions.dates import in_year
+from starmill.functions.text import case_label
+from starmill.marts.dimensions import NO_STATUS, ORDER_STATUSES
+from starmill.marts.facts import REVENUE
+from starmill.marts.star import Star
+from starmill.operators.columns import require_columns
+from starmill.operators.joins import Lookup, join_aggregate, join_lookups
+
+# For each dimension: the column of a sale that refers to it, then its natural key and other attributes.
+_DIMENSIONS = {
+    "dim_product": (
+        "sold_productid",
+        ("productid", "product_name", "productnumber", "color", "class", "product_subcategory_name", "product_category_name"),
+    ),
+    "dim_customer": ("buyer_id", ("customerid", "businessentityid", "fullname", "storebusinessentityid", "storename")),
+    "dim_credit_card": ("paid_with", ("creditcardid", "cardtype")),
+    "dim_address": ("shipped_to", ("addressid", "city_name", "state_name", "country_name")),
+}
+
+
+def orders(star: Star, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
+    """The order headers, of one `year` if given, with `date_day`, the status and the wanted `attributes`.
+
+    `buyer_id` is the customer id as written on the order; `customerid` is null unless that customer is known.
+    """
+    headers = star["salesorderheader"]
+    if year is not None:
+        headers = headers.where(in_year("orderdate", year))
+    headers = headers.selectExpr(
+        "salesorderid",
+        "date(orderdate) AS date_day",
+        "customerid AS buyer_id",
+        "creditcardid AS paid_with",
+        "shiptoaddressid AS shipped_to",
+        "status AS order_status",
+    )
+    if "order_status_name" in attributes:
+        headers = headers.withColumn("order_status_name", case_label("order_status", ORDER_STATUSES, NO_STATUS))
+    return _describe(headers, star, attributes)
+
+
+def sales(star: Star, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
+    """One row per sale: `sold_productid`, `orderqty` and `revenue`, with its order's columns and `attributes`."""
+    lines = star["salesorderdetail"].selectExpr("salesorderid", "productid AS sold_productid", "orderqty", f"{REVENUE} AS revenue")
+    described = _describe(lines.join(orders(star, attributes, year), "salesorderid"), star, attributes)
+    require_columns(described, attributes, "attributes")
+    return described
+
+
+def order_sales(star: Star, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
+    """One row per order that has lines, with their `revenue`, `units` and `line_count`."""
+    totals = (F.expr(f"sum({REVENUE}) AS revenue"), F.expr("sum(orderqty) AS units"), F.expr("count(*) AS line_count"))
+    return join_aggregate(orders(star, attributes, year), star["salesorderdetail"], "salesorderid", *totals, how="inner")
+
+
+def _describe(rows: DataFrame, star: Star, attributes: Sequence[str]) -> DataFrame:
+    """Add those of `attributes` that are still lacking and that a dimension of `rows` has."""
+    present, lookups = rows.columns, []
+    for dimension, (foreign_key, offered) in _DIMENSIONS.items():
+        wanted = [name for name in offered if name in attributes and name not in present]
+        if wanted and foreign_key in present:
+            lookups.append(Lookup(star[dimension].selectExpr(f"{offered[0]} AS id", *wanted), foreign_key, "id"))
+    return join_lookups(rows, lookups)
