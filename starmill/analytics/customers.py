@@ -12,6 +12,7 @@ from starmill.operators.joins import join_summary
 from starmill.runtime import checkpoint
 
 _FEATURES = ("log1p(recency_days)", "log1p(order_count)", "log1p(greatest(total_due, 0))")
+_CONSTANT_BELOW = 1e-12
 
 
 def card_sharing_groups(headers: DataFrame) -> DataFrame:
@@ -50,11 +51,13 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
     """Add `segment`, from k-means on the standardised logarithms of the habits. Segment 1 spends least."""
     habits = checkpoint(habits)
     moments = habits.selectExpr(*(f"struct(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES)).first()
-    if moments[0][0] is None:
-        return habits.withColumn("segment", F.lit(1))
     features = [
-        (F.expr(feature) - mean) / spread if spread > 1e-12 else F.lit(0.0) for feature, (mean, spread) in zip(_FEATURES, moments)
+        (F.expr(feature) - mean) / spread
+        for feature, (mean, spread) in zip(_FEATURES, moments)
+        if spread and spread > _CONSTANT_BELOW
     ]
+    if not features:
+        return habits.withColumn("segment", F.lit(1))
     points = habits.select(array_to_vector(F.array(*features)).alias("features"))
     centres = sorted(KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters(), key=lambda centre: centre[-1])
     distances = F.array(*(sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres))

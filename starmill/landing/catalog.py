@@ -23,6 +23,16 @@ _LEFTOVERS = (".tmp", ".bak")
 _LEVELS = ("namespace", "table", "run_date", "batch_id")
 
 
+def landed_tables(lake: Lake) -> list[tuple[str, str]]:
+    """Namespace and name of every table that has a folder in the landing zone."""
+    return [
+        (namespace.removeprefix("namespace="), table.removeprefix("table="))
+        for namespace in lake.root.subfolders(LANDING_ZONE)
+        for table in lake.root.subfolders(f"{LANDING_ZONE}/{namespace}")
+        if namespace.startswith("namespace=") and table.startswith("table=")
+    ]
+
+
 def list_batches(lake: Lake, namespace: str | None = None, table: str | None = None, since: str | None = None) -> FileSet:
     """The batch folders, even empty ones, and all they hold. Folders outside the filters are never opened.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,10 @@ def load_set(lake: Lake, folder: str, pattern: str = "*.csv") -> FileSet:
 
     A link follows its file through compression, and lapses once the file's batch has been purged.
     """
-    found = lake.list(f"{LOAD_ZONE}/{folder}", depth=1, refine=lambda entry, root=lake.root: _follow_link(root, entry))
-    files = found.files(pattern).select("name", "coalesce(target, path) AS path", "size", "target IS NOT NULL AS is_link")
+    found = lake.list(f"{LOAD_ZONE}/{folder}", depth=1, refine=partial(_follow_link, lake.root))
+    files = found.files(pattern).select(
+        "coalesce(target, path) AS path", "name", "is_dir", "size", "target IS NOT NULL AS is_link"
+    )
     return files.transform(lambda entries: last_wins(entries, ["name"], ["is_link"]))
 
 

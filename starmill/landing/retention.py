@@ -57,13 +57,17 @@ def plan_retention(batches: DataFrame, now: datetime, policy: RetentionPolicy =
     return ranked.withColumns({"is_protected": is_protected, "action": action}).drop("recency")
 
 
-def clean_landing(lake: Lake, now: datetime, policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
+def clean_landing(
+    lake: Lake, now: datetime, policy: RetentionPolicy = RetentionPolicy(), dry_run: bool = False
+) -> DataFrame:
     """Carry out the retention plan and return it. Running again finishes what a stopped run left.
 
     A plain file is retired only once its gzip file is complete. One that was delivered with a gzip twin stays.
     """
     contents = list_batches(lake)
     plan = checkpoint(plan_retention(summarize_batches(contents), now, policy))
+    if dry_run:
+        return plan
     planned = contents.transform(lambda entries: entries.join(plan.select("batch_path", "action"), "batch_path"))
     identity = ("path", "is_dir", "modified_at")
     plain = planned.where("action = 'compress' AND is_data AND endswith(name, '.csv')").select(*identity)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.ingest.loader import merge_files, raw_table, snapshot_table
 from starmill.ingest.specs import Specs, TableSpec
-from starmill.landing.catalog import TABLE, TIME_ORDER, distinct_parts, list_batches, summarize_batches
+from starmill.landing.catalog import TABLE, TIME_ORDER, distinct_parts, landed_tables, list_batches, summarize_batches
 from starmill.landing.lake import Lake, table_folder
 from starmill.landing.promote import report_missing_parts, reset_load_sets
 from starmill.runtime import run_concurrently
@@ -33,14 +33,14 @@ def replay(
     A table takes one merge however many batches it has, read straight from the landing zone in time order.
     It is not emptied first: keys that the batches lack stay. Returns, by spec, the rows that were supplied.
     """
-    contents = list_batches(lake, namespace, table, since)
-    folder = F.format_string(table_folder("%s", "%s"), *TABLE)
-    landed = {name for (name,) in contents.entries.select(folder).distinct().collect()}
-    chosen = [spec for spec in specs.values() if spec.folder in landed]
+    landed = [found for found in landed_tables(lake) if namespace in (None, found[0]) and table in (None, found[1])]
+    chosen = [spec for found in landed if (spec := specs.find(*found))]
+    for found in landed:
+        if not specs.find(*found):
+            logger.warning("skipping %s, which has no spec", table_folder(*found))
     folders = [spec.folder for spec in chosen]
-    for skipped in sorted(landed.difference(folders)):
-        logger.warning("skipping %s, which has no spec", skipped)
-    contents = contents.where(folder.isin(folders))
+    folder = F.format_string(table_folder("%s", "%s"), *TABLE)
+    contents = list_batches(lake, namespace, table, since).where(folder.isin(folders))
     report_missing_parts(summarize_batches(contents))
 
     def replay_table(spec: TableSpec) -> tuple[str, DataFrame | None]:

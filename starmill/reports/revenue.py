@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import money_total
 from starmill.marts.facts import LINE_KEY, REVENUE
 from starmill.operators.ordering import number_rows, top_k
-from starmill.runtime import written
+from starmill.runtime import checkpoint, written
 from starmill.storage import Folder
 
 GEOGRAPHY = ("country_name", "state_name", "city_name")
 
+# A double keeps 15 digits, of which money uses four for its decimals.
+_EXACT_AS_DOUBLE_BELOW = 10**11
+
 
 def revenue_by(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """`revenue` and `line_count` for each combination of the `by` columns."""
@@ -57,16 +60,29 @@ def bought_again(sales: DataFrame) -> DataFrame:
     )
 
 
-def revenue_quantiles(sales: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.001) -> DataFrame:
-    """Per category, the line revenues at about these percentiles, each within `rank_error` of its true rank."""
-    fractions = [percent / 100 for percent in percents]
-    summary = (
-        sales.dropna(subset="revenue")
-        .groupBy(F.col("product_category_name").alias("category"))
-        .agg(F.count("*").alias("line_count"), F.percentile_approx("revenue", fractions, round(1 / rank_error)).alias("revenues"))
+def revenue_quantiles(
+    sales: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
+    """Per category, the line revenues at about these percentiles, each within `rank_error` of its true rank.
+
+    Spark's sketch holds doubles. Should a quantile have more digits than those keep, a second pass finds the
+    revenue that it stands for.
+    """
+    revenues = sales.selectExpr("product_category_name AS category", "revenue").dropna(subset="revenue")
+    sketched = F.percentile_approx("revenue", [percent / 100 for percent in percents], round(1 / rank_error))
+    quantiles = checkpoint(
+        revenues.groupBy("category")
+        .agg(F.count("*").alias("line_count"), sketched.alias("revenues"))
+        .select("category", "line_count", F.posexplode("revenues").alias("index", "revenue"))
+        .select("category", F.lit(list(percents))[F.col("index")].alias("percent"), "line_count", "revenue")
     )
-    quantiles = summary.select("category", "line_count", F.posexplode("revenues").alias("index", "revenue"))
-    return quantiles.select("category", F.lit(list(percents))[F.col("index")].alias("percent"), "line_count", "revenue")
+    inexact = F.abs("revenue") >= _EXACT_AS_DOUBLE_BELOW
+    if quantiles.where(inexact).isEmpty():
+        return quantiles
+    as_sketched = F.expr("struct(category, double(revenue) AS rounded) AS as_sketched")
+    real = revenues.where(inexact).groupBy(as_sketched).agg(F.min("revenue").alias("real"))
+    restored = quantiles.select("*", as_sketched).join(real, "as_sketched", "left")
+    return restored.selectExpr("category", "percent", "line_count", "coalesce(real, revenue) AS revenue")
 
 
 def export_by_revenue(lines: DataFrame, headers: DataFrame, folder: Folder) -> DataFrame:

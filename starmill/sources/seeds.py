@@ -47,3 +47,9 @@ def load_seeds(warehouse: Warehouse, folder: Folder, names: Iterable[str] = tupl
         return name, warehouse.store(SEED_SCHEMAS[name], name, typed)
 
     return dict(run_concurrently(warehouse.spark, load, names))
+
+
+def stored_seeds(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The source tables that have been loaded so far, by name."""
+    tables = {name: warehouse.table(schema, name) for name, schema in SEED_SCHEMAS.items()}
+    return {name: table.read() for name, table in tables.items() if table.exists()}

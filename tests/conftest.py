@@ -50,3 +50,20 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            changed.append((name, spark.conf.get(name, None)))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, before in reversed(changed):
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
