@@ -71,9 +71,13 @@ def csv_line(fields: Column, fmt: CsvFormat) -> Column:
         enclosed = F.concat(quote, F.replace(field, quote, F.lit(fmt.quote * 2)), quote)
         return F.when(field.rlike(special), enclosed).otherwise(field)
 
-    line = F.array_join(F.transform(fields, written), fmt.delimiter)
-    # A lone empty field would otherwise be an empty line, which is no record.
-    return F.concat(F.when(fields == F.array(F.lit("")), fmt.quote * 2).otherwise(line), F.lit("\n"))
+    line = (
+        F.when(F.array_join(fields, "").rlike(special), F.array_join(F.transform(fields, written), fmt.delimiter))
+        # A lone empty field would otherwise be an empty line, which is no record.
+        .when(fields == F.array(F.lit("")), fmt.quote * 2)
+        .otherwise(F.array_join(fields, fmt.delimiter))
+    )
+    return F.concat(line, F.lit("\n"))
 
 
 def _head_records(fmt: CsvFormat, root: Folder, file: dict) -> list[dict]:

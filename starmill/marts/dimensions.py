@@ -19,6 +19,18 @@ NO_STATUS = "no_status"
 # 52 whole weeks: the same weekday a year earlier.
 YEAR_OVER_YEAR_DAYS = 364
 
+# What the calendar says about each `date_day`. Monday is the first day of the week.
+DAY_ATTRIBUTES = {
+    "prior_date_day": "date_day - 1",
+    "next_date_day": "date_day + 1",
+    "prior_year_date_day": "add_months(date_day, -12)",
+    "prior_year_over_year_date_day": f"date_day - {YEAR_OVER_YEAR_DAYS}",
+    "day_of_week": "weekday(date_day) + 1",
+    "day_of_week_name": "date_format(date_day, 'EEEE')",
+    "day_of_month": "day(date_day)",
+    "day_of_year": "dayofyear(date_day)",
+}
+
 
 def product_dimension(product: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every product with the names of its subcategory and category."""
@@ -91,17 +103,8 @@ def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
 
 def _calendar(span: DataFrame) -> DataFrame:
     days = span.where("first_day <= last_day").selectExpr("explode(sequence(first_day, last_day)) AS date_day")
-    return days.select(surrogate_key("date_day").alias("date_key"), "date_day").selectExpr(
-        "*",
-        "date_day - 1 AS prior_date_day",
-        "date_day + 1 AS next_date_day",
-        "add_months(date_day, -12) AS prior_year_date_day",
-        f"date_day - {YEAR_OVER_YEAR_DAYS} AS prior_year_over_year_date_day",
-        "weekday(date_day) + 1 AS day_of_week",
-        "date_format(date_day, 'EEEE') AS day_of_week_name",
-        "day(date_day) AS day_of_month",
-        "dayofyear(date_day) AS day_of_year",
-    )
+    keyed = days.select(surrogate_key("date_day").alias("date_key"), "date_day")
+    return keyed.selectExpr("*", *(f"{formula} AS {name}" for name, formula in DAY_ATTRIBUTES.items()))
 
 
 def _two_levels(code_lists: DataFrame, child_list: str, parent_list: str, child_name: str, parent_name: str) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.joins import join_aggregate
+from starmill.operators.joins import join_aggregate, join_unique
+from starmill.operators.skew import hot_values
 from starmill.tables.merges import merge_increment
 from starmill.tables.table import Table
 
 # A line's revenue is before its discount.
 REVENUE = "unitprice * orderqty"
 LINE_KEY = ("salesorderid", "salesorderdetailid")
+MEASURES = ("unitprice", "orderqty", "revenue")
 
 # What the sales fact needs of a header and of a line.
 HEADER_COLUMNS = ("salesorderid", "customerid", "creditcardid", "shiptoaddressid", "status", "orderdate")
@@ -24,20 +28,35 @@ LINE_COLUMNS = (*LINE_KEY, "productid", "unitprice", "orderqty")
 ORDERS_PER_PART = 10_000_000
 
 
+class Relationship(NamedTuple):
+    """`fact_key` of the sales fact is the hash of `natural_key` and refers to `key` of `dimension`."""
+
+    fact_key: str
+    natural_key: str
+    dimension: str
+    key: str
+
+
+RELATIONSHIPS = (
+    Relationship("product_key", "productid", "dim_product", "product_key"),
+    Relationship("customer_key", "customerid", "dim_customer", "customer_key"),
+    Relationship("creditcard_key", "creditcardid", "dim_credit_card", "creditcard_key"),
+    Relationship("ship_address_key", "shiptoaddressid", "dim_address", "address_key"),
+    Relationship("order_status_key", "status", "dim_order_status", "order_status_key"),
+    Relationship("order_date_key", "date(orderdate)", "dim_date", "date_key"),
+)
+
+
 def sales_fact(lines: DataFrame, headers: DataFrame, extra_line_columns: Sequence[str] = ()) -> DataFrame:
     """One row per line whose order has a header.
 
     Keys are hashed rather than looked up, and only after the join, so the shuffle carries narrow ids.
     """
-    joined = lines.select(*LINE_COLUMNS, *extra_line_columns).join(headers.select(*HEADER_COLUMNS), "salesorderid")
-    return joined.select(
+    hot_orders = hot_values(lines, "salesorderid")
+    lines, headers = lines.select(*LINE_COLUMNS, *extra_line_columns), headers.select(*HEADER_COLUMNS)
+    return join_unique(lines, headers, ["salesorderid"], hot=hot_orders).select(
         surrogate_key(*LINE_KEY).alias("sales_key"),
-        surrogate_key("productid").alias("product_key"),
-        surrogate_key("customerid").alias("customer_key"),
-        surrogate_key("creditcardid").alias("creditcard_key"),
-        surrogate_key("shiptoaddressid").alias("ship_address_key"),
-        surrogate_key("status").alias("order_status_key"),
-        surrogate_key(F.to_date("orderdate")).alias("order_date_key"),
+        *(surrogate_key(F.expr(link.natural_key)).alias(link.fact_key) for link in RELATIONSHIPS),
         *LINE_KEY,
         "unitprice",
         "orderqty",
@@ -48,8 +67,9 @@ def sales_fact(lines: DataFrame, headers: DataFrame, extra_line_columns: Sequenc
 
 def refresh_sales_fact(table: Table, lines: DataFrame, headers: DataFrame, orders_per_part: int = ORDERS_PER_PART) -> None:
     """Bring a stored fact of each line's latest version up to date, from the lines modified since the last run."""
-    fact = sales_fact(lines, headers, ["modifieddate"])
-    merge_increment(table, fact, LINE_KEY, "modifieddate", partition=f"salesorderid div {orders_per_part}")
+    as_fact = partial(sales_fact, headers=headers, extra_line_columns=["modifieddate"])
+    changes = lines.select(*LINE_COLUMNS, "modifieddate")
+    merge_increment(table, changes, LINE_KEY, "modifieddate", as_fact, partition=f"salesorderid div {orders_per_part}")
 
 
 def order_fact(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -8,98 +8,61 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.marts import dimensions
-from starmill.marts.facts import sales_fact
-from starmill.operators.joins import Lookup, join_lookups
+from starmill.marts.facts import LINE_KEY, RELATIONSHIPS, sales_fact
+from starmill.marts.sales import wide_sales
 from starmill.quality.checks import ColumnTests
 from starmill.sources.extracts import Extracts, Sources
 
 MARTS_SCHEMA = "marts"
 
-
-class Relationship(NamedTuple):
-    """`fact_key` of the sales fact refers to `key` of `dimension`."""
-
-    fact_key: str
-    dimension: str
-    key: str
+_LINE_FIELDS = (*LINE_KEY, "unitprice", "orderqty")
 
 
 class Model(NamedTuple):
-    """`build` takes the tables named by `inputs`, which are sources or other models."""
+    """`build` picks the sources and the other models that it needs from the star."""
 
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
+    build: Callable[[Sources], DataFrame]
     tests: ColumnTests
 
 
-RELATIONSHIPS = (
-    Relationship("product_key", "dim_product", "product_key"),
-    Relationship("customer_key", "dim_customer", "customer_key"),
-    Relationship("creditcard_key", "dim_credit_card", "creditcard_key"),
-    Relationship("ship_address_key", "dim_address", "address_key"),
-    Relationship("order_status_key", "dim_order_status", "order_status_key"),
-    Relationship("order_date_key", "dim_date", "date_key"),
-)
-DIMENSIONS = tuple(relationship.dimension for relationship in RELATIONSHIPS)
-_FOREIGN_KEYS = tuple(relationship.fact_key for relationship in RELATIONSHIPS)
-_LINE_FIELDS = ("salesorderid", "salesorderdetailid", "unitprice", "orderqty")
-
-
-def wide_sales(fact: DataFrame, *dimension_tables: DataFrame) -> DataFrame:
-    """The fact with the attributes of its `DIMENSIONS` in place of their keys. It keeps every row of the fact."""
-    lookups = [Lookup(table, link.fact_key, link.key) for table, link in zip(dimension_tables, RELATIONSHIPS, strict=True)]
-    return join_lookups(fact, lookups).drop(*_FOREIGN_KEYS)
-
-
 MODELS = {
     "dim_product": Model(
-        dimensions.product_dimension,
-        ("product", "code_lists"),
+        lambda star: dimensions.product_dimension(star["product"], star["code_lists"]),
         ColumnTests(keys=("product_key", "productid"), not_null=("product_name",)),
     ),
     "dim_address": Model(
-        dimensions.address_dimension,
-        ("address", "code_lists"),
+        lambda star: dimensions.address_dimension(star["address"], star["code_lists"]),
         ColumnTests(keys=("address_key", "addressid")),
     ),
     "dim_customer": Model(
-        dimensions.customer_dimension,
-        ("salescustomer", "person", "store"),
+        lambda star: dimensions.customer_dimension(star["salescustomer"], star["person"], star["store"]),
         ColumnTests(keys=("customer_key", "customerid")),
     ),
     "dim_credit_card": Model(
-        dimensions.credit_card_dimension,
-        ("salesorderheader", "creditcard"),
+        lambda star: dimensions.credit_card_dimension(star["salesorderheader"], star["creditcard"]),
         ColumnTests(keys=("creditcardid",), not_null=("creditcard_key", "cardtype")),
     ),
     "dim_order_status": Model(
-        dimensions.order_status_dimension,
-        ("salesorderheader",),
+        lambda star: dimensions.order_status_dimension(star["salesorderheader"]),
         ColumnTests(keys=("order_status_key", "order_status")),
     ),
     "dim_date": Model(
-        dimensions.date_dimension,
-        ("salesorderheader",),
+        lambda star: dimensions.date_dimension(star["salesorderheader"]),
         ColumnTests(keys=("date_key", "date_day")),
     ),
     "fct_sales": Model(
-        sales_fact,
-        ("salesorderdetail", "salesorderheader"),
-        ColumnTests(keys=("sales_key",), not_null=(*_LINE_FIELDS, *_FOREIGN_KEYS)),
-    ),
-    "obt_sales": Model(
-        wide_sales,
-        ("fct_sales", *DIMENSIONS),
-        ColumnTests(keys=("sales_key",), not_null=_LINE_FIELDS),
+        lambda star: sales_fact(star["salesorderdetail"], star["salesorderheader"]),
+        ColumnTests(keys=("sales_key",), not_null=(*_LINE_FIELDS, *(link.fact_key for link in RELATIONSHIPS))),
     ),
+    "obt_sales": Model(wide_sales, ColumnTests(keys=("sales_key",), not_null=_LINE_FIELDS)),
 }
 
 
 class Star(Sources):
-    """Sources and models by name. A model that `given` already holds, say a stored one, is used as it is."""
+    """The `sources` and, planned from them when first asked for, the `MODELS`."""
 
-    def __init__(self, given: Sources):
-        self._given = given
+    def __init__(self, sources: Sources):
+        self._sources = sources
         self._planned: dict[str, DataFrame] = {}
 
     @classmethod
@@ -107,15 +70,14 @@ class Star(Sources):
         return cls(Extracts(spark, data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given or name not in MODELS:
-            return self._given[name]
+        if name not in MODELS:
+            return self._sources[name]
         if name not in self._planned:
-            model = MODELS[name]
-            self._planned[name] = model.build(*(self[needed] for needed in model.inputs))
+            self._planned[name] = MODELS[name].build(self)
         return self._planned[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self._given, *MODELS]))
+        return iter([*self._sources, *MODELS])
 
     def __len__(self) -> int:
-        return len({*self._given, *MODELS})
+        return len(self._sources) + len(MODELS)

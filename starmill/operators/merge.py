@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmill.functions.names import quoted
 from starmill.operators.columns import require_columns
 from starmill.operators.joins import join_summary
+from starmill.operators.skew import hot_values
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -42,8 +43,8 @@ def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """
     if not keys:
         return rows
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*map(quoted, keys)).agg(F.max_by(packed(others), packed(order)).alias("_winner"))
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*map(quoted, keys)).agg(F.max(packed([*order, *rest])).alias("_winner"))
     return winners.selectExpr(*(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns))
 
 
@@ -61,7 +62,7 @@ def superseded(records: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         F.max(F.struct(place.alias("place"), values.alias("values"))).alias("_winner")
     )
     return (
-        join_summary(keyed, winners, keys)
+        join_summary(keyed, winners, keys, hot=hot_values(keyed, *keys))
         .where(place < F.col("_winner.place"))
         .select(*map(quoted, records.columns), (values != F.col("_winner.values")).alias("differs"))
     )

@@ -1,0 +1,74 @@
+"""Finding the join keys that hold a large share of a table, and spreading their rows over many tasks.
+
+Adaptive execution splits a partition only once it is large in compressed bytes, and only in some plans.
+The narrow rows of a hot key compress very well, so they can keep one task busy long before that.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmill.functions.names import column
+
+SALT = "_salt"
+
+# Looking for hot keys takes a job of its own, which a table of up to this size does not repay.
+LEAST_BYTES_SETTING = "spark.starmill.skew.leastBytes"
+DEFAULT_LEAST_BYTES = 16 << 20
+
+# A key is hot if it holds one row in this many, so a column has at most this many hot keys.
+_ONE_IN = 200
+_LEAST_SAMPLE = 1e-4
+
+Key = str | tuple[str, ...]
+# The 64-bit hashes of a key's hot values. A collision merely salts a key that did not need it.
+HotValues = Sequence[int]
+
+
+def find_hot_keys(rows: DataFrame, *keys: Key) -> defaultdict[Key, HotValues]:
+    """The hot values of each key, null included, from one sample of `rows`, which should be a plain scan.
+
+    The sample only decides how work is spread. It never changes a result.
+    """
+    hot = defaultdict(list)
+    least_bytes = int(rows.sparkSession.conf.get(LEAST_BYTES_SETTING, str(DEFAULT_LEAST_BYTES)))
+    size = _estimated_bytes(rows) if keys else 0
+    if size <= least_bytes:
+        return hot
+    hashes = F.array(*(F.xxhash64(*map(column, [key] if isinstance(key, str) else key)) for key in keys))
+    sample = rows.sample(min(max(DEFAULT_LEAST_BYTES / 8 / size, _LEAST_SAMPLE), 1.0), seed=0)
+    counts = sample.select(F.posexplode(hashes).alias("key", "value")).groupingSets([["key", "value"], ["key"]], "key", "value").count()
+    commonest = counts.orderBy(F.desc("count")).take(len(keys) * (_ONE_IN + 1))
+    for key, value, count in commonest:
+        if value is not None and count * _ONE_IN >= commonest[0]["count"]:
+            hot[keys[key]].append(value)
+    return hot
+
+
+def hot_values(rows: DataFrame, *key_columns: str) -> HotValues:
+    """`find_hot_keys` for a single key."""
+    return find_hot_keys(rows, key_columns)[key_columns]
+
+
+def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotValues) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with `SALT` as one more key. `table` has one row per key and repeats the hot ones.
+
+    A hot row's salt is the task that read it. That also splits a pile of exact copies, and a retried task
+    sends its rows the same way again.
+    """
+    spark = rows.sparkSession
+    salts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    is_hot = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(list(hot))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
+        table.withColumn(SALT, F.explode(every_salt)),
+    )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import ChainMap, Counter
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from starmill.marts.sales import widen_fact
 from starmill.marts.star import MARTS_SCHEMA, MODELS, Star
 from starmill.operators.columns import union_by_name
 from starmill.quality.checks import CheckResult, run_checks
@@ -15,6 +16,8 @@ from starmill.runtime import run_concurrently
 from starmill.sources.extracts import Sources
 from starmill.tables.warehouse import Warehouse
 
+_WIDE_TABLE = "obt_sales"
+
 
 class Build(NamedTuple):
     """The tables that a build stored, and how their tests came out."""
@@ -52,19 +55,13 @@ def build_star(warehouse: Warehouse, sources: Sources, models: Iterable[str] | N
     unknown = [name for name in chosen if name not in MODELS]
     if unknown:
         raise KeyError(f"unknown models {unknown}; there are {list(MODELS)}")
-    inputs = {
-        name: warehouse.table(MARTS_SCHEMA, name)
-        for model in chosen
-        for name in MODELS[model].inputs
-        if name in MODELS and name not in chosen
-    }
-    reused = {name: table.read() for name, table in inputs.items() if table.exists()}
-    chosen += [name for name in inputs if name not in reused]
-
-    stored: dict[str, DataFrame] = {}
-    star = Star(ChainMap(stored, reused, sources))
-    from_models = [name for name in chosen if MODELS.keys() & MODELS[name].inputs]
-    for wave in ([name for name in chosen if name not in from_models], from_models):
-        tables = run_concurrently(warehouse.spark, lambda name: warehouse.store(MARTS_SCHEMA, name, star[name]), wave)
-        stored.update(zip(wave, tables))
+    tables = {name: warehouse.table(MARTS_SCHEMA, name) for name in MODELS}
+    parts_of_star = [name for name in MODELS if name != _WIDE_TABLE]
+    rebuilt = [name for name in parts_of_star if name in chosen or (_WIDE_TABLE in chosen and not tables[name].exists())]
+    star = Star(sources)
+    run_concurrently(warehouse.spark, lambda name: tables[name].replace(star[name]), rebuilt)
+    if _WIDE_TABLE in chosen:
+        tables[_WIDE_TABLE].replace(widen_fact({name: tables[name].read() for name in parts_of_star}))
+        rebuilt.append(_WIDE_TABLE)
+    stored = {name: tables[name].read() for name in rebuilt}
     return Build(stored, run_checks(stored, {name: MODELS[name].tests for name in stored}))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.functions.dates import GRAINS
 from starmill.functions.keys import NULL_KEY
 from starmill.landing.lake import unpack_lake
+from starmill.marts.sales import order_sales, sales
 from starmill.marts.star import Star
 from starmill.operators.columns import apply_types
 from starmill.reports import dashboard, periods, revenue, trends
-from starmill.reports.sales import order_sales, sales
 from starmill.runtime import parse_schema, scratch_folder
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.csv_scan import scan_csv

@@ -28,8 +28,10 @@ from starmill.storage import GZIP_SUFFIX, Folder
 # The struct that says where a record comes from: the carried file columns, then `record_no`.
 SOURCE = "_source"
 
+# Unless this is set, ranges are sized within the two bounds so that every core gets a few.
 RANGE_BYTES_SETTING = "spark.starmill.csv.rangeBytes"
-DEFAULT_RANGE_BYTES = 32 << 20
+_LEAST_RANGE_BYTES = 4 << 20
+_MOST_RANGE_BYTES = 32 << 20
 _NOWHERE = 1 << 62
 
 
@@ -112,12 +114,16 @@ def _byte_ranges(files: FileSet, fmt: CsvFormat) -> FileSet:
     Whether a range starts inside a quoted field depends on all that precedes it. So every range is first
     traced under both assumptions, in parallel, and running sums over the ranges pick the true one.
     """
-    step = int(files.entries.sparkSession.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
-    if files.largest_bytes <= step or not fmt.splittable:
+    spark = files.entries.sparkSession
+    fitting = min(max(files.total_bytes // (4 * spark.sparkContext.defaultParallelism), _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
+    step = int(spark.conf.get(RANGE_BYTES_SETTING, str(fitting)))
+    # Tracing reads a file a second time, which only pays for one that is much larger than a range.
+    whole_up_to = 2 * step
+    if files.largest_bytes <= whole_up_to or not fmt.splittable:
         return files.select("*", "0L AS start", f"{_NOWHERE} AS stop", "false AS in_quotes", "0L AS records_before")
 
     earlier = Window.partitionBy(*files.entries.columns).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    last_byte = f"if(endswith(path, '{GZIP_SUFFIX}'), 0, greatest(size - 1, 0))"
+    last_byte = f"if(size <= {whole_up_to} OR endswith(path, '{GZIP_SUFFIX}'), 0, size - 1)"
     ranges = files.select("*", f"explode(sequence(0L, {last_byte}, {step}L)) AS start").select(
         "*", f"if(start + {step} > {last_byte}, {_NOWHERE}, start + {step}) AS stop"
     )

@@ -2,44 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.casts import cast_matching
 from starmill.functions.names import column
+from starmill.functions.text import matches
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.csv_headers import count_headings, united_fields
 from starmill.sources.csv_scan import SOURCE, scan_csv
 from starmill.sources.listing import FileSet
 
+# Zero-padded codes are no numbers.
 _WHOLE = "[+-]?(?:0|[1-9][0-9]*)"
+_FRACTIONAL = rf"(?:{_WHOLE}(?:\.[0-9]*)?|[+-]?\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = _DATE + r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
 
-# Types in order of preference, with how their values are spelled. Zero-padded codes stay text, and so do
-# whole numbers too long for a bigint or for a double's 15 exact digits.
-_SPELLINGS = {
-    "boolean": "(?i)true|false",
-    "int": _WHOLE,
-    "bigint": _WHOLE,
-    "double": rf"(?![+-]?[0-9]{{16,}}\z)(?:{_WHOLE}(?:\.[0-9]*)?|[+-]?\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?",
-}
+_TYPES_BY_PREFERENCE = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
 def infer_types(text_rows: DataFrame) -> dict[str, str]:
-    """For each column, the first type that fits every value, found in one pass. All-null columns stay text."""
-    fitting = [
-        F.coalesce(
-            *(
-                F.when(F.count(cast_matching(name, spelling, type_name)) == F.nullifzero(F.count(column(name))), type_name)
-                for type_name, spelling in _SPELLINGS.items()
-            ),
-            F.lit("string"),
-        )
-        for name in text_rows.columns
-    ]
-    return dict(zip(text_rows.columns, text_rows.agg(F.array(*fitting)).first()[0]))
+    """For each column, the narrowest type that holds every value, found in one pass. All-null columns stay text."""
+    common = text_rows.agg(F.array(*(F.bit_and(_fitting_types(name)) for name in text_rows.columns))).first()[0]
+    return {
+        name: next((type_name for type_name in _TYPES_BY_PREFERENCE if (bits or 0) & _bits(type_name)), "string")
+        for name, bits in zip(text_rows.columns, common)
+    }
 
 
 def scan_inferred(files: FileSet, fmt: CsvFormat) -> DataFrame:
@@ -47,3 +36,27 @@ def scan_inferred(files: FileSet, fmt: CsvFormat) -> DataFrame:
     text_rows = scan_csv(files, united_fields(count_headings(files, fmt, ["name"])), fmt, carry=[]).drop(SOURCE)
     types = infer_types(text_rows) if text_rows.columns else {}
     return text_rows.select(*(column(name).cast(type_name).alias(name) for name, type_name in types.items()))
+
+
+def _bits(*type_names: str) -> int:
+    return sum(1 << _TYPES_BY_PREFERENCE.index(type_name) for type_name in type_names)
+
+
+def _fitting_types(name: str) -> Column:
+    """One bit for each type that holds the value without loss; null for null."""
+    text = column(name)
+    number = text.try_cast("bigint")
+    as_whole_number = (
+        F.when(number.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(number.between(-(2**53), 2**53), _bits("bigint", "double"))
+        .when(number.isNotNull(), _bits("bigint"))
+        .otherwise(0)
+    )
+    return (
+        F.when(text >= "A", F.when(matches(text, "(?i)true|false"), _bits("boolean")).otherwise(0))
+        .when(matches(text, _WHOLE), as_whole_number)
+        .when(matches(text, _FRACTIONAL), _bits("double"))
+        .when(cast_matching(text, _DATE, "date").isNotNull(), _bits("date", "timestamp_ntz"))
+        .when(cast_matching(text, _TIME, "timestamp_ntz").isNotNull(), _bits("timestamp_ntz"))
+        .when(text.isNotNull(), 0)
+    )

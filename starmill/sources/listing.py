@@ -28,8 +28,8 @@ Refine = Callable[[dict], dict | None]
 _ENTRY = "path string, name string, is_dir boolean, size bigint, modified_at timestamp_ntz, target string, unlisted boolean"
 
 # Work is measured in bytes, and opening a file counts like reading _OPEN_COST of them.
-_OPEN_COST = 32 << 10
-_LEAST_TASK_BYTES = 12 << 20
+_OPEN_COST = 12 << 10
+_LEAST_TASK_BYTES = 4 << 20
 _MOST_TASK_BYTES = 128 << 20
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import money_total
 from starmill.marts.facts import HEADER_COLUMNS, LINE_COLUMNS, ORDERS_PER_PART, sales_fact
+from starmill.marts.sales import sales
 from starmill.marts.star import MARTS_SCHEMA, Star
 from starmill.operators.columns import union_by_name
+from starmill.operators.joins import join_unique
 from starmill.operators.merge import last_wins
+from starmill.operators.skew import hot_values
 from starmill.reports.dashboard import CATEGORY, monthly_totals
-from starmill.reports.sales import sales
 from starmill.runtime import staged
 from starmill.sources.extracts import Sources
 from starmill.storage import Folder
@@ -63,7 +65,8 @@ class SalesFactStream(NamedTuple):
             headers = self.headers.read(self.headers.parts_of(lines))
             if not delivery.is_in(self.fact):
                 self.fact.append(sales_fact(lines, headers), delivery.receipt)
-            self.waiting.replace(lines.join(headers, "salesorderid", "left_anti"), properties=delivery.receipt)
+            orphans = join_unique(lines, headers, ["salesorderid"], "left_anti", hot_values(lines, "salesorderid"))
+            self.waiting.replace(orphans, properties=delivery.receipt)
 
 
 def stream_monthly_sales(lines: DataFrame, at_rest: Sources, totals: Table, progress: Folder | str) -> None:

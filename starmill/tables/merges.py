@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,17 +42,18 @@ def merge_into(
     add_columns: bool = False,
     partition: str | None = None,
     properties: Mapping | None = None,
+    stage: bool = True,
 ) -> list[str]:
     """Store `combine(stored rows, load)`, or the load itself if there is no table. Returns the parts written.
 
-    The load is written first. It is thus computed once, and Spark knows its size: a small one is broadcast
-    past the stored rows, which then need no shuffle. `partition` applies when the table is created.
+    With `stage` the load is written first. It is thus computed once, and Spark knows its size: a small one is
+    broadcast past the stored rows, which then need no shuffle. `partition` applies when the table is created.
     """
     if not table.exists():
         table.replace(load, partition, properties)
         return list(table.version().parts)
     schema = evolve_schema(table.version().schema, load.schema, add_columns)
-    with staged(align_columns(load, schema)) as updates:
+    with (staged if stage else nullcontext)(align_columns(load, schema)) as updates:
         parts = table.parts_of(updates)
         table.replace_parts(parts, combine(align_columns(table.read(parts), schema), updates), properties)
     return parts
@@ -79,15 +81,24 @@ def merge_latest(table: Table, records: DataFrame, keys: Sequence[str], order: S
     return merge_into(table, last_wins(records, keys, order), combine, **options)
 
 
-def merge_increment(table: Table, model: DataFrame, keys: Sequence[str], cursor: str, partition: str | None = None) -> None:
-    """Merge only the rows of `model` whose `cursor` is past the greatest one stored; the latest per key wins.
+def merge_increment(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    cursor: str,
+    model: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    partition: str | None = None,
+) -> None:
+    """Take the `changes` whose `cursor` is past the greatest one stored, and merge the `model` of each key's latest.
 
     The mark moves after the merge, so a stop between the two only repeats a merge that changes nothing.
     """
     mark = table.version().properties.get(_HIGH_WATER_MARK)
     if mark is not None:
-        model = model.where(F.col(cursor) > F.lit(mark).cast(model.schema[cursor].dataType))
-        if model.isEmpty():
+        changes = changes.where(F.col(cursor) > F.lit(mark).cast(changes.schema[cursor].dataType))
+    with staged(last_wins(changes, keys, [cursor])) as latest:
+        updates = model(latest)
+        if table.exists() and (latest.isEmpty() or updates.isEmpty()):
             return
-    parts = upsert_into(table, last_wins(model, keys, [cursor]), keys, partition=partition)
+        parts = upsert_into(table, updates, keys, partition=partition, stage=False)
     table.note({_HIGH_WATER_MARK: table.read(parts).agg(F.max(cursor).cast("string")).first()[0]})

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starmill.operators import components
 from starmill.operators.columns import align_columns, long_form, union_by_name
+from starmill.operators.joins import join_unique
 from starmill.operators.merge import current_records, last_wins, replace_by_keys, superseded
 from starmill.operators.ordering import number_rows, rank_within, top_k
+from starmill.operators.skew import LEAST_BYTES_SETTING, hot_values
 from starmill.operators.windows import moving_average
 from starmill.runtime import parse_schema, small_table
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -110,3 +112,17 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join
     )
     rows = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "md5(string(id)) AS value")
     assert "skew=true" in executed_plan(join(rows))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_exact_copies_and_changes_no_row(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(0, 9000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 9000, 2).selectExpr("int(id) AS key", "id * 10 AS value")
+    assert hot_values(rows, "key") == []
+    configure({LEAST_BYTES_SETTING: "0"})
+    hot = hot_values(rows, "key")
+    assert len(hot) == 2
+    joined = join_unique(rows, table, ["key"], how, hot)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000

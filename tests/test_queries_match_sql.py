@@ -10,6 +10,7 @@ from starmill.landing import queries as landing
 from starmill.landing import sql as landing_sql
 from starmill.marts import queries as marts
 from starmill.marts import sql as marts_sql
+from starmill.operators.skew import LEAST_BYTES_SETTING
 from starmill.plans import queries as plans
 from starmill.plans import sql as plans_sql
 from starmill.quality import queries as quality
@@ -89,3 +90,25 @@ def test_weather_log_matches_its_sql_apart_from_the_clock(spark, data_dir):
     log = ingest.weather_ingest(spark, data_dir)
     assert log.where("inserted_at IS NULL").isEmpty()
     assert_matches_sql(log.drop("inserted_at"), data_dir, ingest_sql.WEATHER_LOG)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.warehouse_build,
+        marts.obt_sales,
+        marts.orders_with_weather,
+        reports.revenue_breakdown,
+        reports.sorted_sales_export,
+        ingest.superseded_records,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_salted_plan_for_large_tables_gives_the_same_rows(spark, configure, odd_dir, query):
+    configure({LEAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(query(spark, odd_dir), odd_dir, RESTATED[query])
+
+
+def test_the_wide_table_is_the_same_when_made_from_the_stored_star(spark, data_dir):
+    plans.warehouse_build(spark, data_dir)
+    assert_matches_sql(spark.table("marts.obt_sales"), data_dir, marts_sql.OBT_SALES)
