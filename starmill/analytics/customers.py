@@ -26,7 +26,9 @@ def card_sharing_groups(headers: DataFrame) -> DataFrame:
         .agg(F.min("customerid").alias("first_user"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    members = connected_components(join_summary(payments, shared_cards, ["creditcardid"]).select("customerid", "first_user"))
+    members = connected_components(
+        join_summary(payments, shared_cards, ["creditcardid"]).select("customerid", "first_user")
+    )
     members = members.toDF("customerid", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     customers = headers.select("customerid").dropna().distinct()
@@ -44,7 +46,9 @@ def buying_habits(headers: DataFrame) -> DataFrame:
         F.expr("count(*) AS order_count"),
         F.expr("cast(coalesce(sum(totaldue), 0) AS decimal(38,4)) AS total_due"),
     )
-    return habits.select("customerid", F.datediff(latest_day, "last_day").alias("recency_days"), "order_count", "total_due")
+    return habits.select(
+        "customerid", F.datediff(latest_day, "last_day").alias("recency_days"), "order_count", "total_due"
+    )
 
 
 def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -59,6 +63,10 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
     if not features:
         return habits.withColumn("segment", F.lit(1))
     points = habits.select(array_to_vector(F.array(*features)).alias("features"))
-    centres = sorted(KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters(), key=lambda centre: centre[-1])
-    distances = F.array(*(sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres))
+    centres = sorted(
+        KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters(), key=lambda centre: centre[-1]
+    )
+    distances = F.array(
+        *(sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres)
+    )
     return habits.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))

@@ -29,7 +29,9 @@ class Tastes(NamedTuple):
         for key, effects in (("movie_id", self.movies), ("user_id", self.users)):
             known = join_summary(known, effects, [key], "left", hot[key])
         expected = self.mean + F.expr("coalesce(movie_effect, 0) + coalesce(user_effect, 0)")
-        return known.select(*pairs.columns, F.least(F.greatest(expected, F.lit(LOWEST)), F.lit(HIGHEST)).alias("predicted"))
+        return known.select(
+            *pairs.columns, F.least(F.greatest(expected, F.lit(LOWEST)), F.lit(HIGHEST)).alias("predicted")
+        )
 
 
 def learn_tastes(ratings: DataFrame, damping: float = 3.0) -> Tastes:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.ingest.specs import TableSpec
 from starmill.landing.lake import Lake
 from starmill.landing.promote import load_set
 from starmill.operators.merge import current_records
+from starmill.operators.ordering import number_rows
 from starmill.runtime import run_concurrently
 from starmill.sources.csv_headers import count_headings, united_fields
-from starmill.sources.csv_scan import SOURCE, scan_csv
+from starmill.sources.csv_scan import SOURCE, Field, scan_csv
 from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.listing import FileSet
 from starmill.tables.merges import replace_into, upsert_into
@@ -24,39 +27,50 @@ logger = logging.getLogger(__name__)
 
 RAW_SCHEMA = "raw"
 
+_NAME_ORDER = ("name",)
+_FILE_IDENTITY = ["name", "size", "modified_at"]
+# In a large load each record carries its file's number through the shuffle rather than the file's name.
+_NUMBER_FILES_ABOVE_BYTES = 32 << 20
+
 
 def raw_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     return warehouse.table(RAW_SCHEMA, spec.target)
 
 
 def merge_files(
-    table: Table, files: FileSet, spec: TableSpec, order: Sequence[str] = ("name",), add_columns: bool = False
+    table: Table, files: FileSet, spec: TableSpec, order: Sequence[str] = _NAME_ORDER, add_columns: bool = False
 ) -> DataFrame | None:
     """Merge `files`, taken in `order`, into `table` as one change, and return the rows that they supplied.
 
     All headers are checked before anything is written. A new table gets the union of the headers; an existing
     one gains columns only with `add_columns`. Without any header there is nothing to do and no result.
     """
-    fields = united_fields(count_headings(files, spec.format, order, required=spec.keys))
-    if not fields:
-        logger.info("%s: no files with a header", spec.name)
-        return None
-    records = scan_csv(files, fields, spec.format, carry=order)
-    if spec.load_mode == "replace":
-        merge, load = replace_into, records.drop(SOURCE)
-    else:
-        merge, load = upsert_into, current_records(records, spec.keys, [SOURCE]).drop(SOURCE)
-    with surfacing_bad_files():
-        merge(table, load, spec.keys, add_columns=add_columns, partition=spec.partition)
-    return load
+    fields = _checked_fields(files, spec, order)
+    return _merge(table, files, spec, fields, order, add_columns) if fields else None
 
 
 def ingest_table(
     lake: Lake, warehouse: Warehouse, spec: TableSpec, add_columns: bool = False, snapshot_day: str | None = None
 ) -> Table:
-    """Merge a feed's load set into its raw table, and save a snapshot if a day is given. Twice equals once."""
-    table = raw_table(warehouse, spec)
-    merge_files(table, load_set(lake, spec.folder, spec.filename_glob), spec, add_columns=add_columns)
+    """Merge a feed's load set into its raw table, and save a snapshot if a day is given.
+
+    The result is always that of merging the whole load set. But the table remembers which files it has taken,
+    so unless something else has changed it, reading starts at the first new or altered file in name order.
+    """
+    table, files = raw_table(warehouse, spec), load_set(lake, spec.folder, spec.filename_glob)
+    taken = Table(lake.spark, table.folder / "_files_taken")
+    fields = _checked_fields(files, spec, _NAME_ORDER)
+
+    def circumstances() -> dict:
+        return {"table_version": table.version().number, "settings": repr((spec, add_columns, sorted(fields)))}
+
+    pending = files
+    if spec.load_mode == "upsert" and taken.version().properties == circumstances():
+        first_new = files.entries.join(taken.read(), _FILE_IDENTITY, "left_anti").agg(F.min("name")).first()[0]
+        pending = first_new and files.where(F.col("name") >= first_new)
+    if fields and pending:
+        _merge(table, pending, spec, fields, _NAME_ORDER, add_columns)
+        taken.replace(files.entries.select(_FILE_IDENTITY), properties=circumstances())
     if snapshot_day:
         snapshot_table(lake, warehouse, spec, snapshot_day)
     return table
@@ -72,3 +86,25 @@ def snapshot_table(lake: Lake, warehouse: Warehouse, spec: TableSpec, day: str)
     table = raw_table(warehouse, spec)
     if table.exists():
         lake.snapshots.export(spec.target, table.read(), day)
+
+
+def _checked_fields(files: FileSet, spec: TableSpec, order: Sequence[str]) -> list[Field]:
+    fields = united_fields(count_headings(files, spec.format, order, required=spec.keys))
+    if not fields:
+        logger.info("%s: no files with a header", spec.name)
+    return fields
+
+
+def _merge(
+    table: Table, files: FileSet, spec: TableSpec, fields: Sequence[Field], order: Sequence[str], add_columns: bool
+) -> DataFrame:
+    if files.total_bytes > _NUMBER_FILES_ABOVE_BYTES:
+        files, order = files.transform(partial(number_rows, order=order, name="file_no")), ["file_no"]
+    records = scan_csv(files, fields, spec.format, carry=order)
+    if spec.load_mode == "replace":
+        merge, load = replace_into, records.drop(SOURCE)
+    else:
+        merge, load = upsert_into, current_records(records, spec.keys, [SOURCE]).drop(SOURCE)
+    with surfacing_bad_files():
+        merge(table, load, spec.keys, add_columns=add_columns, partition=spec.partition)
+    return load

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import wall_time
 from starmill.ingest.audit import audit_loads
-from starmill.ingest.loader import RAW_SCHEMA, ingest_table, merge_files
+from starmill.ingest.loader import RAW_SCHEMA, ingest_table, ingest_tables, merge_files
 from starmill.ingest.ratings import BATCH_ORDER, LOAD_ORDER, RATING_KEY, RATING_VALUES, RECORD_ORDER
 from starmill.ingest.specs import load_specs
-from starmill.ingest.weather import log_observations
+from starmill.ingest.weather import flatten_payloads, log_observations
 from starmill.landing.lake import DROP_ZONE, LOAD_ZONE, unpack_lake
 from starmill.operators.columns import long_form, union_by_name
 from starmill.operators.merge import current_records, superseded
@@ -29,6 +29,13 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _movie_cells(ingest_table(lake, Warehouse.scratch(spark), spec))
 
 
+def raw_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the raw table of every configured feed from its load set, and list each table's columns in order."""
+    warehouse = Warehouse.scratch(spark)
+    ingest_tables(unpack_lake(spark, data_dir, LOAD_ZONE), warehouse, load_specs().values())
+    return warehouse.describe(RAW_SCHEMA)
+
+
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw movies after merging the dropped files too, once adding their new columns and once ignoring them."""
     spec = load_specs()["movies"]
@@ -61,7 +68,9 @@ def superseded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of the rating feed, how many records were dropped, repeated, inserted, changed or unchanged."""
-    return audit_loads(read_extract(spark, data_dir, "rating_records"), RATING_KEY, RATING_VALUES, BATCH_ORDER, RECORD_ORDER)
+    return audit_loads(
+        read_extract(spark, data_dir, "rating_records"), RATING_KEY, RATING_VALUES, BATCH_ORDER, RECORD_ORDER
+    )
 
 
 def weather_ingest(spark: SparkSession, data_dir: str, backfill_until: datetime = datetime(2012, 1, 1)) -> DataFrame:
@@ -74,6 +83,12 @@ def weather_ingest(spark: SparkSession, data_dir: str, backfill_until: datetime
     return log.read()
 
 
+def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather fetches that gave no observation, with the reason, so that they can be fetched again."""
+    flat = flatten_payloads(read_extract(spark, data_dir, "weather_payloads"))
+    return flat.where("rejection IS NOT NULL").select("fetch_id", "fetched_at", "rejection")
+
+
 def _movie_cells(table: Table) -> DataFrame:
     rows = table.read() if table.exists() else table.read_as("movieId string")
     return long_form(rows, ["movieId"]).toDF("movieid", "column_name", "value")

@@ -64,3 +64,13 @@ WEATHER_LOG = f"""
     SELECT row_number() OVER (ORDER BY fetched_at, fetch_id) AS id, * EXCLUDE (fetch_id, fetched_at)
     FROM ({USABLE_OBSERVATIONS})
 """
+
+WEATHER_REJECTS = f"""
+    SELECT fetch_id, fetched_at,
+           CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
+                WHEN length(body ->> '$.location.localtime') = 16
+                 AND try_strptime(body ->> '$.location.localtime', '%Y-%m-%d %H:%M') IS NOT NULL THEN 'no_description'
+                ELSE 'no_local_time' END AS rejection
+    FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM weather_payloads)
+    ANTI JOIN ({USABLE_OBSERVATIONS}) USING (fetch_id)
+"""

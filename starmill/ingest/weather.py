@@ -52,5 +52,11 @@ def log_observations(log: Table, fetches: DataFrame, now: datetime) -> AppendRep
     flat = written(flatten_payloads(fetches), scratch_folder(log.spark, "payloads") / "flat")
     usable = flat.withColumn("time", F.expr("if(rejection IS NULL, time, NULL)"))
     return append_audited(
-        log, usable, columns=LOG_COLUMNS, order=["fetched_at", "fetch_id"], now=now, required=["time"], time_column="inserted_at"
+        log,
+        usable,
+        columns=LOG_COLUMNS,
+        order=["fetched_at", "fetch_id"],
+        now=now,
+        required=["time"],
+        time_column="inserted_at",
     )

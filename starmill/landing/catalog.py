@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
@@ -33,7 +34,9 @@ def landed_tables(lake: Lake) -> list[tuple[str, str]]:
     ]
 
 
-def list_batches(lake: Lake, namespace: str | None = None, table: str | None = None, since: str | None = None) -> FileSet:
+def list_batches(
+    lake: Lake, namespace: str | None = None, table: str | None = None, since: str | None = None
+) -> FileSet:
     """The batch folders, even empty ones, and all they hold. Folders outside the filters are never opened.
 
     Each entry also has its batch's `namespace`, `table_name`, `run_date`, `batch_id` and `batch_path`, its
@@ -46,7 +49,7 @@ def list_batches(lake: Lake, namespace: str | None = None, table: str | None = N
     )
     attributes = {name: path_attribute("batch_path", key) for name, key in zip((*TABLE, *TIME_ORDER), _LEVELS)}
     return (
-        in_batches.transform(lambda entries: entries.withColumns(attributes))
+        in_batches.with_columns(**attributes)
         .select("*", "substring(path, length(batch_path) + 2) AS member")
         .select("*", f"NOT is_dir AND member = '{PARTS}/' || name AND name LIKE ANY ('%.csv', '%.csv.gz') AS is_data")
     )
@@ -79,11 +82,33 @@ def catalog_batches(lake: Lake) -> DataFrame:
 
 def latest_batches(batches: DataFrame) -> DataFrame:
     """What `latest` means for each table and run date. A flow takes that of the greatest run date by default."""
-    per_day = batches.groupBy(*TABLE, "run_date").agg(F.max("batch_id").alias("batch_id"), F.count("*").alias("candidates"))
+    per_day = batches.groupBy(*TABLE, "run_date").agg(
+        F.max("batch_id").alias("batch_id"), F.count("*").alias("candidates")
+    )
     return per_day.withColumn("is_default", F.col("run_date") == F.max("run_date").over(Window.partitionBy(*TABLE)))
 
 
-def resolve_batch(batches: DataFrame, namespace: str, table: str, run_date: str | None = None, batch_id: str = LATEST) -> Row:
+def feed_freshness(batches: DataFrame, today: date) -> DataFrame:
+    """Per table, the last real run date that brought data, its age, and the batches that came after their run date.
+
+    A batch's id starts with the day on which it arrived.
+    """
+    dated = batches.withColumns(
+        {"run_day": compact_date("run_date"), "arrived": compact_date(F.expr("left(batch_id, 8)"))}
+    )
+    last_run_day = F.max(F.expr("if(data_bytes > 0, run_day, NULL)"))
+    return dated.groupBy(*TABLE).agg(
+        F.count("*").alias("batches"),
+        last_run_day.alias("last_run_day"),
+        F.datediff(F.lit(today), last_run_day).alias("days_stale"),
+        F.expr("count_if(arrived > run_day) AS late_batches"),
+        F.expr("greatest(max(datediff(arrived, run_day)), 0) AS longest_delay_days"),
+    )
+
+
+def resolve_batch(
+    batches: DataFrame, namespace: str, table: str, run_date: str | None = None, batch_id: str = LATEST
+) -> Row:
     """The table's batch with that id, or its latest one; within `run_date` if given."""
     wanted = {"namespace": namespace, "table_name": table, "run_date": run_date}
     if batch_id != LATEST:

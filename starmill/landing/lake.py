@@ -6,16 +6,18 @@
     db_ingestion/namespace=N/table=T/T_D_batch_id=B_FILE                the table's load set
     archive/...                                                         files aged out of a load set
     snapshots/YYYYMMDD/T                                                dated copies of raw tables
+    retired/...                                                         the ledger of what has left the lake
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.runtime import for_each_row, scratch_folder
+from starmill.runtime import for_each_row, scratch_folder, small_table, utc_now
 from starmill.sources.extracts import read_extract
 from starmill.sources.listing import FileSet, list_tree
 from starmill.storage import Folder, ScratchFolder
@@ -54,8 +56,9 @@ class Lake:
         found = list_tree(self.spark, self.root, folder, **options)
         if not self.root.exists(_LEDGER):
             return found
+        gone = self.retired().where(F.col("path").startswith(folder)).alias("gone")
         same_file = F.expr("entry.path = gone.path AND entry.modified_at <=> gone.modified_at")
-        return found.transform(lambda rows: rows.alias("entry").join(self.retired().alias("gone"), same_file, "left_anti"))
+        return found.transform(lambda entries: entries.alias("entry").join(gone, same_file, "left_anti"))
 
     def files(self, folder: str, pattern: str = "*.csv") -> FileSet:
         """The files directly in `folder` whose names fit `pattern`."""
@@ -63,14 +66,14 @@ class Lake:
 
     def retire(self, entries: FileSet) -> None:
         """Take listed files and folders out of the lake. A later file at the same path is a new one."""
-        record = ScratchFolder(self.root / _LEDGER, "run") / "entries"
+        record = self.root / _LEDGER / f"{utc_now():%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex}"
         entries.entries.select("path", "is_dir", "modified_at").hint("rebalance").write.parquet(str(record))
 
     def retired(self) -> DataFrame:
         """Everything retired so far. A file is the one meant only if its `modified_at` still matches."""
-        records = [f"{_LEDGER}/{run}/entries" for run in self.root.subfolders(_LEDGER)]
-        folders = [str(self.root / record) for record in records if self.root.exists(record)]
-        return self.spark.read.schema(_LEDGER_COLUMNS).parquet(*folders)
+        if not self.root.exists(_LEDGER):
+            return small_table(self.spark, [], _LEDGER_COLUMNS)
+        return self.spark.read.schema(_LEDGER_COLUMNS).parquet(str(self.root / _LEDGER), recursiveFileLookup=True)
 
 
 class WorkingCopy(Lake):

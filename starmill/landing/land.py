@@ -63,14 +63,13 @@ class BatchLabel:
 def dropped_files(lake: Lake, pattern: str = "*.csv") -> FileSet:
     """The files waiting directly in any table's drop folder, with `namespace` and `table_name`."""
     in_a_table_folder = matches("path", f"{DROP_ZONE}/{table_folder('[^/]*', '[^/]*')}/[^/]+")
-    attributes = {"namespace": path_attribute("path", "namespace"), "table_name": path_attribute("path", "table")}
     files = lake.list(DROP_ZONE, depth=3).files(pattern).where(in_a_table_folder)
-    return files.transform(lambda entries: entries.withColumns(attributes))
+    return files.with_columns(namespace=path_attribute("path", "namespace"), table_name=path_attribute("path", "table"))
 
 
 def for_table(files: FileSet, namespace: str, table: str) -> FileSet:
     """`files`, all addressed to one table."""
-    return files.transform(lambda entries: entries.withColumns({"namespace": F.lit(namespace), "table_name": F.lit(table)}))
+    return files.with_columns(namespace=F.lit(namespace), table_name=F.lit(table))
 
 
 def land_folder(
@@ -88,17 +87,21 @@ def land_folder(
     namespace, table = namespace or in_path.get("namespace"), table or in_path.get("table")
     if not namespace or not table:
         raise ValueError(f"{folder} does not name a namespace and a table; pass them")
-    return land_files(lake, for_table(lake.files(folder, pattern), namespace, table), label or BatchLabel.new(), **options)
+    return land_files(
+        lake, for_table(lake.files(folder, pattern), namespace, table), label or BatchLabel.new(), **options
+    )
 
 
-def land_files(lake: Lake, files: FileSet, label: BatchLabel, *, move: bool = False, dry_run: bool = False) -> DataFrame:
+def land_files(
+    lake: Lake, files: FileSet, label: BatchLabel, *, move: bool = False, dry_run: bool = False
+) -> DataFrame:
     """Make one batch per table among `files`, and return the entries of the manifests.
 
     Tasks copy and measure the files in a draft folder, which becomes the batch once its manifest is written.
     Only then does `move` retire the originals. Landing the same files under the same label again changes
     nothing. A dry run only measures.
     """
-    wanted = files.select("path", "name", *TABLE)
+    wanted = files.select("path", "name", "size", *TABLE)
     if dry_run:
         landed = profile_files(wanted)
     else:
@@ -145,7 +148,12 @@ def _write_manifests(
         with lake_root.create(f"{batch_path}{draft}/{MANIFEST}") as manifest:
             lead = attributes.removesuffix("}") + ', "files": ['
             for file in entries:
-                entry = {"path": f"{PARTS}/{file['name']}", "size": file["content_size"], "md5": file["md5"], "rows": file["row_count"]}
+                entry = {
+                    "path": f"{PARTS}/{file['name']}",
+                    "size": file["content_size"],
+                    "md5": file["md5"],
+                    "rows": file["row_count"],
+                }
                 manifest.write(f"{lead}\n  {json.dumps(entry, ensure_ascii=False)}".encode())
                 lead = ","
             manifest.write(b"\n]}\n")

@@ -55,7 +55,7 @@ def copy_file(source_root: Folder, source: str, target_root: Folder, target: str
 
 
 def profile_files(files: FileSet, unpack: bool = False) -> DataFrame:
-    """The files with their `FIGURES`. With `unpack` these describe a gzip file's content, or are null if it is corrupt."""
+    """The files with their `FIGURES`: with `unpack`, those of a gzip file's content, or null if it is corrupt."""
     return files.map(partial(_profile, unpack), FIGURES)
 
 

@@ -41,12 +41,14 @@ def load_set(lake: Lake, folder: str, pattern: str = "*.csv") -> FileSet:
     """
     found = lake.list(f"{LOAD_ZONE}/{folder}", depth=1, refine=partial(_follow_link, lake.root))
     files = found.files(pattern).select(
-        "coalesce(target, path) AS path", "name", "is_dir", "size", "target IS NOT NULL AS is_link"
+        "coalesce(target, path) AS path", "name", "is_dir", "size", "modified_at", "target IS NOT NULL AS is_link"
     )
     return files.transform(lambda entries: last_wins(entries, ["name"], ["is_link"]))
 
 
-def promote_batch(lake: Lake, namespace: str, table: str, run_date: str | None = None, batch_id: str = LATEST) -> DataFrame:
+def promote_batch(
+    lake: Lake, namespace: str, table: str, run_date: str | None = None, batch_id: str = LATEST
+) -> DataFrame:
     """Add one batch to its table's load set, keeping what is there. Returns the files as `promote_latest` does."""
     contents = list_batches(lake, namespace, table, since=run_date)
     batch = resolve_batch(summarize_batches(contents), namespace, table, run_date, batch_id)
@@ -64,17 +66,16 @@ def promote_latest(lake: Lake) -> DataFrame:
     contents = list_batches(lake)
     chosen = checkpoint(last_wins(summarize_batches(contents), [*TABLE, "run_date"], ["batch_id"]))
     report_missing_parts(chosen)
-    return _with_checksums(link_parts(contents.transform(lambda entries: entries.join(chosen, "batch_path", "left_semi"))))
+    return _with_checksums(
+        link_parts(contents.transform(lambda entries: entries.join(chosen, "batch_path", "left_semi")))
+    )
 
 
 def link_parts(contents: FileSet) -> FileSet:
     """Promote the data files of a `list_batches` result, and return them with their `promoted_name` and `link`."""
     link = F.format_string(f"{LOAD_ZONE}/{table_folder('%s', '%s')}/%s{LINK_SUFFIX}", *TABLE, "promoted_name")
-    parts = (
-        distinct_parts(contents)
-        .select(*TABLE, "path", "concat(table_name, '_', run_date, '_batch_id=', batch_id, '_', part_name) AS promoted_name")
-        .transform(lambda entries: entries.withColumn("link", link))
-    )
+    name = F.expr("concat(table_name, '_', run_date, '_batch_id=', batch_id, '_', part_name)")
+    parts = distinct_parts(contents).with_columns(promoted_name=name).with_columns(link=link)
     parts.select("link", "path").for_each(lambda root, part: root.write_bytes(part["link"], part["path"].encode()))
     return parts
 
@@ -83,7 +84,9 @@ def reset_load_sets(lake: Lake, folders: list[str], contents: FileSet) -> None:
     """Make the data files of `contents` the whole load set of the table `folders`."""
     links = link_parts(contents).entries.selectExpr("link AS path")
     folder = F.expr("left(path, length(path) - length(name) - 1)")
-    members = lake.list(LOAD_ZONE, depth=3).where(~F.col("is_dir") & folder.isin([f"{LOAD_ZONE}/{name}" for name in folders]))
+    members = lake.list(LOAD_ZONE, depth=3).where(
+        ~F.col("is_dir") & folder.isin([f"{LOAD_ZONE}/{name}" for name in folders])
+    )
     lake.retire(members.transform(lambda entries: entries.join(links, "path", "left_anti")))
 
 
@@ -95,7 +98,8 @@ def report_missing_parts(batches: DataFrame) -> None:
 
 
 def _with_checksums(parts: FileSet) -> DataFrame:
-    return profile_files(parts, unpack=True).selectExpr(*TABLE, "promoted_name", "path AS source_path", "md5")
+    profiled = profile_files(parts.select("path", "size", *TABLE, "promoted_name"), unpack=True)
+    return profiled.selectExpr(*TABLE, "promoted_name", "path AS source_path", "md5")
 
 
 def _follow_link(root: Folder, entry: dict) -> dict | None:

@@ -7,7 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.landing.catalog import TABLE, TIME_ORDER, catalog_batches, latest_batches, list_batches, summarize_batches
+from starmill.landing.catalog import (
+    TABLE,
+    TIME_ORDER,
+    catalog_batches,
+    feed_freshness,
+    latest_batches,
+    list_batches,
+    summarize_batches,
+)
 from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, LOAD_ZONE, PARTS, WorkingCopy, unpack_lake
 from starmill.landing.land import BatchLabel, dropped_files, for_table, land_files
 from starmill.landing.profile import profile_files
@@ -26,8 +34,8 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, checksum and row count of every file that no manifest covers, that is, outside the landing zone."""
     packed = read_extract(spark, data_dir, "lake_files")
     lake = WorkingCopy(packed.where(~packed.file_path.startswith(f"{LANDING_ZONE}/")))
-    profiled = profile_files(lake.list().where("NOT is_dir").select("path"))
-    return profiled.toDF("file_path", "size", "md5", "row_count")
+    profiled = profile_files(lake.list().files("*").select("path", "size"))
+    return profiled.selectExpr("path AS file_path", "content_size AS size", "md5", "row_count")
 
 
 def land_batch(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -46,6 +54,11 @@ def batch_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_batches(summarize_batches(list_batches(unpack_lake(spark, data_dir, LANDING_ZONE))))
 
 
+def landing_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How up to date each landed table is, and how late its batches tend to come."""
+    return feed_freshness(summarize_batches(list_batches(unpack_lake(spark, data_dir, LANDING_ZONE))), now.date())
+
+
 def landing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structural problems of all landing batches."""
     _, problems = validate_batches(list_batches(unpack_lake(spark, data_dir, LANDING_ZONE)))
@@ -72,7 +85,7 @@ def landing_clean(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     """Apply the default retention policy, and describe the content of every file that is left."""
     lake = unpack_lake(spark, data_dir, LANDING_ZONE)
     clean_landing(lake, now)
-    left = profile_files(lake.list(LANDING_ZONE).where("NOT is_dir").select("path"), unpack=True)
+    left = profile_files(lake.list(LANDING_ZONE).files("*").select("path", "size"), unpack=True)
     return left.selectExpr("path AS file_path", "content_size", "md5 AS content_md5")
 
 
@@ -87,7 +100,14 @@ def download_repair(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     originals, label, table = lake.files(TILL_REPORTS), BatchLabel.new(now, source="download"), ("shop", "till_reports")
     land_files(lake, for_table(repair_files(originals, TILL_REPORT_FORMAT), *table), label)
     landed = read_records(lake.files(f"{label.folder(*table)}/{PARTS}"), TILL_REPORT_FORMAT)
-    cut = read_records(originals, TILL_REPORT_FORMAT).where("needs_repair").selectExpr("name", "record_no", "true AS repaired")
+    cut = (
+        read_records(originals, TILL_REPORT_FORMAT)
+        .where("needs_repair")
+        .selectExpr("name", "record_no", "true AS repaired")
+    )
     return landed.join(cut, ["name", "record_no"], "left").select(
-        F.concat(F.lit(f"{TILL_REPORTS}/"), "name").alias("file_path"), "record_no", "fields", F.isnotnull("repaired").alias("repaired")
+        F.concat(F.lit(f"{TILL_REPORTS}/"), "name").alias("file_path"),
+        "record_no",
+        "fields",
+        F.isnotnull("repaired").alias("repaired"),
     )

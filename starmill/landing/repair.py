@@ -57,7 +57,8 @@ def repair_files(files: FileSet, fmt: CsvFormat, target_encoding: str = "utf-8")
     )
     with surfacing_bad_files():
         lines.mapInArrow(partial(_write_segments, segments), "done boolean").collect()
-    files.select("name").for_each(lambda _, file: _join_segments(segments, copies, target_encoding, file["name"]))
+    join = partial(_join_segments, segments, copies, target_encoding)
+    files.select("name", "size").for_each(lambda _, file: join(file["name"]))
     scratch.remove("segments")
     return list_tree(spark, copies, depth=1)
 

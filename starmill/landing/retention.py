@@ -70,14 +70,18 @@ def clean_landing(
         return plan
     planned = contents.transform(lambda entries: entries.join(plan.select("batch_path", "action"), "batch_path"))
     identity = ("path", "is_dir", "modified_at")
-    plain = planned.where("action = 'compress' AND is_data AND endswith(name, '.csv')").select(*identity)
+    plain = planned.where("action = 'compress' AND is_data AND endswith(name, '.csv')").select(*identity, "size")
     compressed = checkpoint(plain.map(_compress, "replaced boolean").where("replaced").select(*identity))
     lake.retire(planned.where("action = 'delete'").select(*identity).transform(compressed.unionByName))
     return plan
 
 
 def age_out_promoted(
-    lake: Lake, now: datetime, retention_days: int = 60, mode: Literal["archive", "delete"] = "archive", dry_run: bool = False
+    lake: Lake,
+    now: datetime,
+    retention_days: int = 60,
+    mode: Literal["archive", "delete"] = "archive",
+    dry_run: bool = False,
 ) -> DataFrame:
     """Take the CSV files and links last modified over `retention_days` ago out of the load sets.
 
@@ -91,11 +95,11 @@ def age_out_promoted(
         lake.list(LOAD_ZONE)
         .files("*.csv", f"*.csv{LINK_SUFFIX}")
         .where(f"path != '{LOAD_ZONE}/' || name")
-        .transform(lambda entries: entries.withColumn("action", F.when(expired, mode).otherwise("keep")))
+        .with_columns(action=F.when(expired, mode).otherwise("keep"))
         .select("*", f"CASE action WHEN 'keep' THEN path WHEN 'archive' THEN {archived} END AS final_path")
     )
     if not dry_run:
-        to_archive = files.where("action = 'archive'").select("path", "final_path")
+        to_archive = files.where("action = 'archive'").select("path", "size", "final_path")
         to_archive.for_each(lambda root, file: copy_file(root, file["path"], root, file["final_path"]))
         lake.retire(files.where("action != 'keep'"))
     return files.entries.selectExpr("path AS file_path", "action", "final_path", "size")

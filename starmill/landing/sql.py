@@ -76,3 +76,11 @@ PROMOTED_FILE_RETENTION = r"""
     FROM lake_files
     WHERE regexp_full_match(file_path, 'db_ingestion/.*/.*\.csv')
 """
+
+LANDING_FRESHNESS = f"""
+    SELECT namespace, table_name, count(*) AS batches, max(run_day) FILTER (data_bytes > 0) AS last_run_day,
+           (DATE '2025-11-01' - last_run_day)::INT AS days_stale, count(*) FILTER (delay > 0) AS late_batches,
+           coalesce(max(delay) FILTER (delay > 0), 0)::INT AS longest_delay_days
+    FROM (SELECT *, try_strptime(batch_id[:8], '%Y%m%d')::DATE - run_day AS delay FROM ({BATCHES}))
+    GROUP BY namespace, table_name
+"""

@@ -39,7 +39,9 @@ def find_problems(contents: FileSet) -> DataFrame:
     """
     keys = F.when(F.isnotnull("manifest"), F.json_object_keys("text"))
     absent_keys = F.array_except(F.lit(list(REQUIRED_KEYS)), keys).alias("absent_keys")
-    batches = summarize_batches(contents).join(_manifests(contents).select("batch_path", absent_keys), "batch_path", "left")
+    batches = summarize_batches(contents).join(
+        _manifests(contents).select("batch_path", absent_keys), "batch_path", "left"
+    )
     return batches.selectExpr("batch_path", f"inline({_PROBLEMS}) AS (problem, detail)")
 
 
@@ -59,13 +61,17 @@ def verify_manifests(contents: FileSet) -> DataFrame:
     manifests = checkpoint(_manifests(contents).selectExpr("batch_path", "manifest.files").where("files IS NOT NULL"))
     listed = (
         manifests.selectExpr("batch_path", "explode(files) AS entry")
-        .selectExpr("batch_path", "inline(array(from_json(entry, 'path string, size bigint, md5 string, rows bigint')))")
+        .selectExpr(
+            "batch_path", "inline(array(from_json(entry, 'path string, size bigint, md5 string, rows bigint')))"
+        )
         .where("path IS NOT NULL")
         .selectExpr("batch_path", "path", "struct(size, md5, rows) AS listed")
     )
     parts = distinct_parts(contents).transform(lambda entries: entries.join(manifests, "batch_path", "left_semi"))
-    present = profile_files(parts.select("path", "batch_path", "part_name"), unpack=True).selectExpr(
-        "batch_path", f"'{PARTS}/' || part_name AS path", "struct(content_size AS size, md5, row_count AS rows) AS found"
+    present = profile_files(parts.select("path", "size", "batch_path", "part_name"), unpack=True).selectExpr(
+        "batch_path",
+        f"'{PARTS}/' || part_name AS path",
+        "struct(content_size AS size, md5, row_count AS rows) AS found",
     )
 
     def differs(figure: str) -> str:

@@ -1,4 +1,4 @@
-"""The dimensions of the sales star. A reference that finds nothing gives nulls; it never costs a row."""
+"""The dimensions of the sales star. A lookup that finds nothing gives nulls; it never costs a row."""
 
 from __future__ import annotations
 
@@ -34,7 +34,9 @@ DAY_ATTRIBUTES = {
 
 def product_dimension(product: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every product with the names of its subcategory and category."""
-    names = _two_levels(code_lists, "productsubcategory", "productcategory", "product_subcategory_name", "product_category_name")
+    names = _two_levels(
+        code_lists, "productsubcategory", "productcategory", "product_subcategory_name", "product_category_name"
+    )
     return join_lookups(product, [Lookup(names, "productsubcategoryid", "id")]).select(
         surrogate_key("productid").alias("product_key"),
         "productid",
@@ -51,14 +53,20 @@ def address_dimension(address: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every address with the names of its city, state and country."""
     names = _two_levels(code_lists, "stateprovince", "countryregion", "state_name", "country_name")
     return join_lookups(address, [Lookup(names, "stateprovinceid", "id")]).select(
-        surrogate_key("addressid").alias("address_key"), "addressid", F.col("city").alias("city_name"), "state_name", "country_name"
+        surrogate_key("addressid").alias("address_key"),
+        "addressid",
+        F.col("city").alias("city_name"),
+        "state_name",
+        "country_name",
     )
 
 
 def customer_dimension(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
     """Every customer, who may be a person, a store, both or neither."""
     people = person.select(
-        F.col("businessentityid").alias("id"), "businessentityid", full_name("firstname", "middlename", "lastname").alias("fullname")
+        F.col("businessentityid").alias("id"),
+        "businessentityid",
+        full_name("firstname", "middlename", "lastname").alias("fullname"),
     )
     stores = store.selectExpr("businessentityid AS id", "businessentityid AS storebusinessentityid", "storename")
     return join_lookups(customer, [Lookup(people, "personid", "id"), Lookup(stores, "storeid", "id")]).select(
@@ -107,8 +115,12 @@ def _calendar(span: DataFrame) -> DataFrame:
     return keyed.selectExpr("*", *(f"{formula} AS {name}" for name, formula in DAY_ATTRIBUTES.items()))
 
 
-def _two_levels(code_lists: DataFrame, child_list: str, parent_list: str, child_name: str, parent_name: str) -> DataFrame:
+def _two_levels(
+    code_lists: DataFrame, child_list: str, parent_list: str, child_name: str, parent_name: str
+) -> DataFrame:
     """The entries of one code list by `id`, with their own name and that of their parent in another list."""
     children = code_lists.where(F.col("list_name") == child_list).selectExpr("id", "parent_id", f"name AS {child_name}")
-    parents = code_lists.where(F.col("list_name") == parent_list).selectExpr("id AS parent_id", f"name AS {parent_name}")
+    parents = code_lists.where(F.col("list_name") == parent_list).selectExpr(
+        "id AS parent_id", f"name AS {parent_name}"
+    )
     return children.join(parents, "parent_id", "left").drop("parent_id")

@@ -1,4 +1,4 @@
-"""The fact tables. Every extracted version of a line counts, repeats and revisions too."""
+"""The fact tables. Unless one says otherwise, every extracted version of a line counts, repeats too."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
 from starmill.operators.joins import join_aggregate, join_unique
+from starmill.operators.merge import last_wins
 from starmill.operators.skew import hot_values
 from starmill.tables.merges import merge_increment
 from starmill.tables.table import Table
@@ -65,7 +66,9 @@ def sales_fact(lines: DataFrame, headers: DataFrame, extra_line_columns: Sequenc
     )
 
 
-def refresh_sales_fact(table: Table, lines: DataFrame, headers: DataFrame, orders_per_part: int = ORDERS_PER_PART) -> None:
+def refresh_sales_fact(
+    table: Table, lines: DataFrame, headers: DataFrame, orders_per_part: int = ORDERS_PER_PART
+) -> None:
     """Bring a stored fact of each line's latest version up to date, from the lines modified since the last run."""
     as_fact = partial(sales_fact, headers=headers, extra_line_columns=["modifieddate"])
     changes = lines.select(*LINE_COLUMNS, "modifieddate")
@@ -86,3 +89,14 @@ def order_fact(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.expr("max(qualityscore) AS best_quality"),
         F.expr(f"min({badness}).productid AS worst_productid"),
     ).fillna({"line_count": 0})
+
+
+def order_product_fact(lines: DataFrame) -> DataFrame:
+    """One row per order and product, from each line's latest version. It repeats nothing of the order but its id."""
+    current = last_wins(lines.select(*LINE_COLUMNS, "qualityscore", "modifieddate"), LINE_KEY, ["modifieddate"])
+    return current.groupBy("salesorderid", "productid").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("sum(orderqty) AS units"),
+        F.expr(f"cast(sum({REVENUE}) AS decimal(38,4)) AS revenue"),
+        F.expr("min(qualityscore) AS worst_quality"),
+    )

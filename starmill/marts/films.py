@@ -24,9 +24,13 @@ RAW_FILM_TABLES = {
 
 def movie_mart(movies: DataFrame, links: DataFrame, tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """One typed row per raw movie with a valid id. `links` and `tags` are raw tables, `ratings` are staged."""
-    linked = movies.withColumn("movie_id", identifier("movieId")).dropna(subset="movie_id").join(links, "movieId", "left")
+    linked = (
+        movies.withColumn("movie_id", identifier("movieId")).dropna(subset="movie_id").join(links, "movieId", "left")
+    )
     tagged = join_aggregate(linked, tags, "movieId", F.expr("count(tag) AS tag_count"))
-    rated = join_aggregate(tagged, ratings, "movie_id", F.expr("count(*) AS rating_count"), F.expr("avg(rating) AS avg_rating"))
+    rated = join_aggregate(
+        tagged, ratings, "movie_id", F.expr("count(*) AS rating_count"), F.expr("avg(rating) AS avg_rating")
+    )
     return rated.fillna({"rating_count": 0, "tag_count": 0}).select(
         "movie_id",
         "title",
@@ -43,8 +47,10 @@ def movie_history(batches: FileSet, fmt: CsvFormat) -> DataFrame:
 
     A movie's state on a run date is its last record of that day. Batches without a real run date are left out.
     """
-    dated = batches.where("is_data").transform(lambda entries: entries.withColumn("run_day", compact_date("run_date")))
+    dated = batches.where("is_data").with_columns(run_day=compact_date("run_date"))
     columns = [Field("movieid", "movieId"), "title", "genres"]
     records = scan_csv(dated.where("run_day IS NOT NULL"), columns, fmt, carry=["run_day", "batch_id", "name"])
-    states = current_records(records.withColumn("run_day", F.col(f"{SOURCE}.run_day")), ["movieid", "run_day"], [SOURCE])
+    states = current_records(
+        records.withColumn("run_day", F.col(f"{SOURCE}.run_day")), ["movieid", "run_day"], [SOURCE]
+    )
     return type2_history(states, ["movieid"], ["title", "genres"], "run_day")

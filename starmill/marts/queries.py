@@ -14,7 +14,7 @@ from starmill.ingest.specs import load_specs
 from starmill.ingest.weather import flatten_payloads
 from starmill.landing.catalog import list_batches
 from starmill.landing.lake import LANDING_ZONE, LOAD_ZONE, unpack_lake
-from starmill.marts.facts import order_fact, refresh_sales_fact
+from starmill.marts.facts import order_fact, order_product_fact, refresh_sales_fact
 from starmill.marts.films import RAW_FILM_TABLES, movie_history, movie_mart
 from starmill.marts.orders import closing_dates, customer_totals, line_keys, orders_to_follow_up
 from starmill.marts.staging import RAW_ORDERS, staged_orders, staged_ratings
@@ -71,7 +71,15 @@ def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).store(MARTS_SCHEMA, "fct_orders", fact)
 
 
-def fct_sales_incremental(spark: SparkSession, data_dir: str, backfill_until: datetime = datetime(2012, 1, 1)) -> DataFrame:
+def fct_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact of what each order currently holds of each product, with repeats and revisions resolved."""
+    fact = order_product_fact(read_extract(spark, data_dir, "salesorderdetail"))
+    return Warehouse.scratch(spark).store(MARTS_SCHEMA, "fct_order_products", fact)
+
+
+def fct_sales_incremental(
+    spark: SparkSession, data_dir: str, backfill_until: datetime = datetime(2012, 1, 1)
+) -> DataFrame:
     """Backfill a fact of each line's latest version, catch up with the lines modified since, and check for more."""
     sources, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark)
     lines = sources["salesorderdetail"]

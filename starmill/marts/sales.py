@@ -25,7 +25,15 @@ from starmill.sources.extracts import Sources
 _LOOKED_UP = {
     "dim_product": (
         "sold_productid",
-        ("productid", "product_name", "productnumber", "color", "class", "product_subcategory_name", "product_category_name"),
+        (
+            "productid",
+            "product_name",
+            "productnumber",
+            "color",
+            "class",
+            "product_subcategory_name",
+            "product_category_name",
+        ),
     ),
     "dim_customer": ("buyer_id", ("customerid", "businessentityid", "fullname", "storebusinessentityid", "storename")),
     "dim_credit_card": ("paid_with", ("creditcardid", "cardtype")),
@@ -48,7 +56,9 @@ def orders(star: Sources, attributes: Sequence[str] = (), year: int | None = Non
     headers = star["salesorderheader"]
     if year is not None:
         headers = headers.where(in_year("orderdate", year))
-    headers = headers.withColumnsRenamed({"customerid": "buyer_id", "creditcardid": "paid_with", "shiptoaddressid": "shipped_to"})
+    headers = headers.withColumnsRenamed(
+        {"customerid": "buyer_id", "creditcardid": "paid_with", "shiptoaddressid": "shipped_to"}
+    )
     narrow = headers.selectExpr(
         "salesorderid", "date(orderdate) AS date_day", "status AS order_status", "buyer_id", "paid_with", "shipped_to"
     )
@@ -69,7 +79,9 @@ def sales(star: Sources, attributes: Sequence[str] = (), year: int | None = None
 def order_sales(star: Sources, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """One row per order that has lines, with their `revenue`, `units` and `line_count`."""
     totals = (F.expr(f"sum({REVENUE}) AS revenue"), F.expr("sum(orderqty) AS units"), F.expr("count(*) AS line_count"))
-    sold = join_aggregate(orders(star, attributes, year), star["salesorderdetail"], "salesorderid", *totals, how="inner")
+    sold = join_aggregate(
+        orders(star, attributes, year), star["salesorderdetail"], "salesorderid", *totals, how="inner"
+    )
     return _with_derived(sold, attributes)
 
 
@@ -85,11 +97,15 @@ def widen_fact(star: Sources) -> DataFrame:
     hot = find_hot_keys(fact, "salesorderid", *(link.fact_key for link in RELATIONSHIPS))
     order_keys = fact.select("salesorderid", *(lookup.foreign_key for lookup in of_orders)).distinct()
     lines = join_lookups(fact.select(*LINE_KEY, *MEASURES, product.foreign_key), [product], hot)
-    return _as_wide_table(join_unique(lines, join_lookups(order_keys, of_orders, hot), ["salesorderid"], hot=hot["salesorderid"]))
+    return _as_wide_table(
+        join_unique(lines, join_lookups(order_keys, of_orders, hot), ["salesorderid"], hot=hot["salesorderid"])
+    )
 
 
 def _as_wide_table(described: DataFrame) -> DataFrame:
-    return described.withColumn("sales_key", surrogate_key(*LINE_KEY)).selectExpr("sales_key", *LINE_KEY, *MEASURES, *ATTRIBUTES)
+    return described.withColumn("sales_key", surrogate_key(*LINE_KEY)).selectExpr(
+        "sales_key", *LINE_KEY, *MEASURES, *ATTRIBUTES
+    )
 
 
 def _lookups(star: Sources, attributes: Sequence[str], rows: DataFrame) -> list[Lookup]:

@@ -22,7 +22,8 @@ DIM_ADDRESS = """
 
 DIM_CUSTOMER = """
     SELECT md5(customerid::VARCHAR) AS customer_key, customerid, p.businessentityid,
-           CASE WHEN p.businessentityid IS NOT NULL THEN concat(firstname, ' ', middlename, ' ', lastname) END AS fullname,
+           CASE WHEN p.businessentityid IS NOT NULL
+                THEN concat(firstname, ' ', middlename, ' ', lastname) END AS fullname,
            s.businessentityid AS storebusinessentityid, storename
     FROM salescustomer
     LEFT JOIN person p ON p.businessentityid = personid
@@ -98,6 +99,15 @@ FCT_ORDERS = """
     GROUP BY ALL
 """
 
+FCT_ORDER_PRODUCTS = """
+    SELECT salesorderid, productid, count(*) AS line_count, sum(orderqty)::BIGINT AS units,
+           sum(unitprice * orderqty) AS revenue, min(qualityscore) AS worst_quality
+    FROM (
+        FROM salesorderdetail
+        QUALIFY row_number() OVER (PARTITION BY salesorderid, salesorderdetailid ORDER BY modifieddate DESC) = 1)
+    GROUP BY ALL
+"""
+
 SURROGATE_KEYS = """
     SELECT salesorderid, salesorderdetailid, md5(salesorderid || '-' || salesorderdetailid) AS hash_key,
            salesorderid || '-' || salesorderdetailid AS concat_key,
@@ -148,7 +158,8 @@ WEATHER_DAILY = f"""
 """
 
 ORDERS_WITH_WEATHER = f"""
-    SELECT salesorderid, orderdate::DATE AS order_date, a.city AS city_name, avg_temperature, max_wind_speed, description
+    SELECT salesorderid, orderdate::DATE AS order_date, a.city AS city_name,
+           avg_temperature, max_wind_speed, description
     FROM salesorderheader
     LEFT JOIN address a ON addressid = shiptoaddressid
     LEFT JOIN ({WEATHER_DAILY}) w ON w.city = a.city AND weather_date = orderdate::DATE

@@ -27,7 +27,9 @@ def daily_weather(observations: DataFrame) -> DataFrame:
 def order_weather(headers: DataFrame, address: DataFrame, daily: DataFrame) -> DataFrame:
     """Every order with the weather of its shipping city on the order day, where that is known."""
     cities = Lookup(address.selectExpr("addressid", "city AS city_name"), "shiptoaddressid", "addressid")
-    orders = join_lookups(headers.selectExpr("salesorderid", "date(orderdate) AS order_date", "shiptoaddressid"), [cities])
+    orders = join_lookups(
+        headers.selectExpr("salesorderid", "date(orderdate) AS order_date", "shiptoaddressid"), [cities]
+    )
     figures = ("avg_temperature", "max_wind_speed", "description")
     weather = daily.selectExpr("city AS city_name", "weather_date AS order_date", *figures)
     enriched = join_summary(orders, weather, ["city_name", "order_date"], "left")

@@ -24,7 +24,9 @@ class Lookup(NamedTuple):
     key: str
 
 
-def join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues = ()) -> DataFrame:
+def join_unique(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues = ()
+) -> DataFrame:
     """An inner, left, semi or anti join to a `table` with one row per key. `hot` comes from `find_hot_keys`."""
     if not hot:
         return rows.join(table, list(keys), how)
@@ -32,7 +34,9 @@ def join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues = ()) -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues = ()
+) -> DataFrame:
     """`join_unique` to an aggregate by the same, equally typed `keys`, safe even if the hot keys are not known.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
@@ -56,10 +60,14 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], hot: Mapping[Key, H
         hot = find_hot_keys(rows, *(lookup.foreign_key for lookup in lookups if lookup.foreign_key in names))
     for table, foreign_key, key in lookups:
         names = [*names, *(name for name in table.columns if name != key)]
-        rows = join_unique(rows, table.withColumnRenamed(key, foreign_key), [foreign_key], "left", hot.get(foreign_key, ()))
+        rows = join_unique(
+            rows, table.withColumnRenamed(key, foreign_key), [foreign_key], "left", hot.get(foreign_key, ())
+        )
     return rows.selectExpr(*map(quoted, names)) if lookups else rows
 
 
-def join_aggregate(parents: DataFrame, children: DataFrame, key: str, *measures: Column, how: str = "left") -> DataFrame:
+def join_aggregate(
+    parents: DataFrame, children: DataFrame, key: str, *measures: Column, how: str = "left"
+) -> DataFrame:
     """Measure the children at the parents' grain first, so that a parent with many children joins one row."""
     return parents.join(children.groupBy(key).agg(*measures), key, how)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.names import quoted
-from starmill.operators.columns import require_columns
+from starmill.operators.columns import align_columns, require_columns
 from starmill.operators.joins import join_summary
 from starmill.operators.skew import hot_values
 
@@ -89,3 +89,24 @@ def upsert_actions(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     sides = stored.selectExpr(*names, "true AS _stored").union(updates.selectExpr(*names, "false"))
     action = "CASE WHEN every(_stored) THEN 'kept' WHEN any(_stored) THEN 'updated' ELSE 'inserted' END AS action"
     return sides.groupBy(*names).agg(F.expr(action))
+
+
+def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys in which two versions of a keyed table differ.
+
+    `change` is `inserted`, `deleted` or `changed`; for the last, `changed_columns` names them, split by commas.
+    """
+    require_keys(after, keys)
+    names = [name for name in after.columns if name not in keys]
+    old, new = (
+        table.select(*map(quoted, keys), packed(names).alias(side))
+        for table, side in ((align_columns(before, after.schema), "_old"), (after, "_new"))
+    )
+    differing = (F.when(F.expr(f"NOT _old.{quoted(name)} <=> _new.{quoted(name)}"), name) for name in names)
+    return (
+        old.join(new, list(keys), "full")
+        .where("NOT _old <=> _new")
+        .withColumn("change", F.expr("if(_old IS NULL, 'inserted', if(_new IS NULL, 'deleted', 'changed'))"))
+        .withColumn("changed_columns", F.when(F.col("change") == "changed", F.concat_ws(",", *differing)))
+        .drop("_old", "_new")
+    )

@@ -41,7 +41,11 @@ def find_hot_keys(rows: DataFrame, *keys: Key) -> defaultdict[Key, HotValues]:
         return hot
     hashes = F.array(*(F.xxhash64(*map(column, [key] if isinstance(key, str) else key)) for key in keys))
     sample = rows.sample(min(max(DEFAULT_LEAST_BYTES / 8 / size, _LEAST_SAMPLE), 1.0), seed=0)
-    counts = sample.select(F.posexplode(hashes).alias("key", "value")).groupingSets([["key", "value"], ["key"]], "key", "value").count()
+    counts = (
+        sample.select(F.posexplode(hashes).alias("key", "value"))
+        .groupingSets([["key", "value"], ["key"]], "key", "value")
+        .count()
+    )
     commonest = counts.orderBy(F.desc("count")).take(len(keys) * (_ONE_IN + 1))
     for key, value, count in commonest:
         if value is not None and count * _ONE_IN >= commonest[0]["count"]:

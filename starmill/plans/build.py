@@ -57,7 +57,9 @@ def build_star(warehouse: Warehouse, sources: Sources, models: Iterable[str] | N
         raise KeyError(f"unknown models {unknown}; there are {list(MODELS)}")
     tables = {name: warehouse.table(MARTS_SCHEMA, name) for name in MODELS}
     parts_of_star = [name for name in MODELS if name != _WIDE_TABLE]
-    rebuilt = [name for name in parts_of_star if name in chosen or (_WIDE_TABLE in chosen and not tables[name].exists())]
+    rebuilt = [
+        name for name in parts_of_star if name in chosen or (_WIDE_TABLE in chosen and not tables[name].exists())
+    ]
     star = Star(sources)
     run_concurrently(warehouse.spark, lambda name: tables[name].replace(star[name]), rebuilt)
     if _WIDE_TABLE in chosen:

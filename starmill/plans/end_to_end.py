@@ -52,5 +52,9 @@ def revenue_from_drops(
     typed = dict(run_concurrently(lake.spark, load, ORDER_FEED_KEYS))
     star = build_star(warehouse, ChainMap(typed, master_data), ["fct_sales", "dim_date", *_BREAKDOWN_DIMENSIONS]).tables
     days = star["dim_date"].where(F.year("date_day") == year).selectExpr("date_key AS order_date_key")
-    lookups = [Lookup(star[link.dimension], link.fact_key, link.key) for link in RELATIONSHIPS if link.dimension in _BREAKDOWN_DIMENSIONS]
+    lookups = [
+        Lookup(star[link.dimension], link.fact_key, link.key)
+        for link in RELATIONSHIPS
+        if link.dimension in _BREAKDOWN_DIMENSIONS
+    ]
     return revenue_by(join_lookups(star["fct_sales"].join(days, "order_date_key", "left_semi"), lookups), _BREAKDOWN)

@@ -64,7 +64,9 @@ def admit_drop(
 
     The table's latest batch is promoted, and so is the new one where its run date makes it an older one.
     """
-    dropped = for_table(lake.files(folder or f"{DROP_ZONE}/{table_folder(namespace, table)}", pattern), namespace, table)
+    dropped = for_table(
+        lake.files(folder or f"{DROP_ZONE}/{table_folder(namespace, table)}", pattern), namespace, table
+    )
     if dry_run:
         logger.info("%s/%s: would land %d files as %s", namespace, table, dropped.entries.count(), label.batch_id)
         return
@@ -105,7 +107,13 @@ def run_flow(
 
 
 def sweep_drops(
-    lake: Lake, warehouse: Warehouse, specs: Specs, label: BatchLabel | None = None, *, pattern: str = "*.csv", **flow_options
+    lake: Lake,
+    warehouse: Warehouse,
+    specs: Specs,
+    label: BatchLabel | None = None,
+    *,
+    pattern: str = "*.csv",
+    **flow_options,
 ) -> DataFrame:
     """Run the flow for every drop folder that has files, side by side, and return each table's `Outcome`.
 

@@ -14,7 +14,9 @@ from starmill.landing.validate import validate_batches
 from starmill.tables.warehouse import Warehouse
 
 
-def run_nightly(lake: Lake, warehouse: Warehouse, specs: Iterable[TableSpec], day: str, add_columns: bool = False) -> DataFrame:
+def run_nightly(
+    lake: Lake, warehouse: Warehouse, specs: Iterable[TableSpec], day: str, add_columns: bool = False
+) -> DataFrame:
     """Validate the landing zone, merge each feed and snapshot it under `day`.
 
     Landing problems are logged and returned. They do not stop the load, whose files were promoted earlier.

@@ -30,7 +30,9 @@ _RATINGS = "userId string, movieId string, rating string, timestamp string"
 def ingest_flow(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Take the dropped tag files through the whole flow and return the snapshot; none if a batch is broken."""
     specs = load_specs()
-    lake = unpack_lake(spark, data_dir, *(f"{zone}/{specs['tags'].folder}" for zone in (DROP_ZONE, LANDING_ZONE, LOAD_ZONE)))
+    lake = unpack_lake(
+        spark, data_dir, *(f"{zone}/{specs['tags'].folder}" for zone in (DROP_ZONE, LANDING_ZONE, LOAD_ZONE))
+    )
     label = BatchLabel.new(now, batch_id=f"{now:%Y%m%dT%H%M%SZ}_00000000")
     try:
         run_flow(lake, Warehouse.scratch(spark), specs, "films", "tags", label)
@@ -54,7 +56,7 @@ def ingest_all_tables(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 
 def replay_all(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Rebuild all raw tables from the landing history; return their snapshots with one row per table, key and column."""
+    """Rebuild all raw tables from the landing history; one row per table, key and column of their snapshots."""
     lake, specs, day = unpack_lake(spark, data_dir, LANDING_ZONE, LOAD_ZONE), load_specs(), f"{now:%Y%m%d}"
     replay(lake, Warehouse.scratch(spark), specs, snapshot_day=day)
     return _snapshot_cells(lake, specs.values(), day)
@@ -85,5 +87,9 @@ def _snapshot_cells(lake: Lake, specs: Iterable[TableSpec], day: str) -> DataFra
         snapshot = lake.snapshots.table(spec.target, day)
         if snapshot.exists():
             keys = [f"{quoted(key)} AS key_{place}" for place, key in enumerate(spec.keys, 1)]
-            tables.append(long_form(snapshot.read(), spec.keys).selectExpr(f"'{spec.target}' AS table_name", *keys, "column_name", "value"))
+            tables.append(
+                long_form(snapshot.read(), spec.keys).selectExpr(
+                    f"'{spec.target}' AS table_name", *keys, "column_name", "value"
+                )
+            )
     return union_by_name(tables)

@@ -70,14 +70,25 @@ def run_checks(models: Mapping[str, DataFrame], declared: Mapping[str, ColumnTes
     if not probes:
         return []
     suspects = union_by_name(
-        [models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, suspect, value)") for model, own in probes.items()]
+        [
+            models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, suspect, value)")
+            for model, own in probes.items()
+        ]
     ).where("suspect")
     counted = suspects.groupBy("test", "value").count()
     failures = dict(counted.groupBy("test").agg(F.expr("sum(if(value IS NULL, count, int(count > 1)))")).collect())
 
-    results = [CheckResult(*test, failures.get(number, 0), not failures.get(number)) for number, test in enumerate(tests)]
+    results = [
+        CheckResult(*test, failures.get(number, 0), not failures.get(number)) for number, test in enumerate(tests)
+    ]
     failed = [result for result in results if not result.passed]
     for result in failed:
         logger.warning("%s.%s fails %s %d times", *result[:4])
-    logger.log(logging.WARNING if failed else logging.INFO, "%s: %d of %d tests failed", "FAIL" if failed else "PASS", len(failed), len(results))
+    logger.log(
+        logging.WARNING if failed else logging.INFO,
+        "%s: %d of %d tests failed",
+        "FAIL" if failed else "PASS",
+        len(failed),
+        len(results),
+    )
     return results

@@ -26,4 +26,6 @@ def profile_columns(text_rows: DataFrame, group: str, names: Sequence[str]) -> D
             estimated_distinct(value).alias("distinct_values"),
         )
 
-    return text_rows.groupBy(group).agg(F.array(*map(figures, names)).alias("figures")).select(group, F.inline("figures"))
+    return (
+        text_rows.groupBy(group).agg(F.array(*map(figures, names)).alias("figures")).select(group, F.inline("figures"))
+    )

@@ -35,7 +35,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key of the sales fact, the rows and revenue that find no row in its dimension."""
     star = Star.of_extracts(spark, data_dir)
-    return unmatched_keys(star["fct_sales"], [Lookup(star[link.dimension], link.fact_key, link.key) for link in RELATIONSHIPS])
+    return unmatched_keys(
+        star["fct_sales"], [Lookup(star[link.dimension], link.fact_key, link.key) for link in RELATIONSHIPS]
+    )
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

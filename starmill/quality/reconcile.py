@@ -29,10 +29,19 @@ def relation_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     counts = (
         sides.groupBy("row")
         .agg(F.expr("any(from_a) AS in_a"), F.expr("any(NOT from_a) AS in_b"))
-        .selectExpr("count_if(in_a AND in_b) AS shared", "count_if(NOT in_b) AS only_a", "count_if(NOT in_a) AS only_b", "count(*) AS total")
+        .selectExpr(
+            "count_if(in_a AND in_b) AS shared",
+            "count_if(NOT in_b) AS only_a",
+            "count_if(NOT in_a) AS only_b",
+            "count(*) AS total",
+        )
     )
     groups = "stack(3, true, true, shared, true, false, only_a, false, true, only_b) AS (in_a, in_b, row_count)"
-    return counts.selectExpr(groups, "total").where("row_count > 0").selectExpr("in_a", "in_b", "row_count", "row_count / total AS share")
+    return (
+        counts.selectExpr(groups, "total")
+        .where("row_count > 0")
+        .selectExpr("in_a", "in_b", "row_count", "row_count / total AS share")
+    )
 
 
 def unmatched_keys(fact: DataFrame, dimensions: Sequence[Lookup]) -> DataFrame:
@@ -48,7 +57,10 @@ def unmatched_keys(fact: DataFrame, dimensions: Sequence[Lookup]) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
     )
     known = union_by_name(
-        [table.select(F.lit(foreign_key).alias("fact_key"), F.col(quoted(key)).alias("key")) for table, foreign_key, key in dimensions]
+        [
+            table.select(F.lit(foreign_key).alias("fact_key"), F.col(quoted(key)).alias("key"))
+            for table, foreign_key, key in dimensions
+        ]
     ).distinct()
     checked = used.join(known.withColumn("matched", F.lit(True)), ["fact_key", "key"], "left")
     even_if_empty = small_table(fact.sparkSession, [(name, 0) for name in foreign_keys], "fact_key string, rows bigint")

@@ -29,12 +29,14 @@ _TESTED = {
 
 TEST_FAILURES = " UNION ALL ".join(
     [
-        f"SELECT '{model}' AS model, '{name}' AS column_name, 'not_null' AS test, count(*) - count({name}) AS failures FROM {model}"
+        f"""SELECT '{model}' AS model, '{name}' AS column_name, 'not_null' AS test, count(*) - count({name}) AS failures
+            FROM {model}"""
         for model, groups in _TESTED.items()
         for name in " ".join(groups).split()
     ]
     + [
-        f"SELECT '{model}', '{name}', 'unique', count(*) FROM (SELECT 1 FROM {model} GROUP BY {name} HAVING count({name}) > 1)"
+        f"""SELECT '{model}', '{name}', 'unique', count(*)
+            FROM (SELECT 1 FROM {model} GROUP BY {name} HAVING count({name}) > 1)"""
         for model, (keys, _) in _TESTED.items()
         for name in keys.split()
     ]
@@ -43,7 +45,8 @@ TEST_FAILURES = " UNION ALL ".join(
 CHECK_SUITE = f"{WITH_STAR} SELECT *, failures = 0 AS passed FROM ({TEST_FAILURES})"
 
 CHECK_NOT_NULL = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, salesorderid, salesorderdetailid, modifieddate FROM salesorderdetail WHERE {name} IS NULL"
+    f"""SELECT '{name}' AS column_name, salesorderid, salesorderdetailid, modifieddate
+        FROM salesorderdetail WHERE {name} IS NULL"""
     for name in ("salesorderid", "productid", "orderqty", "unitprice")
 )
 

@@ -21,12 +21,18 @@ def categories(sales: DataFrame) -> DataFrame:
 def monthly_totals(sales: DataFrame, category: str = ALL, year: str = ALL) -> DataFrame:
     """`sales_usd` and `line_count` per month and category, under two LIKE patterns. Null matches neither."""
     chosen = sales.where(like(CATEGORY, category) & like(F.year("date_day"), year))
-    return _by_month_and_category(chosen).agg(money_total("revenue").alias("sales_usd"), F.count("*").alias("line_count"))
+    return _by_month_and_category(chosen).agg(
+        money_total("revenue").alias("sales_usd"), F.count("*").alias("line_count")
+    )
 
 
 def monthly_sales(sales: DataFrame, category: str = ALL, year: str = ALL) -> DataFrame:
     """The main chart: `monthly_totals`, largest first."""
-    return monthly_totals(sales, category, year).select("month", "sales_usd", "category").orderBy(F.desc_nulls_last("sales_usd"))
+    return (
+        monthly_totals(sales, category, year)
+        .select("month", "sales_usd", "category")
+        .orderBy(F.desc_nulls_last("sales_usd"))
+    )
 
 
 def monthly_customers(sales: DataFrame) -> DataFrame:

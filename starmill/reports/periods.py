@@ -43,7 +43,9 @@ def product_shares(sales: DataFrame, grain: str = "month") -> DataFrame:
     All periods are numbered in one sort, so a period with most of the products still spans many tasks.
     """
     numbered = number_rows(product_sales(sales, [grain]).drop("period_type"), ["period", *_best_first()], "place")
-    periods = numbered.groupBy("period").agg(money_total("product_sales").alias("period_sales"), F.min("place").alias("first_place"))
+    periods = numbered.groupBy("period").agg(
+        money_total("product_sales").alias("period_sales"), F.min("place").alias("first_place")
+    )
     # One row per period: the calendar bounds this side.
     return numbered.join(F.broadcast(periods), "period").select(
         "period",
@@ -69,7 +71,9 @@ def top_products(sales: DataFrame, grains: Sequence[str] = GRAINS, top_n: int =
     return best.withColumn("share", ratio("product_sales", "period_sales")).groupBy(*PERIOD).agg(*side_by_side)
 
 
-def store_top_products(warehouse: Warehouse, sales: DataFrame, grains: Sequence[str] = GRAINS, top_n: int = 3) -> DataFrame:
+def store_top_products(
+    warehouse: Warehouse, sales: DataFrame, grains: Sequence[str] = GRAINS, top_n: int = 3
+) -> DataFrame:
     """Store one mart per grain, such as `weekly_top_products`, from a single pass; return them stacked."""
     report = checkpoint(top_products(sales, grains, top_n))
 
@@ -84,5 +88,7 @@ def _best_first() -> list[Column]:
 
 
 def _in_periods(rows: DataFrame, grains: Sequence[str]) -> DataFrame:
-    periods = [F.struct(F.lit(grain).alias("period_type"), date_bucket("date_day", grain).alias("period")) for grain in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("period_type"), date_bucket("date_day", grain).alias("period")) for grain in grains
+    ]
     return rows.where("date_day IS NOT NULL").select("*", F.inline(F.array(*periods)))

@@ -83,7 +83,9 @@ def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.monthly_sales(_sales_by_category(spark, data_dir))
 
 
-def monthly_sales_filtered(spark: SparkSession, data_dir: str, category: str = "%Gear", year: str = "20_2") -> DataFrame:
+def monthly_sales_filtered(
+    spark: SparkSession, data_dir: str, category: str = "%Gear", year: str = "20_2"
+) -> DataFrame:
     """The dashboard's main chart under wildcard filters on category and year."""
     return dashboard.monthly_sales(_sales_by_category(spark, data_dir), category, year)
 
@@ -103,7 +105,9 @@ def period_sales_share(spark: SparkSession, data_dir: str, grain: str = "month")
     return periods.product_shares(sales(Star.of_extracts(spark, data_dir)), grain)
 
 
-def top_products_report(spark: SparkSession, data_dir: str, grains: Sequence[str] = GRAINS, top_n: int = 3) -> DataFrame:
+def top_products_report(
+    spark: SparkSession, data_dir: str, grains: Sequence[str] = GRAINS, top_n: int = 3
+) -> DataFrame:
     """Store a mart per grain of each period's best-selling products, side by side with their shares."""
     return periods.store_top_products(Warehouse.scratch(spark), sales(Star.of_extracts(spark, data_dir)), grains, top_n)
 
@@ -129,7 +133,9 @@ def series_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_query(spark: SparkSession, data_dir: str, year: int = 2012, status: str = "shipped") -> DataFrame:
     """An analyst's SQL over the star with bound parameters: revenue and orders per country and way of paying."""
     star = Star.of_extracts(spark, data_dir)
-    return run_sql(spark, PAYMENT_MIX, {name: star[name] for name in PAYMENT_MIX_MODELS}, {"year": year, "status": status})
+    return run_sql(
+        spark, PAYMENT_MIX, {name: star[name] for name in PAYMENT_MIX_MODELS}, {"year": year, "status": status}
+    )
 
 
 def _sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,11 @@ def bought_again(sales: DataFrame) -> DataFrame:
     return (
         sales.dropna(subset=["buyer_id", "sold_productid"])
         .groupBy(F.col("buyer_id").alias("customerid"), F.col("sold_productid").alias("productid"))
-        .agg(F.count("*").alias("line_count"), money_total("revenue").alias("revenue"), F.max("orderqty").alias("max_orderqty"))
+        .agg(
+            F.count("*").alias("line_count"),
+            money_total("revenue").alias("revenue"),
+            F.max("orderqty").alias("max_orderqty"),
+        )
         .where("line_count > 1")
     )
 

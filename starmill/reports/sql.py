@@ -55,7 +55,8 @@ REPEAT_PURCHASES = f"""
 """
 
 SORTED_SALES_EXPORT = f"""
-    SELECT row_number() OVER (ORDER BY revenue DESC NULLS LAST, salesorderid, salesorderdetailid, modifieddate) AS position,
+    SELECT row_number() OVER (
+               ORDER BY revenue DESC NULLS LAST, salesorderid, salesorderdetailid, modifieddate) AS position,
            salesorderid, salesorderdetailid, modifieddate, revenue::DECIMAL(25,4) AS revenue
     FROM ({SALES})
 """
@@ -85,7 +86,8 @@ RANKED_PRODUCTS = f"""
     SELECT *, sum(product_sales) OVER (PARTITION BY period_type, period) AS period_sales,
            product_sales::DOUBLE / nullif(period_sales, 0)::DOUBLE AS sales_pct,
            row_number() OVER (
-               PARTITION BY period_type, period ORDER BY product_sales DESC NULLS LAST, productid NULLS LAST) AS sales_rank
+               PARTITION BY period_type, period
+               ORDER BY product_sales DESC NULLS LAST, productid NULLS LAST) AS sales_rank
     FROM (SELECT period_type, period, productid, sum(revenue) AS product_sales FROM ({SALES_IN_PERIODS}) GROUP BY ALL)
 """
 

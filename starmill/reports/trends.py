@@ -39,4 +39,6 @@ def product_trends(sales: DataFrame, preceding: int = 2) -> DataFrame:
 def smoothed_gdp(figures: DataFrame, preceding: int = 2) -> DataFrame:
     """Each country's yearly `gdp` with its mean over the record and the `preceding` ones. Gaps are ignored."""
     order = [F.asc_nulls_last("year"), F.asc_nulls_last("gdp")]
-    return moving_average(figures.select("country", "year", "gdp"), "gdp", ["country"], order, "moving_avg_gdp", preceding)
+    return moving_average(
+        figures.select("country", "year", "gdp"), "gdp", ["country"], order, "moving_avg_gdp", preceding
+    )

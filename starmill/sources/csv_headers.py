@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.runtime import small_table
 from starmill.sources.csv_blocks import CsvFormat, open_csv
-from starmill.sources.csv_scan import SOURCE, Field
+from starmill.sources.csv_scan import SOURCE, Field, count_records
 from starmill.sources.errors import BadFileError
 from starmill.sources.listing import FileSet
 from starmill.storage import Folder
@@ -30,7 +30,9 @@ def read_headers(files: FileSet, fmt: CsvFormat, required: Sequence[str] = ()) -
     return files.map(partial(_headings, fmt, required), "position int, heading string, occurrence int, problem string")
 
 
-def count_headings(files: FileSet, fmt: CsvFormat, order: Sequence[str], required: Sequence[str] = ()) -> dict[str, int]:
+def count_headings(
+    files: FileSet, fmt: CsvFormat, order: Sequence[str], required: Sequence[str] = ()
+) -> dict[str, int]:
     """All headings as first seen with the files in `order`, each with the most times one header has it."""
     found = (
         read_headers(files.select(*dict.fromkeys(["path", *order])), fmt, required)
@@ -76,6 +78,20 @@ def header_catalog(files: FileSet, fmt: CsvFormat) -> DataFrame:
     )
 
 
+def check_files(files: FileSet, fmt: CsvFormat, required: Sequence[str]) -> DataFrame:
+    """Whether each file could be merged: `file_path`, and its `records` or else the `problem` a merge would stop at."""
+    in_header = read_headers(files.select("path"), fmt, required).where("problem IS NOT NULL")
+    return (
+        count_records(files, fmt)
+        .join(in_header.selectExpr("path", "problem AS in_header"), "path", "left")
+        .selectExpr(
+            "path AS file_path",
+            "if(in_header IS NULL, records, NULL) AS records",
+            "substring(coalesce(in_header, problem), length(path) + 3) AS problem",
+        )
+    )
+
+
 def _headings(fmt: CsvFormat, required: Sequence[str], root: Folder, file: dict) -> Iterator[dict]:
     try:
         with open_csv(root, file["path"], fmt) as csv:

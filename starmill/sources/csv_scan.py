@@ -7,7 +7,9 @@ need the opposite of each. Here files are cut into byte ranges, and ranges are s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -85,6 +87,21 @@ def scan_ragged(files: FileSet, fmt: CsvFormat, carry: Sequence[str] = ("name",)
     return _scan(files, fmt, carry, parse_schema("fields array<string>, width int, range_start bigint"), _all_fields)
 
 
+def count_records(files: FileSet, fmt: CsvFormat) -> DataFrame:
+    """Read every file to its end without failing: its `path`, and its `records` or else its first `problem`."""
+    ranges = _byte_ranges(files.select("path", "size"), fmt).map(
+        partial(_try_range, fmt), "found bigint, problem string"
+    )
+    return (
+        ranges.groupBy("path")
+        .agg(
+            F.expr("sum(found) AS found"),
+            F.expr("min_by(problem, start) FILTER (WHERE problem IS NOT NULL) AS problem"),
+        )
+        .selectExpr("path", "if(problem IS NULL, found, NULL) AS records", "problem")
+    )
+
+
 def _scan(
     files: FileSet,
     fmt: CsvFormat,
@@ -114,8 +131,10 @@ def _byte_ranges(files: FileSet, fmt: CsvFormat) -> FileSet:
     Whether a range starts inside a quoted field depends on all that precedes it. So every range is first
     traced under both assumptions, in parallel, and running sums over the ranges pick the true one.
     """
-    spark = files.entries.sparkSession
-    fitting = min(max(files.total_bytes // (4 * spark.sparkContext.defaultParallelism), _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
+    spark, files = files.entries.sparkSession, files.tightened()
+    fitting = min(
+        max(files.total_bytes // (4 * spark.sparkContext.defaultParallelism), _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES
+    )
     step = int(spark.conf.get(RANGE_BYTES_SETTING, str(fitting)))
     # Tracing reads a file a second time, which only pays for one that is much larger than a range.
     whole_up_to = 2 * step
@@ -140,14 +159,15 @@ def _byte_ranges(files: FileSet, fmt: CsvFormat) -> FileSet:
         .withColumn("in_quotes", F.expr("(flips - forgotten) % 2 = 1"))
         .withColumn("records_before", so_far("sum(records[int(in_quotes)])"))
     )
-    return files.transform(lambda _: resolved)
+    return replace(files, entries=resolved)
 
 
 def _trace(fmt: CsvFormat, root: Folder, byte_range: dict) -> Iterator[dict]:
     """How a range ends and how many records begin in it, if it starts outside quotes and if inside."""
     states, records = [False, True], [0, 0]
     if byte_range["stop"] != _NOWHERE:
-        with open_csv(root, byte_range["path"], fmt) as csv:
+        # What cannot be traced cannot be read either, and is reported then.
+        with suppress(BadFileError), open_csv(root, byte_range["path"], fmt) as csv:
             for text in csv.lines(byte_range["start"], byte_range["stop"]):
                 blocks = {state: mask_quotes(text, fmt, state) for state in set(states)}
                 records = [seen + blocks[state].count_records() - state for seen, state in zip(records, states)]
@@ -155,7 +175,16 @@ def _trace(fmt: CsvFormat, root: Folder, byte_range: dict) -> Iterator[dict]:
     yield {"ends_in_quotes": [int(state) for state in states], "records": records}
 
 
-def _read_ranges(root: Folder, fmt: CsvFormat, ranges: Iterator[dict]) -> Iterator[_Records]:
+def _try_range(fmt: CsvFormat, root: Folder, byte_range: dict) -> Iterator[dict]:
+    try:
+        found = sum(len(_without_surplus(records).number) for records in _read_ranges(root, fmt, [dict(byte_range)]))
+    except BadFileError as error:
+        yield {"problem": str(error)}
+    else:
+        yield {"found": found}
+
+
+def _read_ranges(root: Folder, fmt: CsvFormat, ranges: Iterable[dict]) -> Iterator[_Records]:
     """Blocks of small files are pooled, so that Arrow always gets a good amount at once."""
     pool: list[tuple[dict, Block]] = []
     pooled = 0
@@ -182,14 +211,18 @@ def _number_records(pool: Sequence[tuple[dict, Block]], fmt: CsvFormat) -> _Reco
     return _Records(ranges, block, np.concatenate(numbers), fields)
 
 
-def _pick_columns(fields: Sequence[Field], allow_surplus: bool, records: _Records) -> list[pa.Array]:
-    offsets, values = records.fields.offsets.to_numpy(), records.fields.values
-    lengths = np.diff(offsets)
-    too_long = np.flatnonzero(lengths > records.header_widths())
-    if len(too_long) and not allow_surplus:
+def _without_surplus(records: _Records) -> _Records:
+    too_long = np.flatnonzero(records.fields.value_lengths().to_numpy() > records.header_widths())
+    if len(too_long):
         path = records.ranges[records.block[too_long[0]]]["path"]
         raise BadFileError(f"{path}: record {records.number[too_long[0]]} is longer than the header")
+    return records
+
 
+def _pick_columns(fields: Sequence[Field], allow_surplus: bool, records: _Records) -> list[pa.Array]:
+    records = records if allow_surplus else _without_surplus(records)
+    offsets, values = records.fields.offsets.to_numpy(), records.fields.values
+    lengths = np.diff(offsets)
     headers = [byte_range["header"] for byte_range in records.ranges]
     layouts = {header: [field.position_in(header) for field in fields] for header in set(headers)}
     empty = pc.binary_length(values).to_numpy() == 0

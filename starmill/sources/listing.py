@@ -25,12 +25,15 @@ from starmill.storage import Folder
 # Changes an entry as it is found, or returns None to leave it out together with all that lies below it.
 Refine = Callable[[dict], dict | None]
 
-_ENTRY = "path string, name string, is_dir boolean, size bigint, modified_at timestamp_ntz, target string, unlisted boolean"
+_ENTRY = """
+    path string, name string, is_dir boolean, size bigint, modified_at timestamp_ntz, target string,
+    unlisted boolean"""
 
 # Work is measured in bytes, and opening a file counts like reading _OPEN_COST of them.
 _OPEN_COST = 12 << 10
 _LEAST_TASK_BYTES = 4 << 20
 _MOST_TASK_BYTES = 128 << 20
+_ENTRIES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class FileSet:
     """Files and folders below `root`, one row each, with what is needed to spread work on them.
 
     `entries` starts out with `path` (relative to `root`), `name`, `is_dir`, `size`, `modified_at` (UTC;
-    null for folders) and `target` (for a `Refine` to fill). The three totals are upper bounds.
+    null for folders) and `target` (for a `Refine` to fill). Keep `size` for work that reads whole files,
+    and drop it for work that only opens them. Once a set is `narrowed`, its totals are upper bounds.
     """
 
     root: Folder
@@ -46,12 +50,19 @@ class FileSet:
     count: int
     total_bytes: int
     largest_bytes: int
+    narrowed: bool = False
+
+    @classmethod
+    def measure(cls, root: Folder, entries: DataFrame) -> FileSet:
+        size = "size" if "size" in entries.columns else "0"
+        totals = entries.selectExpr("count(*)", f"coalesce(sum({size}), 0)", f"coalesce(max({size}), 0)")
+        return cls(root, entries, *totals.first())
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> FileSet:
-        return replace(self, entries=change(self.entries))
+        return replace(self, entries=change(self.entries), narrowed=True)
 
     def where(self, condition: Column | str) -> FileSet:
-        return replace(self, entries=self.entries.where(condition))
+        return self.transform(lambda entries: entries.where(condition))
 
     def files(self, *patterns: str) -> FileSet:
         """Only the files, and of those only the ones whose names fit one of the shell patterns."""
@@ -60,12 +71,27 @@ class FileSet:
     def select(self, *expressions: str) -> FileSet:
         return replace(self, entries=self.entries.selectExpr(*expressions))
 
+    def with_columns(self, **columns: Column) -> FileSet:
+        return replace(self, entries=self.entries.withColumns(columns))
+
+    def tightened(self) -> FileSet:
+        """The same set with its true totals, if the bounds are large enough for that to be worth a job."""
+        one_wave = self._cores * _MOST_TASK_BYTES
+        return FileSet.measure(self.root, self.entries) if self.narrowed and self._work > one_wave else self
+
     def spread(self) -> DataFrame:
-        """The entries, dealt out to as many tasks as the files' contents call for."""
-        work = self.total_bytes + self.count * _OPEN_COST
-        share = work / self.entries.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(work / min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES))
-        return self.entries.repartition(tasks) if tasks > 1 else self.entries.coalesce(1)
+        """The entries, dealt out to as many tasks as the work on them calls for."""
+        work = self.tightened()._work
+        tasks = math.ceil(work / min(max(work / self._cores, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)) or 1
+        return self.entries.repartition(tasks) if tasks > 1 else self.entries.coalesce(tasks)
+
+    @property
+    def _work(self) -> int:
+        return self.count * _OPEN_COST + (self.total_bytes if "size" in self.entries.columns else 0)
+
+    @property
+    def _cores(self) -> int:
+        return self.entries.sparkSession.sparkContext.defaultParallelism
 
     def map(self, work: Callable[[Folder, dict], Iterable[dict]], added: str) -> DataFrame:
         """One row per result of `work(root, entry)`: the entry's columns, then the `added` ones."""
@@ -104,6 +130,7 @@ def list_tree(
         observation = Observation()
         measured = map_rows(unlisted, walk, parse_schema(_ENTRY)).observe(
             observation,
+            F.expr("count(*) AS entries"),
             F.expr("count_if(unlisted) AS unlisted"),
             F.expr("count_if(NOT is_dir) AS files"),
             F.expr("coalesce(sum(size), 0) AS bytes"),
@@ -111,9 +138,10 @@ def list_tree(
         )
         found.append(checkpoint(measured))
         totals.append(observation.get)
+    tasks = sum(total["entries"] for total in totals) // _ENTRIES_PER_TASK + 1
     return FileSet(
         root,
-        union_by_name(found).drop("unlisted"),
+        union_by_name(found).drop("unlisted").coalesce(tasks),
         count=sum(total["files"] for total in totals),
         total_bytes=sum(total["bytes"] for total in totals),
         largest_bytes=max(total["largest"] for total in totals),

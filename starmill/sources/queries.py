@@ -14,7 +14,7 @@ from starmill.landing.lake import DROP_ZONE, LOAD_ZONE, unpack_lake
 from starmill.operators.columns import align_columns, union_by_name
 from starmill.runtime import parse_schema, run_concurrently
 from starmill.sources.csv_blocks import CsvFormat
-from starmill.sources.csv_headers import header_catalog
+from starmill.sources.csv_headers import check_files, header_catalog
 from starmill.sources.csv_scan import SOURCE, Field, scan_csv
 from starmill.sources.database import Database
 from starmill.sources.extracts import read_extract
@@ -34,7 +34,17 @@ def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_preamble_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped order exports, without the title line that each has above its header."""
-    headings = ["id", "store_id", "customer", "status", "order_total", "tax_paid", "is_fulfilled", "order_date", "ordered_at"]
+    headings = [
+        "id",
+        "store_id",
+        "customer",
+        "status",
+        "order_total",
+        "tax_paid",
+        "is_fulfilled",
+        "order_date",
+        "ordered_at",
+    ]
     return _dropped_records(spark, data_dir, "raw_orders", headings)
 
 
@@ -53,7 +63,9 @@ def csv_encoded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return scan_csv(files, ["movieId", "title", "genres"], spec.format, carry=["path"])
 
     records = union_by_name(run_concurrently(spark, read, specs))
-    return records.selectExpr(f"{SOURCE}.path AS file_path", f"{SOURCE}.record_no", "movieId AS movieid", "title", "genres")
+    return records.selectExpr(
+        f"{SOURCE}.path AS file_path", f"{SOURCE}.record_no", "movieId AS movieid", "title", "genres"
+    )
 
 
 def csv_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +78,16 @@ def csv_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(run_concurrently(spark, catalog, load_specs().values()))
 
 
+def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured feed's dropped files with their record counts, and all the bad ones with the reason."""
+    lake = unpack_lake(spark, data_dir, DROP_ZONE)
+
+    def check(spec: TableSpec) -> DataFrame:
+        return check_files(lake.files(f"{DROP_ZONE}/{spec.folder}", spec.filename_glob), spec.format, spec.keys)
+
+    return union_by_name(run_concurrently(spark, check, load_specs().values()))
+
+
 def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly country figures, which declare no schema, typed from their values.
 
@@ -77,7 +99,9 @@ def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_columns(figures.withColumns(widened), stable)
 
 
-def select_by_header(spark: SparkSession, data_dir: str, names: Sequence[str] = ("addressline1", "addressid")) -> DataFrame:
+def select_by_header(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ("addressline1", "addressid")
+) -> DataFrame:
     """The named columns of the address sheets, without their filler rows."""
     return pick_columns(unpack_lake(spark, data_dir, "sheets").files("sheets"), names)
 

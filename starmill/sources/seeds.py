@@ -39,7 +39,9 @@ def read_seed(spark: SparkSession, path: str, schema: StructType, quoted_line_br
     return apply_types(text, schema)
 
 
-def load_seeds(warehouse: Warehouse, folder: Folder, names: Iterable[str] = tuple(SEED_SCHEMAS)) -> dict[str, DataFrame]:
+def load_seeds(
+    warehouse: Warehouse, folder: Folder, names: Iterable[str] = tuple(SEED_SCHEMAS)
+) -> dict[str, DataFrame]:
     """Replace each named source table by the extract `folder/NAME.csv`, and return the stored tables."""
 
     def load(name: str) -> tuple[str, DataFrame]:

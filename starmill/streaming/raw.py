@@ -24,12 +24,16 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _ANY_AGE = "36500d"
 
 
-def stream_records(records: DataFrame, table: Table, keys: Sequence[str], order: Sequence[str], progress: Folder | str) -> None:
+def stream_records(
+    records: DataFrame, table: Table, keys: Sequence[str], order: Sequence[str], progress: Folder | str
+) -> None:
     """Merge a stream of keyed records into `table`. The greatest by `order` wins, whenever it arrives."""
     catch_up(drop_missing_keys(records, keys), lambda rows, _: merge_latest(table, rows, keys, order), progress)
 
 
-def stream_files(spark: SparkSession, inbox: Folder | str, table: Table, spec: TableSpec, progress: Folder | str) -> None:
+def stream_files(
+    spark: SparkSession, inbox: Folder | str, table: Table, spec: TableSpec, progress: Folder | str
+) -> None:
     """Merge the CSV files that are new in `inbox` into `table`, as if all had been loaded at once in name order.
 
     The table has one more column, `SOURCE`. A file is known by its name, so a corrected one needs a new name.
@@ -40,11 +44,12 @@ def stream_files(spark: SparkSession, inbox: Folder | str, table: Table, spec: T
 
     def merge_arrivals(rows: DataFrame, _) -> None:
         entries = checkpoint(rows.selectExpr("substring_index(path, '/', -1) AS name", "length AS size"))
-        totals = entries.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-        arrived = FileSet(inbox, entries.selectExpr("*", "name AS path", "false AS is_dir"), *totals)
+        arrived = FileSet.measure(inbox, entries.selectExpr("*", "name AS path", "false AS is_dir"))
         merge_in_name_order(table, arrived.files(spec.filename_glob), spec)
 
-    arrivals = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", _ANY_AGE).load(str(inbox))
+    arrivals = (
+        spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", _ANY_AGE).load(str(inbox))
+    )
     with surfacing_bad_files():
         catch_up(arrivals.select("path", "length"), merge_arrivals, progress)
         # Spark's file source never reports names like these. Merging a file twice is harmless, so they are swept up.
@@ -65,4 +70,12 @@ def merge_in_name_order(table: Table, files: FileSet, spec: TableSpec) -> None:
     if now_numbered:
         table.replace(table.read().withColumnsRenamed(now_numbered), table.version().partition, {_HEADINGS: headings})
     records = drop_missing_keys(scan_csv(files, fields, spec.format), spec.keys)
-    merge_latest(table, records, spec.keys, [SOURCE], add_columns=True, partition=spec.partition, properties={_HEADINGS: headings})
+    merge_latest(
+        table,
+        records,
+        spec.keys,
+        [SOURCE],
+        add_columns=True,
+        partition=spec.partition,
+        properties={_HEADINGS: headings},
+    )

@@ -33,7 +33,7 @@ def read_inbox(spark: SparkSession, inbox: Folder | str, source: str) -> DataFra
 
 
 def catch_up(stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], progress: Folder | str) -> None:
-    """Call `apply` on all that is waiting, then stop. `progress` is the shared folder that remembers how far it came."""
+    """Call `apply` on all that is waiting, then stop. The shared folder `progress` remembers how far it came."""
 
     def deliver(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -47,7 +47,10 @@ class SalesFactStream(NamedTuple):
 
     def run(self, lines: DataFrame, headers: DataFrame, progress: Folder | str) -> None:
         """Take what is new in both streams."""
-        tagged = [lines.selectExpr(*LINE_COLUMNS, "false AS is_header"), headers.selectExpr(*HEADER_COLUMNS, "true AS is_header")]
+        tagged = [
+            lines.selectExpr(*LINE_COLUMNS, "false AS is_header"),
+            headers.selectExpr(*HEADER_COLUMNS, "true AS is_header"),
+        ]
         catch_up(union_by_name(tagged), self.apply, progress)
 
     def apply(self, arrivals: DataFrame, delivery: Delivery) -> None:
@@ -56,9 +59,13 @@ class SalesFactStream(NamedTuple):
             return
         with staged(arrivals) as rows:
             if not delivery.is_in(self.headers):
-                new_headers = last_wins(rows.where("is_header").select(*HEADER_COLUMNS), ["salesorderid"], HEADER_COLUMNS)
+                new_headers = last_wins(
+                    rows.where("is_header").select(*HEADER_COLUMNS), ["salesorderid"], HEADER_COLUMNS
+                )
                 by_order = f"salesorderid div {ORDERS_PER_PART}"
-                upsert_into(self.headers, new_headers, ["salesorderid"], partition=by_order, properties=delivery.receipt)
+                upsert_into(
+                    self.headers, new_headers, ["salesorderid"], partition=by_order, properties=delivery.receipt
+                )
             lines = rows.where("NOT is_header").select(*LINE_COLUMNS)
             if self.waiting.exists():
                 lines = lines.unionByName(self.waiting.read())

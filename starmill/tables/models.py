@@ -37,7 +37,10 @@ def run_sql(
 
 
 def materialize(
-    warehouse: Warehouse, models: Iterable[SqlModel], sources: Mapping[str, DataFrame], default_schema: str = DEFAULT_SCHEMA
+    warehouse: Warehouse,
+    models: Iterable[SqlModel],
+    sources: Mapping[str, DataFrame],
+    default_schema: str = DEFAULT_SCHEMA,
 ) -> None:
     """Create or replace the models in the order given, each in its schema."""
     for model in models:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.ingest.ratings import RATING_KEY, RECORD_ORDER, raw_ratings, split_by_arrival
 from starmill.operators.columns import union_by_name
-from starmill.operators.merge import upsert_actions
+from starmill.operators.merge import row_changes, upsert_actions
 from starmill.runtime import scratch_folder
 from starmill.sources.extracts import read_extract
 from starmill.tables.logs import append_audited
@@ -33,7 +33,9 @@ ADDRESS_MODELS = (
 
 def upsert_raw_table(spark: SparkSession, data_dir: str, second_load_from: str = "20250901") -> DataFrame:
     """Store the ratings that arrived first, merge in the rest, and show what that did to each key."""
-    first, second = map(raw_ratings, split_by_arrival(read_extract(spark, data_dir, "rating_records"), second_load_from))
+    first, second = map(
+        raw_ratings, split_by_arrival(read_extract(spark, data_dir, "rating_records"), second_load_from)
+    )
     table = Warehouse.scratch(spark).table("raw", "rating_feed")
     upsert_into(table, first, RATING_KEY)
     actions = upsert_actions(table.read(), second, RATING_KEY)
@@ -53,32 +55,60 @@ def replace_by_keys(
 
 
 def append_with_audit(
-    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 9, 1), second_run: datetime = datetime(2025, 11, 1)
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = datetime(2025, 9, 1),
+    second_run: datetime = datetime(2025, 11, 1),
 ) -> DataFrame:
     """Log the complete ratings in order of arrival: those that came before the first run, then the rest."""
     loads = split_by_arrival(read_extract(spark, data_dir, "rating_records"), f"{first_run:%Y%m%d}")
     log = Warehouse.scratch(spark).table("logs", "ratings")
     required = [*RATING_KEY, "rating"]
     for load, now in zip(loads, (first_run, second_run)):
-        append_audited(log, load, columns=["id", *required, "created_at"], order=["batch_id", *RECORD_ORDER], now=now, required=required)
+        append_audited(
+            log,
+            load,
+            columns=["id", *required, "created_at"],
+            order=["batch_id", *RECORD_ORDER],
+            now=now,
+            required=required,
+        )
     return log.read()
 
 
-def snapshot_export(spark: SparkSession, data_dir: str, days: Sequence[str] = ("20250831", "20251031", "20251031")) -> DataFrame:
+def snapshot_export(
+    spark: SparkSession, data_dir: str, days: Sequence[str] = ("20250831", "20251031", "20251031")
+) -> DataFrame:
     """Export the raw ratings as they stood on each day, a repeated day replacing its snapshot, and read all back."""
-    records = read_extract(spark, data_dir, "rating_records")
-    snapshots = Snapshots(spark, scratch_folder(spark, "snapshots"))
-    for day in days:
-        snapshots.export("ratings", raw_ratings(records, as_of=day), day)
-    return snapshots.read_all("ratings")
+    return _rating_snapshots(spark, data_dir, days).read_all("ratings")
+
+
+def snapshot_changes(
+    spark: SparkSession, data_dir: str, before: str = "20250831", after: str = "20251031"
+) -> DataFrame:
+    """Export the raw ratings on two days and list the keys that differ: what restoring the first would undo."""
+    snapshots = _rating_snapshots(spark, data_dir, [before, after])
+    return row_changes(snapshots.read("ratings", before), snapshots.read("ratings", after), RATING_KEY)
 
 
 def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the addresses on orders as a table and those of online orders as a view; read both back by name."""
-    materialize(Warehouse.scratch(spark), ADDRESS_MODELS, {"salesorderheader": read_extract(spark, data_dir, "salesorderheader")})
+    materialize(
+        Warehouse.scratch(spark),
+        ADDRESS_MODELS,
+        {"salesorderheader": read_extract(spark, data_dir, "salesorderheader")},
+    )
 
     def read_back(model: SqlModel) -> DataFrame:
         stored = spark.table(f"{model.schema_name()}.{model.name}")
         return stored.select(F.lit(model.name).alias("model"), F.lit(model.schema_name()).alias("schema_name"), "*")
 
     return union_by_name([read_back(model) for model in ADDRESS_MODELS])
+
+
+def _rating_snapshots(spark: SparkSession, data_dir: str, days: Sequence[str]) -> Snapshots:
+    records = read_extract(spark, data_dir, "rating_records")
+    snapshots = Snapshots(spark, scratch_folder(spark, "snapshots"))
+    for day in days:
+        snapshots.export("ratings", raw_ratings(records, as_of=day), day)
+    return snapshots

@@ -46,6 +46,17 @@ SNAPSHOT_EXPORT = f"""
     SELECT '20251031', * FROM ({RATINGS_AS_OF_OCTOBER})
 """
 
+SNAPSHOT_CHANGES = f"""
+    SELECT userid, movieid,
+           CASE WHEN a.userid IS NULL THEN 'inserted' WHEN b.userid IS NULL THEN 'deleted' ELSE 'changed' END AS change,
+           CASE WHEN change = 'changed' THEN concat_ws(',',
+               CASE WHEN a.rating IS DISTINCT FROM b.rating THEN 'rating' END,
+               CASE WHEN a.ts IS DISTINCT FROM b.ts THEN 'ts' END)
+           END AS changed_columns
+    FROM ({RATINGS_AS_OF_AUGUST}) a FULL JOIN ({RATINGS_AS_OF_OCTOBER}) b USING (userid, movieid)
+    WHERE changed_columns IS DISTINCT FROM ''
+"""
+
 MATERIALIZE_MODELS = """
     WITH stacked AS (
         SELECT salesorderid, billtoaddressid AS addressid, onlineorderflag FROM salesorderheader

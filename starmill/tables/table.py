@@ -22,6 +22,7 @@ from starmill.storage import Folder
 
 PART = "_part"
 MAX_PARTS = 4096
+_DATA = "data-"
 _VERSIONS = "_versions"
 
 
@@ -68,7 +69,9 @@ class Table:
 
     def read_as(self, layout: str) -> DataFrame:
         """The rows with exactly the columns of a DDL list, null where not stored; no rows if there is no table."""
-        return align_columns(self.read(), parse_schema(layout)) if self.exists() else small_table(self.spark, [], layout)
+        return (
+            align_columns(self.read(), parse_schema(layout)) if self.exists() else small_table(self.spark, [], layout)
+        )
 
     def replace(self, rows: DataFrame, partition: str | None = None, properties: Mapping | None = None) -> None:
         """Make `rows` the whole table.
@@ -111,13 +114,13 @@ class Table:
         """Data that the current version does not use. Its owner may remove it while nothing reads or writes."""
         used = set(self.version().parts.values())
         stale = []
-        for write in self.folder.subfolders():
+        for write in (name for name in self.folder.subfolders() if name.startswith(_DATA)):
             leaves = [f"{write}/{part}" for part in self.folder.subfolders(write)] or [write]
-            stale += [self.folder / leaf for leaf in leaves if leaf not in used and write != _VERSIONS]
+            stale += [self.folder / leaf for leaf in leaves if leaf not in used]
         return stale
 
     def _write(self, rows: DataFrame, partition: str | None) -> dict[str, str]:
-        name = f"data-{uuid.uuid4().hex}"
+        name = f"{_DATA}{uuid.uuid4().hex}"
         if not partition:
             rows.write.parquet(str(self.folder / name))
             return {"0": name}

@@ -98,12 +98,13 @@ class NamedTable(Table):
                 if catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"the catalog already has {name} as a view or managed table")
                 sql(f"DROP TABLE {name}")
+            create = f"CREATE TABLE {name} ({columns}) USING parquet"
             if len(locations) == 1 and not version.partition:
-                sql(f"CREATE TABLE {name} ({columns}) USING parquet {locations.popitem()[1]}")
+                sql(f"{create} {locations.popitem()[1]}")
                 return
-            sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({PART} int) LOCATION {_literal(self.folder)}")
-            if locations:
-                sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION ({PART} = {part}) {at}" for part, at in locations.items()))
+            sql(f"{create} PARTITIONED BY ({PART} int) LOCATION {_literal(self.folder)}")
+            if partitions := " ".join(f"PARTITION ({PART} = {part}) {at}" for part, at in locations.items()):
+                sql(f"ALTER TABLE {name} ADD {partitions}")
 
     def _commit(self, *change) -> None:
         super()._commit(*change)

@@ -36,7 +36,22 @@ def _sales():
         "salesorderheader": _table(
             "salesorderid orderdate status customerid creditcardid shiptoaddressid billtoaddressid territoryid "
             "subtotal totaldue shipdate duedate onlineorderflag accountnumber",
-            (1, "2011-03-13 02:30:00.000001", 5, 10, 7, 100, 100, 1, "20.01", "21", "2011-03-20 23:59", None, True, AWKWARD),
+            (
+                1,
+                "2011-03-13 02:30:00.000001",
+                5,
+                10,
+                7,
+                100,
+                100,
+                1,
+                "20.01",
+                "21",
+                "2011-03-20 23:59",
+                None,
+                True,
+                AWKWARD,
+            ),
             (2, "2011-12-31 23:59:59.999999", None, 11, None, 101, None, 1, None, None, None, "2012-01-05", False, ""),
             (3, "2012-01-01", 5, 99, 8, 999, 100, 2, "5", "-3", None, None, None, "007"),
             (4, "2012-02-29 12:00", 5, None, None, None, None, None, "0", "0", None, None, True, None),
@@ -82,11 +97,30 @@ def _sales():
             (31, "stateprovince", 10, "North"),
             (40, "countryregion", None, "NA"),
         ),
-        "address": _table("addressid stateprovinceid city", (100, 30, "Alby"), (101, 31, "alby"), (102, 20, None), (103, None, AWKWARD)),
-        "salescustomer": _table("customerid personid storeid territoryid", (10, 1, 1, 1), (11, 2, None, None), (12, 9, 9, 2), (14, None, 2, 2)),
-        "person": _table("businessentityid firstname middlename lastname", (1, "Ann", None, " Lee"), (2, None, None, None)),
+        "address": _table(
+            "addressid stateprovinceid city",
+            (100, 30, "Alby"),
+            (101, 31, "alby"),
+            (102, 20, None),
+            (103, None, AWKWARD),
+        ),
+        "salescustomer": _table(
+            "customerid personid storeid territoryid",
+            (10, 1, 1, 1),
+            (11, 2, None, None),
+            (12, 9, 9, 2),
+            (14, None, 2, 2),
+        ),
+        "person": _table(
+            "businessentityid firstname middlename lastname", (1, "Ann", None, " Lee"), (2, None, None, None)
+        ),
         "store": _table("businessentityid storename", (1, 'Bits, "Bobs" '), (2, None)),
-        "creditcard": _table("creditcardid cardtype modifieddate", (7, "Blue", "2011-11-06 09:30:00.5Z"), (6, None, None), (1, "blue", None)),
+        "creditcard": _table(
+            "creditcardid cardtype modifieddate",
+            (7, "Blue", "2011-11-06 09:30:00.5Z"),
+            (6, None, None),
+            (1, "blue", None),
+        ),
     }
 
 
@@ -149,7 +183,12 @@ def _feeds():
 def odd_lake():
     def listing(**parts):
         entries = [
-            {"path": f"parts/{name}.csv", "size": len(text), "md5": hashlib.md5(text.encode()).hexdigest(), "rows": text.count("\n") - 1}
+            {
+                "path": f"parts/{name}.csv",
+                "size": len(text),
+                "md5": hashlib.md5(text.encode()).hexdigest(),
+                "rows": text.count("\n") - 1,
+            }
             for name, text in parts.items()
         ]
         return json.dumps({"namespace": None, "table": "t", "run_date": "d", "batch_id": "b", "files": entries})
@@ -177,14 +216,21 @@ def odd_lake():
         ),
         **within(
             "manual_drop/films/movies",
-            {"m_10.csv": "title,movieId,run time.min,year\nNew,1,90,1999\nOther,9,,\n", "m_2.csv": "movieId,note\n2,plain\n"},
+            {
+                "m_10.csv": "title,movieId,run time.min,year\nNew,1,90,1999\nOther,9,,\n",
+                "m_2.csv": "movieId,note\n2,plain\n",
+            },
         ),
         **within("manual_drop/films/links", {"keyless.csv": "imdbId\n007\n"}),
         **within("manual_drop/films/ratings", {"long.csv": ratings + "1,2,3,4,5\n"}),
         **within("manual_drop/overseas/titles", {"t.csv": "movieId,title\n5,表\n".encode("cp932")}),
         **within(
             "manual_drop/shop/raw_orders",
-            {"a.csv": f'a "title, unclosed\n{orders}o9,s,c,done,1,2,t,,\n', "b.csv": f"\n\n{orders}o8\n", "c.csv": "title only"},
+            {
+                "a.csv": f'a "title, unclosed\n{orders}o9,s,c,done,1,2,t,,\n',
+                "b.csv": f"\n\n{orders}o8\n",
+                "c.csv": "title only",
+            },
         ),
         **within("manual_drop/shop/memos", {"m.csv": "a\rb\r\nc"}),
         **within("manual_drop/legacy/coupons", {"c.csv": "code\n1\n"}),
@@ -200,20 +246,36 @@ def odd_lake():
             },
         ),
         **within("db_ingestion/films/links", {"l.csv": "movieId,imdbId,tmdbId\n1,007,12.0\n2,,1.5\n77,1,1\n"}),
-        **within("db_ingestion/films/tags", {"tags_2025.csv": "userId,movieId,tag,timestamp\n1,1,old,5\n9,1,,6\n", "zz.csv": "userId,movieId,tag,timestamp\n2,1,last,5\n"}),
-        **within("db_ingestion/films/ratings", {"ratings_20251001_a 1%.csv": ratings + "1,1,5,9\n2,1,4,9\n", "ratings_20250601_b.csv": ratings + "1,1,1,1\n3,1,,1\n"}),
-        **within("db_ingestion/overseas/titles", {"t.csv": 'movieId,title,genres\r\n1,"①㈱髙,表",ｶﾅ\u3000\r\n'.encode("cp932")}),
+        **within(
+            "db_ingestion/films/tags",
+            {
+                "tags_2025.csv": "userId,movieId,tag,timestamp\n1,1,old,5\n9,1,,6\n",
+                "zz.csv": "userId,movieId,tag,timestamp\n2,1,last,5\n",
+            },
+        ),
+        **within(
+            "db_ingestion/films/ratings",
+            {
+                "ratings_20251001_a 1%.csv": ratings + "1,1,5,9\n2,1,4,9\n",
+                "ratings_20250601_b.csv": ratings + "1,1,1,1\n3,1,,1\n",
+            },
+        ),
+        **within(
+            "db_ingestion/overseas/titles", {"t.csv": 'movieId,title,genres\r\n1,"①㈱髙,表",ｶﾅ\u3000\r\n'.encode("cp932")}
+        ),
         **within(
             "db_ingestion/shop/raw_orders",
             {
                 "o.csv": f'export,,\n{orders}o1,s,c,new,1299.0,-5,TRUE,2025-09-30 00:00:00,2025-03-09 02:30:00.25\n'
-                f'o2,,,,"1,299",N/A,yes,2025-09-31 00:00:00,2025-09-30\no3,s,c,x, 1,1e3,F,2025-09-30T00:00:00,2025-09-30 24:00:00\n'
+                'o2,,,,"1,299",N/A,yes,2025-09-31 00:00:00,2025-09-30\n'
+                "o3,s,c,x, 1,1e3,F,2025-09-30T00:00:00,2025-09-30 24:00:00\n"
             },
         ),
         **within(
             "downloads",
             {
-                "r 1%.csv": '"Till\nreport",,,,,,,\n\nentry,month,day,amount,memo\n1,2025-09,1,5,"a,""b""",,\n2,2025-09,31,5,x, \n'
+                "r 1%.csv": '"Till\nreport",,,,,,,\n\nentry,month,day,amount,memo\n'
+                '1,2025-09,1,5,"a,""b""",,\n2,2025-09,31,5,x, \n'
                 '3,2024-02,29\n4,2025-9,1,,,,x,\n""\n5,2025-09,001,,,""\n6,2025-09, 1\n7,2025-13,01\n8,2025-09,0\n',
                 "meta_only.csv": "Till report\n",
                 "wide.csv": "\ufeffmeta\r\nentry,day,month,\r\n1,02,2025-01,,,\r\n",
@@ -222,19 +284,45 @@ def odd_lake():
         ),
         **within(
             "sheets",
-            {"a.csv": "city,addressline1,addressid,addressline1\nX, 1 Way ,7,later\n  ,gone,8,\n,,,\n\t,,9\n", "b.csv": "addressid\n1\n1\n"},
+            {
+                "a.csv": "city,addressline1,addressid,addressline1\nX, 1 Way ,7,later\n  ,gone,8,\n,,,\n\t,,9\n",
+                "b.csv": "addressid\n1\n1\n",
+            },
         ),
         **within(
             "series",
             {
-                "a.csv": 'country,year,gdp,population,estimated,published\n"A, B",2001,10,5000000000,true,2002-03-31\n"A, B",2003,,1,false,\n,2000,7,,,\n',
+                "a.csv": "country,year,gdp,population,estimated,published\n"
+                '"A, B",2001,10,5000000000,true,2002-03-31\n"A, B",2003,,1,false,\n,2000,7,,,\n',
                 "b.csv": 'year,country,gdp\n2002,"A, B",20.5\n2004,"A, B",40\n,"A, B",1\n2002,"A, B",20.5\n2000,NA,\n',
             },
         ),
-        **batch_files("films/movies", "20250601", "b1", {"a.csv.gz": gzip.compress(first_movies.encode())}, listing(a=first_movies, gone="x\n")),
-        **batch_files("films/movies", "20250803", "b2", {"m_10.csv": "movieId,title\n1,Z\n", "m_9.csv": "movieId,title\n1,A2\n2,B\n"}, listing(m_9="movieId\n")),
-        **batch_files("films/movies", "20250804", "b3", {"a.csv": first_movies, "a.csv.gz": gzip.compress(first_movies.encode()), "_e.csv": ""}),
-        **batch_files("films/movies", "20250902", "b4", {"a.csv": "movieId,title\n1,Early\n", "deep/b.csv": "x\n", "notes.txt": "x"}),
+        **batch_files(
+            "films/movies",
+            "20250601",
+            "b1",
+            {"a.csv.gz": gzip.compress(first_movies.encode())},
+            listing(a=first_movies, gone="x\n"),
+        ),
+        **batch_files(
+            "films/movies",
+            "20250803",
+            "b2",
+            {"m_10.csv": "movieId,title\n1,Z\n", "m_9.csv": "movieId,title\n1,A2\n2,B\n"},
+            listing(m_9="movieId\n"),
+        ),
+        **batch_files(
+            "films/movies",
+            "20250804",
+            "b3",
+            {"a.csv": first_movies, "a.csv.gz": gzip.compress(first_movies.encode()), "_e.csv": ""},
+        ),
+        **batch_files(
+            "films/movies",
+            "20250902",
+            "b4",
+            {"a.csv": "movieId,title\n1,Early\n", "deep/b.csv": "x\n", "notes.txt": "x"},
+        ),
         **batch_files("films/movies", "20250902", "b5", {"a.csv": "movieId,title,genres,note,note\n1,A,x,p,q\n"}),
         **batch_files("films/movies", "20250931", "b6", {"a.csv": "movieId,title\n1,Never\n"}),
         **batch_files("films/movies", "20251001", "b7.tmp", {"a.csv": "movieId,title\n1,Draft\n"}),
@@ -273,7 +361,11 @@ def write_tables(folder, tables):
 def write_odd_tables(folder):
     ages = ("2025-09-02 11:59:59.999999", "2025-09-02 12:00:00", "2025-10-30")
     packed = [
-        {"file_path": path, "file_bytes": content.encode() if isinstance(content, str) else content, "modified_at": ages[number % 3]}
+        {
+            "file_path": path,
+            "file_bytes": content.encode() if isinstance(content, str) else content,
+            "modified_at": ages[number % 3],
+        }
         for number, (path, content) in enumerate(odd_lake().items())
     ]
     return write_tables(folder, {**_sales(), **_feeds(), "lake_files": packed})

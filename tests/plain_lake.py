@@ -202,9 +202,42 @@ class PlainLake:
                 rows += [(path, at + 1, header[at], name, united.index(name) + 1) for at, name in enumerate(names)]
         return rows
 
+    def csv_file_check(self):
+        rows = []
+        for feed, (key, *layout) in FEEDS.items():
+            for path, _, content in self.folder("manual_drop", feed):
+                header, *records = parse(content, *layout) or [key]
+                lacking = [name for name in key if name not in header]
+                too_long = [number for number, record in enumerate(records, 1) if len(record) > len(header)]
+                if lacking:
+                    rows.append((path, None, f"the header lacks the key columns {lacking}"))
+                elif too_long:
+                    rows.append((path, None, f"record {too_long[0]} is longer than the header"))
+                else:
+                    rows.append((path, len(records), None))
+        return rows
+
+    def raw_table_columns(self):
+        rows = []
+        for feed, (_, *layout) in FEEDS.items():
+            files = [parse(content, *layout) for _, _, content in self.folder("db_ingestion", feed)]
+            united, _ = number_headings([records[0] for records in files if records])
+            rows += [("raw", feed[1], position, name, "string") for position, name in enumerate(united, 1)]
+        return rows
+
     def csv_inferred_scan(self):
-        readers = {"country": str, "year": int, "gdp": float, "population": int, "estimated": "true".__eq__, "published": date.fromisoformat}
-        return [tuple(row.get(name) and read(row[name]) for name, read in readers.items()) for *_, row in self.numbered("series")]
+        readers = {
+            "country": str,
+            "year": int,
+            "gdp": float,
+            "population": int,
+            "estimated": "true".__eq__,
+            "published": date.fromisoformat,
+        }
+        return [
+            tuple(row.get(name) and read(row[name]) for name, read in readers.items())
+            for *_, row in self.numbered("series")
+        ]
 
     def series_moving_average(self):
         series, rows = defaultdict(list), []
@@ -226,9 +259,14 @@ class PlainLake:
 
     def safe_date(self):
         def day(row):
-            return typed(f"{row['month']}-{row['day']}", r"\d{4}-\d\d-\d\d?", lambda text: date(*map(int, text.split("-"))))
+            return typed(
+                f"{row['month']}-{row['day']}", r"\d{4}-\d\d-\d\d?", lambda text: date(*map(int, text.split("-")))
+            )
 
-        return [(path, number, row["month"], row["day"], day(row)) for path, _, number, row in self.numbered("downloads", meta=1)]
+        return [
+            (path, number, row["month"], row["day"], day(row))
+            for path, _, number, row in self.numbered("downloads", meta=1)
+        ]
 
     def download_repair(self):
         rows = []
@@ -240,8 +278,15 @@ class PlainLake:
         return rows
 
     def land_batch(self):
-        found = ((re.fullmatch(r"manual_drop/namespace=([^/]*)/table=([^/]*)/([^/]*\.csv)", path), path) for path in self.files)
-        return [(drop[1], drop[2], "20251101", f"parts/{drop[3]}", *figures(self.files[path])) for drop, path in found if drop]
+        found = (
+            (re.fullmatch(r"manual_drop/namespace=([^/]*)/table=([^/]*)/([^/]*\.csv)", path), path)
+            for path in self.files
+        )
+        return [
+            (drop[1], drop[2], "20251101", f"parts/{drop[3]}", *figures(self.files[path]))
+            for drop, path in found
+            if drop
+        ]
 
     def manifest_verify(self):
         rows = []
@@ -261,7 +306,12 @@ class PlainLake:
 
     def batch_promote(self):
         return [
-            (*batch[:2], "{1}_{2}_batch_id={3}_".format(*batch) + name, f"{self.path_of(batch)}/parts/{stored}", figures(content)[1])
+            (
+                *batch[:2],
+                "{1}_{2}_batch_id={3}_".format(*batch) + name,
+                f"{self.path_of(batch)}/parts/{stored}",
+                figures(content)[1],
+            )
             for batch in {batch[:3]: batch for batch in self.batches}.values()
             for name, (stored, content) in self.distinct_parts(batch).items()
         ]
@@ -274,9 +324,13 @@ class PlainLake:
                 path = f"{self.path_of(batch)}/{member}"
                 if batch[2] <= "20250803" and not protected:
                     del left[path]
-                elif batch[2] <= "20250902" and re.fullmatch(r"parts/[^/]*\.csv", member) and f"{member}.gz" not in members:
+                elif batch[2] <= "20250902" and re.fullmatch(
+                    r"parts/[^/]*\.csv", member
+                ) and f"{member}.gz" not in members:
                     left[f"{path}.gz"] = gzip.compress(left.pop(path))
-        return [(path, *figures(unpacked(path, content))[:2]) for path, content in left.items() if not path.endswith("/")]
+        return [
+            (path, *figures(unpacked(path, content))[:2]) for path, content in left.items() if not path.endswith("/")
+        ]
 
     def ingest_csv(self):
         return cells(*self.raw(MOVIES))
@@ -291,7 +345,9 @@ class PlainLake:
         return [(*key, row.get("tag")) for key, row in (self.flow(TAGS)[1] or {}).items()]
 
     def ingest_auto(self):
-        outcomes = [(*feed, files, *self.flow(feed)) for feed, files in Counter(row[:2] for row in self.land_batch()).items()]
+        outcomes = [
+            (*feed, files, *self.flow(feed)) for feed, files in Counter(row[:2] for row in self.land_batch()).items()
+        ]
         return [(*outcome, None if rows is None else len(rows)) for *outcome, rows in outcomes]
 
     def ingest_all_tables(self):
@@ -302,7 +358,10 @@ class PlainLake:
 
     def replay_since(self):
         replayed = self.replayed(RATINGS, "20250901")[1]
-        return [(*key, row.get("rating"), row.get("timestamp"), key in replayed) for key, row in (self.raw(RATINGS)[1] | replayed).items()]
+        return [
+            (*key, row.get("rating"), row.get("timestamp"), key in replayed)
+            for key, row in (self.raw(RATINGS)[1] | replayed).items()
+        ]
 
     def stage_orders(self):
         def money(text):
@@ -314,7 +373,16 @@ class PlainLake:
         flags, rows = {"t": True, "true": True, "f": False, "false": False}, []
         for row in self.raw(ORDERS)[1].values():
             *unchanged, total, tax, fulfilled, day, at = map(row.get, ORDER_COLUMNS)
-            rows.append((*unchanged, money(total), money(tax), flags.get((fulfilled or "").lower()), time(day) and time(day).date(), time(at)))
+            rows.append(
+                (
+                    *unchanged,
+                    money(total),
+                    money(tax),
+                    flags.get((fulfilled or "").lower()),
+                    time(day) and time(day).date(),
+                    time(at),
+                )
+            )
         return rows
 
     def movie_rating_mart(self, staged_ratings):
@@ -328,7 +396,9 @@ class PlainLake:
                 link = links.get((movie,), {})
                 tmdb = typed(link.get("tmdbId"), r"\d{1,18}(\.0)?", lambda text: int(text.removesuffix(".0")))
                 mean = fmean(stars[movie]) if stars[movie] else None
-                rows.append((int(movie), row.get("title"), link.get("imdbId"), tmdb, len(stars[movie]), mean, tags[movie]))
+                rows.append(
+                    (int(movie), row.get("title"), link.get("imdbId"), tmdb, len(stars[movie]), mean, tags[movie])
+                )
         return rows
 
     def dimension_history(self):
@@ -345,5 +415,7 @@ class PlainLake:
                 if not versions or versions[-1][0] != state:
                     versions.append((state, day))
             ends = [day for _, day in versions[1:]] + [None]
-            rows += [(movie, at + 1, *state, day, ends[at], ends[at] is None) for at, (state, day) in enumerate(versions)]
+            rows += [
+                (movie, at + 1, *state, day, ends[at], ends[at] is None) for at, (state, day) in enumerate(versions)
+            ]
         return rows

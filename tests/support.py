@@ -27,7 +27,10 @@ def assert_same_rows(actual, expected):
     found, wanted = (in_order(rows if isinstance(rows, list) else rows_of(rows)) for rows in (actual, expected))
     for row, wanted_row in zip(found, wanted):
         if row != wanted_row:
-            assert row == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted_row)
+            assert (
+                row
+                == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted_row)
+            )
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
@@ -42,7 +45,9 @@ def duckdb_result(data_dir, query):
 def assert_matches_sql(result, data_dir, query):
     """The DataFrame has the column names, types and rows that DuckDB computes from the same tables."""
     actual, expected = result.toArrow(), duckdb_result(data_dir, query)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (
+        list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    )
     assert_same_rows(actual, expected)
 
 

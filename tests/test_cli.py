@@ -16,7 +16,10 @@ def starmill(lake, warehouse, capsys):
 
 
 def test_from_drop_to_sql_and_on_to_retention(lake, starmill):
-    put_files(lake.root / "manual_drop", {"namespace=films/table=links/a.csv": "movieId,imdbId\n1,007\n", "namespace=x/table=y/a.csv": "k\n"})
+    put_files(
+        lake.root / "manual_drop",
+        {"namespace=films/table=links/a.csv": "movieId,imdbId\n1,007\n", "namespace=x/table=y/a.csv": "k\n"},
+    )
     assert "no_spec" in starmill("sweep", code=1)
     assert "007" in starmill("sql", "SELECT imdbId FROM raw.links WHERE movieId = :id", "id=1")
 

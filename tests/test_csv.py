@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmill.runtime import small_table
 from starmill.sources import csv_blocks
 from starmill.sources.csv_blocks import CsvFormat, mask_quotes, split_fields
-from starmill.sources.csv_headers import count_headings, united_fields
+from starmill.sources.csv_headers import check_files, count_headings, united_fields
 from starmill.sources.csv_scan import RANGE_BYTES_SETTING, SOURCE, scan_csv, scan_ragged
 from starmill.sources.errors import BadFileError, surfacing_bad_files
 from starmill.sources.inference import infer_types
@@ -48,17 +48,24 @@ def test_blocks_read_back_what_the_standard_library_writes(records, quoting, end
 
 @pytest.mark.parametrize(("range_bytes", "block_bytes"), [(1, 1 << 20), (7, 3), (64, 16), (1 << 20, 5)])
 @pytest.mark.parametrize("encoding", ["utf-8-sig", "cp932"])
-def test_byte_ranges_give_the_same_records_and_numbers(lake, configure, monkeypatch, range_bytes, block_bytes, encoding):
+def test_byte_ranges_give_the_same_records_and_numbers(
+    lake, configure, monkeypatch, range_bytes, block_bytes, encoding
+):
     configure({RANGE_BYTES_SETTING: str(range_bytes)})
     monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
     chance, expected = random.Random(range_bytes), []
     pieces = [piece.replace("é", "") for piece in TRICKY]
     for name in "abcdef":
-        records = [["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randint(1, 3))] for _ in range(25)]
+        records = [
+            ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randint(1, 3))]
+            for _ in range(25)
+        ]
         lines = [as_csv([record], lineterminator=chance.choice(["\n", "\r\n", "\n\n"])) for record in records]
         text = 'a "title\n"two\nlines",b\n' + "".join(lines) + '5" disk,x\n"last"'
         put_files(lake.root / "in", {f"{name}.csv": text.encode(encoding)})
-        expected += [(f"{name}.csv", number, record) for number, record in enumerate([*records, ['5" disk', "x"], ["last"]], 1)]
+        expected += [
+            (f"{name}.csv", number, record) for number, record in enumerate([*records, ['5" disk', "x"], ["last"]], 1)
+        ]
     records = scan_ragged(lake.files("in"), CsvFormat(encoding, skip_lines=1))
     assert_same_rows(records.select(f"{SOURCE}.*", "fields"), expected)
 
@@ -100,6 +107,15 @@ def test_a_bad_file_fails_the_job_by_name(lake, name, content, complaint):
         scanned(lake, {"good.csv": "k,v\n1,a\n", name: content})
 
 
+def test_a_check_finds_each_file_s_first_problem_in_any_range(lake, configure):
+    configure({RANGE_BYTES_SETTING: "16"})
+    sound = b"k,v\n" + b'1,"a\nb"\n' * 20
+    put_files(lake.root / "in", {"a.csv": sound, "b.csv": sound + b"1,2,3\n" * 9, "c.csv": sound + b"\xff\n" + sound})
+    a, b, c = sorted(rows_of(check_files(lake.files("in"), CsvFormat(), ["k"])))
+    assert (a, b) == (("in/a.csv", 20, None), ("in/b.csv", None, "record 21 is longer than the header"))
+    assert c[1] is None and "can't decode" in c[2]
+
+
 def test_an_absent_folder_has_no_records(lake):
     assert scanned(lake, {}) == []
 

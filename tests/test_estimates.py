@@ -27,15 +27,26 @@ def rmse(errors):
 
 
 @pytest.mark.parametrize(
-    ("query", "exact"), [(approx_customers_by_period, EXACT_CUSTOMERS_BY_PERIOD), (approx_raw_profile, EXACT_RAW_PROFILE)], ids=["customers", "profile"]
+    ("query", "exact"),
+    [(approx_customers_by_period, EXACT_CUSTOMERS_BY_PERIOD), (approx_raw_profile, EXACT_RAW_PROFILE)],
+    ids=["customers", "profile"],
 )
 def test_distinct_counts_are_close_and_the_rest_is_exact(spark, data_dir, query, exact):
-    estimates, truths = ({row[:-1]: row[-1] for row in rows_of(table)} for table in (query(spark, data_dir), duckdb_result(data_dir, exact)))
+    estimates, truths = (
+        {row[:-1]: row[-1] for row in rows_of(table)}
+        for table in (query(spark, data_dir), duckdb_result(data_dir, exact))
+    )
     assert estimates == pytest.approx(truths, rel=0.05, abs=2)
 
 
 def test_quantiles_are_real_revenues_of_about_the_right_rank(spark, data_dir):
-    revenues = dict(rows_of(duckdb_result(data_dir, f"SELECT category, list(revenue) FROM ({SALES}) WHERE revenue IS NOT NULL GROUP BY ALL")))
+    revenues = dict(
+        rows_of(
+            duckdb_result(
+                data_dir, f"SELECT category, list(revenue) FROM ({SALES}) WHERE revenue IS NOT NULL GROUP BY ALL"
+            )
+        )
+    )
     quantiles = rows_of(approx_revenue_quantiles(spark, data_dir))
     assert len(quantiles) == 5 * len(revenues)
     for category, percent, line_count, revenue in quantiles:
@@ -47,7 +58,8 @@ def test_quantiles_are_real_revenues_of_about_the_right_rank(spark, data_dir):
 
 def test_habits_are_exact_and_segments_are_tight(spark, data_dir):
     habits = """
-        SELECT customerid, max(max(orderdate)::DATE) OVER () - max(orderdate)::DATE, count(*), coalesce(sum(totaldue), 0)
+        SELECT customerid, max(max(orderdate)::DATE) OVER () - max(orderdate)::DATE,
+               count(*), coalesce(sum(totaldue), 0)
         FROM salesorderheader WHERE customerid IS NOT NULL AND orderdate IS NOT NULL GROUP BY customerid"""
     customers = rows_of(customer_segments(spark, data_dir))
     assert_same_rows([row[:4] for row in customers], duckdb_result(data_dir, habits))
@@ -55,7 +67,9 @@ def test_habits_are_exact_and_segments_are_tight(spark, data_dir):
     points = (points - points.mean(0)) / points.std(0)
     segments = np.array([row[4] for row in customers])
     assert set(segments) <= {1, 2, 3, 4, 5}
-    within = sum(np.square(points[segments == segment] - points[segments == segment].mean(0)).sum() for segment in set(segments))
+    within = sum(
+        np.square(points[segments == segment] - points[segments == segment].mean(0)).sum() for segment in set(segments)
+    )
     assert within <= 0.45 * np.square(points).sum()
 
 
@@ -66,7 +80,9 @@ def test_too_few_customers_still_get_a_segment(spark, odd_dir, condition, expect
 
 
 def test_predicted_ratings_beat_the_mean(spark, sample_dir):
-    staged = rows_of(duckdb_result(sample_dir, f"SELECT *, coalesce(rated_at >= '2025-10-01', false) FROM ({STAGE_RATINGS})"))
+    staged = rows_of(
+        duckdb_result(sample_dir, f"SELECT *, coalesce(rated_at >= '2025-10-01', false) FROM ({STAGE_RATINGS})")
+    )
     mean = np.mean([row[2] for row in staged if not row[-1]])
     predictions = rows_of(rating_prediction(spark, sample_dir))
     assert_same_rows([row[:3] for row in predictions], [row[:3] for row in staged if row[-1]])
@@ -83,12 +99,17 @@ def test_held_out_ratings_inform_no_prediction(spark, sample_dir, odd_dir):
 
 
 def test_forecast_covers_every_territory_and_beats_last_year(spark, data_dir):
-    orders = "SELECT territoryid, orderdate::DATE FROM salesorderheader WHERE territoryid IS NOT NULL AND orderdate IS NOT NULL"
+    orders = """
+        SELECT territoryid, orderdate::DATE FROM salesorderheader
+        WHERE territoryid IS NOT NULL AND orderdate IS NOT NULL"""
     counts = defaultdict(int, Counter(rows_of(duckdb_result(data_dir, orders))))
     territories = {territory for territory, day in counts if day.year < 2013}
     days = [date(2013, 1, 1) + timedelta(ahead) for ahead in range(90)]
     forecast = rows_of(order_forecast(spark, data_dir))
-    assert_same_rows([row[:3] for row in forecast], [(territory, day, counts[territory, day]) for territory in territories for day in days])
+    assert_same_rows(
+        [row[:3] for row in forecast],
+        [(territory, day, counts[territory, day]) for territory in territories for day in days],
+    )
     assert all(0 <= row[3] < math.inf for row in forecast)
     last_year = rmse(actual - counts[territory, day - timedelta(364)] for territory, day, actual, _ in forecast)
     assert rmse(row[2] - row[3] for row in forecast) <= 0.85 * last_year
@@ -96,5 +117,8 @@ def test_forecast_covers_every_territory_and_beats_last_year(spark, data_dir):
 
 def test_later_orders_inform_no_forecast(spark, sample_dir):
     headers, span = read_extract(spark, sample_dir, "salesorderheader"), (date(2013, 1, 1), date(2013, 1, 31))
-    blind, sighted = (forecast_orders(known, *span).drop("actual_orders") for known in (headers.where("year(orderdate) < 2013"), headers))
+    blind, sighted = (
+        forecast_orders(known, *span).drop("actual_orders")
+        for known in (headers.where("year(orderdate) < 2013"), headers)
+    )
     assert_same_rows(blind, sighted)

@@ -20,21 +20,46 @@ EXPECTED = {
     "whole_number": (casts.whole_number, {"10785.0": 10785, "007": 7, "1.00": None, "1.5": None, "-1": None, "": None}),
     "cents": (casts.cents_to_units, {"1299.0": 12.99, "-5": -0.05, "1,299": None, "+1": None, ".5": None, "NaN": None}),
     "flag": (casts.flag, {"T": True, "fAlSe": False, "yes": None, "1": None, " t": None}),
-    "epoch": (casts.epoch_time, {"0": datetime(1970, 1, 1), "9999999999.0": datetime(2286, 11, 20, 17, 46, 39), "n/a": None}),
+    "epoch": (
+        casts.epoch_time,
+        {"0": datetime(1970, 1, 1), "9999999999.0": datetime(2286, 11, 20, 17, 46, 39), "n/a": None},
+    ),
     "time": (
         casts.time_to_second,
-        {"2025-03-09 02:30:00.5": datetime(2025, 3, 9, 2, 30, 0, 500000), "2025-09-30 10:00:60": None, "2025-09-30": None},
+        {
+            "2025-03-09 02:30:00.5": datetime(2025, 3, 9, 2, 30, 0, 500000),
+            "2025-09-30 10:00:60": None,
+            "2025-09-30": None,
+        },
+    ),
+    "compact_date": (
+        dates.compact_date,
+        {"20240229": date(2024, 2, 29), "20250229": None, "2025011": None, "00000101": None},
+    ),
+    "week": (
+        lambda day: dates.date_bucket(day, "week"),
+        {"2012-01-01": date(2011, 12, 26), "2012-01-02": date(2012, 1, 2)},
     ),
-    "compact_date": (dates.compact_date, {"20240229": date(2024, 2, 29), "20250229": None, "2025011": None, "00000101": None}),
-    "week": (lambda day: dates.date_bucket(day, "week"), {"2012-01-01": date(2011, 12, 26), "2012-01-02": date(2012, 1, 2)}),
     "quarter": (lambda day: dates.date_bucket(day, "quarter"), {"2012-06-30": date(2012, 4, 1)}),
     "safe_date": (lambda day: dates.safe_date(F.lit("2025-09"), day), {"1": date(2025, 9, 1), "31": None, "1 ": None}),
     "like": (lambda text: like(text, "a\\_%"), {"a\\bc": True, "a_c": False, "A\\b": False, "a\\\n\n": True}),
-    "glob": (lambda name: matches_glob(name, "*.csv"), {"_a.csv": True, ".csv": True, "a.CSV": False, "a.csv\n": False}),
-    "attribute": (lambda path: path_attribute(path, "table"), {"x/table=a=b/y": "a=b", "mytable=a": None, "table=": ""}),
+    "glob": (
+        lambda name: matches_glob(name, "*.csv"),
+        {"_a.csv": True, ".csv": True, "a.CSV": False, "a.csv\n": False},
+    ),
+    "attribute": (
+        lambda path: path_attribute(path, "table"),
+        {"x/table=a=b/y": "a=b", "mytable=a": None, "table=": ""},
+    ),
     "json": (
         lambda text: json_object(text, "a string")["a"],
-        {' {"a": "\\u00e9"}\n': "é", '{"a": "x"': None, '{"a": "x"} 1': None, '{"a": "x"},{}': None, "{'a': 'x'}": None},
+        {
+            ' {"a": "\\u00e9"}\n': "é",
+            '{"a": "x"': None,
+            '{"a": "x"} 1': None,
+            '{"a": "x"},{}': None,
+            "{'a': 'x'}": None,
+        },
     ),
 }
 
@@ -57,7 +82,9 @@ def test_keys_are_never_null(spark):
 
 
 def test_names_and_labels(spark):
-    people = small_table(spark, [("Ann", None, "Lee", 1), (None, None, None, None)], "a string, b string, c string, code int")
+    people = small_table(
+        spark, [("Ann", None, "Lee", 1), (None, None, None, None)], "a string, b string, c string, code int"
+    )
     described = people.select(full_name("a", "b", "c"), case_label("code", {1: "one"}, "other"))
     assert rows_of(described) == [("Ann  Lee", "one"), ("  ", "other")]
 
@@ -73,7 +100,8 @@ def test_strict_cast_keeps_every_digit(spark):
 
 
 @pytest.mark.parametrize(
-    ("text", "data_type"), [("1.23456", DecimalType(19, 4)), ("40000", ShortType()), ("1.5", ShortType()), ("maybe", BooleanType())]
+    ("text", "data_type"),
+    [("1.23456", DecimalType(19, 4)), ("40000", ShortType()), ("1.5", ShortType()), ("maybe", BooleanType())],
 )
 def test_strict_cast_names_a_misfit(spark, text, data_type):
     with pytest.raises(Exception, match=f"value of amount does not fit .*{text}"):

@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -49,7 +50,18 @@ def test_a_listing_is_whole_however_often_it_is_handed_on(lake):
     put_files(lake.root, files)
     found = list_tree(lake.spark, lake.root, folders_per_walk=2)
     assert listed(found) == sorted(path for path in files if not path.endswith("/"))
-    assert (found.entries.where("is_dir").count(), found.count, found.total_bytes, found.largest_bytes) == (9, 13, 24, 2)
+    assert (
+        (found.entries.where("is_dir").count(), found.count, found.total_bytes, found.largest_bytes) == (9, 13, 24, 2)
+    )
+
+
+def test_tasks_are_sized_by_the_files_chosen_and_not_by_all_that_were_listed(lake):
+    put_files(lake.root, {"a.csv": "k\n", "b.txt": ""})
+    huge = replace(list_tree(lake.spark, lake.root), total_bytes=1 << 40)
+    assert huge.spread().rdd.getNumPartitions() > 1000
+    assert (
+        huge.files("*.csv").spread().rdd.getNumPartitions() == huge.select("path").spread().rdd.getNumPartitions() == 1
+    )
 
 
 def test_a_batch_holds_the_dropped_bytes_and_a_true_manifest(lake):
@@ -93,12 +105,19 @@ def test_a_landed_batch_is_never_altered(lake, change):
 
 
 def test_promotion_resolves_batches_and_keeps_earlier_files(lake):
-    put_files(lake.root, batch_files("n/t", "20250101", "a", {"x.csv": "k\n"}) | batch_files("n/t", "20250101", "b", {"y.csv.gz": gzip.compress(b"k\n")}))
+    put_files(
+        lake.root,
+        batch_files("n/t", "20250101", "a", {"x.csv": "k\n"})
+        | batch_files("n/t", "20250101", "b", {"y.csv.gz": gzip.compress(b"k\n")}),
+    )
     put_files(lake.root, batch_files("n/t", "20241231", "z", {}) | {f"db_ingestion/{FOLDER}/earlier.csv": "k\n"})
     landed = files_on_disk(lake.root / "landing")
     for batch_id in ("latest", "a", "a"):
         assert promote_batch(lake, "n", "t", batch_id=batch_id).count() == 1
-    assert listed(load_set(lake, FOLDER), "name") == ["earlier.csv", "t_20250101_batch_id=a_x.csv", "t_20250101_batch_id=b_y.csv"]
+    assert (
+        listed(load_set(lake, FOLDER), "name")
+        == ["earlier.csv", "t_20250101_batch_id=a_x.csv", "t_20250101_batch_id=b_y.csv"]
+    )
     assert files_on_disk(lake.root / "landing") == landed
     with pytest.raises(FileNotFoundError, match="no parts folder"):
         promote_batch(lake, "n", "t", "20241231")
@@ -108,7 +127,10 @@ def test_promotion_resolves_batches_and_keeps_earlier_files(lake):
 
 def test_retention_finishes_after_a_stop_and_deletes_nothing_from_a_given_lake(lake, monkeypatch):
     for age in (130, 120, 100, 70, 10):
-        put_files(lake.root, batch_files("n/t", f"{NOW - timedelta(days=age):%Y%m%d}", f"b{age}", {f"{age}.csv": f"k\n{age}\n"}))
+        put_files(
+            lake.root,
+            batch_files("n/t", f"{NOW - timedelta(days=age):%Y%m%d}", f"b{age}", {f"{age}.csv": f"k\n{age}\n"}),
+        )
     promote_batch(lake, "n", "t", batch_id="b70")
     before = files_on_disk(lake.root)
     plan = clean_landing(lake, NOW, dry_run=True).orderBy("run_date")
@@ -129,8 +151,12 @@ def test_retention_finishes_after_a_stop_and_deletes_nothing_from_a_given_lake(l
 
 
 def test_links_follow_compression_and_lapse_with_their_batch(spark):
-    files = batch_files("n/t", "20250101", "a", {"x.csv": "k\n"}) | batch_files("n/t", "20250102", "b", {"y.csv": "k\n"})
-    lake = WorkingCopy(small_table(spark, [(path, text.encode(), NOW) for path, text in files.items()], SCHEMAS["lake_files"]))
+    files = (
+        batch_files("n/t", "20250101", "a", {"x.csv": "k\n"}) | batch_files("n/t", "20250102", "b", {"y.csv": "k\n"})
+    )
+    lake = WorkingCopy(
+        small_table(spark, [(path, text.encode(), NOW) for path, text in files.items()], SCHEMAS["lake_files"])
+    )
     for batch_id in "ab":
         promote_batch(lake, "n", "t", batch_id=batch_id)
     clean_landing(lake, NOW, RetentionPolicy(protected=1))
@@ -164,5 +190,7 @@ def test_repair_takes_any_dialect_and_changes_no_repaired_copy(lake, configure):
     copies = repair_files(lake.files("in"), CsvFormat("cp932", ";", "'"), "utf-16")
     repaired = {name: content.decode("utf-16") for name, content in files_on_disk(copies.root).items()}
     assert repaired == {"a.csv": "k\n1\n''\n'a;''表'''\n2;x;\n3; \n", "empty.csv": ""}
-    assert files_on_disk(repair_files(copies, CsvFormat("utf-16", ";", "'"), "utf-16").root) == files_on_disk(copies.root)
+    assert (
+        files_on_disk(repair_files(copies, CsvFormat("utf-16", ";", "'"), "utf-16").root) == files_on_disk(copies.root)
+    )
     assert lake.root.read_bytes("in/a.csv").decode("cp932") == original

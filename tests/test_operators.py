@@ -26,7 +26,10 @@ def several_tasks(configure):
 @pytest.fixture
 def skewed(spark):
     chance = random.Random(7)
-    rows = [(chance.choice(["hot"] * 5 + ["1", "01", " ", "", None]), place, chance.choice([None, 1.0, 2.5, 7.0])) for place in range(600)]
+    rows = [
+        (chance.choice(["hot"] * 5 + ["1", "01", " ", "", None]), place, chance.choice([None, 1.0, 2.5, 7.0]))
+        for place in range(600)
+    ]
     return rows, small_table(spark, rows, "key string, place int, value double").repartition(5)
 
 
@@ -97,7 +100,10 @@ def test_columns_with_awkward_names_are_matched_exactly(spark):
 
 @pytest.mark.parametrize(
     "join",
-    [lambda rows: superseded(rows, ["key"], ["id"]), lambda rows: replace_by_keys(rows, rows.where("id > 19000"), ["key"])],
+    [
+        lambda rows: superseded(rows, ["key"], ["id"]),
+        lambda rows: replace_by_keys(rows, rows.where("id > 19000"), ["key"]),
+    ],
     ids=["superseded", "replace_by_keys"],
 )
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join):

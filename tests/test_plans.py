@@ -43,7 +43,9 @@ def test_a_table_overrides_the_defaults_in_either_spelling(tmp_path):
         specs.chosen(["z"])
 
 
-@pytest.mark.parametrize("settings", [{}, {"primary_key": "k"}, {"primary_key": ["k"], "load_mode": "replace"}, {"load_mode": "x"}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"primary_key": "k"}, {"primary_key": ["k"], "load_mode": "replace"}, {"load_mode": "x"}]
+)
 def test_a_spec_that_cannot_be_merged_is_refused(settings):
     with pytest.raises(ValueError):
         TableSpec("t", FOLDER, **settings)
@@ -64,9 +66,36 @@ def test_bad_files_are_named_and_leave_the_table_as_it_was(lake, warehouse):
     assert (table.version(), rows_of(table.read())) == (before, [("1", "a")])
 
 
+def test_a_later_ingest_starts_at_the_first_new_file_and_equals_a_whole_one(lake, warehouse, monkeypatch):
+    scan, names_read = loader.scan_csv, []
+
+    def ingest(files):
+        put_files(lake.root / "db_ingestion" / FOLDER, files)
+        names_read.clear()
+        return ingest_table(lake, warehouse, SPECS["t"])
+
+    def watched_scan(files, *arguments, **options):
+        names_read.extend(sorted(row.name for row in files.entries.collect()))
+        return scan(files, *arguments, **options)
+
+    monkeypatch.setattr(loader, "scan_csv", watched_scan)
+    monkeypatch.setattr(loader, "_NUMBER_FILES_ABOVE_BYTES", 0)
+    ingest({"a.csv": "k,v\n1,a\n2,a\n3,a\n", "c.csv": "k,v\n3,c\n"})
+    table = ingest({"b.csv": "k,v\n2,b\n3,b\n"})
+    assert names_read == ["b.csv", "c.csv"]
+    assert_same_rows(table.read(), [("1", "a"), ("2", "b"), ("3", "c")])
+    assert table.version() == ingest({}).version() and names_read == []
+
+    table.replace(table.read().limit(0))
+    assert_same_rows(ingest({}).read(), [("1", "a"), ("2", "b"), ("3", "c")])
+
+
 def test_any_heading_can_be_a_column(lake, warehouse):
     spec = TableSpec("t", FOLDER, ["my.key", "`"], partition="xxhash64(`my.key`) % 2")
-    for name, text in {"a.csv": "my.key,`,name,,path\n1,1,a,b,c\n2,1,a,b,c\n", "b.csv": '`,my.key,"x,y",*\n1,1,d,e\n'}.items():
+    for name, text in {
+        "a.csv": "my.key,`,name,,path\n1,1,a,b,c\n2,1,a,b,c\n",
+        "b.csv": '`,my.key,"x,y",*\n1,1,d,e\n',
+    }.items():
         put_files(lake.root / "db_ingestion" / FOLDER, {name: text})
         stored = ingest_table(lake, warehouse, spec, add_columns=True).read()
     assert stored.columns == ["my.key", "`", "name", "", "path", "x,y", "*"]
@@ -75,7 +104,7 @@ def test_any_heading_can_be_a_column(lake, warehouse):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(Folder, "publish"), (flow, "link_parts"), (loader, "merge_files")],
+    [(Folder, "publish"), (flow, "link_parts"), (loader, "upsert_into")],
     ids=["before_publishing", "before_promoting", "before_merging"],
 )
 def test_a_stopped_flow_loses_no_file_even_if_more_arrive(lake, warehouse, monkeypatch, owner, step):
@@ -99,7 +128,9 @@ def test_a_late_drop_adds_keys_but_loses_to_newer_run_dates(lake, warehouse):
 
 
 def test_a_dry_run_changes_nothing_and_a_broken_batch_stops_the_flow(lake, warehouse):
-    put_files(lake.root, {f"manual_drop/{FOLDER}/a.csv": "k\n1\n"} | batch_files("n/t", "20250101", "b", {"a.csv": ""}, "{"))
+    put_files(
+        lake.root, {f"manual_drop/{FOLDER}/a.csv": "k\n1\n"} | batch_files("n/t", "20250101", "b", {"a.csv": ""}, "{")
+    )
     before = files_on_disk(lake.root)
     assert rows_of(sweep_drops(lake, warehouse, SPECS, dry_run=True)) == [("n", "t", 1, "dry_run", None, None)]
     assert files_on_disk(lake.root) == before
@@ -109,9 +140,17 @@ def test_a_dry_run_changes_nothing_and_a_broken_batch_stops_the_flow(lake, wareh
 
 
 def test_replay_resets_the_load_set_and_reports_what_it_skips(lake, warehouse, caplog):
-    put_files(lake.root, batch_files("n/t", "20250101", "a", {"x.csv": "k,v\n1,first\n"}) | batch_files("n/t", "20250103", "c", {}))
-    put_files(lake.root, batch_files("n/t", "20250102", "b", {"x.csv": "k,v\n2,second\n"}) | batch_files("n/other", "20250102", "a", {}))
-    put_files(lake.root, {f"db_ingestion/{FOLDER}/z.csv": "k,v\n2,stale\n", "db_ingestion/namespace=n/table=other/z.csv": ""})
+    put_files(
+        lake.root,
+        batch_files("n/t", "20250101", "a", {"x.csv": "k,v\n1,first\n"}) | batch_files("n/t", "20250103", "c", {}),
+    )
+    put_files(
+        lake.root,
+        batch_files("n/t", "20250102", "b", {"x.csv": "k,v\n2,second\n"}) | batch_files("n/other", "20250102", "a", {}),
+    )
+    put_files(
+        lake.root, {f"db_ingestion/{FOLDER}/z.csv": "k,v\n2,stale\n", "db_ingestion/namespace=n/table=other/z.csv": ""}
+    )
     for since, promoted in [(None, 2), ("20250102", 1), ("20260101", 0), (None, 2)]:
         with caplog.at_level(logging.WARNING):
             replay(lake, warehouse, SPECS, since=since)
@@ -147,6 +186,11 @@ def test_a_build_takes_chosen_models_and_a_failed_one_keeps_the_old_table(spark,
 
 
 def test_a_calendar_covers_any_span(spark):
-    days = calendar(spark, date(2024, 2, 28), date(2024, 3, 1)).select("prior_year_date_day", "day_of_week", "day_of_week_name")
-    assert rows_of(days) == [(date(2023, 2, 28), 3, "Wednesday"), (date(2023, 2, 28), 4, "Thursday"), (date(2023, 3, 1), 5, "Friday")]
+    days = calendar(spark, date(2024, 2, 28), date(2024, 3, 1)).select(
+        "prior_year_date_day", "day_of_week", "day_of_week_name"
+    )
+    assert (
+        rows_of(days)
+        == [(date(2023, 2, 28), 3, "Wednesday"), (date(2023, 2, 28), 4, "Thursday"), (date(2023, 3, 1), 5, "Friday")]
+    )
     assert calendar(spark, date(2024, 1, 2), date(2024, 1, 1)).isEmpty()

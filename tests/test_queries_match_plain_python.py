@@ -20,6 +20,7 @@ FILE_QUERIES = [
     sources.csv_union_aligned,
     sources.csv_encoded_scan,
     sources.csv_header_catalog,
+    sources.csv_file_check,
     sources.csv_inferred_scan,
     sources.select_by_header,
     sources.safe_date,
@@ -28,6 +29,7 @@ FILE_QUERIES = [
     landing.batch_promote,
     landing.landing_clean,
     ingest.ingest_csv,
+    ingest.raw_table_columns,
     ingest.schema_evolve,
     plans.ingest_flow,
     plans.ingest_auto,

@@ -28,6 +28,7 @@ RESTATED = {
     landing.file_profile: landing_sql.FILE_PROFILE,
     landing.batch_catalog: landing_sql.BATCH_CATALOG,
     landing.batch_resolve: landing_sql.BATCH_RESOLVE,
+    landing.landing_freshness: landing_sql.LANDING_FRESHNESS,
     landing.landing_validate: landing_sql.LANDING_VALIDATE,
     landing.landing_retention_plan: landing_sql.LANDING_RETENTION_PLAN,
     landing.promoted_file_retention: landing_sql.PROMOTED_FILE_RETENTION,
@@ -35,10 +36,12 @@ RESTATED = {
     ingest.dedupe_last_wins: ingest_sql.DEDUPE_LAST_WINS,
     ingest.superseded_records: ingest_sql.SUPERSEDED_RECORDS,
     ingest.batch_load_audit: ingest_sql.BATCH_LOAD_AUDIT,
+    ingest.weather_rejects: ingest_sql.WEATHER_REJECTS,
     tables.upsert_raw_table: tables_sql.UPSERT_RAW_TABLE,
     tables.replace_by_keys: tables_sql.REPLACE_BY_KEYS,
     tables.append_with_audit: tables_sql.APPEND_WITH_AUDIT,
     tables.snapshot_export: tables_sql.SNAPSHOT_EXPORT,
+    tables.snapshot_changes: tables_sql.SNAPSHOT_CHANGES,
     tables.materialize_models: tables_sql.MATERIALIZE_MODELS,
     marts.dim_product: marts_sql.DIM_PRODUCT,
     marts.dim_address: marts_sql.DIM_ADDRESS,
@@ -49,6 +52,7 @@ RESTATED = {
     marts.fct_sales: marts_sql.FCT_SALES,
     marts.obt_sales: marts_sql.OBT_SALES,
     marts.fct_orders: marts_sql.FCT_ORDERS,
+    marts.fct_order_products: marts_sql.FCT_ORDER_PRODUCTS,
     marts.fct_sales_incremental: marts_sql.FCT_SALES_INCREMENTAL,
     marts.surrogate_keys: marts_sql.SURROGATE_KEYS,
     marts.filter_orders: marts_sql.FILTER_ORDERS,

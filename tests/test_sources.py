@@ -16,7 +16,10 @@ SEED = "code string, live boolean, price decimal(19,4), at timestamp_ntz"
 
 
 def test_a_seed_is_typed_by_column_name(spark, tmp_path):
-    put_files(Folder(tmp_path), {"s.csv": 'at,spare,price,live,code\n2011-03-13 02:30:00.25,x,1.0001,t,NA \n,,,f,"a,""b""\n\\"\n'})
+    put_files(
+        Folder(tmp_path),
+        {"s.csv": 'at,spare,price,live,code\n2011-03-13 02:30:00.25,x,1.0001,t,NA \n,,,f,"a,""b""\n\\"\n'},
+    )
     assert rows_of(read_seed(spark, str(tmp_path / "s.csv"), parse_schema(SEED))) == [
         ("NA ", True, Decimal("1.0001"), datetime(2011, 3, 13, 2, 30, 0, 250000)),
         ('a,"b"\n\\', False, None, None),
@@ -64,6 +67,12 @@ def test_a_database_append_survives_a_task_that_ran_twice(spark, monkeypatch):
 
 
 def test_a_preview_shows_ten_real_rows_or_all(spark, data_dir):
-    orders = set(rows_of(duckdb_result(data_dir, "SELECT salesorderid, orderdate, status, customerid, totaldue FROM salesorderheader")))
+    orders = set(
+        rows_of(
+            duckdb_result(
+                data_dir, "SELECT salesorderid, orderdate, status, customerid, totaldue FROM salesorderheader"
+            )
+        )
+    )
     shown = rows_of(table_preview(spark, data_dir))
     assert len(shown) == len(orders.intersection(shown)) == min(10, len(orders))

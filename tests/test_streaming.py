@@ -1,4 +1,4 @@
-"""Streams equal one batch run, however they are split and wherever they crash. The crashes are made up for the tests."""
+"""Streams equal one batch run, however they are split and wherever a crash, made up for the test, hits them."""
 
 import os
 from contextlib import contextmanager
@@ -73,7 +73,11 @@ def test_lines_meet_their_headers_in_any_order(warehouse, odd_dir, deliver, prog
     job.run(deliver("salesorderdetail", "salesorderdetailid % 2 = 1"), deliver("salesorderheader", "false"), progress)
     with crash_after_writing(getattr(job, crashing)):
         job.run(deliver("salesorderdetail", "false"), deliver("salesorderheader", "salesorderid <= 3"), progress)
-    job.run(deliver("salesorderdetail", "salesorderdetailid % 2 = 0"), deliver("salesorderheader", "salesorderid >= 3"), progress)
+    job.run(
+        deliver("salesorderdetail", "salesorderdetailid % 2 = 0"),
+        deliver("salesorderheader", "salesorderid >= 3"),
+        progress,
+    )
     assert_matches_sql(job.fact.read(), odd_dir, FCT_SALES)
     assert rows_of(job.waiting.read().select("salesorderid")) == [(404,)]
 
@@ -99,12 +103,19 @@ def test_files_are_taken_once_and_merge_as_if_loaded_together(spark, warehouse,
     stream_files(spark, inbox, table, spec, progress)
     assert table.version() == before
 
-    put_files(inbox, {"a%20[1].csv": "note,k,note\nlate,1,x\nlate,3,y\n", "_hidden.csv": "k\n3\n4\n", "old/z.csv": "k\n1\n"})
+    put_files(
+        inbox, {"a%20[1].csv": "note,k,note\nlate,1,x\nlate,3,y\n", "_hidden.csv": "k\n3\n4\n", "old/z.csv": "k\n1\n"}
+    )
     os.utime(tmp_path / "in box" / "a%20[1].csv", (1, 1))
     stream_files(spark, inbox, table, spec, progress)
     assert_same_rows(
         table.read().select("k", "note_1", "note_2", f"{SOURCE}.name"),
-        [("1", "middle", None, "m 5%.csv"), ("2", "middle", None, "m 5%.csv"), ("3", "late", "y", "a%20[1].csv"), ("4", None, None, "_hidden.csv")],
+        [
+            ("1", "middle", None, "m 5%.csv"),
+            ("2", "middle", None, "m 5%.csv"),
+            ("3", "late", "y", "a%20[1].csv"),
+            ("4", None, None, "_hidden.csv"),
+        ],
     )
 
     put_files(inbox, {"keyless.csv": "note\nx\n"})

@@ -100,7 +100,9 @@ def test_an_increment_takes_only_rows_past_the_stored_mark(spark, warehouse):
 
 def test_a_log_carries_on_without_gaps_and_reports_refusals(table, pairs):
     def append(rows, day):
-        return append_audited(table, rows, columns=["id", "v", "created_at"], order=["k"], now=datetime(2025, 3, day), required=["v"])
+        return append_audited(
+            table, rows, columns=["id", "v", "created_at"], order=["k"], now=datetime(2025, 3, day), required=["v"]
+        )
 
     assert append(pairs(), 1)[:2] == (0, 0)
     report = append(pairs((3, ""), (2, None), (1, "a")), 1)
@@ -108,7 +110,9 @@ def test_a_log_carries_on_without_gaps_and_reports_refusals(table, pairs):
     earlier = files_on_disk(table.folder)
     append(pairs((0, "a")), 2)
     assert earlier.items() <= files_on_disk(table.folder).items()
-    assert_same_rows(table.read(), [(1, "a", datetime(2025, 3, 1)), (2, "", datetime(2025, 3, 1)), (3, "a", datetime(2025, 3, 2))])
+    assert_same_rows(
+        table.read(), [(1, "a", datetime(2025, 3, 1)), (2, "", datetime(2025, 3, 1)), (3, "a", datetime(2025, 3, 2))]
+    )
     with pytest.raises(ValueError, match="cannot append"):
         table.append(pairs((1, "a")))
 
@@ -124,7 +128,10 @@ def test_a_snapshot_replaces_only_its_day_and_can_be_restored(lake, table, pairs
 
 
 def test_a_view_follows_its_table_and_survives_the_session(spark, warehouse, pairs):
-    models = [SqlModel("base", "SELECT * FROM given", "table", " own "), SqlModel("filled", "SELECT k FROM own.base WHERE v IS NOT NULL")]
+    models = [
+        SqlModel("base", "SELECT * FROM given", "table", " own "),
+        SqlModel("filled", "SELECT k FROM own.base WHERE v IS NOT NULL"),
+    ]
     for _ in range(2):
         materialize(warehouse, models, {"given": pairs((1, "a"), (2, None))})
     assert rows_of(spark.table("main_models.filled")) == [(1,)]
@@ -147,5 +154,10 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, pai
 
 def test_sql_parameters_are_values_and_not_text(spark, pairs):
     hostile = "x' OR '1' = '1"
-    answer = run_sql(spark, "WITH t AS (FROM given) SELECT k FROM t WHERE v = :v", {"given": pairs((1, "a"), (2, hostile))}, {"v": hostile})
+    answer = run_sql(
+        spark,
+        "WITH t AS (FROM given) SELECT k FROM t WHERE v = :v",
+        {"given": pairs((1, "a"), (2, hostile))},
+        {"v": hostile},
+    )
     assert rows_of(answer) == [(2,)]
