@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.components import connected_components
 from starmill.operators.joins import join_summary
+from starmill.operators.skew import hot_values
 from starmill.runtime import checkpoint
 
 _FEATURES = ("log1p(recency_days)", "log1p(order_count)", "log1p(greatest(total_due, 0))")
@@ -26,14 +29,12 @@ def card_sharing_groups(headers: DataFrame) -> DataFrame:
         .agg(F.min("customerid").alias("first_user"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    members = connected_components(
-        join_summary(payments, shared_cards, ["creditcardid"]).select("customerid", "first_user")
-    )
-    members = members.toDF("customerid", "group_id")
+    links = join_summary(payments, shared_cards, ["creditcardid"], hot=hot_values(headers, "creditcardid"))
+    members = connected_components(links.select("customerid", "first_user")).toDF("customerid", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     customers = headers.select("customerid").dropna().distinct()
     grouped = customers.join(members, "customerid", "left").withColumn("group_id", F.coalesce("group_id", "customerid"))
-    sized = join_summary(grouped, sizes, ["group_id"], "left")
+    sized = join_summary(grouped, sizes, ["group_id"], "left", hot_values(members, "group_id"))
     return sized.selectExpr("customerid", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
@@ -63,10 +64,10 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
     if not features:
         return habits.withColumn("segment", F.lit(1))
     points = habits.select(array_to_vector(F.array(*features)).alias("features"))
-    centres = sorted(
-        KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters(), key=lambda centre: centre[-1]
-    )
-    distances = F.array(
-        *(sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres)
-    )
+    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+
+    def distance(centre: Sequence[float]) -> Column:
+        return sum((feature - float(at)) ** 2 for feature, at in zip(features, centre))
+
+    distances = F.array(*map(distance, sorted(model.clusterCenters(), key=lambda centre: centre[-1])))
     return habits.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))

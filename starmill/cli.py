@@ -29,7 +29,6 @@ from starmill.session import build_session
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.extracts import SCHEMAS, Extracts
 from starmill.sources.seeds import SEED_SCHEMAS, load_seeds, stored_seeds
-from starmill.storage import Folder
 from starmill.streaming.raw import stream_files
 from starmill.tables.warehouse import Warehouse
 
@@ -240,7 +239,7 @@ def _retired(run: Run) -> None:
 @_job("weather", {"payloads": {"help": "Parquet files of fetch_id, fetched_at and payload"}})
 def _weather(run: Run, payloads: str) -> None:
     """Flatten weather payloads and append them to logs.weather; list the rejected ones."""
-    fetches = run.lake.spark.read.schema(SCHEMAS["weather_payloads"]).parquet(str(Folder(payloads)))
+    fetches = run.lake.spark.read.schema(SCHEMAS["weather_payloads"]).parquet(payloads)
     report = log_observations(run.warehouse.table("logs", "weather"), fetches, run.now)
     run.show(report.refused_rows.select("fetch_id", "rejection"))
 
@@ -248,7 +247,7 @@ def _weather(run: Run, payloads: str) -> None:
 @_job("seed", {"folder": {"help": "holds NAME.csv for each table"}, "tables": {"nargs": "*"}})
 def _seed(run: Run, folder: str, tables: list[str]) -> None:
     """Load CSV extracts into typed source tables."""
-    load_seeds(run.warehouse, Folder(folder), tables or SEED_SCHEMAS)
+    load_seeds(run.warehouse, folder, tables or SEED_SCHEMAS)
 
 
 @_job("build", {"models": {"nargs": "*"}, "--extracts": {"help": "folder of Parquet sources; the seeds by default"}})

@@ -50,13 +50,12 @@ def flatten_payloads(fetches: DataFrame) -> DataFrame:
 def log_observations(log: Table, fetches: DataFrame, now: datetime) -> AppendReport:
     """Append the usable payloads to the weather log in the order fetched. The others are reported, with the reason."""
     flat = written(flatten_payloads(fetches), scratch_folder(log.spark, "payloads") / "flat")
-    usable = flat.withColumn("time", F.expr("if(rejection IS NULL, time, NULL)"))
     return append_audited(
         log,
-        usable,
+        flat,
         columns=LOG_COLUMNS,
         order=["fetched_at", "fetch_id"],
         now=now,
-        required=["time"],
         time_column="inserted_at",
+        check="rejection IS NULL",
     )

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.runtime import for_each_row, scratch_folder, small_table, utc_now
+from starmill.runtime import for_each_row, locate, scratch_folder, small_table, utc_now
 from starmill.sources.extracts import read_extract
 from starmill.sources.listing import FileSet, list_tree
 from starmill.storage import Folder, ScratchFolder
@@ -48,7 +48,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: Folder | str):
-        self.spark, self.root = spark, Folder(root)
+        self.spark, self.root = spark, locate(spark, root)
         self.snapshots = Snapshots(spark, self.root / SNAPSHOT_ZONE)
 
     def list(self, folder: str = "", **options) -> FileSet:

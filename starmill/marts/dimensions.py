@@ -37,7 +37,7 @@ def product_dimension(product: DataFrame, code_lists: DataFrame) -> DataFrame:
     names = _two_levels(
         code_lists, "productsubcategory", "productcategory", "product_subcategory_name", "product_category_name"
     )
-    return join_lookups(product, [Lookup(names, "productsubcategoryid", "id")]).select(
+    return product.join(names, F.expr("productsubcategoryid = id"), "left").select(
         surrogate_key("productid").alias("product_key"),
         "productid",
         F.col("name").alias("product_name"),
@@ -52,7 +52,7 @@ def product_dimension(product: DataFrame, code_lists: DataFrame) -> DataFrame:
 def address_dimension(address: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every address with the names of its city, state and country."""
     names = _two_levels(code_lists, "stateprovince", "countryregion", "state_name", "country_name")
-    return join_lookups(address, [Lookup(names, "stateprovinceid", "id")]).select(
+    return address.join(names, F.expr("stateprovinceid = id"), "left").select(
         surrogate_key("addressid").alias("address_key"),
         "addressid",
         F.col("city").alias("city_name"),

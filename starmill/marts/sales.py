@@ -7,6 +7,7 @@ uses the narrow natural ids, and brings in only the dimensions whose attributes
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +22,39 @@ from starmill.operators.joins import Lookup, join_aggregate, join_lookups, join_
 from starmill.operators.skew import find_hot_keys
 from starmill.sources.extracts import Sources
 
-# For each dimension that is looked up: the column of a sale that refers to it, then its natural key and the rest.
-_LOOKED_UP = {
-    "dim_product": (
+
+class _Dimension(NamedTuple):
+    """`foreign_key` of a sale refers to `natural_key` of `model`. `key_source` has the same keys for less work."""
+
+    model: str
+    key_source: str
+    foreign_key: str
+    natural_key: str
+    attributes: tuple[str, ...]
+
+
+_LOOKED_UP = (
+    _Dimension(
+        "dim_product",
+        "product",
         "sold_productid",
-        (
-            "productid",
-            "product_name",
-            "productnumber",
-            "color",
-            "class",
-            "product_subcategory_name",
-            "product_category_name",
-        ),
+        "productid",
+        ("product_name", "productnumber", "color", "class", "product_subcategory_name", "product_category_name"),
+    ),
+    _Dimension(
+        "dim_customer",
+        "salescustomer",
+        "buyer_id",
+        "customerid",
+        ("businessentityid", "fullname", "storebusinessentityid", "storename"),
     ),
-    "dim_customer": ("buyer_id", ("customerid", "businessentityid", "fullname", "storebusinessentityid", "storename")),
-    "dim_credit_card": ("paid_with", ("creditcardid", "cardtype")),
-    "dim_address": ("shipped_to", ("addressid", "city_name", "state_name", "country_name")),
-}
+    _Dimension("dim_credit_card", "dim_credit_card", "paid_with", "creditcardid", ("cardtype",)),
+    _Dimension("dim_address", "address", "shipped_to", "addressid", ("city_name", "state_name", "country_name")),
+)
+
+# Every dimension column but the hashed keys, in the wide table's order.
 ATTRIBUTES = (
-    *(name for _, offered in _LOOKED_UP.values() for name in offered),
+    *(name for dimension in _LOOKED_UP for name in (dimension.natural_key, *dimension.attributes)),
     "order_status",
     "order_status_name",
     "date_day",
@@ -97,24 +111,24 @@ def widen_fact(star: Sources) -> DataFrame:
     hot = find_hot_keys(fact, "salesorderid", *(link.fact_key for link in RELATIONSHIPS))
     order_keys = fact.select("salesorderid", *(lookup.foreign_key for lookup in of_orders)).distinct()
     lines = join_lookups(fact.select(*LINE_KEY, *MEASURES, product.foreign_key), [product], hot)
-    return _as_wide_table(
-        join_unique(lines, join_lookups(order_keys, of_orders, hot), ["salesorderid"], hot=hot["salesorderid"])
-    )
+    described_orders = join_lookups(order_keys, of_orders, hot)
+    return _as_wide_table(join_unique(lines, described_orders, ["salesorderid"], hot=hot["salesorderid"]))
 
 
 def _as_wide_table(described: DataFrame) -> DataFrame:
-    return described.withColumn("sales_key", surrogate_key(*LINE_KEY)).selectExpr(
-        "sales_key", *LINE_KEY, *MEASURES, *ATTRIBUTES
-    )
+    """Hashing `sales_key` last is cheaper than carrying it through the shuffles."""
+    keyed = described.withColumn("sales_key", surrogate_key(*LINE_KEY))
+    return keyed.selectExpr("sales_key", *LINE_KEY, *MEASURES, *ATTRIBUTES)
 
 
 def _lookups(star: Sources, attributes: Sequence[str], rows: DataFrame) -> list[Lookup]:
     """The dimensions that `rows` refers to and that have any of `attributes`, cut down to those."""
     lookups = []
-    for dimension, (foreign_key, offered) in _LOOKED_UP.items():
-        wanted = [name for name in offered if name in attributes]
+    for model, key_source, foreign_key, natural_key, offered in _LOOKED_UP:
+        wanted = [name for name in (natural_key, *offered) if name in attributes]
         if wanted and foreign_key in rows.columns:
-            lookups.append(Lookup(star[dimension].selectExpr(f"{offered[0]} AS id", *wanted), foreign_key, "id"))
+            table = star[key_source if wanted == [natural_key] else model]
+            lookups.append(Lookup(table.selectExpr(f"{natural_key} AS id", *wanted), foreign_key, "id"))
     return lookups
 
 

@@ -7,6 +7,7 @@ stopped anywhere is therefore simply run again.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmill.ingest.loader import ingest_table
 from starmill.ingest.specs import Specs
-from starmill.landing.catalog import TABLE, list_batches, resolve_batch, summarize_batches
+from starmill.landing.catalog import TABLE, TIME_ORDER, list_batches
 from starmill.landing.lake import DROP_ZONE, Lake, table_folder
 from starmill.landing.land import BatchLabel, dropped_files, for_table, land_files
 from starmill.landing.promote import link_parts
@@ -64,9 +65,8 @@ def admit_drop(
 
     The table's latest batch is promoted, and so is the new one where its run date makes it an older one.
     """
-    dropped = for_table(
-        lake.files(folder or f"{DROP_ZONE}/{table_folder(namespace, table)}", pattern), namespace, table
-    )
+    folder = folder or f"{DROP_ZONE}/{table_folder(namespace, table)}"
+    dropped = for_table(lake.files(folder, pattern), namespace, table)
     if dry_run:
         logger.info("%s/%s: would land %d files as %s", namespace, table, dropped.entries.count(), label.batch_id)
         return
@@ -76,9 +76,8 @@ def admit_drop(
     if count:
         first = [" ".join(problem).strip() for problem in problems.orderBy(*problems.columns).take(_PROBLEMS_NAMED)]
         raise InvalidLandingError(f"{namespace}/{table} has {count} landing problems, such as {first}")
-    if contents.count:
-        latest = resolve_batch(summarize_batches(contents), namespace, table)
-        link_parts(contents.where(F.col("batch_path").isin(latest.batch_path, label.folder(namespace, table))))
+    if latest := contents.entries.agg(F.max_by("batch_path", F.struct(*TIME_ORDER))).first()[0]:
+        link_parts(contents.where(F.col("batch_path").isin(latest, label.folder(namespace, table))))
     if move:
         lake.retire(dropped)
 
@@ -96,11 +95,12 @@ def run_flow(
     **drop_options,
 ) -> Table | None:
     """The whole flow for one table; the snapshot is dated with the label's run date. A dry run returns nothing."""
-    label = label or BatchLabel.new()
+    spec, label = specs.find(namespace, table), label or BatchLabel.new()
+    if spec:
+        label = replace(label, encoding=spec.encoding)
     admit_drop(lake, namespace, table, label, dry_run=dry_run, **drop_options)
     if dry_run:
         return None
-    spec = specs.find(namespace, table)
     if spec is None:
         raise NoSpecError(f"no spec reads {table_folder(namespace, table)}")
     return ingest_table(lake, warehouse, spec, add_columns, snapshot_day=label.run_date)

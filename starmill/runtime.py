@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -35,10 +37,15 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def locate(spark: SparkSession, location: Folder | str) -> Folder:
+    """The folder that Spark means by `location`: without a scheme, one on the cluster's default file system."""
+    return Folder(location, spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
+
+
 def shared_root(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     with _SETUP:
@@ -48,7 +55,10 @@ def shared_root(spark: SparkSession) -> Folder:
             return Folder(current)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starmill-"))
+        if not configured:
+            configured = own_folder = tempfile.mkdtemp(prefix="starmill-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(configured)
         return Folder(context.getCheckpointDir())
 
 

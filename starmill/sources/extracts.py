@@ -6,8 +6,6 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.storage import Folder
-
 # Source tables by name: extracts on disk, loaded seeds, typed raw tables or any mix of them.
 Sources = Mapping[str, DataFrame]
 
@@ -51,7 +49,7 @@ SCHEMAS = {
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `data_dir/NAME.parquet`. Declaring its schema spares a job over the footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(str(Folder(data_dir) / f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 class Extracts(Sources):

@@ -40,12 +40,12 @@ def read_seed(spark: SparkSession, path: str, schema: StructType, quoted_line_br
 
 
 def load_seeds(
-    warehouse: Warehouse, folder: Folder, names: Iterable[str] = tuple(SEED_SCHEMAS)
+    warehouse: Warehouse, folder: Folder | str, names: Iterable[str] = tuple(SEED_SCHEMAS)
 ) -> dict[str, DataFrame]:
     """Replace each named source table by the extract `folder/NAME.csv`, and return the stored tables."""
 
     def load(name: str) -> tuple[str, DataFrame]:
-        typed = read_seed(warehouse.spark, str(folder / f"{name}.csv"), parse_schema(SCHEMAS[name]))
+        typed = read_seed(warehouse.spark, f"{folder}/{name}.csv", parse_schema(SCHEMAS[name]))
         return name, warehouse.store(SEED_SCHEMAS[name], name, typed)
 
     return dict(run_concurrently(warehouse.spark, load, names))

@@ -28,12 +28,12 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 class Folder:
     """A location, with the files below it addressed by relative paths that are never URL-decoded.
 
-    A location without a scheme is a path on the local file system.
+    A location without a scheme is a path on `default_system`.
     """
 
-    def __init__(self, location: str | os.PathLike | Folder):
+    def __init__(self, location: str | os.PathLike | Folder, default_system: str = "file:"):
         text = str(location)
-        self.uri = text.rstrip("/") if _URI.fullmatch(text) else f"file:{os.path.abspath(text)}"
+        self.uri = text.rstrip("/") if _URI.fullmatch(text) else default_system.rstrip("/") + os.path.abspath(text)
 
     def __str__(self) -> str:
         return self.uri
@@ -44,6 +44,11 @@ class Folder:
     def __getstate__(self) -> dict:
         return {"uri": self.uri}
 
+    @property
+    def path(self) -> str:
+        """The location without its scheme and host."""
+        return _URI.fullmatch(self.uri)["path"]
+
     @cached_property
     def _mount(self) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(self.uri).groups()
@@ -90,18 +95,22 @@ class Folder:
     @contextmanager
     def create(self, relative: str) -> Iterator[BinaryIO]:
         """Write a file that gets its name only once complete, so a lost or repeated task does no harm."""
-        final = self._path(relative)
-        parent = posixpath.dirname(final)
-        draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        self._system.create_dir(parent)
-        stream = self._system.open_output_stream(draft, compression=None)
+        draft = final = self._path(relative)
+        if self.can_rename:
+            draft = f"{posixpath.dirname(final)}/.{uuid.uuid4().hex}.tmp"
+        try:
+            stream = self._system.open_output_stream(draft, compression=None)
+        except FileNotFoundError:
+            self._system.create_dir(posixpath.dirname(final))
+            stream = self._system.open_output_stream(draft, compression=None)
         try:
             with stream:
                 yield stream
         except BaseException:
             self._system.delete_file(draft)
             raise
-        self._system.move(draft, final)
+        if draft != final:
+            self._system.move(draft, final)
 
     def read_bytes(self, relative: str) -> bytes:
         with self.open(relative) as stream:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.functions.paths import matches_glob
 from starmill.ingest.specs import TableSpec
 from starmill.operators.merge import drop_missing_keys
-from starmill.runtime import checkpoint
+from starmill.runtime import checkpoint, locate
 from starmill.sources.csv_headers import count_headings, united_fields
 from starmill.sources.csv_scan import SOURCE, scan_csv
 from starmill.sources.errors import surfacing_bad_files
@@ -40,18 +42,19 @@ def stream_files(
     """
     if spec.load_mode != "upsert":
         raise ValueError(f"{spec.name}: a replace load depends on arrival order and cannot be streamed")
-    inbox = Folder(inbox)
+    inbox = locate(spark, inbox)
 
-    def merge_arrivals(rows: DataFrame, _) -> None:
-        entries = checkpoint(rows.selectExpr("substring_index(path, '/', -1) AS name", "length AS size"))
-        arrived = FileSet.measure(inbox, entries.selectExpr("*", "name AS path", "false AS is_dir"))
-        merge_in_name_order(table, arrived.files(spec.filename_glob), spec)
+    def merge_arrivals(entries: DataFrame, _) -> None:
+        merge_in_name_order(table, FileSet.measure(inbox, checkpoint(entries)), spec)
 
     arrivals = (
-        spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", _ANY_AGE).load(str(inbox))
+        spark.readStream.load(str(inbox), "binaryFile", _BINARY_FILE, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+        .withColumn("name", F.substring_index("path", "/", -1))
+        .where(F.endswith("path", F.concat(F.lit(f"{inbox.path}/"), "name")) & matches_glob("name", spec.filename_glob))
+        .selectExpr("name AS path", "name", "length AS size")
     )
     with surfacing_bad_files():
-        catch_up(arrivals.select("path", "length"), merge_arrivals, progress)
+        catch_up(arrivals, merge_arrivals, progress)
         # Spark's file source never reports names like these. Merging a file twice is harmless, so they are swept up.
         hidden = list_tree(spark, inbox, depth=1, refine=lambda entry: entry if entry["name"][0] in "_." else None)
         if hidden.count:

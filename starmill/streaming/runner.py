@@ -29,7 +29,7 @@ class Delivery(NamedTuple):
 
 def read_inbox(spark: SparkSession, inbox: Folder | str, source: str) -> DataFrame:
     """The Parquet files arriving anywhere below `inbox`, as a stream with the declared schema of `source`."""
-    return spark.readStream.schema(SCHEMAS[source]).option("recursiveFileLookup", True).parquet(str(Folder(inbox)))
+    return spark.readStream.schema(SCHEMAS[source]).option("recursiveFileLookup", True).parquet(str(inbox))
 
 
 def catch_up(stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], progress: Folder | str) -> None:
@@ -39,5 +39,5 @@ def catch_up(stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], pr
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(rows, Delivery(f"stream {stream_id}", number))
 
-    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", str(Folder(progress)))
+    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", str(progress))
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -35,17 +35,18 @@ def append_audited(
     now: datetime,
     required: Sequence[str] = (),
     time_column: str = "created_at",
+    check: str = "true",
 ) -> AppendReport:
     """Append `rows`, with `id` carrying on without a gap in `order` and `time_column` set to `now`.
 
-    `columns` lays out the log and names those two as well. A row with a null in a `required` column
-    is refused and takes no id. Nothing is de-duplicated.
+    `columns` lays out the log and names those two as well. A row that has a null in a `required` column, or
+    does not meet the SQL condition `check`, is refused and takes no id. Nothing is de-duplicated.
     """
-    complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in required) or "true")
-    appended, refused = rows.agg(F.count_if(complete), F.count_if(~complete)).first()
+    accepted = F.expr(" AND ".join([f"({check}) IS TRUE", *(f"{quoted(name)} IS NOT NULL" for name in required)]))
+    appended, refused = rows.agg(F.count_if(accepted), F.count_if(~accepted)).first()
     last_id = log.version().properties.get(_LAST_ID, 0)
-    numbered = number_rows(rows.where(complete), order, "id", start=last_id + 1)
+    numbered = number_rows(rows.where(accepted), order, "id", start=last_id + 1)
     log.append(numbered.withColumn(time_column, wall_time(now)).select(*columns), {_LAST_ID: last_id + appended})
     if refused:
         logger.warning("%s: refused %d of %d rows", log.folder, refused, appended + refused)
-    return AppendReport(appended, refused, rows.where(~complete))
+    return AppendReport(appended, refused, rows.where(~accepted))

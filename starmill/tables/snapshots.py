@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.columns import union_by_name
+from starmill.runtime import locate
 from starmill.storage import Folder
 from starmill.tables.table import Table
 
@@ -16,7 +17,7 @@ class Snapshots:
     """A folder of snapshots, from which any saved day can be read or restored."""
 
     def __init__(self, spark: SparkSession, root: Folder | str):
-        self.spark, self.root = spark, Folder(root)
+        self.spark, self.root = spark, locate(spark, root)
 
     def export(self, name: str, rows: DataFrame, day: str) -> None:
         """Save `rows` under a day. This replaces that day's snapshot of the table and no other."""

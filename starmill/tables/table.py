@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,9 +69,9 @@ class Table:
 
     def read_as(self, layout: str) -> DataFrame:
         """The rows with exactly the columns of a DDL list, null where not stored; no rows if there is no table."""
-        return (
-            align_columns(self.read(), parse_schema(layout)) if self.exists() else small_table(self.spark, [], layout)
-        )
+        if not self.exists():
+            return small_table(self.spark, [], layout)
+        return align_columns(self.read(), parse_schema(layout))
 
     def replace(self, rows: DataFrame, partition: str | None = None, properties: Mapping | None = None) -> None:
         """Make `rows` the whole table.
@@ -138,5 +138,5 @@ class Table:
         self.folder.write_bytes(f"{_VERSIONS}/{after.number:012}.json", json.dumps(asdict(after)).encode())
 
 
-def _part_number(partition: str):
+def _part_number(partition: str) -> Column:
     return F.expr(f"coalesce(int(pmod({partition}, {MAX_PARTS})), 0)")

@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.names import quoted
-from starmill.runtime import scratch_folder, small_table
+from starmill.runtime import locate, scratch_folder, small_table
 from starmill.storage import Folder
 from starmill.tables.table import PART, Table
 
@@ -21,7 +21,7 @@ class Warehouse:
     """A folder of schemas. The files are the truth; Spark's catalog only points at them."""
 
     def __init__(self, spark: SparkSession, root: Folder | str):
-        self.spark, self.root = spark, Folder(root)
+        self.spark, self.root = spark, locate(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

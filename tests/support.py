@@ -61,7 +61,7 @@ def put_files(folder, files):
 
 
 def files_on_disk(folder):
-    root = Path(folder.uri.removeprefix("file:"))
+    root = Path(folder.path)
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 
 

@@ -22,6 +22,7 @@ from starmill.runtime import small_table, utc_now
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.extracts import SCHEMAS
 from starmill.sources.listing import list_tree
+from starmill.storage import Folder
 from tests.plain_lake import figures
 from tests.support import assert_same_rows, batch_files, files_on_disk, put_files, rows_of
 
@@ -64,7 +65,9 @@ def test_tasks_are_sized_by_the_files_chosen_and_not_by_all_that_were_listed(lak
     )
 
 
-def test_a_batch_holds_the_dropped_bytes_and_a_true_manifest(lake):
+@pytest.mark.parametrize("can_rename", [True, False], ids=["disk", "object_store"])
+def test_a_batch_holds_the_dropped_bytes_and_a_true_manifest(lake, monkeypatch, can_rename):
+    monkeypatch.setattr(Folder, "can_rename", can_rename)
     put_files(lake.root / DROP, {"b.csv": b"k\r\n\xff\r\n", "_a é.csv": "", "c.txt": "other"})
     label = BatchLabel.new(NOW, notes='say "hi"')
     before = files_on_disk(lake.root)

@@ -104,7 +104,7 @@ def test_files_are_taken_once_and_merge_as_if_loaded_together(spark, warehouse,
     assert table.version() == before
 
     put_files(
-        inbox, {"a%20[1].csv": "note,k,note\nlate,1,x\nlate,3,y\n", "_hidden.csv": "k\n3\n4\n", "old/z.csv": "k\n1\n"}
+        inbox, {"a%20[1].csv": "note,k,note\nlate,1,x\nlate,3,y\n", "_hidden.csv": "k\n3\n4\n", "day=1/z.csv": "k\n1\n"}
     )
     os.utime(tmp_path / "in box" / "a%20[1].csv", (1, 1))
     stream_files(spark, inbox, table, spec, progress)
