@@ -16,22 +16,25 @@ from starmill.ingest.weather import log_observations
 from starmill.landing.catalog import LATEST, TABLE, catalog_batches, list_batches
 from starmill.landing.lake import Lake
 from starmill.landing.land import BatchLabel, for_table, land_files, land_folder
-from starmill.landing.promote import promote_batch
+from starmill.landing.promote import promote_batch, withdraw
 from starmill.landing.repair import repair_files
 from starmill.landing.retention import RetentionPolicy, age_out_promoted, clean_landing
 from starmill.landing.validate import validate_batches, verify_manifests
 from starmill.plans.build import build_star
-from starmill.plans.flow import run_flow, sweep_drops
+from starmill.plans.flow import InvalidLandingError, NoSpecError, run_flow, sweep_drops
 from starmill.plans.nightly import run_nightly
 from starmill.plans.replay import replay
 from starmill.runtime import checkpoint, utc_now
 from starmill.session import build_session
 from starmill.sources.csv_blocks import CsvFormat
+from starmill.sources.errors import BadFileError
 from starmill.sources.extracts import SCHEMAS, Extracts
 from starmill.sources.seeds import SEED_SCHEMAS, load_seeds, stored_seeds
 from starmill.streaming.raw import stream_files
 from starmill.tables.warehouse import Warehouse
 
+logger = logging.getLogger("starmill")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -171,6 +174,12 @@ def _promote(run: Run, **batch) -> None:
     run.show(promote_batch(run.lake, **batch))
 
 
+@_job("withdraw", {"path": {"help": "relative to the lake, as errors name it"}})
+def _withdraw(run: Run, path: str) -> None:
+    """Retire a bad file or a broken batch that blocks its table."""
+    withdraw(run.lake, path)
+
+
 @_job("ingest", {**_SOME_TABLES, "--add-columns": _FLAG})
 def _ingest(run: Run, tables: list[str], add_columns: bool) -> None:
     """Merge the load sets into the raw tables."""
@@ -227,6 +236,12 @@ def _clean_promoted(run: Run, **options) -> None:
     run.show(age_out_promoted(run.lake, run.now, **options).where("action != 'keep'"))
 
 
+@_job("compact", {"schema": {}, "table": {}})
+def _compact(run: Run, schema: str, table: str) -> None:
+    """Rewrite a table that many appends have left in small files."""
+    run.warehouse.table(schema, table).compact()
+
+
 @_job("retired")
 def _retired(run: Run) -> None:
     """List what the jobs no longer use, for the owner of the storage to purge."""
@@ -291,7 +306,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the command line names."""
     given = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("starmill").setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
     spark = build_session()
     run = Run(
         Lake(spark, given.pop("lake")),
@@ -301,4 +316,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         given.pop("show"),
     )
     job, _ = _JOBS[given.pop("job")]
-    return int(bool(job(run, **given)))
+    try:
+        return int(bool(job(run, **given)))
+    except (BadFileError, InvalidLandingError, NoSpecError, FileNotFoundError, LookupError) as refusal:
+        logger.error("%s: %s", type(refusal).__name__, refusal)
+        return 1

@@ -110,6 +110,7 @@ def land_files(
         landed = checkpoint(wanted.map(partial(_land_file, lake.root, label, draft), FIGURES))
         in_name_order = landed.repartition(*TABLE).sortWithinPartitions(*TABLE, "name")
         drafted = in_name_order.mapInArrow(partial(_write_manifests, lake.root, label, draft), "batch_path string")
+        # One row per table.
         for (batch_path,) in drafted.collect():
             if draft:
                 lake.root.publish(batch_path + draft, batch_path)

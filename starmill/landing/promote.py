@@ -90,6 +90,17 @@ def reset_load_sets(lake: Lake, folders: list[str], contents: FileSet) -> None:
     lake.retire(members.transform(lambda entries: entries.join(links, "path", "left_anti")))
 
 
+def withdraw(lake: Lake, path: str) -> None:
+    """Retire a bad file or a broken batch, and every link to it, so that its table can be loaded again."""
+    if not lake.root.exists(path):
+        raise FileNotFoundError(f"the lake has no {path}")
+    prefix = path.rstrip("/") + "/"
+    links = lake.list(LOAD_ZONE, depth=3, refine=partial(_follow_link, lake.root))
+    lake.retire(links.where(F.concat("target", F.lit("/")).startswith(prefix)))
+    parent = posixpath.dirname(prefix[:-1])
+    lake.retire(lake.list(parent, refine=lambda entry: entry if f"{entry['path']}/".startswith(prefix) else None))
+
+
 def report_missing_parts(batches: DataFrame) -> None:
     """Warn about the summarized batches that have no parts folder and so give no files."""
     paths = [row.batch_path for row in batches.where("NOT has_parts").orderBy("batch_path").take(_BATCHES_NAMED + 1)]

@@ -28,6 +28,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """
     ranged = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     index = F.shiftright(name, _ROW_BITS).cast("int")
+    # One number per range reaches the application.
     sizes = dict(ranged.groupBy(index).count().collect())
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
     first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")

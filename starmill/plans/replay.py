@@ -13,6 +13,7 @@ from starmill.landing.catalog import TABLE, TIME_ORDER, distinct_parts, landed_t
 from starmill.landing.lake import Lake, table_folder
 from starmill.landing.promote import report_missing_parts, reset_load_sets
 from starmill.runtime import run_concurrently
+from starmill.sources.listing import FileSet
 from starmill.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,9 +45,9 @@ def replay(
     report_missing_parts(summarize_batches(contents))
 
     def replay_table(spec: TableSpec) -> tuple[str, DataFrame | None]:
-        own = contents.where(folder == spec.folder)
+        own = FileSet.measure(lake.root, contents.entries.where((folder == spec.folder) & F.col("is_data")))
         # A replace load keeps every record, so it must not read both a file and its gzip twin.
-        files = distinct_parts(own) if spec.load_mode == "replace" else own.where("is_data")
+        files = distinct_parts(own) if spec.load_mode == "replace" else own
         supplied = merge_files(raw_table(warehouse, spec), files, spec, [*TIME_ORDER, "name"], add_columns=True)
         if snapshot_day:
             snapshot_table(lake, warehouse, spec, snapshot_day)

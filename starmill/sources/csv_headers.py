@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.runtime import small_table
 from starmill.sources.csv_blocks import CsvFormat, open_csv
-from starmill.sources.csv_scan import SOURCE, Field, count_records
+from starmill.sources.csv_scan import SOURCE, Field, count_records, scan_csv
 from starmill.sources.errors import BadFileError
 from starmill.sources.listing import FileSet
 from starmill.storage import Folder
@@ -24,8 +24,8 @@ _PROBLEMS_NAMED = 20
 def read_headers(files: FileSet, fmt: CsvFormat, required: Sequence[str] = ()) -> DataFrame:
     """One row per file and heading: `position`, `heading` and its `occurrence` in that header.
 
-    Only the start of each file is read. A file that is unreadable or lacks a `required` heading gives
-    one row with a `problem` instead, and a file without a header gives none.
+    Only the start of each file is read. A file that is unreadable, or lacks or repeats a `required` heading,
+    gives one row with a `problem` instead, and a file without a header gives none.
     """
     return files.map(partial(_headings, fmt, required), "position int, heading string, occurrence int, problem string")
 
@@ -63,6 +63,11 @@ def united_fields(headings: Mapping[str, int]) -> list[Field]:
     return fields
 
 
+def scan_text(files: FileSet, fmt: CsvFormat) -> DataFrame:
+    """The records of `files` as text, stacked under the union of their headers."""
+    return scan_csv(files, united_fields(count_headings(files, fmt, ["name"])), fmt, carry=[]).drop(SOURCE)
+
+
 def header_catalog(files: FileSet, fmt: CsvFormat) -> DataFrame:
     """Where each heading of each file ends up in the united column list, with the files in name order."""
     fields = united_fields(count_headings(files, fmt, ["name"]))
@@ -100,8 +105,10 @@ def _headings(fmt: CsvFormat, required: Sequence[str], root: Folder, file: dict)
         yield {"problem": str(error)}
         return
     lacking = [name for name in required if name not in header]
-    if header and lacking:
-        yield {"problem": f"{file['path']}: the header lacks the key columns {lacking}"}
+    repeated = [name for name in required if header.count(name) > 1]
+    if header and (lacking or repeated):
+        flaw = "lacks" if lacking else "repeats"
+        yield {"problem": f"{file['path']}: the header {flaw} the key columns {lacking or repeated}"}
         return
     seen = Counter()
     for position, heading in enumerate(header, 1):

@@ -9,8 +9,7 @@ from starmill.functions.casts import cast_matching
 from starmill.functions.names import column
 from starmill.functions.text import matches
 from starmill.sources.csv_blocks import CsvFormat
-from starmill.sources.csv_headers import count_headings, united_fields
-from starmill.sources.csv_scan import SOURCE, scan_csv
+from starmill.sources.csv_headers import scan_text
 from starmill.sources.listing import FileSet
 
 # Zero-padded codes are no numbers.
@@ -33,7 +32,7 @@ def infer_types(text_rows: DataFrame) -> dict[str, str]:
 
 def scan_inferred(files: FileSet, fmt: CsvFormat) -> DataFrame:
     """The records of `files` under the union of their headers, in the types that `infer_types` finds."""
-    text_rows = scan_csv(files, united_fields(count_headings(files, fmt, ["name"])), fmt, carry=[]).drop(SOURCE)
+    text_rows = scan_text(files, fmt)
     types = infer_types(text_rows) if text_rows.columns else {}
     return text_rows.select(*(column(name).cast(type_name).alias(name) for name, type_name in types.items()))
 

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import glob
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmill.operators.columns import apply_types
-from starmill.runtime import parse_schema, run_concurrently
+from starmill.runtime import locate, parse_schema, run_concurrently
+from starmill.sources.csv_blocks import CsvFormat
+from starmill.sources.csv_headers import scan_text
 from starmill.sources.extracts import SCHEMAS
+from starmill.sources.listing import list_tree
 from starmill.storage import Folder
 from starmill.tables.warehouse import Warehouse
 
+# Where quotes may hold line breaks, Spark's reader gives a file to one task. Larger ones are read in byte ranges.
+LARGEST_UNSPLIT_BYTES = 128 << 20
+
 # The warehouse schema that each seed is stored in.
 SEED_SCHEMAS = {
     "salesorderdetail": "sales",
@@ -27,16 +34,20 @@ SEED_SCHEMAS = {
 }
 
 
-def read_seed(spark: SparkSession, path: str, schema: StructType, quoted_line_breaks: bool = True) -> DataFrame:
+def read_seed(spark: SparkSession, path: Folder | str, schema: StructType) -> DataFrame:
     """A CSV file, or a folder of files with one header, in the types of `schema`, matched by column name.
 
-    An empty field is null. A ragged record, a differing header or a value that does not fit fails the job.
-    Without `quoted_line_breaks`, Spark can split a large file between tasks.
+    An empty field is null. An overlong record or a value that does not fit fails the job.
     """
-    text = spark.read.csv(
-        path, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False, mode="FAILFAST"
-    )
-    return apply_types(text, schema)
+    seed = locate(spark, path)
+    parent, _, name = seed.uri.rpartition("/")
+    found = seed.info()
+    is_file = found is not None and found.is_file
+    if all((file.size or 0) <= LARGEST_UNSPLIT_BYTES for file in ([found] if is_file else seed.children())):
+        text = spark.read.csv(seed.uri, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
+        return apply_types(text, schema)
+    files = list_tree(spark, Folder(parent) if is_file else seed, depth=1)
+    return apply_types(scan_text(files.files(glob.escape(name) if is_file else "[!._]*"), CsvFormat()), schema)
 
 
 def load_seeds(

@@ -27,10 +27,22 @@ _ANY_AGE = "36500d"
 
 
 def stream_records(
-    records: DataFrame, table: Table, keys: Sequence[str], order: Sequence[str], progress: Folder | str
+    records: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    order: Sequence[str],
+    progress: Folder | str,
+    partition: str | None = None,
 ) -> None:
-    """Merge a stream of keyed records into `table`. The greatest by `order` wins, whenever it arrives."""
-    catch_up(drop_missing_keys(records, keys), lambda rows, _: merge_latest(table, rows, keys, order), progress)
+    """Merge a stream of keyed records into `table`. The greatest by `order` wins, whenever it arrives.
+
+    With a `partition` expression over the keys, a delivery rewrites only the parts that it touches.
+    """
+
+    def merge(rows: DataFrame, _) -> None:
+        merge_latest(table, rows, keys, order, partition=partition)
+
+    catch_up(drop_missing_keys(records, keys), merge, progress)
 
 
 def stream_files(

@@ -93,7 +93,7 @@ class Table:
         self._commit(before, rows, {**before.parts, str(before.number): folder}, None, properties)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that hold, or would hold, the keys of `rows`."""
+        """The parts that hold, or would hold, the keys of `rows`; never more than `MAX_PARTS`."""
         version = self.version()
         if not version.partition:
             return list(version.parts)
@@ -105,6 +105,11 @@ class Table:
         kept = {part: folder for part, folder in before.parts.items() if part not in swapped}
         self._commit(before, rows, kept | self._write(rows, before.partition), before.partition, properties)
 
+    def compact(self) -> None:
+        """Rewrite the table into files of a good size, as is due after many small appends."""
+        partition = self.version().partition
+        self.replace(self.read() if partition else self.read().hint("rebalance"), partition)
+
     def note(self, properties: Mapping) -> None:
         """Change properties only."""
         before = self.version()

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with summer time, so that anything that depends on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -26,6 +26,7 @@ def test_from_drop_to_sql_and_on_to_retention(lake, starmill):
     put_files(lake.root / "downloads", {"b.csv": "movieId,imdbId\n1,008,,\n"})
     starmill("repair", "downloads", "films", "links", now="2025-11-02")
     assert "_b.csv" in starmill("promote", "films", "links")
+    starmill("nightly", "unknown", code=1)
     starmill("nightly", "links", now="2025-11-02")
     assert "008" in starmill("sql", "FROM raw.links")
     starmill("restore", "links", "20251101")

@@ -12,7 +12,7 @@ from starmill.ingest.loader import ingest_table
 from starmill.ingest.specs import TableSpec, load_specs, parse_specs
 from starmill.landing.catalog import list_batches
 from starmill.landing.land import BatchLabel
-from starmill.landing.promote import load_set
+from starmill.landing.promote import load_set, withdraw
 from starmill.marts.dimensions import calendar
 from starmill.plans import flow
 from starmill.plans.build import build_star
@@ -139,6 +139,20 @@ def test_a_dry_run_changes_nothing_and_a_broken_batch_stops_the_flow(lake, wareh
     assert warehouse.tables() == []
 
 
+def test_withdrawing_what_blocks_a_table_lets_the_rest_load(lake, warehouse):
+    def sweep(day):
+        put_files(lake.root / "manual_drop" / FOLDER, {f"{day}.csv": f"k\n{day}\n"})
+        return sweep_drops(lake, warehouse, SPECS, label(day)).first()
+
+    put_files(lake.root, batch_files("n/t", "20250101", "b", {}) | {f"manual_drop/{FOLDER}/bad.csv": "k,k\n1,1\n"})
+    assert sweep(1).status == "invalid"
+    withdraw(lake, f"landing/{FOLDER}/run_date=20250101/batch_id=b")
+    outcome = sweep(2)
+    assert outcome.status == "bad_file" and "repeats the key" in outcome.reason
+    withdraw(lake, outcome.reason.split(": ")[0])
+    assert sweep(3)[3:5] == ("loaded", 3)
+
+
 def test_replay_resets_the_load_set_and_reports_what_it_skips(lake, warehouse, caplog):
     put_files(
         lake.root,

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from starmill.runtime import parse_schema, small_table
+from starmill.sources import seeds
 from starmill.sources.database import Database
 from starmill.sources.queries import table_preview
 from starmill.sources.seeds import load_seeds, read_seed
@@ -15,12 +16,15 @@ from tests.support import assert_same_rows, duckdb_result, put_files, rows_of
 SEED = "code string, live boolean, price decimal(19,4), at timestamp_ntz"
 
 
-def test_a_seed_is_typed_by_column_name(spark, tmp_path):
+@pytest.mark.parametrize("path", ["s.csv", ""], ids=["file", "folder"])
+@pytest.mark.parametrize("largest_unsplit_bytes", [seeds.LARGEST_UNSPLIT_BYTES, 0], ids=["small", "large"])
+def test_a_seed_is_typed_by_column_name(spark, tmp_path, monkeypatch, path, largest_unsplit_bytes):
+    monkeypatch.setattr(seeds, "LARGEST_UNSPLIT_BYTES", largest_unsplit_bytes)
     put_files(
         Folder(tmp_path),
         {"s.csv": 'at,spare,price,live,code\n2011-03-13 02:30:00.25,x,1.0001,t,NA \n,,,f,"a,""b""\n\\"\n'},
     )
-    assert rows_of(read_seed(spark, str(tmp_path / "s.csv"), parse_schema(SEED))) == [
+    assert rows_of(read_seed(spark, str(tmp_path / path), parse_schema(SEED))) == [
         ("NA ", True, Decimal("1.0001"), datetime(2011, 3, 13, 2, 30, 0, 250000)),
         ('a,"b"\n\\', False, None, None),
     ]

@@ -107,6 +107,8 @@ def test_a_log_carries_on_without_gaps_and_reports_refusals(table, pairs):
     assert append(pairs(), 1)[:2] == (0, 0)
     report = append(pairs((3, ""), (2, None), (1, "a")), 1)
     assert (report.appended, report.refused, rows_of(report.refused_rows)) == (2, 1, [(2, None)])
+    table.compact()
+    assert len(table.version().parts) == 1
     earlier = files_on_disk(table.folder)
     append(pairs((0, "a")), 2)
     assert earlier.items() <= files_on_disk(table.folder).items()
