@@ -85,7 +85,7 @@ def snapshot_table(lake: Lake, warehouse: Warehouse, spec: TableSpec, day: str)
     """Save the feed's raw table, if it has one yet, under `day`."""
     table = raw_table(warehouse, spec)
     if table.exists():
-        lake.snapshots.export(spec.target, table.read(), day)
+        lake.snapshots.export(spec.target, table, day)
 
 
 def _checked_fields(files: FileSet, spec: TableSpec, order: Sequence[str]) -> list[Field]:

@@ -87,8 +87,9 @@ class WorkingCopy(Lake):
         spark = packed.sparkSession
         self._own_folder = scratch_folder(spark, "lake")
         super().__init__(spark, self._own_folder)
+        # A small archive can still hold a great many files, and creating them is what takes the time.
         writers = spark.sparkContext.defaultParallelism
-        if packed.rdd.getNumPartitions() < writers:
+        if packed.rdd.getNumPartitions() <= 2 * writers:
             packed = packed.repartition(writers, "file_path")
         for_each_row(packed, partial(_unpack_file, self._own_folder))
 

@@ -10,10 +10,9 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 
 from starmill.sources.listing import FileSet
-from starmill.storage import GZIP_ERRORS, Folder
+from starmill.storage import CHUNK_BYTES, GZIP_ERRORS, Folder
 
 FIGURES = "content_size bigint, md5 string, row_count bigint"
-CHUNK_BYTES = 1 << 20
 
 
 def measure(stream: BinaryIO, copy_to: Callable[[bytes], object] | None = None) -> dict:

@@ -14,13 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.landing.profile import CHUNK_BYTES
 from starmill.runtime import scratch_folder
 from starmill.sources.csv_blocks import CsvFormat, open_csv
 from starmill.sources.csv_scan import SOURCE, scan_ragged
 from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.listing import FileSet, list_tree
-from starmill.storage import GZIP_SUFFIX, Folder
+from starmill.storage import CHUNK_BYTES, GZIP_SUFFIX, Folder
 
 
 def read_records(files: FileSet, fmt: CsvFormat) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import compact_date, wall_time
 from starmill.landing.catalog import TABLE, TIME_ORDER, list_batches, summarize_batches
 from starmill.landing.lake import ARCHIVE_ZONE, LOAD_ZONE, Lake
-from starmill.landing.profile import CHUNK_BYTES, copy_file, measure_file
+from starmill.landing.profile import copy_file, measure_file
 from starmill.landing.promote import LINK_SUFFIX
 from starmill.operators.ordering import top_k
 from starmill.runtime import checkpoint
-from starmill.storage import GZIP_SUFFIX, Folder
+from starmill.storage import CHUNK_BYTES, GZIP_SUFFIX, Folder
 
 # A gzip header (RFC 1952) without a time and with a comment. After a stop, the comment tells a file
 # that this job finished from one that a sender delivered beside its plain twin.

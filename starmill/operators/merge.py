@@ -68,11 +68,15 @@ def superseded(records: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`."""
+    return rows.join(others.select(*map(quoted, keys)), list(keys), "left_anti").select(*map(quoted, rows.columns))
+
+
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert new keys, overwrite matching ones and keep the rest. `updates` has one row per non-null key."""
     require_keys(updates, keys)
-    kept = stored.join(updates.select(*map(quoted, keys)), list(keys), "left_anti")
-    return kept.select(*map(quoted, stored.columns)).unionByName(updates)
+    return without_keys(stored, updates, keys).unionByName(updates)
 
 
 def replace_by_keys(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.functions.names import quoted
 from starmill.operators.columns import align_columns
-from starmill.operators.merge import last_wins, replace_by_keys, require_keys, upsert
+from starmill.operators.merge import last_wins, replace_by_keys, require_keys, upsert, without_keys
 from starmill.runtime import staged
 from starmill.tables.table import Table
 
@@ -42,43 +42,43 @@ def merge_into(
     add_columns: bool = False,
     partition: str | None = None,
     properties: Mapping | None = None,
-    stage: bool = True,
-) -> list[str]:
-    """Store `combine(stored rows, load)`, or the load itself if there is no table. Returns the parts written.
+) -> None:
+    """Store `combine(stored rows, load)`, or the load itself if there is no table.
 
-    With `stage` the load is written first. It is thus computed once, and Spark knows its size: a small one is
+    The load is written first. It is thus computed once, and Spark knows its size: a small one is
     broadcast past the stored rows, which then need no shuffle. `partition` applies when the table is created.
     """
     if not table.exists():
         table.replace(load, partition, properties)
-        return list(table.version().parts)
+        return
     schema = evolve_schema(table.version().schema, load.schema, add_columns)
-    with (staged if stage else nullcontext)(align_columns(load, schema)) as updates:
+    with staged(align_columns(load, schema)) as updates:
         parts = table.parts_of(updates)
         table.replace_parts(parts, combine(align_columns(table.read(parts), schema), updates), properties)
-    return parts
 
 
-def upsert_into(table: Table, updates: DataFrame, keys: Sequence[str], **options) -> list[str]:
+def upsert_into(table: Table, updates: DataFrame, keys: Sequence[str], **options) -> None:
     """Insert new keys and overwrite matching rows, with nulls too. `updates` has one row per key."""
     require_keys(updates, keys)
-    return merge_into(table, updates, partial(upsert, keys=keys), **options)
+    merge_into(table, updates, partial(upsert, keys=keys), **options)
 
 
-def replace_into(table: Table, load: DataFrame, replace_keys: Sequence[str], **options) -> list[str]:
+def replace_into(table: Table, load: DataFrame, replace_keys: Sequence[str], **options) -> None:
     """Swap all stored rows whose `replace_keys` occur in the load for the load, as one change."""
     require_keys(load, replace_keys)
-    return merge_into(table, load, partial(replace_by_keys, keys=replace_keys), **options)
+    merge_into(table, load, partial(replace_by_keys, keys=replace_keys), **options)
 
 
-def merge_latest(table: Table, records: DataFrame, keys: Sequence[str], order: Sequence[str], **options) -> list[str]:
+def merge_latest(table: Table, records: DataFrame, keys: Sequence[str], order: Sequence[str], **options) -> None:
     """Keep each key's greatest row by `order`, stored or new, so late and repeated loads do no harm."""
     require_keys(records, keys)
 
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return last_wins(stored.unionByName(updates), keys, order)
+        contested = stored.join(updates.select(*map(quoted, keys)), list(keys), "left_semi")
+        winners = last_wins(updates.unionByName(contested), keys, order)
+        return without_keys(stored, updates, keys).unionByName(winners)
 
-    return merge_into(table, last_wins(records, keys, order), combine, **options)
+    merge_into(table, last_wins(records, keys, order), combine, **options)
 
 
 def merge_increment(
@@ -97,8 +97,12 @@ def merge_increment(
     if mark is not None:
         changes = changes.where(F.col(cursor) > F.lit(mark).cast(changes.schema[cursor].dataType))
     with staged(last_wins(changes, keys, [cursor])) as latest:
-        updates = model(latest)
-        if table.exists() and (latest.isEmpty() or updates.isEmpty()):
+        rows = model(latest)
+        table.create(rows.schema, partition)
+        if mark is not None and (latest.isEmpty() or rows.isEmpty()):
             return
-        parts = upsert_into(table, updates, keys, partition=partition, stage=False)
+        parts = table.parts_of(latest)
+        if table.version().parts.keys() & parts:
+            rows = without_keys(table.read(parts), latest, keys).unionByName(rows)
+        table.replace_parts(parts, rows)
     table.note({_HIGH_WATER_MARK: table.read(parts).agg(F.max(cursor).cast("string")).first()[0]})

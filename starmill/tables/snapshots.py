@@ -19,9 +19,12 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: Folder | str):
         self.spark, self.root = spark, locate(spark, root)
 
-    def export(self, name: str, rows: DataFrame, day: str) -> None:
-        """Save `rows` under a day. This replaces that day's snapshot of the table and no other."""
-        self.table(name, day).replace(rows)
+    def export(self, name: str, content: Table | DataFrame, day: str) -> None:
+        """Save a stored table, or any rows, under a day. This replaces that day's snapshot of it and no other."""
+        if isinstance(content, Table):
+            self.table(name, day).copy_from(content)
+        else:
+            self.table(name, day).replace(content)
 
     def days(self, name: str) -> list[str]:
         """The days on which the table was saved, in order."""
@@ -39,7 +42,7 @@ class Snapshots:
 
     def restore(self, name: str, day: str, table: Table) -> None:
         """Put `table` back to how it was saved on `day`."""
-        table.replace(self.read(name, day), table.version().partition)
+        table.copy_from(self.table(name, day))
 
     def table(self, name: str, day: str) -> Table:
         """Where the table's snapshot of that day is, or would be, stored."""

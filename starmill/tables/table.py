@@ -8,9 +8,11 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import shutil
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from starmill.operators.columns import align_columns
 from starmill.runtime import parse_schema, small_table
-from starmill.storage import Folder
+from starmill.sources.listing import list_tree
+from starmill.storage import CHUNK_BYTES, Folder
 
 PART = "_part"
 MAX_PARTS = 4096
 _DATA = "data-"
 _VERSIONS = "_versions"
+# Up to this many parts, every task may write a file to each. Beyond it, rows are first shuffled by part.
+_FEW_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,11 @@ _NOTHING_YET = Version(0, {}, {}, None, {})
 
 
 class Table:
-    """The table stored in `folder`, which need not exist yet."""
+    """The table stored in `folder`, which need not exist yet.
+
+    A table may have a `partition`: a SQL expression that derives a whole number from the key columns. Rows are
+    stored in parts by its value, so that a merge rewrites only the parts that it touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark, self.folder = spark, folder
@@ -60,9 +69,7 @@ class Table:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or only some parts of them. Later changes do not affect the DataFrame."""
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"no table is stored in {self.folder}")
+        version = self._stored_version()
         wanted = version.parts if parts is None else [part for part in parts if part in version.parts]
         folders = [str(self.folder / version.parts[part]) for part in wanted]
         return self.spark.read.schema(version.schema).parquet(*folders)
@@ -73,14 +80,32 @@ class Table:
             return small_table(self.spark, [], layout)
         return align_columns(self.read(), parse_schema(layout))
 
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that hold, or would hold, the keys of `rows`; never more than `MAX_PARTS`."""
+        version = self.version()
+        if not version.partition:
+            return list(dict.fromkeys(["0", *version.parts]))
+        return [str(part) for (part,) in rows.select(_part_number(version.partition)).distinct().collect()]
+
+    def create(self, schema: StructType, partition: str | None = None) -> None:
+        """Start an empty table, unless there is one already."""
+        if not self.exists():
+            self._commit(_NOTHING_YET, columns=_stored_form(schema), partition=partition)
+
     def replace(self, rows: DataFrame, partition: str | None = None, properties: Mapping | None = None) -> None:
-        """Make `rows` the whole table.
+        """Make `rows` the whole table."""
+        before = self.version()
+        parts = self._write(rows, partition)
+        self._commit(before, properties, columns=_stored_form(rows.schema), parts=parts, partition=partition)
 
-        `partition` is a SQL expression that derives a whole number from the key columns. Rows are stored
-        in parts by its value, so that a later merge rewrites only the parts that it touches.
-        """
+    def replace_parts(self, parts: Collection[str], rows: DataFrame, properties: Mapping | None = None) -> None:
+        """Swap some parts for `rows`. Columns that only `rows` has read as null in the other parts."""
         before = self.version()
-        self._commit(before, rows, self._write(rows, partition), partition, properties)
+        kept = {part: folder for part, folder in before.parts.items() if part not in parts}
+        written = self._write(rows, before.partition, len(parts))
+        if kept.keys() & written.keys():
+            raise ValueError(f"rows fell outside the parts being replaced; is {before.partition} made of keys only?")
+        self._commit(before, properties, columns=_stored_form(rows.schema), parts=kept | written)
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Add `rows` as a new part, creating the table if needed. Stored files are not touched."""
@@ -89,21 +114,18 @@ class Table:
             raise ValueError(f"{self.folder} is partitioned by key; merge into it instead")
         if before.number and before.schema.simpleString() != rows.schema.simpleString():
             raise ValueError(f"cannot append {rows.schema.simpleString()} to {before.schema.simpleString()}")
-        (folder,) = self._write(rows, None).values()
-        self._commit(before, rows, {**before.parts, str(before.number): folder}, None, properties)
-
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that hold, or would hold, the keys of `rows`; never more than `MAX_PARTS`."""
-        version = self.version()
-        if not version.partition:
-            return list(version.parts)
-        return [str(part) for (part,) in rows.select(_part_number(version.partition)).distinct().collect()]
-
-    def replace_parts(self, parts: Iterable[str], rows: DataFrame, properties: Mapping | None = None) -> None:
-        """Swap some parts for `rows`. Columns that only `rows` has read as null in the other parts."""
-        before, swapped = self.version(), set(parts)
-        kept = {part: folder for part, folder in before.parts.items() if part not in swapped}
-        self._commit(before, rows, kept | self._write(rows, before.partition), before.partition, properties)
+        parts = {**before.parts, str(before.number): self._write(rows, None)["0"]}
+        self._commit(before, properties, columns=_stored_form(rows.schema), parts=parts)
+
+    def copy_from(self, source: Table) -> None:
+        """Make the table a full copy of another. Tasks copy its files as they are, without decoding a row."""
+        before, copied, name = self.version(), source._stored_version(), _new_data_folder()
+        targets = {folder: f"{name}/{PART}={part}" for part, folder in copied.parts.items()}
+        writes = {folder.split("/")[0] for folder in targets}
+        files = list_tree(self.spark, source.folder, refine=partial(_if_under, writes)).files("*.parquet")
+        files.select("path", "size").for_each(partial(_copy_file, self.folder, targets))
+        parts = {part: targets[folder] for part, folder in copied.parts.items()}
+        self._commit(before, columns=copied.columns, parts=parts, partition=copied.partition)
 
     def compact(self) -> None:
         """Rewrite the table into files of a good size, as is due after many small appends."""
@@ -112,8 +134,7 @@ class Table:
 
     def note(self, properties: Mapping) -> None:
         """Change properties only."""
-        before = self.version()
-        self._commit(before, self.read([]), before.parts, before.partition, properties)
+        self._commit(self._stored_version(), properties)
 
     def stale_folders(self) -> list[Folder]:
         """Data that the current version does not use. Its owner may remove it while nothing reads or writes."""
@@ -124,24 +145,50 @@ class Table:
             stale += [self.folder / leaf for leaf in leaves if leaf not in used]
         return stale
 
-    def _write(self, rows: DataFrame, partition: str | None) -> dict[str, str]:
-        name = f"{_DATA}{uuid.uuid4().hex}"
+    def _stored_version(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"no table is stored in {self.folder}")
+        return version
+
+    def _write(self, rows: DataFrame, partition: str | None, parts_expected: int = MAX_PARTS) -> dict[str, str]:
+        name = _new_data_folder()
         if not partition:
             rows.write.parquet(str(self.folder / name))
             return {"0": name}
-        clustered = rows.withColumn(PART, _part_number(partition)).hint("rebalance", PART)
-        clustered.write.partitionBy(PART).parquet(str(self.folder / name))
+        rows = rows.withColumn(PART, _part_number(partition))
+        if parts_expected > _FEW_PARTS:
+            rows = rows.hint("rebalance", PART)
+        rows.write.partitionBy(PART).parquet(str(self.folder / name))
         return {leaf.removeprefix(f"{PART}="): f"{name}/{leaf}" for leaf in self.folder.subfolders(name)}
 
-    def _commit(
-        self, before: Version, rows: DataFrame, parts: dict[str, str], partition: str | None, properties: Mapping | None
-    ) -> None:
+    def _commit(self, before: Version, properties: Mapping | None = None, **changes) -> None:
         if self.version().number != before.number:
             raise RuntimeError(f"another job changed {self.folder} meanwhile")
-        notes = {**before.properties, **(properties or {})}
-        after = Version(before.number + 1, rows.schema.toNullable().jsonValue(), parts, partition, notes)
+        after = replace(
+            before, number=before.number + 1, properties={**before.properties, **(properties or {})}, **changes
+        )
         self.folder.write_bytes(f"{_VERSIONS}/{after.number:012}.json", json.dumps(asdict(after)).encode())
 
 
+def _new_data_folder() -> str:
+    return f"{_DATA}{uuid.uuid4().hex}"
+
+
+def _stored_form(schema: StructType) -> dict:
+    return schema.toNullable().jsonValue()
+
+
 def _part_number(partition: str) -> Column:
     return F.expr(f"coalesce(int(pmod({partition}, {MAX_PARTS})), 0)")
+
+
+def _if_under(top_folders: Collection[str], entry: dict) -> dict | None:
+    return entry if entry["path"].split("/")[0] in top_folders else None
+
+
+def _copy_file(target_root: Folder, targets: Mapping[str, str], root: Folder, file: dict) -> None:
+    folder, _, name = file["path"].rpartition("/")
+    if folder in targets:
+        with root.open(file["path"]) as original, target_root.create(f"{targets[folder]}/{name}") as copy:
+            shutil.copyfileobj(original, copy, CHUNK_BYTES)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import threading
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.names import quoted
 from starmill.runtime import locate, scratch_folder, small_table
 from starmill.storage import Folder
-from starmill.tables.table import PART, Table
+from starmill.tables.table import PART, Table, Version
 
 _VIEW_SUFFIX = ".view.sql"
 _CATALOG_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -106,9 +107,10 @@ class NamedTable(Table):
             if partitions := " ".join(f"PARTITION ({PART} = {part}) {at}" for part, at in locations.items()):
                 sql(f"ALTER TABLE {name} ADD {partitions}")
 
-    def _commit(self, *change) -> None:
-        super()._commit(*change)
-        self.register()
+    def _commit(self, before: Version, properties: Mapping | None = None, **changes) -> None:
+        super()._commit(before, properties, **changes)
+        if changes:
+            self.register()
 
 
 def _identifier(name: str) -> str:

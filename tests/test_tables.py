@@ -129,6 +129,17 @@ def test_a_snapshot_replaces_only_its_day_and_can_be_restored(lake, table, pairs
         lake.snapshots.export("things", pairs(), "2025-01-01")
 
 
+def test_a_snapshot_of_a_stored_table_is_a_copy_of_its_current_files(spark, lake, table, pairs):
+    upsert_into(table, pairs((1, "a"), (11, "b")), ["k"], partition="k div 10")
+    upsert_into(table, small_table(spark, [(11, "x")], "k bigint, w string"), ["k"], add_columns=True)
+    lake.snapshots.export("things", table, "20250101")
+    table.replace(pairs())
+    assert all("/snapshots/20250101/things/" in file for file in lake.snapshots.read("things", "20250101").inputFiles())
+    lake.snapshots.restore("things", "20250101", table)
+    upsert_into(table, pairs((2, "c")), ["k"])
+    assert_same_rows(spark.sql("SELECT k, v, w FROM raw.things"), [(1, "a", None), (11, None, "x"), (2, "c", None)])
+
+
 def test_a_view_follows_its_table_and_survives_the_session(spark, warehouse, pairs):
     models = [
         SqlModel("base", "SELECT * FROM given", "table", " own "),
