@@ -108,7 +108,7 @@ def _headings(fmt: CsvFormat, required: Sequence[str], root: Folder, file: dict)
     repeated = [name for name in required if header.count(name) > 1]
     if header and (lacking or repeated):
         flaw = "lacks" if lacking else "repeats"
-        yield {"problem": f"{file['path']}: the header {flaw} the key columns {lacking or repeated}"}
+        yield {"problem": f"{file['path']}: the header {flaw} the required columns {lacking or repeated}"}
         return
     seen = Counter()
     for position, heading in enumerate(header, 1):

@@ -1,8 +1,9 @@
 """Scanning CSV files exactly as written, with each record's place in its file.
 
 Spark's CSV reader binds the columns of all files by position, skips no preamble, hides some file names,
-replaces undecodable bytes and gives a file with quoted line breaks to a single task. Delivered files
-need the opposite of each. Here files are cut into byte ranges, and ranges are spread over tasks.
+replaces undecodable bytes, drops some quoted control characters and gives a file with quoted line breaks to
+a single task. Delivered files need the opposite of each. Here Spark cuts files into byte ranges and spreads
+those over tasks, and Arrow splits each range into fields.
 """
 
 from __future__ import annotations

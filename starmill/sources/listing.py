@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,13 @@ Refine = Callable[[dict], dict | None]
 _ENTRY = """
     path string, name string, is_dir boolean, size bigint, modified_at timestamp_ntz, target string,
     unlisted boolean"""
+_TOTALS = (
+    "count(*) AS entries",
+    "count_if(unlisted) AS unlisted",
+    "count_if(NOT is_dir) AS files",
+    "coalesce(sum(size), 0) AS bytes",
+    "coalesce(max(size), 0) AS largest",
+)
 
 # Work is measured in bytes, and opening a file counts like reading _OPEN_COST of them.
 _OPEN_COST = 12 << 10
@@ -123,28 +130,20 @@ def list_tree(
     # A seed of unknown size keeps Spark from taking the listing, and the files' records, for tiny.
     unlisted = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), parse_schema("path string"))
     found, totals = [], []
-    while not totals or totals[-1]["unlisted"]:
-        if totals:
-            tasks = min(totals[-1]["unlisted"], spark.sparkContext.defaultParallelism)
-            unlisted = found[-1].where("unlisted").select("path").repartition(tasks)
-        observation = Observation()
-        measured = map_rows(unlisted, walk, parse_schema(_ENTRY)).observe(
-            observation,
-            F.expr("count(*) AS entries"),
-            F.expr("count_if(unlisted) AS unlisted"),
-            F.expr("count_if(NOT is_dir) AS files"),
-            F.expr("coalesce(sum(size), 0) AS bytes"),
-            F.expr("coalesce(max(size), 0) AS largest"),
-        )
-        found.append(checkpoint(measured))
-        totals.append(observation.get)
-    tasks = sum(total["entries"] for total in totals) // _ENTRIES_PER_TASK + 1
+    while True:
+        found.append(checkpoint(map_rows(unlisted, walk, parse_schema(_ENTRY))))
+        totals += found[-1].selectExpr(*_TOTALS).collect()
+        if not totals[-1].unlisted:
+            break
+        walkers = min(totals[-1].unlisted, spark.sparkContext.defaultParallelism)
+        unlisted = found[-1].where("unlisted").select("path").repartition(walkers)
+    tasks = sum(total.entries for total in totals) // _ENTRIES_PER_TASK + 1
     return FileSet(
         root,
         union_by_name(found).drop("unlisted").coalesce(tasks),
-        count=sum(total["files"] for total in totals),
-        total_bytes=sum(total["bytes"] for total in totals),
-        largest_bytes=max(total["largest"] for total in totals),
+        count=sum(total.files for total in totals),
+        total_bytes=sum(total.bytes for total in totals),
+        largest_bytes=max(total.largest for total in totals),
     )
 
 

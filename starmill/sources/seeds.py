@@ -1,8 +1,7 @@
-"""Seeds: machine-written CSV extracts with declared types. They are regular enough for Spark's own reader."""
+"""Seeds: CSV extracts of the source system, loaded into tables with declared types."""
 
 from __future__ import annotations
 
-import glob
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +10,14 @@ from pyspark.sql.types import StructType
 from starmill.operators.columns import apply_types
 from starmill.runtime import locate, parse_schema, run_concurrently
 from starmill.sources.csv_blocks import CsvFormat
-from starmill.sources.csv_headers import scan_text
+from starmill.sources.csv_headers import count_headings
+from starmill.sources.csv_scan import scan_csv
+from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.extracts import SCHEMAS
 from starmill.sources.listing import list_tree
 from starmill.storage import Folder
 from starmill.tables.warehouse import Warehouse
 
-# Where quotes may hold line breaks, Spark's reader gives a file to one task. Larger ones are read in byte ranges.
-LARGEST_UNSPLIT_BYTES = 128 << 20
-
 # The warehouse schema that each seed is stored in.
 SEED_SCHEMAS = {
     "salesorderdetail": "sales",
@@ -34,30 +32,31 @@ SEED_SCHEMAS = {
 }
 
 
-def read_seed(spark: SparkSession, path: Folder | str, schema: StructType) -> DataFrame:
-    """A CSV file, or a folder of files with one header, in the types of `schema`, matched by column name.
+def read_seed(spark: SparkSession, folder: Folder | str, name: str, schema: StructType) -> DataFrame:
+    """`folder/NAME.csv`, which is a file or a folder of files, in the types of `schema`, matched by column name.
 
-    An empty field is null. An overlong record or a value that does not fit fails the job.
+    An empty field is null. A file that lacks a declared column, or a value that does not fit, fails the job.
     """
-    seed = locate(spark, path)
-    parent, _, name = seed.uri.rpartition("/")
-    found = seed.info()
-    is_file = found is not None and found.is_file
-    if all((file.size or 0) <= LARGEST_UNSPLIT_BYTES for file in ([found] if is_file else seed.children())):
-        text = spark.read.csv(seed.uri, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
-        return apply_types(text, schema)
-    files = list_tree(spark, Folder(parent) if is_file else seed, depth=1)
-    return apply_types(scan_text(files.files(glob.escape(name) if is_file else "[!._]*"), CsvFormat()), schema)
+    seed = f"{name}.csv"
+
+    def if_in_seed(entry: dict) -> dict | None:
+        return entry if entry["path"].split("/")[0] == seed else None
+
+    files = list_tree(spark, locate(spark, folder), depth=2, refine=if_in_seed).files("*.csv", "*.csv.gz")
+    if not count_headings(files, CsvFormat(), ["path"], required=schema.names):
+        raise FileNotFoundError(f"{folder} has no {seed} with a header")
+    return apply_types(scan_csv(files, schema.names, CsvFormat(), carry=[]), schema)
 
 
 def load_seeds(
     warehouse: Warehouse, folder: Folder | str, names: Iterable[str] = tuple(SEED_SCHEMAS)
 ) -> dict[str, DataFrame]:
-    """Replace each named source table by the extract `folder/NAME.csv`, and return the stored tables."""
+    """Replace each named source table by its extract in `folder`, and return the stored tables."""
 
     def load(name: str) -> tuple[str, DataFrame]:
-        typed = read_seed(warehouse.spark, f"{folder}/{name}.csv", parse_schema(SCHEMAS[name]))
-        return name, warehouse.store(SEED_SCHEMAS[name], name, typed)
+        typed = read_seed(warehouse.spark, folder, name, parse_schema(SCHEMAS[name]))
+        with surfacing_bad_files():
+            return name, warehouse.store(SEED_SCHEMAS[name], name, typed)
 
     return dict(run_concurrently(warehouse.spark, load, names))
 

@@ -156,6 +156,8 @@ class Table:
         if not partition:
             rows.write.parquet(str(self.folder / name))
             return {"0": name}
+        if PART in map(str.lower, rows.columns):
+            raise ValueError(f"a partitioned table cannot have a column named {PART}")
         rows = rows.withColumn(PART, _part_number(partition))
         if parts_expected > _FEW_PARTS:
             rows = rows.hint("rebalance", PART)

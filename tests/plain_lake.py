@@ -210,7 +210,7 @@ class PlainLake:
                 lacking = [name for name in key if name not in header]
                 too_long = [number for number, record in enumerate(records, 1) if len(record) > len(header)]
                 if lacking:
-                    rows.append((path, None, f"the header lacks the key columns {lacking}"))
+                    rows.append((path, None, f"the header lacks the required columns {lacking}"))
                 elif too_long:
                     rows.append((path, None, f"record {too_long[0]} is longer than the header"))
                 else:

@@ -148,7 +148,7 @@ def test_withdrawing_what_blocks_a_table_lets_the_rest_load(lake, warehouse):
     assert sweep(1).status == "invalid"
     withdraw(lake, f"landing/{FOLDER}/run_date=20250101/batch_id=b")
     outcome = sweep(2)
-    assert outcome.status == "bad_file" and "repeats the key" in outcome.reason
+    assert outcome.status == "bad_file" and "repeats the required columns" in outcome.reason
     withdraw(lake, outcome.reason.split(": ")[0])
     assert sweep(3)[3:5] == ("loaded", 3)
 

@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 
 from starmill.runtime import parse_schema, small_table
-from starmill.sources import seeds
 from starmill.sources.database import Database
 from starmill.sources.queries import table_preview
 from starmill.sources.seeds import load_seeds, read_seed
@@ -16,34 +15,36 @@ from tests.support import assert_same_rows, duckdb_result, put_files, rows_of
 SEED = "code string, live boolean, price decimal(19,4), at timestamp_ntz"
 
 
-@pytest.mark.parametrize("path", ["s.csv", ""], ids=["file", "folder"])
-@pytest.mark.parametrize("largest_unsplit_bytes", [seeds.LARGEST_UNSPLIT_BYTES, 0], ids=["small", "large"])
-def test_a_seed_is_typed_by_column_name(spark, tmp_path, monkeypatch, path, largest_unsplit_bytes):
-    monkeypatch.setattr(seeds, "LARGEST_UNSPLIT_BYTES", largest_unsplit_bytes)
-    put_files(
-        Folder(tmp_path),
-        {"s.csv": 'at,spare,price,live,code\n2011-03-13 02:30:00.25,x,1.0001,t,NA \n,,,f,"a,""b""\n\\"\n'},
+def test_a_seed_is_typed_by_column_name_in_each_of_its_files(spark, tmp_path):
+    files = {
+        "a.csv": "at,spare,price,live,code\n2011-03-13 02:30:00.25,x,1.0001,t,NA \n",
+        "b.csv": 'live,code,price,at\r\nf,"a,""\x00""\r\n\\",,\r\n',
+        "_SUCCESS": "",
+    }
+    put_files(Folder(tmp_path / "s.csv"), files)
+    assert_same_rows(
+        read_seed(spark, tmp_path, "s", parse_schema(SEED)),
+        [
+            ("NA ", True, Decimal("1.0001"), datetime(2011, 3, 13, 2, 30, 0, 250000)),
+            ('a,"\x00"\r\n\\', False, None, None),
+        ],
     )
-    assert rows_of(read_seed(spark, str(tmp_path / path), parse_schema(SEED))) == [
-        ("NA ", True, Decimal("1.0001"), datetime(2011, 3, 13, 2, 30, 0, 250000)),
-        ('a,"b"\n\\', False, None, None),
-    ]
 
 
 @pytest.mark.parametrize(
-    "files",
+    ("content", "complaint"),
     [
-        {"a.csv": "code,live,price,at\nx,t,cheap,\n"},
-        {"a.csv": "code,live,price\nx,t,1\n"},
-        {"a.csv": "code,live,price,at\nx,t,1,,surplus\n"},
-        {"a.csv": "code,live,price,at\nt,t,1,\n", "b.csv": "live,code,price,at\nt,f,1,\n"},
+        ("code,live,price,at\nx,t,cheap,\n", "price does not fit"),
+        ("code,live,price\nx,t,1\n", "s.csv: the header lacks"),
+        ("code,live,price,at\nx,t,1,,surplus\n", "s.csv: record 1 is longer"),
+        ("", "no s.csv with a header"),
     ],
-    ids=["misfit", "lacking", "ragged", "swapped"],
+    ids=["misfit", "lacking", "ragged", "empty"],
 )
-def test_a_seed_that_does_not_fit_fails(spark, tmp_path, files):
-    put_files(Folder(tmp_path), files)
-    with pytest.raises(Exception, match="does not fit|unknown declared columns|FAILED_READ_FILE"):
-        read_seed(spark, str(tmp_path), parse_schema(SEED)).collect()
+def test_a_seed_that_does_not_fit_fails(spark, tmp_path, content, complaint):
+    put_files(Folder(tmp_path), {"s.csv": content})
+    with pytest.raises(Exception, match=complaint):
+        read_seed(spark, tmp_path, "s", parse_schema(SEED)).collect()
 
 
 def test_loading_a_seed_again_replaces_its_table(spark, warehouse, tmp_path):
