@@ -16,7 +16,7 @@ from starmill.ingest.weather import log_observations
 from starmill.landing.catalog import LATEST, TABLE, catalog_batches, list_batches
 from starmill.landing.lake import Lake
 from starmill.landing.land import BatchLabel, for_table, land_files, land_folder
-from starmill.landing.promote import promote_batch, withdraw
+from starmill.landing.promote import promote_batch
 from starmill.landing.repair import repair_files
 from starmill.landing.retention import RetentionPolicy, age_out_promoted, clean_landing
 from starmill.landing.validate import validate_batches, verify_manifests
@@ -177,7 +177,7 @@ def _promote(run: Run, **batch) -> None:
 @_job("withdraw", {"path": {"help": "relative to the lake, as errors name it"}})
 def _withdraw(run: Run, path: str) -> None:
     """Retire a bad file or a broken batch that blocks its table."""
-    withdraw(run.lake, path)
+    run.lake.withdraw(path)
 
 
 @_job("ingest", {**_SOME_TABLES, "--add-columns": _FLAG})

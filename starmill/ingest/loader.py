@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 RAW_SCHEMA = "raw"
 
 _NAME_ORDER = ("name",)
-_FILE_IDENTITY = ["name", "size", "modified_at"]
+_FILE_IDENTITY = ["name", "stamp"]
 # In a large load each record carries its file's number through the shuffle rather than the file's name.
 _NUMBER_FILES_ABOVE_BYTES = 32 << 20
 

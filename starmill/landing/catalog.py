@@ -42,7 +42,7 @@ def list_batches(
     Each entry also has its batch's `namespace`, `table_name`, `run_date`, `batch_id` and `batch_path`, its
     own path in the batch as `member`, and `is_data`: whether it is a CSV file, plain or gzip, among the parts.
     """
-    found = lake.list(LANDING_ZONE, refine=partial(_on_the_way_to_a_batch, namespace, table, since))
+    found = lake.list(LANDING_ZONE, keep=partial(_leads_to_a_batch, namespace, table, since))
     depth = len(_LEVELS) + 1
     in_batches = found.where(f"size(split(path, '/')) >= {depth}").select(
         "*", f"substring_index(path, '/', {depth}) AS batch_path"
@@ -122,15 +122,15 @@ def resolve_batch(
     return batch
 
 
-def _on_the_way_to_a_batch(namespace: str | None, table: str | None, since: str | None, entry: dict) -> dict | None:
-    level = entry["path"].count("/") - 1
-    if level >= len(_LEVELS):
-        return entry
-    key, equals, value = entry["name"].partition("=")
+def _leads_to_a_batch(namespace: str | None, table: str | None, since: str | None, path: str, is_dir: bool) -> bool:
+    _, *segments = path.split("/")
+    if len(segments) > len(_LEVELS):
+        return True
+    key, equals, value = segments[-1].partition("=")
     wanted = {
         "namespace": namespace in (None, value),
         "table": table in (None, value),
         "run_date": value >= (since or ""),
         "batch_id": not value.endswith(_LEFTOVERS),
     }
-    return entry if entry["is_dir"] and equals and key == _LEVELS[level] and wanted[key] else None
+    return is_dir and equals == "=" and key == _LEVELS[len(segments) - 1] and wanted[key]

@@ -3,7 +3,8 @@
     manual_drop/namespace=N/table=T/FILE                                files waiting to be landed
     landing/namespace=N/table=T/run_date=D/batch_id=B/manifest.json     a batch ...
     landing/namespace=N/table=T/run_date=D/batch_id=B/parts/FILE        ... and its files
-    db_ingestion/namespace=N/table=T/T_D_batch_id=B_FILE                the table's load set
+    db_ingestion/namespace=N/table=T/T_D_batch_id=B.link                the table's load set: batches ...
+    db_ingestion/namespace=N/table=T/FILE                               ... and files put there directly
     archive/...                                                         files aged out of a load set
     snapshots/YYYYMMDD/T                                                dated copies of raw tables
     retired/...                                                         the ledger of what has left the lake
@@ -11,6 +12,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from functools import partial
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmill.runtime import for_each_row, locate, scratch_folder, small_table, utc_now
 from starmill.sources.extracts import read_extract
-from starmill.sources.listing import FileSet, list_tree
+from starmill.sources.listing import FileSet, list_tree, within
 from starmill.storage import Folder, ScratchFolder
 from starmill.tables.snapshots import Snapshots
 
@@ -40,6 +42,12 @@ def table_folder(namespace: str, table: str) -> str:
     return f"namespace={namespace}/table={table}"
 
 
+def table_in_path(path: str) -> tuple[str | None, str | None]:
+    """The namespace and the table that a path's segments name, where they do."""
+    attributes = dict(segment.split("=", 1) for segment in path.split("/") if "=" in segment)
+    return attributes.get("namespace"), attributes.get("table")
+
+
 class Lake:
     """The lake under `root`.
 
@@ -69,6 +77,13 @@ class Lake:
         record = self.root / _LEDGER / f"{utc_now():%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex}"
         entries.entries.select("path", "is_dir", "modified_at").hint("rebalance").write.parquet(str(record))
 
+    def withdraw(self, path: str) -> None:
+        """Retire one file or folder, such as a bad file or a broken batch that keeps its table from loading."""
+        path = path.rstrip("/")
+        if not path or not self.root.exists(path):
+            raise FileNotFoundError(f"the lake has no {path!r}")
+        self.retire(self.list(posixpath.dirname(path), keep=within(path)))
+
     def retired(self) -> DataFrame:
         """Everything retired so far. A file is the one meant only if its `modified_at` still matches."""
         if not self.root.exists(_LEDGER):

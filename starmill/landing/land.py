@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmill.functions.paths import path_attribute
 from starmill.functions.text import matches
 from starmill.landing.catalog import TABLE
-from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, MANIFEST, PARTS, Lake, table_folder
+from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, MANIFEST, PARTS, Lake, table_folder, table_in_path
 from starmill.landing.profile import FIGURES, copy_file, profile_files
 from starmill.runtime import checkpoint, utc_now
 from starmill.sources.listing import FileSet
@@ -83,8 +83,8 @@ def land_folder(
     **options,
 ) -> DataFrame:
     """Land one folder of the lake. Its `namespace=` and `table=` segments name the table unless that is given."""
-    in_path = dict(segment.split("=", 1) for segment in folder.split("/") if "=" in segment)
-    namespace, table = namespace or in_path.get("namespace"), table or in_path.get("table")
+    namespace_in_path, name_in_path = table_in_path(folder)
+    namespace, table = namespace or namespace_in_path, table or name_in_path
     if not namespace or not table:
         raise ValueError(f"{folder} does not name a namespace and a table; pass them")
     return land_files(

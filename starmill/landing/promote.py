@@ -1,49 +1,51 @@
 """Load sets: the files that are merged into each raw table, under names that fix their order.
 
-Promoting a file copies no data. It puts a link into the table's folder: a tiny file, named like the
-promoted file plus `.link`, that holds the landed file's path. Real files in that folder count as well.
+Promoting a batch copies no data. It puts a link into the table's folder: a tiny file `T_D_batch_id=B.link`,
+which stands for each of the batch's files under the name `T_D_batch_id=B_FILE`. A link thus follows its files
+through compression and lapses with its batch. Real files in that folder belong to the load set as well.
 """
 
 from __future__ import annotations
 
 import logging
-import posixpath
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.landing.catalog import (
-    LATEST,
-    TABLE,
-    distinct_parts,
-    list_batches,
-    resolve_batch,
-    summarize_batches,
-)
-from starmill.landing.lake import LOAD_ZONE, Lake, table_folder
+from starmill.landing.catalog import LATEST, TABLE, distinct_parts, list_batches, resolve_batch, summarize_batches
+from starmill.landing.lake import LOAD_ZONE, Lake, table_folder, table_in_path
 from starmill.landing.profile import profile_files
 from starmill.operators.merge import last_wins
 from starmill.runtime import checkpoint
 from starmill.sources.listing import FileSet
-from starmill.storage import GZIP_SUFFIX, Folder
 
 logger = logging.getLogger(__name__)
 
-LINK_SUFFIX = ".link"
+LINK_PATTERN = "*_batch_id=*.link"
+_BATCH_NAME = "concat(table_name, '_', run_date, '_batch_id=', batch_id)"
+_LINK_NAME = f"{_BATCH_NAME} || '.link'"
+_PROMOTED_NAME = f"{_BATCH_NAME} || '_' || part_name"
 _BATCHES_NAMED = 20
 
 
 def load_set(lake: Lake, folder: str, pattern: str = "*.csv") -> FileSet:
-    """The files promoted to a table's `folder`: `name` is the promoted name and `path` where the bytes are.
+    """The files promoted to a table's `folder`.
 
-    A link follows its file through compression, and lapses once the file's batch has been purged.
+    `name` is the promoted name, `path` is where the bytes are, and `stamp` changes if a file is promoted anew.
     """
-    found = lake.list(f"{LOAD_ZONE}/{folder}", depth=1, refine=partial(_follow_link, lake.root))
-    files = found.files(pattern).select(
-        "coalesce(target, path) AS path", "name", "is_dir", "size", "modified_at", "target IS NOT NULL AS is_link"
+    listed = lake.list(f"{LOAD_ZONE}/{folder}", depth=1)
+    real = listed.files(pattern).select("path", "name", "is_dir", "size", "concat(modified_at, ' ', size) AS stamp")
+    links = listed.files(LINK_PATTERN).entries.selectExpr("name AS link", "string(modified_at) AS stamp")
+    if links.isEmpty():
+        return real
+    linked = (
+        distinct_parts(list_batches(lake, *table_in_path(folder)))
+        .transform(lambda parts: parts.join(links, F.expr(f"link = {_LINK_NAME}")))
+        .select("path", f"{_PROMOTED_NAME} AS name", "is_dir", "size", "stamp", "true AS is_linked")
+        .files(pattern)
     )
-    return files.transform(lambda entries: last_wins(entries, ["name"], ["is_link"]))
+    both = linked.entries.unionByName(real.entries.withColumn("is_linked", F.lit(False)))
+    return FileSet.measure(lake.root, checkpoint(last_wins(both, ["name"], ["is_linked"])))
 
 
 def promote_batch(
@@ -54,7 +56,9 @@ def promote_batch(
     batch = resolve_batch(summarize_batches(contents), namespace, table, run_date, batch_id)
     if not batch.has_parts:
         raise FileNotFoundError(f"{batch.batch_path} has no parts folder")
-    return _with_checksums(link_parts(contents.where(F.col("batch_path") == batch.batch_path)))
+    chosen = contents.where(F.col("batch_path") == batch.batch_path)
+    link_batches(chosen)
+    return _promoted_files(chosen)
 
 
 def promote_latest(lake: Lake) -> DataFrame:
@@ -64,43 +68,29 @@ def promote_latest(lake: Lake) -> DataFrame:
     result reads any data.
     """
     contents = list_batches(lake)
-    chosen = checkpoint(last_wins(summarize_batches(contents), [*TABLE, "run_date"], ["batch_id"]))
-    report_missing_parts(chosen)
-    return _with_checksums(
-        link_parts(contents.transform(lambda entries: entries.join(chosen, "batch_path", "left_semi")))
-    )
+    latest = checkpoint(last_wins(summarize_batches(contents), [*TABLE, "run_date"], ["batch_id"]))
+    report_missing_parts(latest)
+    chosen = contents.transform(lambda entries: entries.join(latest.where("has_parts"), "batch_path", "left_semi"))
+    link_batches(chosen)
+    return _promoted_files(chosen)
 
 
-def link_parts(contents: FileSet) -> FileSet:
-    """Promote the data files of a `list_batches` result, and return them with their `promoted_name` and `link`."""
-    link = F.format_string(f"{LOAD_ZONE}/{table_folder('%s', '%s')}/%s{LINK_SUFFIX}", *TABLE, "promoted_name")
-    name = F.expr("concat(table_name, '_', run_date, '_batch_id=', batch_id, '_', part_name)")
-    parts = distinct_parts(contents).with_columns(promoted_name=name).with_columns(link=link)
-    parts.select("link", "path").for_each(lambda root, part: root.write_bytes(part["link"], part["path"].encode()))
-    return parts
+def link_batches(contents: FileSet) -> DataFrame:
+    """Promote all batches of a `list_batches` result, and return the `path` of each link."""
+    link = F.format_string(f"{LOAD_ZONE}/{table_folder('%s', '%s')}/%s", *TABLE, F.expr(_LINK_NAME))
+    links = contents.where("path = batch_path").with_columns(path=link).select("path", "batch_path")
+    links.for_each(lambda root, batch: root.write_bytes(batch["path"], batch["batch_path"].encode()))
+    return links.entries.select("path")
 
 
 def reset_load_sets(lake: Lake, folders: list[str], contents: FileSet) -> None:
-    """Make the data files of `contents` the whole load set of the table `folders`."""
-    links = link_parts(contents).entries.selectExpr("link AS path")
-    folder = F.expr("left(path, length(path) - length(name) - 1)")
-    members = lake.list(LOAD_ZONE, depth=3).where(
-        ~F.col("is_dir") & folder.isin([f"{LOAD_ZONE}/{name}" for name in folders])
-    )
+    """Make the batches of `contents` the whole load set of the table `folders`."""
+    links = link_batches(contents)
+    parent = F.expr("left(path, length(path) - length(name))")
+    members = lake.list(LOAD_ZONE, depth=3).files("*").where(parent.isin([f"{LOAD_ZONE}/{name}/" for name in folders]))
     lake.retire(members.transform(lambda entries: entries.join(links, "path", "left_anti")))
 
 
-def withdraw(lake: Lake, path: str) -> None:
-    """Retire a bad file or a broken batch, and every link to it, so that its table can be loaded again."""
-    if not lake.root.exists(path):
-        raise FileNotFoundError(f"the lake has no {path}")
-    prefix = path.rstrip("/") + "/"
-    links = lake.list(LOAD_ZONE, depth=3, refine=partial(_follow_link, lake.root))
-    lake.retire(links.where(F.concat("target", F.lit("/")).startswith(prefix)))
-    parent = posixpath.dirname(prefix[:-1])
-    lake.retire(lake.list(parent, refine=lambda entry: entry if f"{entry['path']}/".startswith(prefix) else None))
-
-
 def report_missing_parts(batches: DataFrame) -> None:
     """Warn about the summarized batches that have no parts folder and so give no files."""
     paths = [row.batch_path for row in batches.where("NOT has_parts").orderBy("batch_path").take(_BATCHES_NAMED + 1)]
@@ -108,17 +98,6 @@ def report_missing_parts(batches: DataFrame) -> None:
         logger.warning("no parts folder in %s%s", paths[:_BATCHES_NAMED], " and more" if paths[_BATCHES_NAMED:] else "")
 
 
-def _with_checksums(parts: FileSet) -> DataFrame:
-    profiled = profile_files(parts.select("path", "size", *TABLE, "promoted_name"), unpack=True)
-    return profiled.selectExpr(*TABLE, "promoted_name", "path AS source_path", "md5")
-
-
-def _follow_link(root: Folder, entry: dict) -> dict | None:
-    name, suffix = posixpath.splitext(entry["name"])
-    if entry["is_dir"] or suffix != LINK_SUFFIX:
-        return entry
-    landed = root.read_bytes(entry["path"]).decode()
-    for target in (landed, landed + GZIP_SUFFIX):
-        if found := root.info(target):
-            return entry | {"name": name, "target": target, "size": found.size}
-    return None
+def _promoted_files(contents: FileSet) -> DataFrame:
+    parts = distinct_parts(contents).select("path", "size", *TABLE, f"{_PROMOTED_NAME} AS promoted_name")
+    return profile_files(parts, unpack=True).selectExpr(*TABLE, "promoted_name", "path AS source_path", "md5")

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import compact_date, wall_time
 from starmill.landing.catalog import TABLE, TIME_ORDER, list_batches, summarize_batches
 from starmill.landing.lake import ARCHIVE_ZONE, LOAD_ZONE, Lake
 from starmill.landing.profile import copy_file, measure_file
-from starmill.landing.promote import LINK_SUFFIX
+from starmill.landing.promote import LINK_PATTERN
 from starmill.operators.ordering import top_k
 from starmill.runtime import checkpoint
 from starmill.storage import CHUNK_BYTES, GZIP_SUFFIX, Folder
@@ -44,7 +44,7 @@ def plan_retention(batches: DataFrame, now: datetime, policy: RetentionPolicy =
     midnight = compact_date("run_date").cast("timestamp_ntz")
     is_protected = F.isnotnull("recency")
 
-    def older_than(days: int):
+    def older_than(days: int) -> Column:
         return midnight < wall_time(now - timedelta(days=days))
 
     action = (
@@ -93,7 +93,7 @@ def age_out_promoted(
     archived = f"'{ARCHIVE_ZONE}' || substring(path, {len(LOAD_ZONE) + 1})"
     files = (
         lake.list(LOAD_ZONE)
-        .files("*.csv", f"*.csv{LINK_SUFFIX}")
+        .files("*.csv", LINK_PATTERN)
         .where(f"path != '{LOAD_ZONE}/' || name")
         .with_columns(action=F.when(expired, mode).otherwise("keep"))
         .select("*", f"CASE action WHEN 'keep' THEN path WHEN 'archive' THEN {archived} END AS final_path")

@@ -18,7 +18,7 @@ from starmill.ingest.specs import Specs
 from starmill.landing.catalog import TABLE, TIME_ORDER, list_batches
 from starmill.landing.lake import DROP_ZONE, Lake, table_folder
 from starmill.landing.land import BatchLabel, dropped_files, for_table, land_files
-from starmill.landing.promote import link_parts
+from starmill.landing.promote import link_batches
 from starmill.landing.validate import validate_batches
 from starmill.runtime import run_concurrently, small_table
 from starmill.sources.errors import BadFileError
@@ -77,7 +77,7 @@ def admit_drop(
         first = [" ".join(problem).strip() for problem in problems.orderBy(*problems.columns).take(_PROBLEMS_NAMED)]
         raise InvalidLandingError(f"{namespace}/{table} has {count} landing problems, such as {first}")
     if latest := contents.entries.agg(F.max_by("batch_path", F.struct(*TIME_ORDER))).first()[0]:
-        link_parts(contents.where(F.col("batch_path").isin(latest, label.folder(namespace, table))))
+        link_batches(contents.where(F.col("batch_path").isin(latest, label.folder(namespace, table))))
     if move:
         lake.retire(dropped)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import estimated_distinct
@@ -17,7 +17,7 @@ def profile_columns(text_rows: DataFrame, group: str, names: Sequence[str]) -> D
     The columns become rows only after the aggregation, so the table is passed over once at its own size.
     """
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         value = F.nullif(column(name), F.lit(""))
         return F.struct(
             F.lit(name).alias("column_name"),

@@ -8,6 +8,7 @@ those over tasks, and Arrow splits each range into fields.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -35,6 +36,7 @@ SOURCE = "_source"
 RANGE_BYTES_SETTING = "spark.starmill.csv.rangeBytes"
 _LEAST_RANGE_BYTES = 4 << 20
 _MOST_RANGE_BYTES = 32 << 20
+# Beyond the end of any file or record.
 _NOWHERE = 1 << 62
 
 
@@ -45,10 +47,6 @@ class Field(NamedTuple):
     heading: str | None
     occurrence: int = 1
 
-    def position_in(self, header: Sequence[str]) -> int:
-        positions = [position for position, heading in enumerate(header) if self.heading in (heading, None)]
-        return positions[self.occurrence - 1] if self.occurrence <= len(positions) else _NOWHERE
-
 
 class _Records(NamedTuple):
     """The records of several blocks. `ranges` has one item per block, the others one per record."""
@@ -151,7 +149,7 @@ def _byte_ranges(files: FileSet, fmt: CsvFormat) -> FileSet:
 
     # A range either flips the state, keeps it, or ends in the same state whichever way it started.
     # The state before a range is thus the parity of the flips since the last range of the third kind.
-    def so_far(aggregate: str):
+    def so_far(aggregate: str) -> Column:
         return F.coalesce(F.expr(aggregate).over(earlier), F.lit(0))
 
     resolved = (
@@ -220,12 +218,21 @@ def _without_surplus(records: _Records) -> _Records:
     return records
 
 
+def _positions(fields: Sequence[Field], header: Sequence[str]) -> list[int]:
+    """Where in a record under this header each field lies."""
+    seen, places = Counter(), {}
+    for position, heading in enumerate(header):
+        seen[heading] += 1
+        places[heading, seen[heading]] = places[None, position + 1] = position
+    return [places.get((field.heading, field.occurrence), _NOWHERE) for field in fields]
+
+
 def _pick_columns(fields: Sequence[Field], allow_surplus: bool, records: _Records) -> list[pa.Array]:
     records = records if allow_surplus else _without_surplus(records)
     offsets, values = records.fields.offsets.to_numpy(), records.fields.values
     lengths = np.diff(offsets)
     headers = [byte_range["header"] for byte_range in records.ranges]
-    layouts = {header: [field.position_in(header) for field in fields] for header in set(headers)}
+    layouts = {header: _positions(fields, header) for header in set(headers)}
     empty = pc.binary_length(values).to_numpy() == 0
     columns = []
     for by_block in np.array([layouts[header] for header in headers]).T:

@@ -22,12 +22,10 @@ from starmill.operators.columns import union_by_name
 from starmill.runtime import checkpoint, for_each_row, map_rows, parse_schema
 from starmill.storage import Folder
 
-# Changes an entry as it is found, or returns None to leave it out together with all that lies below it.
-Refine = Callable[[dict], dict | None]
+# Says whether to list a path, given whether it is a folder. A folder that is left out is never opened.
+PathFilter = Callable[[str, bool], bool]
 
-_ENTRY = """
-    path string, name string, is_dir boolean, size bigint, modified_at timestamp_ntz, target string,
-    unlisted boolean"""
+_ENTRY = "path string, name string, is_dir boolean, size bigint, modified_at timestamp_ntz, unlisted boolean"
 _TOTALS = (
     "count(*) AS entries",
     "count_if(unlisted) AS unlisted",
@@ -47,9 +45,9 @@ _ENTRIES_PER_TASK = 20_000
 class FileSet:
     """Files and folders below `root`, one row each, with what is needed to spread work on them.
 
-    `entries` starts out with `path` (relative to `root`), `name`, `is_dir`, `size`, `modified_at` (UTC;
-    null for folders) and `target` (for a `Refine` to fill). Keep `size` for work that reads whole files,
-    and drop it for work that only opens them. Once a set is `narrowed`, its totals are upper bounds.
+    `entries` starts out with `path` (relative to `root`), `name`, `is_dir`, `size` and `modified_at` (UTC;
+    null for folders). Keep `size` for work that reads whole files, and drop it for work that only opens them.
+    Once a set is `narrowed`, its totals are upper bounds.
     """
 
     root: Folder
@@ -117,7 +115,7 @@ def list_tree(
     folder: str = "",
     *,
     depth: float = math.inf,
-    refine: Refine | None = None,
+    keep: PathFilter | None = None,
     folders_per_walk: int = 500,
 ) -> FileSet:
     """Everything below `folder`, down to `depth` levels; nothing if the folder is absent.
@@ -126,7 +124,7 @@ def list_tree(
     dealt out afresh, so a large subtree never stays with one task. The result is checkpointed: later
     steps all see the same files, whatever arrives meanwhile.
     """
-    walk = partial(_walk, root, _level(folder) + depth, refine, folders_per_walk)
+    walk = partial(_walk, root, _level(folder) + depth, keep, folders_per_walk)
     # A seed of unknown size keeps Spark from taking the listing, and the files' records, for tiny.
     unlisted = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), parse_schema("path string"))
     found, totals = [], []
@@ -147,30 +145,33 @@ def list_tree(
     )
 
 
+def within(*paths: str) -> PathFilter:
+    """A filter for these files or folders and all that they hold."""
+    prefixes = tuple(f"{path}/" for path in paths)
+    return lambda path, _: f"{path}/".startswith(prefixes)
+
+
 def _level(path: str) -> int:
     return path.count("/") + 1 if path else 0
 
 
-def _walk(root: Folder, last_level: float, refine: Refine | None, allowance: int, start: dict) -> Iterator[dict]:
+def _walk(root: Folder, last_level: float, keep: PathFilter | None, allowance: int, start: dict) -> Iterator[dict]:
     queue = deque([start["path"]])
     while queue:
         parent = queue.popleft()
         for child in root.children(parent):
-            name, is_file = child.base_name, child.is_file
-            entry = {
-                "path": posixpath.join(parent, name),
-                "name": name,
-                "is_dir": not is_file,
-                "size": child.size if is_file else 0,
-                "modified_at": child.mtime_ns // 1000 if is_file else None,
-                "unlisted": False,
-            }
-            entry = refine(entry) if refine else entry
-            if entry is None:
+            path, is_dir = posixpath.join(parent, child.base_name), not child.is_file
+            if keep and not keep(path, is_dir):
                 continue
-            if not is_file and _level(entry["path"]) < last_level:
-                allowance -= 1
-                entry["unlisted"] = allowance <= 0
-                if not entry["unlisted"]:
-                    queue.append(entry["path"])
-            yield entry
+            to_open = is_dir and _level(path) < last_level
+            allowance -= to_open
+            if to_open and allowance > 0:
+                queue.append(path)
+            yield {
+                "path": path,
+                "name": child.base_name,
+                "is_dir": is_dir,
+                "size": 0 if is_dir else child.size,
+                "modified_at": None if is_dir else child.mtime_ns // 1000,
+                "unlisted": to_open and allowance <= 0,
+            }

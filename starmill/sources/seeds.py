@@ -14,7 +14,7 @@ from starmill.sources.csv_headers import count_headings
 from starmill.sources.csv_scan import scan_csv
 from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.extracts import SCHEMAS
-from starmill.sources.listing import list_tree
+from starmill.sources.listing import list_tree, within
 from starmill.storage import Folder
 from starmill.tables.warehouse import Warehouse
 
@@ -38,11 +38,7 @@ def read_seed(spark: SparkSession, folder: Folder | str, name: str, schema: Stru
     An empty field is null. A file that lacks a declared column, or a value that does not fit, fails the job.
     """
     seed = f"{name}.csv"
-
-    def if_in_seed(entry: dict) -> dict | None:
-        return entry if entry["path"].split("/")[0] == seed else None
-
-    files = list_tree(spark, locate(spark, folder), depth=2, refine=if_in_seed).files("*.csv", "*.csv.gz")
+    files = list_tree(spark, locate(spark, folder), depth=2, keep=within(seed)).files("*.csv", "*.csv.gz")
     if not count_headings(files, CsvFormat(), ["path"], required=schema.names):
         raise FileNotFoundError(f"{folder} has no {seed} with a header")
     return apply_types(scan_csv(files, schema.names, CsvFormat(), carry=[]), schema)

@@ -68,7 +68,7 @@ def stream_files(
     with surfacing_bad_files():
         catch_up(arrivals, merge_arrivals, progress)
         # Spark's file source never reports names like these. Merging a file twice is harmless, so they are swept up.
-        hidden = list_tree(spark, inbox, depth=1, refine=lambda entry: entry if entry["name"][0] in "_." else None)
+        hidden = list_tree(spark, inbox, depth=1, keep=lambda name, _: name.startswith(("_", ".")))
         if hidden.count:
             merge_in_name_order(table, hidden.files(spec.filename_glob), spec)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from starmill.operators.columns import align_columns
 from starmill.runtime import parse_schema, small_table
-from starmill.sources.listing import list_tree
+from starmill.sources.listing import list_tree, within
 from starmill.storage import CHUNK_BYTES, Folder
 
 PART = "_part"
@@ -122,7 +122,7 @@ class Table:
         before, copied, name = self.version(), source._stored_version(), _new_data_folder()
         targets = {folder: f"{name}/{PART}={part}" for part, folder in copied.parts.items()}
         writes = {folder.split("/")[0] for folder in targets}
-        files = list_tree(self.spark, source.folder, refine=partial(_if_under, writes)).files("*.parquet")
+        files = list_tree(self.spark, source.folder, keep=within(*writes)).files("*.parquet")
         files.select("path", "size").for_each(partial(_copy_file, self.folder, targets))
         parts = {part: targets[folder] for part, folder in copied.parts.items()}
         self._commit(before, columns=copied.columns, parts=parts, partition=copied.partition)
@@ -185,10 +185,6 @@ def _part_number(partition: str) -> Column:
     return F.expr(f"coalesce(int(pmod({partition}, {MAX_PARTS})), 0)")
 
 
-def _if_under(top_folders: Collection[str], entry: dict) -> dict | None:
-    return entry if entry["path"].split("/")[0] in top_folders else None
-
-
 def _copy_file(target_root: Folder, targets: Mapping[str, str], root: Folder, file: dict) -> None:
     folder, _, name = file["path"].rpartition("/")
     if folder in targets:

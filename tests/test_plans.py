@@ -12,7 +12,7 @@ from starmill.ingest.loader import ingest_table
 from starmill.ingest.specs import TableSpec, load_specs, parse_specs
 from starmill.landing.catalog import list_batches
 from starmill.landing.land import BatchLabel
-from starmill.landing.promote import load_set, withdraw
+from starmill.landing.promote import load_set
 from starmill.marts.dimensions import calendar
 from starmill.plans import flow
 from starmill.plans.build import build_star
@@ -104,7 +104,7 @@ def test_any_heading_can_be_a_column(lake, warehouse):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(Folder, "publish"), (flow, "link_parts"), (loader, "upsert_into")],
+    [(Folder, "publish"), (flow, "link_batches"), (loader, "upsert_into")],
     ids=["before_publishing", "before_promoting", "before_merging"],
 )
 def test_a_stopped_flow_loses_no_file_even_if_more_arrive(lake, warehouse, monkeypatch, owner, step):
@@ -146,10 +146,10 @@ def test_withdrawing_what_blocks_a_table_lets_the_rest_load(lake, warehouse):
 
     put_files(lake.root, batch_files("n/t", "20250101", "b", {}) | {f"manual_drop/{FOLDER}/bad.csv": "k,k\n1,1\n"})
     assert sweep(1).status == "invalid"
-    withdraw(lake, f"landing/{FOLDER}/run_date=20250101/batch_id=b")
+    lake.withdraw(f"landing/{FOLDER}/run_date=20250101/batch_id=b")
     outcome = sweep(2)
     assert outcome.status == "bad_file" and "repeats the required columns" in outcome.reason
-    withdraw(lake, outcome.reason.split(": ")[0])
+    lake.withdraw(outcome.reason.split(": ")[0])
     assert sweep(3)[3:5] == ("loaded", 3)
 
 
