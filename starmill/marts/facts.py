@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.joins import join_aggregate, join_unique
+from starmill.operators.joins import join_aggregate, join_unique, within_span
 from starmill.operators.merge import last_wins
 from starmill.operators.skew import hot_values
 from starmill.tables.merges import merge_increment
@@ -70,7 +69,10 @@ def refresh_sales_fact(
     table: Table, lines: DataFrame, headers: DataFrame, orders_per_part: int = ORDERS_PER_PART
 ) -> None:
     """Bring a stored fact of each line's latest version up to date, from the lines modified since the last run."""
-    as_fact = partial(sales_fact, headers=headers, extra_line_columns=["modifieddate"])
+
+    def as_fact(changed: DataFrame) -> DataFrame:
+        return sales_fact(changed, within_span(headers, changed, "salesorderid"), ["modifieddate"])
+
     changes = lines.select(*LINE_COLUMNS, "modifieddate")
     merge_increment(table, changes, LINE_KEY, "modifieddate", as_fact, partition=f"salesorderid div {orders_per_part}")
 

@@ -18,7 +18,7 @@ from starmill.functions.text import case_label
 from starmill.marts.dimensions import DAY_ATTRIBUTES, NO_STATUS, ORDER_STATUSES
 from starmill.marts.facts import LINE_KEY, MEASURES, RELATIONSHIPS, REVENUE
 from starmill.operators.columns import require_columns
-from starmill.operators.joins import Lookup, join_aggregate, join_lookups, join_unique
+from starmill.operators.joins import Lookup, join_aggregate, join_lookups, join_unique, within_span
 from starmill.operators.skew import find_hot_keys
 from starmill.sources.extracts import Sources
 
@@ -82,7 +82,7 @@ def orders(star: Sources, attributes: Sequence[str] = (), year: int | None = Non
 
 def sales(star: Sources, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """One row per sale: its ids, `sold_productid` and measures, its order's columns and any of the `ATTRIBUTES`."""
-    lines = star["salesorderdetail"].withColumnRenamed("productid", "sold_productid")
+    lines = _lines(star, year).withColumnRenamed("productid", "sold_productid")
     lookups = _lookups(star, attributes, lines)
     hot = find_hot_keys(lines, "salesorderid", *(lookup.foreign_key for lookup in lookups))
     lines = lines.selectExpr(*LINE_KEY, "sold_productid", "unitprice", "orderqty", f"{REVENUE} AS revenue")
@@ -94,7 +94,7 @@ def order_sales(star: Sources, attributes: Sequence[str] = (), year: int | None
     """One row per order that has lines, with their `revenue`, `units` and `line_count`."""
     totals = (F.expr(f"sum({REVENUE}) AS revenue"), F.expr("sum(orderqty) AS units"), F.expr("count(*) AS line_count"))
     sold = join_aggregate(
-        orders(star, attributes, year), star["salesorderdetail"], "salesorderid", *totals, how="inner"
+        orders(star, attributes, year), _lines(star, year), "salesorderid", *totals, how="inner"
     )
     return _with_derived(sold, attributes)
 
@@ -115,6 +115,12 @@ def widen_fact(star: Sources) -> DataFrame:
     return _as_wide_table(join_unique(lines, described_orders, ["salesorderid"], hot=hot["salesorderid"]))
 
 
+def _lines(star: Sources, year: int | None) -> DataFrame:
+    """The lines that may belong to the year's orders."""
+    lines, headers = star["salesorderdetail"], star["salesorderheader"]
+    return lines if year is None else within_span(lines, headers.where(in_year("orderdate", year)), "salesorderid")
+
+
 def _as_wide_table(described: DataFrame) -> DataFrame:
     """Hashing `sales_key` last is cheaper than carrying it through the shuffles."""
     keyed = described.withColumn("sales_key", surrogate_key(*LINE_KEY))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.names import quoted
-from starmill.operators.skew import SALT, HotValues, Key, find_hot_keys, salted
+from starmill.operators.skew import SALT, HotValues, Key, find_hot_keys, is_large, salted
 
 
 class Lookup(NamedTuple):
@@ -71,3 +71,14 @@ def join_aggregate(
 ) -> DataFrame:
     """Measure the children at the parents' grain first, so that a parent with many children joins one row."""
     return parents.join(children.groupBy(key).agg(*measures), key, how)
+
+
+def within_span(table: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """`table` without the rows that cannot join `partner`, as their `key` is below or above all of its own.
+
+    The bounds reach the scan. Where ids grow with time, most row groups of a large table are never read.
+    """
+    if not is_large(table):
+        return table
+    low, high = partner.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(F.lit(low), F.lit(high)))

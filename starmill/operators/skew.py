@@ -16,12 +16,12 @@ from starmill.functions.names import column
 
 SALT = "_salt"
 
-# Looking for hot keys takes a job of its own, which a table of up to this size does not repay.
-LEAST_BYTES_SETTING = "spark.starmill.skew.leastBytes"
-DEFAULT_LEAST_BYTES = 16 << 20
+LARGE_TABLE_SETTING = "spark.starmill.largeTableBytes"
+_LARGE_TABLE_BYTES = 16 << 20
 
 # A key is hot if it holds one row in this many, so a column has at most this many hot keys.
 _ONE_IN = 200
+_SAMPLE_BYTES = 2 << 20
 _LEAST_SAMPLE = 1e-4
 
 Key = str | tuple[str, ...]
@@ -29,18 +29,21 @@ Key = str | tuple[str, ...]
 HotValues = Sequence[int]
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether Spark estimates `rows` as large enough to repay a look at the data before a join is planned."""
+    return _estimated_bytes(rows) > int(rows.sparkSession.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
+
+
 def find_hot_keys(rows: DataFrame, *keys: Key) -> defaultdict[Key, HotValues]:
     """The hot values of each key, null included, from one sample of `rows`, which should be a plain scan.
 
     The sample only decides how work is spread. It never changes a result.
     """
     hot = defaultdict(list)
-    least_bytes = int(rows.sparkSession.conf.get(LEAST_BYTES_SETTING, str(DEFAULT_LEAST_BYTES)))
-    size = _estimated_bytes(rows) if keys else 0
-    if size <= least_bytes:
+    if not keys or not is_large(rows):
         return hot
     hashes = F.array(*(F.xxhash64(*map(column, [key] if isinstance(key, str) else key)) for key in keys))
-    sample = rows.sample(min(max(DEFAULT_LEAST_BYTES / 8 / size, _LEAST_SAMPLE), 1.0), seed=0)
+    sample = rows.sample(min(max(_SAMPLE_BYTES / _estimated_bytes(rows), _LEAST_SAMPLE), 1.0), seed=0)
     counts = (
         sample.select(F.posexplode(hashes).alias("key", "value"))
         .groupingSets([["key", "value"], ["key"]], "key", "value")

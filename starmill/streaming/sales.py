@@ -14,7 +14,7 @@ from starmill.marts.facts import HEADER_COLUMNS, LINE_COLUMNS, ORDERS_PER_PART,
 from starmill.marts.sales import sales
 from starmill.marts.star import MARTS_SCHEMA, Star
 from starmill.operators.columns import union_by_name
-from starmill.operators.joins import join_unique
+from starmill.operators.joins import join_unique, within_span
 from starmill.operators.merge import last_wins
 from starmill.operators.skew import hot_values
 from starmill.reports.dashboard import CATEGORY, monthly_totals
@@ -85,7 +85,9 @@ def add_to_monthly_sales(at_rest: Sources, totals: Table, lines: DataFrame, deli
     """Apply one delivery, unless the totals already count it."""
     if delivery.is_in(totals):
         return
-    figures = monthly_totals(sales(Star(ChainMap({"salesorderdetail": lines}, at_rest)), [CATEGORY]))
+    headers = within_span(at_rest["salesorderheader"], lines, "salesorderid")
+    star = Star(ChainMap({"salesorderdetail": lines, "salesorderheader": headers}, at_rest))
+    figures = monthly_totals(sales(star, [CATEGORY]))
     if totals.exists():
         both = totals.read().unionByName(figures).groupBy("month", "category")
         figures = both.agg(money_total("sales_usd").alias("sales_usd"), F.sum("line_count").alias("line_count"))

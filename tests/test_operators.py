@@ -12,7 +12,7 @@ from starmill.operators.columns import align_columns, long_form, union_by_name
 from starmill.operators.joins import join_unique
 from starmill.operators.merge import current_records, last_wins, replace_by_keys, superseded
 from starmill.operators.ordering import number_rows, rank_within, top_k
-from starmill.operators.skew import LEAST_BYTES_SETTING, hot_values
+from starmill.operators.skew import LARGE_TABLE_SETTING, hot_values
 from starmill.operators.windows import moving_average
 from starmill.runtime import parse_schema, small_table
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -126,7 +126,7 @@ def test_salting_spreads_exact_copies_and_changes_no_row(spark, configure, how):
     rows = spark.range(0, 9000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
     table = spark.range(0, 9000, 2).selectExpr("int(id) AS key", "id * 10 AS value")
     assert hot_values(rows, "key") == []
-    configure({LEAST_BYTES_SETTING: "0"})
+    configure({LARGE_TABLE_SETTING: "0"})
     hot = hot_values(rows, "key")
     assert len(hot) == 2
     joined = join_unique(rows, table, ["key"], how, hot)

@@ -43,6 +43,13 @@ def test_a_table_overrides_the_defaults_in_either_spelling(tmp_path):
         specs.chosen(["z"])
 
 
+def test_specs_may_be_written_in_yaml(tmp_path):
+    pytest.importorskip("yaml")
+    config = tmp_path / "tables.yml"
+    config.write_text("defaults: {encoding: shift_jis}\ntables:\n  a: {folder: a, primary_key: [k, j]}\n")
+    assert load_specs(config) == {"a": TableSpec("a", "a", ["k", "j"], encoding="shift_jis")}
+
+
 @pytest.mark.parametrize(
     "settings", [{}, {"primary_key": "k"}, {"primary_key": ["k"], "load_mode": "replace"}, {"load_mode": "x"}]
 )

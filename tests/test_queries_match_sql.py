@@ -10,7 +10,7 @@ from starmill.landing import queries as landing
 from starmill.landing import sql as landing_sql
 from starmill.marts import queries as marts
 from starmill.marts import sql as marts_sql
-from starmill.operators.skew import LEAST_BYTES_SETTING
+from starmill.operators.skew import LARGE_TABLE_SETTING
 from starmill.plans import queries as plans
 from starmill.plans import sql as plans_sql
 from starmill.quality import queries as quality
@@ -102,14 +102,16 @@ def test_weather_log_matches_its_sql_apart_from_the_clock(spark, data_dir):
         plans.warehouse_build,
         marts.obt_sales,
         marts.orders_with_weather,
+        marts.fct_sales_incremental,
         reports.revenue_breakdown,
+        reports.revenue_rollup,
         reports.sorted_sales_export,
         ingest.superseded_records,
     ],
     ids=lambda query: query.__name__,
 )
 def test_the_salted_plan_for_large_tables_gives_the_same_rows(spark, configure, odd_dir, query):
-    configure({LEAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({LARGE_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(query(spark, odd_dir), odd_dir, RESTATED[query])
 
 

@@ -12,7 +12,7 @@ from starmill.marts import queries as marts
 from starmill.marts.facts import RELATIONSHIPS
 from starmill.marts.sales import ATTRIBUTES
 from starmill.marts.star import Star
-from starmill.operators.skew import LEAST_BYTES_SETTING
+from starmill.operators.skew import LARGE_TABLE_SETTING
 from starmill.quality import queries as quality
 from starmill.reports import queries as reports
 from tests.support import executed_plan, rows_of
@@ -61,9 +61,11 @@ def test_a_payload_is_parsed_once(spark, odd_dir):
 
 
 def test_salting_leaves_columns_pruned_and_the_year_pushed_down(spark, configure, odd_dir):
-    configure({LEAST_BYTES_SETTING: "0"})
+    configure({LARGE_TABLE_SETTING: "0"})
     plan = executed_plan(reports.revenue_breakdown(spark, odd_dir))
     assert "_salt" in plan and "LessThan(orderdate,2012-01-01T00:00)" in plan and "rowguid" not in plan
+    assert "GreaterThanOrEqual(salesorderid,1)" in plan
+    assert reports.revenue_breakdown(spark, odd_dir, year=1999).isEmpty()
 
 
 def test_the_wide_table_has_every_dimension_column_but_the_keys(spark, odd_dir):

@@ -9,6 +9,7 @@ from starmill.ingest.ratings import LOAD_ORDER, RATING_KEY, RATING_VALUES
 from starmill.ingest.specs import TableSpec
 from starmill.ingest.sql import DEDUPE_LAST_WINS, USABLE_OBSERVATIONS
 from starmill.marts.sql import FCT_SALES
+from starmill.operators.skew import LARGE_TABLE_SETTING
 from starmill.reports.sql import MONTHLY_TOTALS
 from starmill.sources.csv_scan import SOURCE
 from starmill.sources.errors import BadFileError
@@ -82,7 +83,8 @@ def test_lines_meet_their_headers_in_any_order(warehouse, odd_dir, deliver, prog
     assert rows_of(job.waiting.read().select("salesorderid")) == [(404,)]
 
 
-def test_monthly_totals_count_a_delivery_once(spark, warehouse, odd_dir, deliver, progress):
+def test_monthly_totals_count_a_delivery_once(spark, configure, warehouse, odd_dir, deliver, progress):
+    configure({LARGE_TABLE_SETTING: "0"})
     totals = warehouse.table("marts", "totals")
 
     def run(condition):
