@@ -29,7 +29,7 @@ from starmill.session import build_session
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.errors import BadFileError
 from starmill.sources.extracts import SCHEMAS, Extracts
-from starmill.sources.seeds import SEED_SCHEMAS, load_seeds, stored_seeds
+from starmill.sources.seeds import SEEDS, load_seeds, stored_seeds
 from starmill.streaming.raw import stream_files
 from starmill.tables.warehouse import Warehouse
 
@@ -262,7 +262,7 @@ def _weather(run: Run, payloads: str) -> None:
 @_job("seed", {"folder": {"help": "holds NAME.csv for each table"}, "tables": {"nargs": "*"}})
 def _seed(run: Run, folder: str, tables: list[str]) -> None:
     """Load CSV extracts into typed source tables."""
-    load_seeds(run.warehouse, folder, tables or SEED_SCHEMAS)
+    load_seeds(run.warehouse, folder, {name: SEEDS[name] for name in tables or SEEDS})
 
 
 @_job("build", {"models": {"nargs": "*"}, "--extracts": {"help": "folder of Parquet sources; the seeds by default"}})

@@ -54,8 +54,9 @@ def ingest_table(
 ) -> Table:
     """Merge a feed's load set into its raw table, and save a snapshot if a day is given.
 
-    The result is always that of merging the whole load set. But the table remembers which files it has taken,
-    so unless something else has changed it, reading starts at the first new or altered file in name order.
+    The table remembers which files it has taken. Unless its columns or settings differ, or something else has
+    changed it since, reading starts at the first new or altered file in name order, so a late file still loses
+    to those after it. A file that leaves the load set does not take its rows back.
     """
     table, files = raw_table(warehouse, spec), load_set(lake, spec.folder, spec.filename_glob)
     taken = Table(lake.spark, table.folder / "_files_taken")

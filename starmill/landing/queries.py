@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.landing.catalog import (
     TABLE,
@@ -97,17 +96,13 @@ def promoted_file_retention(spark: SparkSession, data_dir: str, now: datetime =
 def download_repair(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Strip surplus commas from the till reports, land the clean copies, and return the landed records."""
     lake = unpack_lake(spark, data_dir, TILL_REPORTS)
-    originals, label, table = lake.files(TILL_REPORTS), BatchLabel.new(now, source="download"), ("shop", "till_reports")
+    originals = lake.files(TILL_REPORTS)
+    label, table = BatchLabel.new(now, source="download"), ("shop", "till_reports")
     land_files(lake, for_table(repair_files(originals, TILL_REPORT_FORMAT), *table), label)
+
     landed = read_records(lake.files(f"{label.folder(*table)}/{PARTS}"), TILL_REPORT_FORMAT)
-    cut = (
-        read_records(originals, TILL_REPORT_FORMAT)
-        .where("needs_repair")
-        .selectExpr("name", "record_no", "true AS repaired")
-    )
-    return landed.join(cut, ["name", "record_no"], "left").select(
-        F.concat(F.lit(f"{TILL_REPORTS}/"), "name").alias("file_path"),
-        "record_no",
-        "fields",
-        F.isnotnull("repaired").alias("repaired"),
+    cut = read_records(originals, TILL_REPORT_FORMAT).where("needs_repair")
+    marked = landed.join(cut.selectExpr("name", "record_no", "true AS was_cut"), ["name", "record_no"], "left")
+    return marked.selectExpr(
+        f"'{TILL_REPORTS}/' || name AS file_path", "record_no", "fields", "was_cut IS NOT NULL AS repaired"
     )

@@ -21,8 +21,8 @@ from starmill.plans.build import build_star
 from starmill.plans.flow import admit_drop
 from starmill.reports.revenue import revenue_by
 from starmill.runtime import parse_schema, run_concurrently, utc_now
-from starmill.sources.extracts import SCHEMAS, Sources
-from starmill.sources.seeds import SEED_SCHEMAS
+from starmill.sources.extracts import Sources
+from starmill.sources.seeds import SEEDS
 from starmill.tables.warehouse import Warehouse
 
 NAMESPACE = "sales"
@@ -47,7 +47,8 @@ def revenue_from_drops(
             # Batch ids sort by their second, so each drop gets its own.
             admit_drop(lake, NAMESPACE, name, BatchLabel.new(started + timedelta(seconds=seconds)), folder=folder)
         raw = ingest_table(lake, warehouse, TableSpec(name, table_folder(NAMESPACE, name), ORDER_FEED_KEYS[name]))
-        return name, warehouse.store(SEED_SCHEMAS[name], name, apply_types(raw.read(), parse_schema(SCHEMAS[name])))
+        schema, columns = SEEDS[name]
+        return name, warehouse.store(schema, name, apply_types(raw.read(), parse_schema(columns)))
 
     typed = dict(run_concurrently(lake.spark, load, ORDER_FEED_KEYS))
     star = build_star(warehouse, ChainMap(typed, master_data), ["fct_sales", "dim_date", *_BREAKDOWN_DIMENSIONS]).tables

@@ -87,9 +87,6 @@ def _snapshot_cells(lake: Lake, specs: Iterable[TableSpec], day: str) -> DataFra
         snapshot = lake.snapshots.table(spec.target, day)
         if snapshot.exists():
             keys = [f"{quoted(key)} AS key_{place}" for place, key in enumerate(spec.keys, 1)]
-            tables.append(
-                long_form(snapshot.read(), spec.keys).selectExpr(
-                    f"'{spec.target}' AS table_name", *keys, "column_name", "value"
-                )
-            )
+            cells = long_form(snapshot.read(), spec.keys)
+            tables.append(cells.selectExpr(f"'{spec.target}' AS table_name", *keys, "column_name", "value"))
     return union_by_name(tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -62,33 +63,26 @@ def run_checks(models: Mapping[str, DataFrame], declared: Mapping[str, ColumnTes
     Each model is scanned once and all tests share one shuffle. A null test adds a row to it only for a null.
     """
     tests = [(model, name, kind) for model, own in declared.items() for name, kind in own.listed()]
-    probes: dict[str, list[str]] = {}
-    for number, (model, name, kind) in enumerate(tests):
-        is_null = f"{quoted(name)} IS NULL"
-        probe = f"NOT {is_null}, string({quoted(name)})" if kind == UNIQUE else f"{is_null}, string(NULL)"
-        probes.setdefault(model, []).append(f"{number}, {probe}")
-    if not probes:
-        return []
-    suspects = union_by_name(
-        [
-            models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, suspect, value)")
-            for model, own in probes.items()
-        ]
-    ).where("suspect")
-    counted = suspects.groupBy("test", "value").count()
-    failures = dict(counted.groupBy("test").agg(F.expr("sum(if(value IS NULL, count, int(count > 1)))")).collect())
-
-    results = [
-        CheckResult(*test, failures.get(number, 0), not failures.get(number)) for number, test in enumerate(tests)
-    ]
+    failures = _count_failures(models, tests) if tests else {}
+    results = [CheckResult(*test, failures.get(at, 0), passed=not failures.get(at)) for at, test in enumerate(tests)]
     failed = [result for result in results if not result.passed]
     for result in failed:
-        logger.warning("%s.%s fails %s %d times", *result[:4])
-    logger.log(
-        logging.WARNING if failed else logging.INFO,
-        "%s: %d of %d tests failed",
-        "FAIL" if failed else "PASS",
-        len(failed),
-        len(results),
-    )
+        logger.warning("%s.%s fails %s %d times", result.model, result.column_name, result.test, result.failures)
+    level, verdict = (logging.WARNING, "FAIL") if failed else (logging.INFO, "PASS")
+    logger.log(level, "%s: %d of %d tests failed", verdict, len(failed), len(results))
     return results
+
+
+def _count_failures(models: Mapping[str, DataFrame], tests: Sequence[tuple[str, str, str]]) -> dict[int, int]:
+    """Failures by the test's place in `tests`. Each row offers its nulls and its supposedly unique values."""
+    probes = defaultdict(list)
+    for place, (model, name, kind) in enumerate(tests):
+        is_null = f"{quoted(name)} IS NULL"
+        probe = f"NOT {is_null}, string({quoted(name)})" if kind == UNIQUE else f"{is_null}, string(NULL)"
+        probes[model].append(f"{place}, {probe}")
+    offered = [
+        models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, suspect, value)").where("suspect")
+        for model, own in probes.items()
+    ]
+    counted = union_by_name(offered).groupBy("test", "value").count()
+    return dict(counted.groupBy("test").agg(F.expr("sum(if(value IS NULL, count, int(count > 1)))")).collect())

@@ -127,10 +127,10 @@ def list_tree(
     walk = partial(_walk, root, _level(folder) + depth, keep, folders_per_walk)
     # A seed of unknown size keeps Spark from taking the listing, and the files' records, for tiny.
     unlisted = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), parse_schema("path string"))
-    found, totals = [], []
+    found, totals, walkers = [], [], 1
     while True:
         found.append(checkpoint(map_rows(unlisted, walk, parse_schema(_ENTRY))))
-        totals += found[-1].selectExpr(*_TOTALS).collect()
+        totals += found[-1].coalesce(walkers).selectExpr(*_TOTALS).collect()
         if not totals[-1].unlisted:
             break
         walkers = min(totals[-1].unlisted, spark.sparkContext.defaultParallelism)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,18 +19,21 @@ from starmill.sources.listing import list_tree, within
 from starmill.storage import Folder
 from starmill.tables.warehouse import Warehouse
 
-# The warehouse schema that each seed is stored in.
-SEED_SCHEMAS = {
-    "salesorderdetail": "sales",
-    "salesorderheader": "sales",
-    "salescustomer": "sales",
-    "store": "sales",
-    "creditcard": "sales",
-    "product": "production",
-    "address": "person",
-    "person": "person",
-    "code_lists": "lookups",
+
+class Seed(NamedTuple):
+    """A seed's declaration: the warehouse schema that it is stored in, and its columns with their types."""
+
+    schema: str
+    columns: str
+
+
+_SEEDS_BY_SCHEMA = {
+    "sales": ("salesorderdetail", "salesorderheader", "salescustomer", "store", "creditcard"),
+    "production": ("product",),
+    "person": ("address", "person"),
+    "lookups": ("code_lists",),
 }
+SEEDS = {name: Seed(schema, SCHEMAS[name]) for schema, names in _SEEDS_BY_SCHEMA.items() for name in names}
 
 
 def read_seed(spark: SparkSession, folder: Folder | str, name: str, schema: StructType) -> DataFrame:
@@ -44,20 +48,18 @@ def read_seed(spark: SparkSession, folder: Folder | str, name: str, schema: Stru
     return apply_types(scan_csv(files, schema.names, CsvFormat(), carry=[]), schema)
 
 
-def load_seeds(
-    warehouse: Warehouse, folder: Folder | str, names: Iterable[str] = tuple(SEED_SCHEMAS)
-) -> dict[str, DataFrame]:
-    """Replace each named source table by its extract in `folder`, and return the stored tables."""
+def load_seeds(warehouse: Warehouse, folder: Folder | str, seeds: Mapping[str, Seed] = SEEDS) -> dict[str, DataFrame]:
+    """Replace each declared table by its extract in `folder`, and return the stored tables."""
 
     def load(name: str) -> tuple[str, DataFrame]:
-        typed = read_seed(warehouse.spark, folder, name, parse_schema(SCHEMAS[name]))
+        typed = read_seed(warehouse.spark, folder, name, parse_schema(seeds[name].columns))
         with surfacing_bad_files():
-            return name, warehouse.store(SEED_SCHEMAS[name], name, typed)
+            return name, warehouse.store(seeds[name].schema, name, typed)
 
-    return dict(run_concurrently(warehouse.spark, load, names))
+    return dict(run_concurrently(warehouse.spark, load, seeds))
 
 
 def stored_seeds(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The source tables that have been loaded so far, by name."""
-    tables = {name: warehouse.table(schema, name) for name, schema in SEED_SCHEMAS.items()}
+    tables = {name: warehouse.table(seed.schema, name) for name, seed in SEEDS.items()}
     return {name: table.read() for name, table in tables.items() if table.exists()}

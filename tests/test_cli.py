@@ -3,6 +3,8 @@
 import pytest
 
 from starmill.cli import main
+from starmill.runtime import parse_schema
+from starmill.sources.seeds import SEEDS
 from tests.support import put_files
 
 
@@ -44,3 +46,32 @@ def test_a_build_reports_failing_tests_in_its_exit_code(starmill, odd_dir):
     starmill("build", "dim_product", "--extracts", odd_dir, code=1)
     assert "not_json" in starmill("weather", f"{odd_dir}/weather_payloads.parquet")
     assert "utc_offset" in starmill("tables", "--schema", "logs")
+
+
+def test_the_steps_can_be_run_one_by_one(lake, starmill):
+    inbox = "manual_drop/namespace=films/table=movies"
+    put_files(lake.root, {f"{inbox}/a.csv": "movieId,title\n1,First\n"})
+    assert "parts/a.csv" in starmill("land", inbox, "--run-date", "20251030")
+    assert "2025-10-30" in starmill("batches")
+    starmill("replay", "--since", "20251001", "--snapshot")
+    starmill("flow", "films", "movies", "--copy")
+    starmill("ingest", "movies")
+    starmill("snapshot", now="2025-11-03")
+    assert lake.snapshots.days("movies") == ["20251101", "20251103"]
+
+    starmill("stream", "movies", str(lake.root / inbox))
+    starmill("compact", "live", "movies")
+    assert "First" in starmill("sql", "FROM live.movies")
+    assert ".link" in starmill("clean-promoted", "--dry-run", now="2999-01-01")
+
+
+def test_the_star_can_be_built_from_seeds(lake, starmill):
+    seeds = {
+        "salescustomer.csv": "customerid,personid,storeid,territoryid\n1,,5,\n",
+        "store.csv": "businessentityid,storename,salespersonid,modifieddate\n5,Corner Shop,,\n",
+        "person.csv": ",".join(parse_schema(SEEDS["person"].columns).names),
+    }
+    put_files(lake.root, seeds)
+    starmill("seed", str(lake.root), "salescustomer", "store", "person")
+    starmill("build", "dim_customer")
+    assert "Corner Shop" in starmill("sql", "FROM marts.dim_customer")

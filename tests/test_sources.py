@@ -8,7 +8,7 @@ import pytest
 from starmill.runtime import parse_schema, small_table
 from starmill.sources.database import Database
 from starmill.sources.queries import table_preview
-from starmill.sources.seeds import load_seeds, read_seed
+from starmill.sources.seeds import SEEDS, load_seeds, read_seed
 from starmill.storage import Folder
 from tests.support import assert_same_rows, duckdb_result, put_files, rows_of
 
@@ -50,7 +50,7 @@ def test_a_seed_that_does_not_fit_fails(spark, tmp_path, content, complaint):
 def test_loading_a_seed_again_replaces_its_table(spark, warehouse, tmp_path):
     put_files(Folder(tmp_path), {"salescustomer.csv": "territoryid,storeid,personid,customerid\n4,3,,1\n4,3,,1\n"})
     for _ in range(2):
-        load_seeds(warehouse, Folder(tmp_path), ["salescustomer"])
+        load_seeds(warehouse, Folder(tmp_path), {"salescustomer": SEEDS["salescustomer"]})
     assert rows_of(spark.table("sales.salescustomer")) == [(1, None, 3, 4)] * 2
 
 
