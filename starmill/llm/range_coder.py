@@ -27,6 +27,9 @@ _FULL_RANGE = np.uint64((1 << 64) - 1)
 _CONFIDENCE_STEPS = np.array([0, -1, -1, -1, 1, 1, 1, 0])
 # Weights are kept for each pair of confidences, and for whether both orders predict the same id.
 _SITUATIONS = 4 * 4 * 2
+# How often neither prediction, only order 1, only order 2 and both are taken to have come true before any id is seen.
+_PRIOR_OUTCOMES = np.array([8, 1, 1, 0])
+_STEPS_PER_WEIGHING = 4
 
 
 class _Successors:
@@ -54,25 +57,31 @@ class _Mixture:
     def __init__(self, id_limit: int, lanes: int):
         self._counts = np.zeros(id_limit, np.int64)
         self._order1, self._order2 = _Successors(id_limit), _Successors(_PAIR_SLOTS)
-        self._outcomes = np.tile(np.array([8, 1, 1, 0]), (_SITUATIONS, 1))
+        self._outcomes = np.zeros((_SITUATIONS, 4), np.int64)
         self._last = self._second_last = np.zeros(lanes, np.int64)
         self._steps = 0
+        self._recount()
         self._reweigh()
 
-    def _reweigh(self) -> None:
+    def _recount(self) -> None:
         spare = (1 << _FREQUENCY_BITS) - len(self._counts)
         smoothed = 16 * self._counts + 1
         self._widths = 1 + smoothed * spare // smoothed.sum()
         self._starts = np.cumsum(self._widths) - self._widths
         self._id_at = None
-        _, only_order1, only_order2, both = self._outcomes.T
-        shares = np.stack([only_order1, only_order2 + both]) * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)
+
+    def _reweigh(self) -> None:
+        """Derive the weights from the outcomes, which then count half, so that recent ones matter most."""
+        outcomes = self._outcomes + _PRIOR_OUTCOMES
+        _, only_order1, only_order2, both = outcomes.T
+        shares = np.stack([only_order1, only_order2 + both]) * ((1 << _WEIGHT_BITS) - 1) // outcomes.sum(axis=1)
         self._weights = ((1 << _WEIGHT_BITS) - shares.sum(axis=0), *(shares << _FREQUENCY_BITS))
+        self._outcomes >>= 1
 
     def predict(self) -> None:
         order1, order2 = self._order1, self._order2
         order1.predict(self._last)
-        order2.predict(((self._second_last * 0x9E3779B1 >> 11) + self._last) & (_PAIR_SLOTS - 1))
+        order2.predict(((self._second_last * 0x9E3779B1 >> 14) + self._last) & (_PAIR_SLOTS - 1))
         self._situations = order1.confidence + 4 * order2.confidence + 16 * (order1.ids == order2.ids)
         self._scale, self._mass1, self._mass2 = (weights.take(self._situations) for weights in self._weights)
 
@@ -100,8 +109,10 @@ class _Mixture:
         np.add.at(self._counts, ids, 1)
         self._second_last, self._last = self._last, ids
         self._steps += 1
-        # Frequencies and weights are derived again whenever the evidence for them has doubled.
+        # Order 0 is derived again whenever the evidence for it has doubled.
         if self._steps & (self._steps - 1) == 0:
+            self._recount()
+        if self._steps % _STEPS_PER_WEIGHING == 0:
             self._reweigh()
 
 
