@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starmill.operators.components import connected_components
 from starmill.operators.joins import join_summary
-from starmill.operators.skew import hot_values
 from starmill.runtime import checkpoint
 
 _FEATURES = ("log1p(recency_days)", "log1p(order_count)", "log1p(greatest(total_due, 0))")
@@ -29,12 +28,12 @@ def card_sharing_groups(headers: DataFrame) -> DataFrame:
         .agg(F.min("customerid").alias("first_user"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    links = join_summary(payments, shared_cards, ["creditcardid"], hot=hot_values(headers, "creditcardid"))
+    links = join_summary(payments, shared_cards, ["creditcardid"])
     members = connected_components(links.select("customerid", "first_user")).toDF("customerid", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     customers = headers.select("customerid").dropna().distinct()
     grouped = customers.join(members, "customerid", "left").withColumn("group_id", F.coalesce("group_id", "customerid"))
-    sized = join_summary(grouped, sizes, ["group_id"], "left", hot_values(members, "group_id"))
+    sized = join_summary(grouped, sizes, ["group_id"], "left")
     return sized.selectExpr("customerid", "group_id", "coalesce(group_size, 1) AS group_size")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import wall_time
 from starmill.operators.joins import join_summary
-from starmill.operators.skew import find_hot_keys, hot_values
 from starmill.runtime import scratch_folder, written
 
 LOWEST, HIGHEST = 0.5, 5.0
@@ -25,9 +24,9 @@ class Tastes(NamedTuple):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted` to rows with `user_id` and `movie_id`. An unknown film or viewer counts as average."""
-        known, hot = pairs, find_hot_keys(pairs, "movie_id", "user_id")
+        known = pairs
         for key, effects in (("movie_id", self.movies), ("user_id", self.users)):
-            known = join_summary(known, effects, [key], "left", hot[key])
+            known = join_summary(known, effects, [key], "left")
         expected = self.mean + F.expr("coalesce(movie_effect, 0) + coalesce(user_effect, 0)")
         return known.select(
             *pairs.columns, F.least(F.greatest(expected, F.lit(LOWEST)), F.lit(HIGHEST)).alias("predicted")
@@ -40,7 +39,7 @@ def learn_tastes(ratings: DataFrame, damping: float = 3.0) -> Tastes:
     surprise, weight = F.col("rating") - mean, F.count("*") + damping
     movies = ratings.groupBy("movie_id").agg((F.sum(surprise) / weight).alias("movie_effect"))
     users = (
-        join_summary(ratings, movies, ["movie_id"], hot=hot_values(ratings, "movie_id"))
+        join_summary(ratings, movies, ["movie_id"])
         .groupBy("user_id")
         .agg((F.sum(surprise - F.col("movie_effect")) / weight).alias("user_effect"))
     )

@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starmill.declarations import load_declarations
+from starmill.findings import Findings, findings_of
 from starmill.ingest.loader import ingest_tables, raw_table, snapshot_table
+from starmill.ingest.quarantine import ingest_or_quarantine
 from starmill.ingest.specs import DEFAULT_CONFIG, Specs, load_specs
 from starmill.ingest.weather import log_observations
 from starmill.landing.catalog import LATEST, TABLE, catalog_batches, list_batches
 from starmill.landing.lake import Lake
 from starmill.landing.land import BatchLabel, for_table, land_files, land_folder
 from starmill.landing.promote import promote_batch
-from starmill.landing.repair import repair_files
-from starmill.landing.retention import RetentionPolicy, age_out_promoted, clean_landing
+from starmill.landing.repair import repaired_files
+from starmill.landing.retention import RETENTION_DAYS, RetentionPolicy, age_out_promoted, clean_landing
 from starmill.landing.validate import validate_batches, verify_manifests
+from starmill.marts.star import MARTS_SCHEMA, MODELS
 from starmill.plans.build import build_star
+from starmill.plans.daily import run_daily
 from starmill.plans.flow import InvalidLandingError, NoSpecError, run_flow, sweep_drops
 from starmill.plans.nightly import run_nightly
+from starmill.plans.recover import recover_tables
 from starmill.plans.replay import replay
-from starmill.runtime import checkpoint, utc_now
+from starmill.quality.checks import RESULT_COLUMNS
+from starmill.quality.stored import check_stored
+from starmill.runtime import checkpoint, small_table, utc_now
 from starmill.session import build_session
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.errors import BadFileError
@@ -44,14 +54,21 @@ class Run:
     warehouse: Warehouse
     specs: Specs
     now: datetime
-    rows_shown: int
+    rows_shown: int | None
 
     @property
     def today(self) -> str:
         return f"{self.now:%Y%m%d}"
 
     def show(self, rows: DataFrame) -> None:
-        rows.show(self.rows_shown, truncate=False)
+        """Print all rows, unless a limit was asked for, as tab-separated text. They stream a partition at a time."""
+        output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        output.writerow(rows.columns)
+        output.writerows((rows if self.rows_shown is None else rows.limit(self.rows_shown)).toLocalIterator())
+
+    def report(self, findings: Findings | None) -> None:
+        if findings:
+            self.show(findings.rows)
 
 
 Job = Callable[..., bool | None]
@@ -60,6 +77,8 @@ _JOBS: dict[str, tuple[Job, dict[str, dict]]] = {}
 _FLAG = {"action": "store_true"}
 _TABLE = {"namespace": {}, "table": {}}
 _SOME_TABLES = {"tables": {"nargs": "*", "help": "configured tables; all by default"}}
+_ANYWHERE = {"help": "relative to the lake, or an absolute path or URI"}
+_DECLARATIONS = {"--declarations": {"help": "a TOML or YAML file, or a folder of them; the built-in ones by default"}}
 _PATTERN = {"--pattern": {"default": "*.csv"}}
 _FLOW = {
     **_PATTERN,
@@ -80,7 +99,7 @@ def _job(name: str, arguments: dict[str, dict] | None = None) -> Callable[[Job],
     return register
 
 
-@_job("flow", {**_TABLE, **_FLOW})
+@_job("flow", {**_TABLE, **_FLOW, "--src": {"dest": "source", **_ANYWHERE}})
 def _flow(run: Run, namespace: str, table: str, run_date: str | None, **options) -> None:
     """Take one table's dropped files through landing, validation, promotion and the merge to a snapshot."""
     label = BatchLabel.new(run.now, run_date=run_date)
@@ -101,16 +120,33 @@ def _nightly(run: Run, tables: list[str], add_columns: bool) -> None:
     run.show(run_nightly(run.lake, run.warehouse, run.specs.chosen(tables), run.today, add_columns))
 
 
+@_job("daily")
+def _daily(run: Run) -> None:
+    """Validate, promote each run date's latest batch, merge, snapshot, clean the landing zone and archive."""
+    report = run_daily(run.lake, run.warehouse, run.specs.values(), run.now)
+    run.show(report.problems)
+    run.report(report.partless_batches)
+
+
+@_job("admit", {"source": {"help": "holds each table's folder"}, "quarantine": {}, **_SOME_TABLES})
+def _admit(run: Run, source: str, quarantine: str, tables: list[str]) -> bool:
+    """Merge the sound files of an unchecked delivery and quarantine the bad ones."""
+    bad = ingest_or_quarantine(run.warehouse, run.specs.chosen(tables), source, quarantine)
+    run.show(bad)
+    return not bad.isEmpty()
+
+
 @_job("replay", {"--namespace": {}, "--table": {}, "--since": {"help": "first run date"}, "--snapshot": _FLAG})
 def _replay(run: Run, snapshot: bool, **filters) -> None:
     """Merge the landing history into the raw tables again, in time order."""
-    replay(run.lake, run.warehouse, run.specs, snapshot_day=run.today if snapshot else None, **filters)
+    done = replay(run.lake, run.warehouse, run.specs, snapshot_day=run.today if snapshot else None, **filters)
+    run.report(done.partless_batches)
 
 
 @_job(
     "land",
     {
-        "folder": {"help": "relative to the lake"},
+        "folder": _ANYWHERE,
         "--namespace": {},
         "--table": {},
         "--run-date": {},
@@ -130,7 +166,7 @@ def _land(run: Run, folder: str, run_date: str | None, encoding: str, notes: str
 @_job(
     "repair",
     {
-        "folder": {"help": "relative to the lake"},
+        "folder": _ANYWHERE,
         **_TABLE,
         "--delimiter": {"default": ","},
         "--quote": {"default": '"'},
@@ -141,9 +177,9 @@ def _land(run: Run, folder: str, run_date: str | None, encoding: str, notes: str
 )
 def _repair(run: Run, folder: str, namespace: str, table: str, target_encoding: str, **layout) -> None:
     """Strip surplus trailing delimiters from a folder's files and land the clean copies."""
-    copies = repair_files(run.lake.files(folder), CsvFormat(**layout), target_encoding)
     label = BatchLabel.new(run.now, source="download", encoding=target_encoding)
-    run.show(land_files(run.lake, for_table(copies, namespace, table), label))
+    with repaired_files(run.lake.source_files(folder), CsvFormat(**layout), target_encoding) as (copies, _):
+        run.show(land_files(run.lake, for_table(copies, namespace, table), label))
 
 
 @_job("batches")
@@ -174,7 +210,7 @@ def _promote(run: Run, **batch) -> None:
     run.show(promote_batch(run.lake, **batch))
 
 
-@_job("withdraw", {"path": {"help": "relative to the lake, as errors name it"}})
+@_job("withdraw", {"path": _ANYWHERE})
 def _withdraw(run: Run, path: str) -> None:
     """Retire a bad file or a broken batch that blocks its table."""
     run.lake.withdraw(path)
@@ -191,7 +227,7 @@ def _stream(run: Run, table: str, inbox: str) -> None:
     """Merge only the files that are new since the last run into the table live.TABLE."""
     spec = run.specs[table]
     progress = run.lake.root / "stream_progress" / spec.name
-    stream_files(run.lake.spark, inbox, run.warehouse.table("live", spec.target), spec, progress)
+    stream_files(run.lake, inbox, run.warehouse.table("live", spec.target), spec, progress)
 
 
 @_job("snapshot", _SOME_TABLES)
@@ -205,7 +241,13 @@ def _snapshot(run: Run, tables: list[str]) -> None:
 def _restore(run: Run, table: str, day: str) -> None:
     """Put a raw table back to a saved day."""
     spec = run.specs[table]
-    run.lake.snapshots.restore(spec.target, day, raw_table(run.warehouse, spec))
+    raw_table(run.warehouse, spec).replace(run.lake.snapshots.read(spec.target, day), spec.partition)
+
+
+@_job("recover", {"day": {"help": "the last day whose snapshots are trusted, as YYYYMMDD"}, **_SOME_TABLES})
+def _recover(run: Run, day: str, tables: list[str]) -> None:
+    """Recreate lost raw tables from their newest trusted snapshots, and replay what has arrived since."""
+    recover_tables(run.lake, run.warehouse, run.specs.chosen(tables), day)
 
 
 @_job(
@@ -226,7 +268,7 @@ def _clean_landing(run: Run, dry_run: bool, **policy) -> None:
 @_job(
     "clean-promoted",
     {
-        "--retention-days": {"type": int, "default": 60},
+        "--retention-days": {"type": int, "default": RETENTION_DAYS},
         "--mode": {"choices": ["archive", "delete"], "default": "archive"},
         "--dry-run": _FLAG,
     },
@@ -244,11 +286,11 @@ def _compact(run: Run, schema: str, table: str) -> None:
 
 @_job("retired")
 def _retired(run: Run) -> None:
-    """List what the jobs no longer use, for the owner of the storage to purge."""
-    run.show(run.lake.retired())
-    for table in run.warehouse.tables():
-        for folder in table.stale_folders():
-            print(folder)
+    """List all that can be purged: each file, each tree with all it holds, and each folder once it is empty."""
+    owners = [*run.warehouse.tables(), *map(run.lake.promoted, run.lake.promoted_folders()), run.lake.snapshots]
+    trees = [("tree", folder.uri) for owner in owners for folder in owner.stale_folders()]
+    entries = run.lake.purgeable().selectExpr("if(is_dir, 'folder', 'file') AS kind", "uri")
+    run.show(entries.union(small_table(run.lake.spark, trees, "kind string, uri string")).sort("uri", ascending=False))
 
 
 @_job("weather", {"payloads": {"help": "Parquet files of fetch_id, fetched_at and payload"}})
@@ -259,10 +301,21 @@ def _weather(run: Run, payloads: str) -> None:
     run.show(report.refused_rows.select("fetch_id", "rejection"))
 
 
-@_job("seed", {"folder": {"help": "holds NAME.csv for each table"}, "tables": {"nargs": "*"}})
-def _seed(run: Run, folder: str, tables: list[str]) -> None:
+@_job("seed", {"folder": {"help": "holds NAME.csv for each table"}, "tables": {"nargs": "*"}, **_DECLARATIONS})
+def _seed(run: Run, folder: str, tables: list[str], declarations: str | None) -> None:
     """Load CSV extracts into typed source tables."""
-    load_seeds(run.warehouse, folder, {name: SEEDS[name] for name in tables or SEEDS})
+    seeds = load_declarations(declarations).seeds if declarations else SEEDS
+    load_seeds(run.warehouse, folder, {name: seeds[name] for name in tables or seeds})
+
+
+@_job("test", {"tables": {"nargs": "*"}, **_DECLARATIONS})
+def _test(run: Run, tables: list[str], declarations: str | None) -> bool:
+    """Run the declared column tests on the stored seeds and models, without rebuilding any."""
+    of_the_star = {(MARTS_SCHEMA, name): model.tests for name, model in MODELS.items()}
+    declared = load_declarations(declarations).tests if declarations else of_the_star
+    results = check_stored(run.warehouse, declared, tables)
+    run.show(small_table(run.warehouse.spark, results, RESULT_COLUMNS))
+    return not all(result.passed for result in results)
 
 
 @_job("build", {"models": {"nargs": "*"}, "--extracts": {"help": "folder of Parquet sources; the seeds by default"}})
@@ -291,9 +344,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmill", description=__doc__)
     parser.add_argument("--lake", default="lake", help="path or URI of the lake")
     parser.add_argument("--warehouse", default="warehouse", help="path or URI of the warehouse")
+    parser.add_argument("--archive", help="path or URI of the archive; inside the lake by default")
+    parser.add_argument("--snapshots", help="path or URI of the snapshots; inside the lake by default")
     parser.add_argument("--config", default=DEFAULT_CONFIG, help="table specs, as TOML or YAML")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the clock, as UTC wall time")
-    parser.add_argument("--show", type=int, default=50, help="how many rows of a result to print")
+    parser.add_argument("--show", type=int, help="how many rows of a result to print; all by default")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job, arguments) in _JOBS.items():
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -309,7 +364,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = build_session()
     run = Run(
-        Lake(spark, given.pop("lake")),
+        Lake(spark, given.pop("lake"), given.pop("archive"), given.pop("snapshots")),
         Warehouse(spark, given.pop("warehouse")),
         load_specs(given.pop("config")),
         given.pop("now") or utc_now(),
@@ -320,4 +375,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return int(bool(job(run, **given)))
     except (BadFileError, InvalidLandingError, NoSpecError, FileNotFoundError, LookupError) as refusal:
         logger.error("%s: %s", type(refusal).__name__, refusal)
+        run.report(findings_of(refusal))
         return 1

@@ -1,26 +1,33 @@
-"""Merging CSV files into keyed, all-text raw tables."""
+"""Merging CSV files into keyed, all-text raw tables.
+
+A raw table remembers which files it has taken, which headings they had and where each row came from. So a later
+run opens only new files, however late they are, and still gives the table that one load of all files would.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import wall_time
 from starmill.ingest.specs import TableSpec
 from starmill.landing.lake import Lake
-from starmill.landing.promote import load_set
-from starmill.operators.merge import current_records
-from starmill.operators.ordering import number_rows
-from starmill.runtime import run_concurrently
+from starmill.landing.promote import STAMP, load_set
+from starmill.operators.joins import join_summary
+from starmill.operators.merge import current_records, packed, replace_by_keys, replace_unless_older
+from starmill.runtime import checkpoint, run_concurrently, staged
 from starmill.sources.csv_headers import count_headings, united_fields
-from starmill.sources.csv_scan import SOURCE, Field, scan_csv
+from starmill.sources.csv_regular import scan_regular
+from starmill.sources.csv_scan import SOURCE, scan_csv
 from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.listing import FileSet
-from starmill.tables.merges import replace_into, upsert_into
-from starmill.tables.table import Table
+from starmill.tables.merges import merge_into
+from starmill.tables.table import ORIGIN, Table
 from starmill.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,49 +36,77 @@ RAW_SCHEMA = "raw"
 
 _NAME_ORDER = ("name",)
 _FILE_IDENTITY = ["name", "stamp"]
-# In a large load each record carries its file's number through the shuffle rather than the file's name.
-_NUMBER_FILES_ABOVE_BYTES = 32 << 20
+_HEADINGS, _FILES_TAKEN, _SPEC = "headings", "files_taken", "spec"
 
 
 def raw_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     return warehouse.table(RAW_SCHEMA, spec.target)
 
 
+def as_loads(files: FileSet) -> FileSet:
+    """Listed files in the form of a load set, each a load by itself."""
+    return files.select("path", "name", "size", STAMP, "name AS load")
+
+
 def merge_files(
-    table: Table, files: FileSet, spec: TableSpec, order: Sequence[str] = _NAME_ORDER, add_columns: bool = False
+    table: Table, files: FileSet, spec: TableSpec, add_columns: bool = False, order: Sequence[str] = _NAME_ORDER
 ) -> DataFrame | None:
-    """Merge `files`, taken in `order`, into `table` as one change, and return the rows that they supplied.
+    """Merge all of a load set over whatever is stored, as one change, and return the rows that it supplied.
 
     All headers are checked before anything is written. A new table gets the union of the headers; an existing
     one gains columns only with `add_columns`. Without any header there is nothing to do and no result.
     """
-    fields = _checked_fields(files, spec, order)
-    return _merge(table, files, spec, fields, order, add_columns) if fields else None
+    headings = count_headings(files, spec.format, order, required=spec.keys)
+    if not headings:
+        logger.info("%s: no files with a header", spec.name)
+        return None
+    combine = partial(replace_by_keys, keys=spec.keys)
+    return _merge(table, files, files.entries, spec, headings, order, combine=combine, add_columns=add_columns)
+
+
+def merge_new_files(table: Table, files: FileSet, spec: TableSpec, add_columns: bool = False) -> None:
+    """Merge the files of a load set that the table has not taken yet, or that have changed since.
+
+    A row gives way only to a file, or in replace mode a batch, that does not come before its own. With nothing new,
+    nothing is written. If the spec has changed, or columns that were ignored are now wanted, all files are read again.
+    """
+    version, taken = table.version(), files.entries
+    noted, columns = version.properties, version.schema.names
+    ignored = {field.name for field in united_fields(noted.get(_HEADINGS, {}))} - set(columns)
+    if noted.get(_SPEC) == repr(spec) and not (add_columns and ignored):
+        earlier = table.spark.read.schema("name string, stamp string").parquet(str(table.folder / noted[_FILES_TAKEN]))
+        new = files.entries.join(earlier, _FILE_IDENTITY, "left_anti")
+        taken = earlier.union(new.select(_FILE_IDENTITY)).hint("rebalance")
+        if spec.load_mode == "replace":
+            new = files.entries.join(new, "load", "left_semi")
+        files = FileSet.measure(files.root, checkpoint(new))
+    found = files.count and count_headings(files, spec.format, _NAME_ORDER, required=spec.keys)
+    if not found:
+        logger.info("%s: no new files with a header", spec.name)
+        return
+    # A table without notes, such as a restored one, shows by its columns which headings were repeated.
+    known = noted.get(_HEADINGS) or {name: 2 for name in found if name not in columns and f"{name}_2" in columns}
+    headings = known | {heading: max(times, known.get(heading, 0)) for heading, times in found.items()}
+    now_repeated = [name for name in columns if headings.get(name, 1) > 1 and f"{name}_1" not in columns]
+    options = {"add_columns": add_columns, "renamed": {name: f"{name}_1" for name in now_repeated if add_columns}}
+    combine = partial(replace_unless_older, keys=spec.keys, order=[ORIGIN])
+    _merge(table, files, taken, spec, headings, _NAME_ORDER, combine=combine, **options)
 
 
 def ingest_table(
-    lake: Lake, warehouse: Warehouse, spec: TableSpec, add_columns: bool = False, snapshot_day: str | None = None
+    lake: Lake,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    add_columns: bool = False,
+    snapshot_day: str | None = None,
+    until: datetime | None = None,
 ) -> Table:
-    """Merge a feed's load set into its raw table, and save a snapshot if a day is given.
+    """Merge what is new in a feed's load set into its raw table, and save a snapshot if a day is given.
 
-    The table remembers which files it has taken. Unless its columns or settings differ, or something else has
-    changed it since, reading starts at the first new or altered file in name order, so a late file still loses
-    to those after it. A file that leaves the load set does not take its rows back.
+    Files dated from `until` on wait for a later run. A file that leaves the load set does not take its rows back.
     """
     table, files = raw_table(warehouse, spec), load_set(lake, spec.folder, spec.filename_glob)
-    taken = Table(lake.spark, table.folder / "_files_taken")
-    fields = _checked_fields(files, spec, _NAME_ORDER)
-
-    def circumstances() -> dict:
-        return {"table_version": table.version().number, "settings": repr((spec, add_columns, sorted(fields)))}
-
-    pending = files
-    if spec.load_mode == "upsert" and taken.version().properties == circumstances():
-        first_new = files.entries.join(taken.read(), _FILE_IDENTITY, "left_anti").agg(F.min("name")).first()[0]
-        pending = first_new and files.where(F.col("name") >= first_new)
-    if fields and pending:
-        _merge(table, pending, spec, fields, _NAME_ORDER, add_columns)
-        taken.replace(files.entries.select(_FILE_IDENTITY), properties=circumstances())
+    merge_new_files(table, files.where(F.col("dated_at") < wall_time(until)) if until else files, spec, add_columns)
     if snapshot_day:
         snapshot_table(lake, warehouse, spec, snapshot_day)
     return table
@@ -86,26 +121,36 @@ def snapshot_table(lake: Lake, warehouse: Warehouse, spec: TableSpec, day: str)
     """Save the feed's raw table, if it has one yet, under `day`."""
     table = raw_table(warehouse, spec)
     if table.exists():
-        lake.snapshots.export(spec.target, table, day)
-
-
-def _checked_fields(files: FileSet, spec: TableSpec, order: Sequence[str]) -> list[Field]:
-    fields = united_fields(count_headings(files, spec.format, order, required=spec.keys))
-    if not fields:
-        logger.info("%s: no files with a header", spec.name)
-    return fields
+        lake.snapshots.export(spec.target, table.read(), day)
 
 
 def _merge(
-    table: Table, files: FileSet, spec: TableSpec, fields: Sequence[Field], order: Sequence[str], add_columns: bool
+    table: Table,
+    files: FileSet,
+    taken: DataFrame,
+    spec: TableSpec,
+    headings: Mapping[str, int],
+    order: Sequence[str],
+    **options,
 ) -> DataFrame:
-    if files.total_bytes > _NUMBER_FILES_ABOVE_BYTES:
-        files, order = files.transform(partial(number_rows, order=order, name="file_no")), ["file_no"]
-    records = scan_csv(files, fields, spec.format, carry=order)
-    if spec.load_mode == "replace":
-        merge, load = replace_into, records.drop(SOURCE)
-    else:
-        merge, load = upsert_into, current_records(records, spec.keys, [SOURCE]).drop(SOURCE)
+    """The list of files `taken` is written first, and counts only if the merge that names it succeeds."""
+    scan = partial(scan_regular if spec.regular else scan_csv, files, united_fields(headings), spec.format)
+    notes = {_FILES_TAKEN: table.new_folder(), _HEADINGS: headings, _SPEC: repr(spec)}
+    taken.select(_FILE_IDENTITY).write.parquet(str(table.folder / notes[_FILES_TAKEN]))
+    merge = partial(merge_into, table, partition=spec.partition, properties=notes, **options)
     with surfacing_bad_files():
-        merge(table, load, spec.keys, add_columns=add_columns, partition=spec.partition)
-    return load
+        if spec.load_mode == "upsert":
+            winners = current_records(scan(carry=order), spec.keys, [SOURCE])
+            merge(load := winners.withColumn(ORIGIN, F.col(SOURCE)["name"]).drop(SOURCE))
+            return load
+        records = scan(carry=["load"]).withColumn(ORIGIN, F.col(SOURCE)["load"]).drop(SOURCE)
+        with staged(records) as parsed:
+            merge(_of_latest_loads(parsed, spec.keys))
+        return _of_latest_loads(records, spec.keys)
+
+
+def _of_latest_loads(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of the `keys`, null too, all records of the last load that has it."""
+    keyed = records.withColumn(SOURCE, packed(keys))
+    latest = keyed.groupBy(SOURCE).agg(F.max(ORIGIN).alias(ORIGIN))
+    return join_summary(keyed, latest, [SOURCE, ORIGIN], "left_semi").drop(SOURCE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import wall_time
 from starmill.ingest.audit import audit_loads
-from starmill.ingest.loader import RAW_SCHEMA, ingest_table, ingest_tables, merge_files
+from starmill.ingest.loader import RAW_SCHEMA, as_loads, ingest_table, ingest_tables, merge_files
 from starmill.ingest.ratings import BATCH_ORDER, LOAD_ORDER, RATING_KEY, RATING_VALUES, RECORD_ORDER
 from starmill.ingest.specs import load_specs
 from starmill.ingest.weather import flatten_payloads, log_observations
@@ -42,7 +42,7 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = unpack_lake(spark, data_dir, f"{LOAD_ZONE}/{spec.folder}", f"{DROP_ZONE}/{spec.folder}")
     warehouse = Warehouse.scratch(spark)
     movies = ingest_table(lake, warehouse, spec)
-    dropped = lake.files(f"{DROP_ZONE}/{spec.folder}", spec.filename_glob)
+    dropped = as_loads(lake.files(f"{DROP_ZONE}/{spec.folder}", spec.filename_glob))
 
     def merged(mode: str) -> DataFrame:
         table = warehouse.table(RAW_SCHEMA, f"movies_{mode}")

@@ -9,7 +9,7 @@ from starmill.operators.merge import current_records
 
 RATING_KEY = ("userid", "movieid")
 RATING_VALUES = ("rating", "ts")
-BY_VIEWER = "try_cast(userid AS bigint) div 1000000"
+BY_VIEWER = "try_cast(userid AS bigint) div 1000"
 
 # Run date comes first, so a batch that arrives late still loses to batches about later days.
 BATCH_ORDER = ("run_date", "batch_id")

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+from starmill.declarations import read_config
 from starmill.landing.lake import table_folder
 from starmill.sources.csv_blocks import CsvFormat
 
-try:
-    import yaml
-except ImportError:
-    yaml = None
-
 DEFAULT_CONFIG = Path(__file__).with_name("tables.toml")
 
 
@@ -25,6 +20,7 @@ class TableSpec:
     With `load_mode` "upsert" the last record per `primary_key` wins. With "replace" a load displaces all
     stored rows that share its `replace_keys`. `partition` is a whole-number SQL expression over those keys,
     such as `pmod(xxhash64(userId), 1024)`; with it, a merge rewrites only the parts that a load touches.
+    A feed declared `regular`, in the sense of `sources.csv_regular`, is read by Spark's own CSV reader.
     """
 
     name: str
@@ -38,6 +34,9 @@ class TableSpec:
     load_mode: str = "upsert"
     replace_keys: Sequence[str] = ()
     partition: str | None = None
+    regular: bool = False
+    max_record_bytes: int = CsvFormat.max_record_bytes
+    max_headings: int = CsvFormat.max_headings
 
     def __post_init__(self):
         if self.load_mode not in ("upsert", "replace"):
@@ -55,7 +54,8 @@ class TableSpec:
 
     @property
     def format(self) -> CsvFormat:
-        return CsvFormat(self.encoding, self.delimiter, skip_lines=self.skiprows)
+        limits = {"max_record_bytes": self.max_record_bytes, "max_headings": self.max_headings}
+        return CsvFormat(self.encoding, self.delimiter, skip_lines=self.skiprows, **limits)
 
 
 class Specs(dict[str, TableSpec]):
@@ -90,9 +90,4 @@ def parse_specs(config: Mapping) -> Specs:
 
 def load_specs(path: Path | str = DEFAULT_CONFIG) -> Specs:
     """Specs from a TOML file, or from a YAML file if PyYAML is installed."""
-    text = Path(path).read_text(encoding="utf-8")
-    if Path(path).suffix == ".toml":
-        return parse_specs(tomllib.loads(text))
-    if yaml is None:
-        raise ImportError(f"reading {path} needs PyYAML; install it or use TOML")
-    return parse_specs(yaml.safe_load(text))
+    return parse_specs(read_config(path))

@@ -14,6 +14,7 @@ from starmill.landing.lake import LANDING_ZONE, MANIFEST, PARTS, Lake
 from starmill.operators.merge import last_wins
 from starmill.operators.ordering import rank_within
 from starmill.sources.listing import FileSet
+from starmill.storage import Folder
 
 LATEST = "latest"
 TABLE = ("namespace", "table_name")
@@ -21,19 +22,11 @@ TIME_ORDER = ("run_date", "batch_id")
 
 # Endings of folders that a stopped or repeated landing leaves behind. They are no batches.
 _LEFTOVERS = (".tmp", ".bak")
+# Where folders cannot be renamed, a file with this ending beside a batch says: incomplete until it has a manifest.
+IN_PROGRESS = ".landing"
 _LEVELS = ("namespace", "table", "run_date", "batch_id")
 
 
-def landed_tables(lake: Lake) -> list[tuple[str, str]]:
-    """Namespace and name of every table that has a folder in the landing zone."""
-    return [
-        (namespace.removeprefix("namespace="), table.removeprefix("table="))
-        for namespace in lake.root.subfolders(LANDING_ZONE)
-        for table in lake.root.subfolders(f"{LANDING_ZONE}/{namespace}")
-        if namespace.startswith("namespace=") and table.startswith("table=")
-    ]
-
-
 def list_batches(
     lake: Lake, namespace: str | None = None, table: str | None = None, since: str | None = None
 ) -> FileSet:
@@ -42,7 +35,7 @@ def list_batches(
     Each entry also has its batch's `namespace`, `table_name`, `run_date`, `batch_id` and `batch_path`, its
     own path in the batch as `member`, and `is_data`: whether it is a CSV file, plain or gzip, among the parts.
     """
-    found = lake.list(LANDING_ZONE, keep=partial(_leads_to_a_batch, namespace, table, since))
+    found = lake.list(LANDING_ZONE, keep=partial(_leads_to_a_batch, lake.root, namespace, table, since))
     depth = len(_LEVELS) + 1
     in_batches = found.where(f"size(split(path, '/')) >= {depth}").select(
         "*", f"substring_index(path, '/', {depth}) AS batch_path"
@@ -122,7 +115,9 @@ def resolve_batch(
     return batch
 
 
-def _leads_to_a_batch(namespace: str | None, table: str | None, since: str | None, path: str, is_dir: bool) -> bool:
+def _leads_to_a_batch(
+    root: Folder, namespace: str | None, table: str | None, since: str | None, path: str, is_dir: bool
+) -> bool:
     _, *segments = path.split("/")
     if len(segments) > len(_LEVELS):
         return True
@@ -133,4 +128,6 @@ def _leads_to_a_batch(namespace: str | None, table: str | None, since: str | Non
         "run_date": value >= (since or ""),
         "batch_id": not value.endswith(_LEFTOVERS),
     }
-    return is_dir and equals == "=" and key == _LEVELS[len(segments) - 1] and wanted[key]
+    if not (is_dir and equals == "=" and key == _LEVELS[len(segments) - 1] and wanted[key]):
+        return False
+    return key != "batch_id" or root.exists(f"{path}/{MANIFEST}") or not root.exists(path + IN_PROGRESS)

@@ -3,7 +3,7 @@
     manual_drop/namespace=N/table=T/FILE                                files waiting to be landed
     landing/namespace=N/table=T/run_date=D/batch_id=B/manifest.json     a batch ...
     landing/namespace=N/table=T/run_date=D/batch_id=B/parts/FILE        ... and its files
-    db_ingestion/namespace=N/table=T/T_D_batch_id=B.link                the table's load set: batches ...
+    promoted/namespace=N/table=T/                                       a load set: the table of promoted files ...
     db_ingestion/namespace=N/table=T/FILE                               ... and files put there directly
     archive/...                                                         files aged out of a load set
     snapshots/YYYYMMDD/T                                                dated copies of raw tables
@@ -14,27 +14,34 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.runtime import for_each_row, locate, scratch_folder, small_table, utc_now
+from starmill.landing.profile import measure_file
+from starmill.runtime import checkpoint, for_each_row, locate, scratch_folder, small_table, utc_now
 from starmill.sources.extracts import read_extract
 from starmill.sources.listing import FileSet, list_tree, within
-from starmill.storage import Folder, ScratchFolder
+from starmill.storage import EPOCH, Folder
 from starmill.tables.snapshots import Snapshots
+from starmill.tables.table import Table
 
 DROP_ZONE = "manual_drop"
 LANDING_ZONE = "landing"
 LOAD_ZONE = "db_ingestion"
+PROMOTED_ZONE = "promoted"
 ARCHIVE_ZONE = "archive"
 SNAPSHOT_ZONE = "snapshots"
 MANIFEST = "manifest.json"
 PARTS = "parts"
+IN_LOAD_SET = "load_set"
 
 _LEDGER = "retired"
-_LEDGER_COLUMNS = "path string, is_dir boolean, modified_at timestamp_ntz"
+_LEDGER_COLUMNS = "path string, is_dir boolean, modified_at timestamp_ntz, size bigint, md5 string"
 
 
 def table_folder(namespace: str, table: str) -> str:
@@ -49,46 +56,120 @@ def table_in_path(path: str) -> tuple[str | None, str | None]:
 
 
 class Lake:
-    """The lake under `root`.
+    """The lake under `root`. Its archive and its snapshots may lie on other storage.
 
     Jobs never delete from it. A file that is moved, replaced or expired is *retired*: it goes into a
     ledger, and no listing shows it again. The ledger is the list from which the lake's owner purges.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: Folder | str,
+        archive_root: Folder | str | None = None,
+        snapshot_root: Folder | str | None = None,
+    ):
         self.spark, self.root = spark, locate(spark, root)
-        self.snapshots = Snapshots(spark, self.root / SNAPSHOT_ZONE)
+        self.archive = locate(spark, archive_root or self.root / ARCHIVE_ZONE)
+        self.snapshots = Snapshots(spark, snapshot_root or self.root / SNAPSHOT_ZONE)
 
     def list(self, folder: str = "", **options) -> FileSet:
         """What `list_tree` finds below `folder`, less what is retired."""
-        found = list_tree(self.spark, self.root, folder, **options)
-        if not self.root.exists(_LEDGER):
-            return found
-        gone = self.retired().where(F.col("path").startswith(folder)).alias("gone")
-        same_file = F.expr("entry.path = gone.path AND entry.modified_at <=> gone.modified_at")
-        return found.transform(lambda entries: entries.alias("entry").join(gone, same_file, "left_anti"))
+        return self.without_retired(list_tree(self.spark, self.root, folder, **options))
 
     def files(self, folder: str, pattern: str = "*.csv") -> FileSet:
         """The files directly in `folder` whose names fit `pattern`."""
         return self.list(folder, depth=1).files(pattern)
 
-    def retire(self, entries: FileSet) -> None:
-        """Take listed files and folders out of the lake. A later file at the same path is a new one."""
-        record = self.root / _LEDGER / f"{utc_now():%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex}"
-        entries.entries.select("path", "is_dir", "modified_at").hint("rebalance").write.parquet(str(record))
+    def source_files(self, source: Folder | str, pattern: str = "*.csv") -> FileSet:
+        """`files` of a folder that must exist: a relative path in the lake, or an absolute path or URI anywhere."""
+        root, folder = self._resolve(source)
+        if not root.exists(folder):
+            raise FileNotFoundError(f"there is no source folder {root / folder}")
+        return self.without_retired(list_tree(self.spark, root, folder, depth=1)).files(pattern)
+
+    def tables_in(self, zone: str) -> list[tuple[str, str]]:
+        """Namespace and name of every table that has a folder in the zone."""
+        namespaces = self.root.subfolders(zone)
+        paths = (f"{own}/{table}" for own in namespaces for table in self.root.subfolders(f"{zone}/{own}"))
+        return [table_in_path(path) for path in paths if table_folder(*table_in_path(path)) == path]
+
+    def promoted(self, folder: str) -> Table:
+        """The files ever promoted to a table's `folder`. Their `place` says whether they are still in its load set."""
+        return Table(self.spark, self.root / PROMOTED_ZONE / folder)
+
+    def promoted_folders(self) -> list[str]:
+        """The folders of the tables to which a batch has been promoted."""
+        folders = (table_folder(*table) for table in self.tables_in(PROMOTED_ZONE))
+        return [folder for folder in folders if self.promoted(folder).exists()]
+
+    def dated(self, files: FileSet) -> FileSet:
+        """Add `dated_at`, the time from which each file's age counts."""
+        return files.select("*", "modified_at AS dated_at")
 
-    def withdraw(self, path: str) -> None:
+    def retire(self, entries: FileSet) -> None:
+        """Take listed files and folders of one zone out of the lake.
+
+        A later file at the same path is a new one if its time or size differs, or else its checksum. That is compared
+        where `entries` has an `md5`, as it must for files that a sender can replace.
+        """
+        address = self.address(entries.root)
+        md5 = "md5" if "md5" in entries.entries.columns else F.lit(None).cast("string").alias("md5")
+        path = F.concat(F.lit(address), "path").alias("path")
+        rows = entries.entries.select(path, "is_dir", "modified_at", "size", md5)
+        record = f"{_ledger_of(address + entries.folder)}/{utc_now():%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex}"
+        rows.hint("rebalance").write.parquet(str(self.root / record))
+
+    def without_retired(self, found: FileSet) -> FileSet:
+        """`found`, less what the ledger lists."""
+        address = self.address(found.root)
+        ledger = _ledger_of(folder) if (folder := address + found.folder) else _LEDGER
+        if not self.root.exists(ledger):
+            return found
+        gone = self._read_ledger(ledger).where(F.col("path").startswith(folder))
+        gone = gone.groupBy(_identity(F.col("path"))).agg(F.collect_set("md5").alias("checksums"))
+        identity = _identity(F.concat(F.lit(address), "path"))
+        marked = found.transform(lambda entries: entries.select("*", identity).join(gone, "identity", "left"))
+        replaced = marked.where("size(checksums) > 0").drop("identity").map(_if_replaced, "replaced boolean")
+        names = found.entries.columns
+        present = marked.entries.where("checksums IS NULL").select(*names).union(replaced.select(*names))
+        return found.transform(lambda _: checkpoint(present))
+
+    def withdraw(self, location: Folder | str) -> None:
         """Retire one file or folder, such as a bad file or a broken batch that keeps its table from loading."""
-        path = path.rstrip("/")
-        if not path or not self.root.exists(path):
-            raise FileNotFoundError(f"the lake has no {path!r}")
-        self.retire(self.list(posixpath.dirname(path), keep=within(path)))
+        root, path = self._resolve(location)
+        if not path or not root.exists(path):
+            raise FileNotFoundError(f"there is no {root / path}")
+        inside = F.concat("path", F.lit("/")).startswith(f"{self.address(root)}{path}/")
+        for table in map(self.promoted, self.promoted_folders()):
+            if not table.read().where(inside).isEmpty():
+                table.replace(table.read().where(~inside))
+        entries = self.without_retired(list_tree(self.spark, root, posixpath.dirname(path), keep=within(path)))
+        self.retire(replace(entries, entries=entries.map(_checksum, "md5 string"), folder=path))
 
     def retired(self) -> DataFrame:
-        """Everything retired so far. A file is the one meant only if its `modified_at` still matches."""
-        if not self.root.exists(_LEDGER):
-            return small_table(self.spark, [], _LEDGER_COLUMNS)
-        return self.spark.read.schema(_LEDGER_COLUMNS).parquet(str(self.root / _LEDGER), recursiveFileLookup=True)
+        """Everything retired so far. A file is the one meant only if its time, size and any `md5` still match."""
+        return self._read_ledger(_LEDGER) if self.root.exists(_LEDGER) else small_table(self.spark, [], _LEDGER_COLUMNS)
+
+    def purgeable(self) -> DataFrame:
+        """The `uri` of every retired file and folder that is still there and unchanged, and whether it `is_dir`."""
+        entries = FileSet.measure(self.root, self.retired())
+        return entries.map(_if_unchanged, "uri string").select("uri", "is_dir").distinct()
+
+    def address(self, folder: Folder) -> str:
+        """What goes before a path below `folder` to name it: relative to the lake if it is inside, else as a URI."""
+        return f"{folder}/".removeprefix(f"{self.root}/")
+
+    def _resolve(self, location: Folder | str) -> tuple[Folder, str]:
+        """A root and a path below it. The root is the lake's for whatever lies inside."""
+        address = self.address(locate(self.spark, location)) if Folder.is_absolute(location) else location
+        if not Folder.is_absolute(address):
+            return self.root, address.rstrip("/")
+        parent, _, name = address.rstrip("/").rpartition("/")
+        return Folder(parent), name
+
+    def _read_ledger(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(_LEDGER_COLUMNS).parquet(str(self.root / folder), recursiveFileLookup=True)
 
 
 class WorkingCopy(Lake):
@@ -101,30 +182,70 @@ class WorkingCopy(Lake):
     def __init__(self, packed: DataFrame):
         spark = packed.sparkSession
         self._own_folder = scratch_folder(spark, "lake")
+        self._times = packed.selectExpr("file_path AS path", "modified_at AS packed_at")
         super().__init__(spark, self._own_folder)
         # A small archive can still hold a great many files, and creating them is what takes the time.
-        writers = spark.sparkContext.defaultParallelism
-        if packed.rdd.getNumPartitions() <= 2 * writers:
-            packed = packed.repartition(writers, "file_path")
-        for_each_row(packed, partial(_unpack_file, self._own_folder))
+        writers = max(spark.sparkContext.defaultParallelism, packed.rdd.getNumPartitions())
+        files = packed.select("file_path", "file_bytes").repartition(writers, "file_path")
+        for_each_row(files, partial(_unpack_file, self._own_folder))
+
+    def dated(self, files: FileSet) -> FileSet:
+        """An unpacked file is as old as its row says. Most storage could not give the file itself that time."""
+        timed = files.transform(lambda entries: entries.join(self._times, "path", "left"))
+        return timed.select("*", "coalesce(packed_at, modified_at) AS dated_at").drop("packed_at")
 
     def retire(self, entries: FileSet) -> None:
         own_folder = self._own_folder
-        entries.select("path").for_each(lambda _, entry: own_folder.remove(entry["path"]))
+        if entries.root.uri == own_folder.uri:
+            entries.select("path").for_each(lambda _, entry: own_folder.remove(entry["path"]))
+        else:
+            super().retire(entries)
 
 
-def unpack_lake(spark: SparkSession, data_dir: str, *folders: str) -> WorkingCopy:
-    """A working copy of the lake packed in `data_dir`, or of just the `folders` that a job works in."""
-    packed = read_extract(spark, data_dir, "lake_files")
+def unpack_lake(spark: SparkSession, data_dir: str, *folders: str, packed_in: str = "lake_files") -> WorkingCopy:
+    """A working copy of a lake packed in `data_dir`, or of just the `folders` that a job works in."""
+    packed = read_extract(spark, data_dir, packed_in)
     wanted = F.lit(not folders)
     for folder in folders:
         wanted |= packed.file_path.startswith(f"{folder}/")
     return WorkingCopy(packed.where(wanted))
 
 
-def _unpack_file(folder: ScratchFolder, file: dict) -> None:
+def _ledger_of(path: str) -> str:
+    """The ledger is split by zone, so that a listing reads only what can concern it."""
+    zone = path.split("/")[0]
+    return f"{_LEDGER}/{zone if zone in (DROP_ZONE, LANDING_ZONE, LOAD_ZONE) else 'elsewhere'}"
+
+
+def _identity(path: Column) -> Column:
+    """Times are cut to the millisecond, which is all that Spark's own file sources report."""
+    stamp = F.expr("timestampdiff(MILLISECOND, timestamp_ntz'1970-01-01 00:00:00', modified_at) AS stamp")
+    return F.struct(path.alias("path"), F.col("size"), stamp).alias("identity")
+
+
+def _checksum(root: Folder, entry: dict) -> Iterator[dict]:
+    yield {"md5": None if entry["is_dir"] else measure_file(root, entry["path"])["md5"]}
+
+
+def _if_replaced(root: Folder, file: dict) -> Iterator[dict]:
+    if measure_file(root, file["path"])["md5"] not in file["checksums"]:
+        yield {"replaced": True}
+
+
+def _if_unchanged(root: Folder, entry: dict) -> Iterator[dict]:
+    location = Folder(entry["path"]) if Folder.is_absolute(entry["path"]) else root / entry["path"]
+    found = location.info()
+    if found and found.is_file:
+        modified_at = EPOCH + timedelta(microseconds=found.mtime_ns // 1000)
+        same = (modified_at, found.size) == (entry["modified_at"], entry["size"])
+        if same and (entry["md5"] is None or entry["md5"] == measure_file(location, "")["md5"]):
+            yield {"uri": location.uri}
+    elif found and entry["is_dir"]:
+        yield {"uri": location.uri}
+
+
+def _unpack_file(folder: Folder, file: dict) -> None:
     if file["file_path"].endswith("/"):
         folder.make_folder(file["file_path"])
     else:
         folder.write_bytes(file["file_path"], file["file_bytes"])
-        folder.backdate(file["file_path"], file["modified_at"])

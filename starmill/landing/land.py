@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.paths import path_attribute
 from starmill.functions.text import matches
-from starmill.landing.catalog import TABLE
+from starmill.landing.catalog import IN_PROGRESS, TABLE
 from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, MANIFEST, PARTS, Lake, table_folder, table_in_path
 from starmill.landing.profile import FIGURES, copy_file, profile_files
 from starmill.runtime import checkpoint, utc_now
@@ -74,7 +74,7 @@ def for_table(files: FileSet, namespace: str, table: str) -> FileSet:
 
 def land_folder(
     lake: Lake,
-    folder: str,
+    folder: Folder | str,
     label: BatchLabel | None = None,
     *,
     namespace: str | None = None,
@@ -82,40 +82,44 @@ def land_folder(
     pattern: str = "*.csv",
     **options,
 ) -> DataFrame:
-    """Land one folder of the lake. Its `namespace=` and `table=` segments name the table unless that is given."""
-    namespace_in_path, name_in_path = table_in_path(folder)
+    """Land one folder, in the lake or not. Its `namespace=` and `table=` segments name the table unless given."""
+    namespace_in_path, name_in_path = table_in_path(str(folder))
     namespace, table = namespace or namespace_in_path, table or name_in_path
     if not namespace or not table:
         raise ValueError(f"{folder} does not name a namespace and a table; pass them")
-    return land_files(
-        lake, for_table(lake.files(folder, pattern), namespace, table), label or BatchLabel.new(), **options
-    )
+    files = for_table(lake.source_files(folder, pattern), namespace, table)
+    return land_files(lake, files, label or BatchLabel.new(), **options)
+
+
+def store_batches(lake: Lake, files: FileSet, label: BatchLabel) -> FileSet:
+    """Make one batch per table among `files`, and return the originals with the figures of what was copied.
+
+    Tasks copy and measure the files in a draft folder, which becomes the batch once its manifest is written. Where
+    folders cannot be renamed, the batch is marked as in progress instead, and no listing shows it before it has
+    its manifest. Landing the same files under the same label again changes nothing.
+    """
+    draft = f".{secrets.token_hex(4)}.tmp" if lake.root.can_rename else ""
+    landed = checkpoint(files.map(partial(_land_file, lake.root, label, draft), FIGURES))
+    in_name_order = landed.repartition(*TABLE).sortWithinPartitions(*TABLE, "name")
+    drafted = in_name_order.mapInArrow(partial(_write_manifests, lake.root, label, draft), "batch_path string")
+    # One row per table.
+    for (batch_path,) in drafted.collect():
+        if draft:
+            lake.root.publish(batch_path + draft, batch_path)
+    return files.transform(lambda _: landed)
 
 
 def land_files(
     lake: Lake, files: FileSet, label: BatchLabel, *, move: bool = False, dry_run: bool = False
 ) -> DataFrame:
-    """Make one batch per table among `files`, and return the entries of the manifests.
-
-    Tasks copy and measure the files in a draft folder, which becomes the batch once its manifest is written.
-    Only then does `move` retire the originals. Landing the same files under the same label again changes
-    nothing. A dry run only measures.
-    """
-    wanted = files.select("path", "name", "size", *TABLE)
+    """`store_batches`, returning the manifests' entries. `move` retires the originals; a dry run only measures."""
     if dry_run:
-        landed = profile_files(wanted)
+        landed = profile_files(files)
     else:
-        # Object stores cannot rename a folder. There the manifest, written last, marks a batch as complete.
-        draft = f".{secrets.token_hex(4)}.tmp" if lake.root.can_rename else ""
-        landed = checkpoint(wanted.map(partial(_land_file, lake.root, label, draft), FIGURES))
-        in_name_order = landed.repartition(*TABLE).sortWithinPartitions(*TABLE, "name")
-        drafted = in_name_order.mapInArrow(partial(_write_manifests, lake.root, label, draft), "batch_path string")
-        # One row per table.
-        for (batch_path,) in drafted.collect():
-            if draft:
-                lake.root.publish(batch_path + draft, batch_path)
+        originals = store_batches(lake, files, label)
+        landed = originals.entries
         if move:
-            lake.retire(files)
+            lake.retire(originals)
     return landed.select(
         *TABLE,
         F.lit(label.run_date).alias("run_date"),
@@ -130,6 +134,8 @@ def land_files(
 def _land_file(lake_root: Folder, label: BatchLabel, draft: str, root: Folder, file: dict) -> Iterator[dict]:
     batch_path, part = label.folder(file["namespace"], file["table_name"]), f"{PARTS}/{file['name']}"
     if not lake_root.exists(f"{batch_path}/{MANIFEST}"):
+        if not draft and not lake_root.exists(batch_path + IN_PROGRESS):
+            lake_root.write_bytes(batch_path + IN_PROGRESS, b"")
         batch_path += draft
     elif not lake_root.exists(f"{batch_path}/{part}"):
         raise FileExistsError(f"{batch_path} was landed without {file['name']}; use a new batch id")

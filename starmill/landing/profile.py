@@ -42,12 +42,12 @@ def measure_file(root: Folder, path: str, unpack: bool = False) -> dict:
         return measure(stream)
 
 
-def copy_file(source_root: Folder, source: str, target_root: Folder, target: str) -> dict:
-    """Copy a file byte for byte and measure it. A file already at the target is never replaced: it must be equal."""
+def copy_file(source_root: Folder, source: str, target_root: Folder, target: str, unpack: bool = False) -> dict:
+    """Copy a file's bytes, or with `unpack` its content, and measure them. A file already there must be equal."""
     if not target_root.exists(target):
-        with source_root.open(source) as stream, target_root.create(target) as copy:
+        with source_root.open(source, unpack) as stream, target_root.create(target) as copy:
             return measure(stream, copy.write)
-    figures = measure_file(source_root, source)
+    figures = measure_file(source_root, source, unpack)
     if figures != measure_file(target_root, target):
         raise FileExistsError(f"{target} exists already and differs from {source}")
     return figures

@@ -1,103 +1,129 @@
 """Load sets: the files that are merged into each raw table, under names that fix their order.
 
-Promoting a batch copies no data. It puts a link into the table's folder: a tiny file `T_D_batch_id=B.link`,
-which stands for each of the batch's files under the name `T_D_batch_id=B_FILE`. A link thus follows its files
-through compression and lapses with its batch. Real files in that folder belong to the load set as well.
+Promoting a batch copies no data. It adds a row for each file to the table `Lake.promoted`, with the name
+`T_D_batch_id=B_FILE`, the `path` of its bytes and the time from which its age counts. Retention keeps those paths
+true, so a promoted file outlasts its batch. Real files in the table's `db_ingestion` folder belong to the load set
+as well, unless a promoted one has the same name.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.findings import Findings
+from starmill.functions.paths import matches_glob
 from starmill.landing.catalog import LATEST, TABLE, distinct_parts, list_batches, resolve_batch, summarize_batches
-from starmill.landing.lake import LOAD_ZONE, Lake, table_folder, table_in_path
+from starmill.landing.lake import IN_LOAD_SET, LOAD_ZONE, Lake, table_folder
 from starmill.landing.profile import profile_files
+from starmill.operators.columns import union_by_name
 from starmill.operators.merge import last_wins
-from starmill.runtime import checkpoint
+from starmill.runtime import checkpoint, run_concurrently
 from starmill.sources.listing import FileSet
 
 logger = logging.getLogger(__name__)
 
-LINK_PATTERN = "*_batch_id=*.link"
-_BATCH_NAME = "concat(table_name, '_', run_date, '_batch_id=', batch_id)"
-_LINK_NAME = f"{_BATCH_NAME} || '.link'"
-_PROMOTED_NAME = f"{_BATCH_NAME} || '_' || part_name"
-_BATCHES_NAMED = 20
+# `stamp` changes with a file's content. Files with one `load` came as one batch, and loads order as batches do.
+LOAD_COLUMNS = ("path", "name", "size", "stamp", "load", "dated_at")
+BATCH_ORDER = ("load", "name")
+STAMP = "concat(modified_at, ' ', size) AS stamp"
 
+_PROMOTED_NAME = "concat(table_name, '_', run_date, '_batch_id=', batch_id, '_', part_name)"
+_LOAD_OF_BATCH = "concat(table_name, '_', run_date, ' ', batch_id)"
+# A real file belongs to the batch that its name tells, if any, and is otherwise a load by itself.
+_LOAD_OF_FILE = r"regexp_replace(name, r'(?s)_batch_id=([0-9]{8}T[0-9]{6}Z_[0-9a-f]{8})_.*', ' $1')"
 
-def load_set(lake: Lake, folder: str, pattern: str = "*.csv") -> FileSet:
-    """The files promoted to a table's `folder`.
 
-    `name` is the promoted name, `path` is where the bytes are, and `stamp` changes if a file is promoted anew.
-    """
-    listed = lake.list(f"{LOAD_ZONE}/{folder}", depth=1)
-    real = listed.files(pattern).select("path", "name", "is_dir", "size", "concat(modified_at, ' ', size) AS stamp")
-    links = listed.files(LINK_PATTERN).entries.selectExpr("name AS link", "string(modified_at) AS stamp")
-    if links.isEmpty():
+def load_set(lake: Lake, folder: str, pattern: str = "*.csv") -> FileSet:
+    """The `LOAD_COLUMNS` of the files promoted to a table's `folder`. The landing zone is not listed for it."""
+    real = lake.dated(lake.files(f"{LOAD_ZONE}/{folder}", pattern))
+    real = real.select("*", STAMP, f"{_LOAD_OF_FILE} AS load").select(*LOAD_COLUMNS)
+    if not lake.promoted(folder).exists():
         return real
-    linked = (
-        distinct_parts(list_batches(lake, *table_in_path(folder)))
-        .transform(lambda parts: parts.join(links, F.expr(f"link = {_LINK_NAME}")))
-        .select("path", f"{_PROMOTED_NAME} AS name", "is_dir", "size", "stamp", "true AS is_linked")
-        .files(pattern)
-    )
-    both = linked.entries.unionByName(real.entries.withColumn("is_linked", F.lit(False)))
-    return FileSet.measure(lake.root, checkpoint(last_wins(both, ["name"], ["is_linked"])))
+    promoted = lake.promoted(folder).read().where((F.col("place") == IN_LOAD_SET) & matches_glob("name", pattern))
+    both = promoted.select(*LOAD_COLUMNS).unionByName(real.entries.join(promoted, "name", "left_anti"))
+    return FileSet.measure(lake.root, checkpoint(both))
+
+
+def as_promoted(lake: Lake, contents: FileSet) -> FileSet:
+    """The data files of a `list_batches` result as they would stand in load sets: `TABLE`, `LOAD_COLUMNS`, `place`."""
+    parts = lake.dated(distinct_parts(contents)).with_columns(name=F.expr(_PROMOTED_NAME), place=F.lit(IN_LOAD_SET))
+    parts = parts.select("*", STAMP, f"{_LOAD_OF_BATCH} AS load")
+    return parts.select(*TABLE, *LOAD_COLUMNS, "place").transform(checkpoint)
 
 
 def promote_batch(
     lake: Lake, namespace: str, table: str, run_date: str | None = None, batch_id: str = LATEST
 ) -> DataFrame:
-    """Add one batch to its table's load set, keeping what is there. Returns the files as `promote_latest` does."""
+    """Add one batch to its table's load set, even if its files had aged out. Returns them as `promote_latest` does."""
     contents = list_batches(lake, namespace, table, since=run_date)
     batch = resolve_batch(summarize_batches(contents), namespace, table, run_date, batch_id)
     if not batch.has_parts:
         raise FileNotFoundError(f"{batch.batch_path} has no parts folder")
-    chosen = contents.where(F.col("batch_path") == batch.batch_path)
-    link_batches(chosen)
-    return _promoted_files(chosen)
+    return _described(promote(lake, contents.where(F.col("batch_path") == batch.batch_path), again=True))
 
 
-def promote_latest(lake: Lake) -> DataFrame:
-    """Promote the latest batch of every table and run date.
+def promote_latest(lake: Lake, contents: FileSet) -> DataFrame:
+    """Promote the latest batch of every table and run date in a `list_batches` result.
 
-    Returns each file's `promoted_name`, `source_path` and the `md5` of its content. Only using that
+    Returns the `promoted_name`, `source_path` and content `md5` of each file that this added. Only using that
     result reads any data.
     """
-    contents = list_batches(lake)
-    latest = checkpoint(last_wins(summarize_batches(contents), [*TABLE, "run_date"], ["batch_id"]))
-    report_missing_parts(latest)
-    chosen = contents.transform(lambda entries: entries.join(latest.where("has_parts"), "batch_path", "left_semi"))
-    link_batches(chosen)
-    return _promoted_files(chosen)
+    latest = last_wins(summarize_batches(contents), [*TABLE, "run_date"], ["batch_id"])
+    chosen = contents.transform(lambda entries: entries.join(latest, "batch_path", "left_semi"))
+    return _described(promote(lake, chosen))
+
 
+def promote(lake: Lake, contents: FileSet, again: bool = False) -> FileSet:
+    """Add the files of a `list_batches` result to their load sets, and return those that were new.
 
-def link_batches(contents: FileSet) -> DataFrame:
-    """Promote all batches of a `list_batches` result, and return the `path` of each link."""
-    link = F.format_string(f"{LOAD_ZONE}/{table_folder('%s', '%s')}/%s", *TABLE, F.expr(_LINK_NAME))
-    links = contents.where("path = batch_path").with_columns(path=link).select("path", "batch_path")
-    links.for_each(lambda root, batch: root.write_bytes(batch["path"], batch["batch_path"].encode()))
-    return links.entries.select("path")
+    A file that was promoted before is not new, unless it has left the load set and `again` is set.
+    """
+    offered = as_promoted(lake, contents)
 
+    def add(table: tuple[str, str]) -> DataFrame:
+        promoted, new = lake.promoted(table_folder(*table)), offered.entries.where(of_table(*table))
+        if not promoted.exists():
+            promoted.replace(new.drop(*TABLE))
+            return new
+        known = promoted.read()
+        new = new.join(known.where(F.col("place") == IN_LOAD_SET) if again else known, "name", "left_anti")
+        if not new.isEmpty():
+            promoted.replace(known.join(new, "name", "left_anti").unionByName(new.drop(*TABLE)).hint("rebalance"))
+        return new
 
-def reset_load_sets(lake: Lake, folders: list[str], contents: FileSet) -> None:
-    """Make the batches of `contents` the whole load set of the table `folders`."""
-    links = link_batches(contents)
+    added = run_concurrently(lake.spark, add, offered.entries.select(*TABLE).distinct().collect())
+    return offered.transform(lambda entries: union_by_name(added or [entries]))
+
+
+def reset_load_sets(lake: Lake, tables: list[tuple[str, str]], files: FileSet) -> None:
+    """Make an `as_promoted` result the whole load set of these tables."""
+
+    def reset(table: tuple[str, str]) -> None:
+        lake.promoted(table_folder(*table)).replace(files.entries.where(of_table(*table)).drop(*TABLE))
+
+    run_concurrently(lake.spark, reset, tables)
+    folders = [f"{LOAD_ZONE}/{table_folder(*table)}/" for table in tables]
     parent = F.expr("left(path, length(path) - length(name))")
-    members = lake.list(LOAD_ZONE, depth=3).files("*").where(parent.isin([f"{LOAD_ZONE}/{name}/" for name in folders]))
-    lake.retire(members.transform(lambda entries: entries.join(links, "path", "left_anti")))
+    lake.retire(lake.list(LOAD_ZONE, depth=3).files("*").where(parent.isin(folders)))
+
+
+def report_missing_parts(batches: DataFrame) -> Findings | None:
+    """Warn about the summarized batches that have no parts folder and so give no files, and return them all."""
+    partless = batches.where("NOT has_parts").select("batch_path")
+    if partless.isEmpty():
+        return None
+    findings = Findings.store("batches without a parts folder", partless)
+    logger.warning("%s", findings)
+    return findings
 
 
-def report_missing_parts(batches: DataFrame) -> None:
-    """Warn about the summarized batches that have no parts folder and so give no files."""
-    paths = [row.batch_path for row in batches.where("NOT has_parts").orderBy("batch_path").take(_BATCHES_NAMED + 1)]
-    if paths:
-        logger.warning("no parts folder in %s%s", paths[:_BATCHES_NAMED], " and more" if paths[_BATCHES_NAMED:] else "")
+def of_table(namespace: str, table: str) -> Column:
+    return (F.col("namespace") == namespace) & (F.col("table_name") == table)
 
 
-def _promoted_files(contents: FileSet) -> DataFrame:
-    parts = distinct_parts(contents).select("path", "size", *TABLE, f"{_PROMOTED_NAME} AS promoted_name")
-    return profile_files(parts, unpack=True).selectExpr(*TABLE, "promoted_name", "path AS source_path", "md5")
+def _described(files: FileSet) -> DataFrame:
+    profiled = profile_files(files.select("path", "size", *TABLE, "name"), unpack=True)
+    return profiled.selectExpr(*TABLE, "name AS promoted_name", "path AS source_path", "md5")

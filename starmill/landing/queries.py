@@ -15,11 +15,11 @@ from starmill.landing.catalog import (
     list_batches,
     summarize_batches,
 )
-from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, LOAD_ZONE, PARTS, WorkingCopy, unpack_lake
+from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, LOAD_ZONE, WorkingCopy, unpack_lake
 from starmill.landing.land import BatchLabel, dropped_files, for_table, land_files
 from starmill.landing.profile import profile_files
-from starmill.landing.promote import promote_latest
-from starmill.landing.repair import read_records, repair_files
+from starmill.landing.promote import promote_latest, report_missing_parts
+from starmill.landing.repair import repaired_files
 from starmill.landing.retention import age_out_promoted, clean_landing, plan_retention
 from starmill.landing.validate import validate_batches, verify_manifests
 from starmill.sources.extracts import read_extract
@@ -71,7 +71,10 @@ def manifest_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the latest batch of each table and run date, and return the files that this adds."""
-    return promote_latest(unpack_lake(spark, data_dir, LANDING_ZONE, LOAD_ZONE))
+    lake = unpack_lake(spark, data_dir, LANDING_ZONE)
+    contents = list_batches(lake)
+    report_missing_parts(summarize_batches(contents))
+    return promote_latest(lake, contents)
 
 
 def landing_retention_plan(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -96,13 +99,6 @@ def promoted_file_retention(spark: SparkSession, data_dir: str, now: datetime =
 def download_repair(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Strip surplus commas from the till reports, land the clean copies, and return the landed records."""
     lake = unpack_lake(spark, data_dir, TILL_REPORTS)
-    originals = lake.files(TILL_REPORTS)
-    label, table = BatchLabel.new(now, source="download"), ("shop", "till_reports")
-    land_files(lake, for_table(repair_files(originals, TILL_REPORT_FORMAT), *table), label)
-
-    landed = read_records(lake.files(f"{label.folder(*table)}/{PARTS}"), TILL_REPORT_FORMAT)
-    cut = read_records(originals, TILL_REPORT_FORMAT).where("needs_repair")
-    marked = landed.join(cut.selectExpr("name", "record_no", "true AS was_cut"), ["name", "record_no"], "left")
-    return marked.selectExpr(
-        f"'{TILL_REPORTS}/' || name AS file_path", "record_no", "fields", "was_cut IS NOT NULL AS repaired"
-    )
+    with repaired_files(lake.files(TILL_REPORTS), TILL_REPORT_FORMAT) as (copies, records):
+        land_files(lake, for_table(copies, "shop", "till_reports"), BatchLabel.new(now, source="download"))
+    return records.selectExpr(f"'{TILL_REPORTS}/' || name AS file_path", "record_no", "fields", "repaired")

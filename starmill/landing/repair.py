@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import codecs
 import re
+import shutil
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.runtime import scratch_folder
+from starmill.runtime import checkpoint, scratch_folder
 from starmill.sources.csv_blocks import CsvFormat, open_csv
 from starmill.sources.csv_scan import SOURCE, scan_ragged
 from starmill.sources.errors import surfacing_bad_files
@@ -41,25 +43,40 @@ def read_records(files: FileSet, fmt: CsvFormat) -> DataFrame:
     return data.union(head.selectExpr("name", "record_no", "fields", "size(fields)", "false", "0L"))
 
 
-def repair_files(files: FileSet, fmt: CsvFormat, target_encoding: str = "utf-8") -> FileSet:
-    """Write a repaired copy of each of one folder's files to scratch space, and return the copies.
+class Repair(NamedTuple):
+    """The repaired `copies`, and the `records` written to them: `name`, `record_no`, `fields` and `repaired`."""
 
-    Records are not shuffled: the task that reads a range of a file also writes it as a segment, and the
-    segments are then joined end to end. Skipped lines are not copied; the originals stay as they are.
+    copies: FileSet
+    records: DataFrame
+
+
+@contextmanager
+def repaired_files(files: FileSet, fmt: CsvFormat, target_encoding: str = "utf-8") -> Iterator[Repair]:
+    """A repaired copy of each of one folder's files, in scratch space that lasts for the `with` block.
+
+    The originals are parsed once and stay as they are. Records are not shuffled: the task that reads a range of a
+    file also encodes it as a segment, and the segments' bytes are then joined. Skipped lines are not copied.
     """
     spark = files.entries.sparkSession
     scratch = scratch_folder(spark, "repair")
     segments, copies = scratch / "segments", scratch / "copies"
-    lines = read_records(files, fmt).select(
-        F.format_string("%s/%020d", "name", "segment").alias("segment"),
-        csv_line(F.expr("if(needs_repair, slice(fields, 1, width), fields)"), fmt).alias("line"),
+    records = read_records(files, fmt).selectExpr(
+        "name",
+        "record_no",
+        "if(needs_repair, slice(fields, 1, width), fields) AS fields",
+        "needs_repair AS repaired",
+        "format_string('%s/%020d', name, segment) AS segment",
     )
-    with surfacing_bad_files():
-        lines.mapInArrow(partial(_write_segments, segments), "done boolean").collect()
-    join = partial(_join_segments, segments, copies, target_encoding)
-    files.select("name", "size").for_each(lambda _, file: join(file["name"]))
-    scratch.remove("segments")
-    return list_tree(spark, copies, depth=1)
+    lines = records.withColumn("line", csv_line(F.col("fields"), fmt))
+    try:
+        with surfacing_bad_files():
+            write = partial(_write_segments, segments, target_encoding)
+            records = checkpoint(lines.mapInArrow(write, records.drop("segment").schema))
+        join = partial(_join_segments, segments, copies)
+        files.select("name", "size").for_each(lambda _, file: join(file["name"]))
+        yield Repair(list_tree(spark, copies, depth=1), records)
+    finally:
+        scratch.remove()
 
 
 def csv_line(fields: Column, fmt: CsvFormat) -> Column:
@@ -85,27 +102,29 @@ def _head_records(fmt: CsvFormat, root: Folder, file: dict) -> list[dict]:
         return [{"record_no": number, "fields": fields} for number, fields in enumerate(csv.head, 1)]
 
 
-def _write_segments(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def runs() -> Iterator[tuple[str, pa.Buffer]]:
+def _write_segments(folder: Folder, encoding: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each record's `line` to its `segment`, and pass on its other columns."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = [0, *pc.run_end_encode(batch["segment"]).run_ends.to_pylist()]
-            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.string())), "")
-            for (first, _), text in zip(pairwise(bounds), texts):
-                yield batch["segment"][first].as_py(), text.as_buffer()
+            yield from (batch[first:end] for first, end in pairwise(bounds))
 
-    for segment, texts in groupby(runs(), itemgetter(0)):
+    for segment, parts in groupby(runs(), lambda run: run["segment"][0].as_py()):
+        encoder = codecs.getincrementalencoder(encoding)()
+        # An encoder gives a byte-order mark before anything else, which only a file's first segment may have.
+        if int(segment.rpartition("/")[2]):
+            encoder.encode("")
         with folder.create(segment) as stream:
-            for _, text in texts:
-                stream.write(text)
-    return iter(())
+            for part in parts:
+                text = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part["line"].cast(pa.string())), "")
+                stream.write(encoder.encode(text[0].as_py()))
+                yield part.drop_columns(["segment", "line"])
+            stream.write(encoder.encode("", final=True))
 
 
-def _join_segments(segments: Folder, copies: Folder, encoding: str, name: str) -> None:
-    def chunks() -> Iterator[bytes]:
+def _join_segments(segments: Folder, copies: Folder, name: str) -> None:
+    with copies.create(name.removesuffix(GZIP_SUFFIX)) as copy:
         for segment in sorted(child.base_name for child in segments.children(name) if child.base_name.isdigit()):
             with segments.open(f"{name}/{segment}") as stream:
-                yield from iter(partial(stream.read, CHUNK_BYTES), b"")
-
-    with copies.create(name.removesuffix(GZIP_SUFFIX)) as copy:
-        for chunk in codecs.iterencode(codecs.iterdecode(chunks(), "utf-8"), encoding):
-            copy.write(chunk)
+                shutil.copyfileobj(stream, copy, CHUNK_BYTES)

@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,19 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import compact_date, wall_time
 from starmill.landing.catalog import TABLE, TIME_ORDER, list_batches, summarize_batches
-from starmill.landing.lake import ARCHIVE_ZONE, LOAD_ZONE, Lake
+from starmill.landing.lake import IN_LOAD_SET, LOAD_ZONE, PROMOTED_ZONE, Lake
 from starmill.landing.profile import copy_file, measure_file
-from starmill.landing.promote import LINK_PATTERN
+from starmill.operators.columns import union_by_name
+from starmill.operators.merge import last_wins
 from starmill.operators.ordering import top_k
-from starmill.runtime import checkpoint
+from starmill.runtime import checkpoint, run_concurrently
+from starmill.sources.listing import FileSet
 from starmill.storage import CHUNK_BYTES, GZIP_SUFFIX, Folder
 
+RETENTION_DAYS = 60
+
+# Where a load set keeps the files whose batches have expired.
+_KEPT = "kept"
 # A gzip header (RFC 1952) without a time and with a comment. After a stop, the comment tells a file
 # that this job finished from one that a sender delivered beside its plain twin.
 _GZIP_HEADER = b"\x1f\x8b\x08\x10\x00\x00\x00\x00\x00\xff" + b"compressed by landing retention\x00"
@@ -58,51 +65,100 @@ def plan_retention(batches: DataFrame, now: datetime, policy: RetentionPolicy =
 
 
 def clean_landing(
-    lake: Lake, now: datetime, policy: RetentionPolicy = RetentionPolicy(), dry_run: bool = False
+    lake: Lake,
+    now: datetime,
+    policy: RetentionPolicy = RetentionPolicy(),
+    dry_run: bool = False,
+    contents: FileSet | None = None,
 ) -> DataFrame:
     """Carry out the retention plan and return it. Running again finishes what a stopped run left.
 
     A plain file is retired only once its gzip file is complete. One that was delivered with a gzip twin stays.
+    No load set loses or changes a file: it is pointed to the gzip file, or given a copy, before anything is retired.
+    `contents` is the `list_batches` of the whole zone, if the caller has it.
     """
-    contents = list_batches(lake)
+    contents = contents or list_batches(lake)
     plan = checkpoint(plan_retention(summarize_batches(contents), now, policy))
     if dry_run:
         return plan
     planned = contents.transform(lambda entries: entries.join(plan.select("batch_path", "action"), "batch_path"))
-    identity = ("path", "is_dir", "modified_at")
-    plain = planned.where("action = 'compress' AND is_data AND endswith(name, '.csv')").select(*identity, "size")
-    compressed = checkpoint(plain.map(_compress, "replaced boolean").where("replaced").select(*identity))
-    lake.retire(planned.where("action = 'delete'").select(*identity).transform(compressed.unionByName))
+    identity = ("path", "is_dir", "modified_at", "size", "action")
+    plain = planned.where("action = 'compress' AND is_data AND endswith(name, '.csv')").select(*identity)
+    compressed = plain.map(_compress, "replaced boolean").where("replaced").select(*identity)
+    expired = planned.where("action = 'delete'").select(*identity)
+    leaving = expired.transform(lambda entries: checkpoint(entries.union(compressed)))
+    run_concurrently(lake.spark, partial(_follow_files, lake, leaving.entries), lake.promoted_folders())
+    lake.retire(leaving)
     return plan
 
 
+def _follow_files(lake: Lake, leaving: DataFrame, folder: str) -> None:
+    """Give each file of a load set whose landed bytes are `leaving` the path at which it stays."""
+    table = lake.promoted(folder)
+    files = table.read().where(F.col("place") == IN_LOAD_SET).join(leaving.select("path", "action"), "path")
+    packing = F.when(F.endswith("path", F.lit(GZIP_SUFFIX)), GZIP_SUFFIX).otherwise("")
+    kept = F.concat(F.lit(f"{PROMOTED_ZONE}/{folder}/{_KEPT}/"), "name", packing)
+    new_path = F.when(F.col("action") == "delete", kept).otherwise(F.concat("path", F.lit(GZIP_SUFFIX)))
+    moving = FileSet.measure(lake.root, files.select("path", "size", "action", new_path.alias("new_path")))
+    if moving.count:
+        expiring = moving.where("action = 'delete'")
+        expiring.for_each(lambda root, file: copy_file(root, file["path"], root, file["new_path"]))
+        moved = table.read().join(moving.entries.select("path", "new_path"), "path", "left")
+        table.replace(moved.withColumn("path", F.coalesce("new_path", "path")).drop("new_path"))
+
+
 def age_out_promoted(
     lake: Lake,
     now: datetime,
-    retention_days: int = 60,
+    retention_days: int = RETENTION_DAYS,
     mode: Literal["archive", "delete"] = "archive",
     dry_run: bool = False,
 ) -> DataFrame:
-    """Take the CSV files and links last modified over `retention_days` ago out of the load sets.
+    """Take the CSV files last modified over `retention_days` ago out of the load sets.
 
-    Returns every file looked at: `file_path`, `action` (`keep` or the mode), `final_path` and `size`.
+    Returns every file looked at: `file_path`, `action` (`keep` or the mode), `final_path` and its `size` as landed
+    or found. A file promoted from a batch counts as lying in its table's `db_ingestion` folder, and is archived as
+    plain CSV; its batch stays.
     """
     if mode not in ("archive", "delete"):
         raise ValueError(f"the mode is 'archive' or 'delete', not {mode!r}")
-    expired = F.col("modified_at") < wall_time(now - timedelta(days=retention_days))
-    archived = f"'{ARCHIVE_ZONE}' || substring(path, {len(LOAD_ZONE) + 1})"
-    files = (
-        lake.list(LOAD_ZONE)
-        .files("*.csv", LINK_PATTERN)
-        .where(f"path != '{LOAD_ZONE}/' || name")
-        .with_columns(action=F.when(expired, mode).otherwise("keep"))
-        .select("*", f"CASE action WHEN 'keep' THEN path WHEN 'archive' THEN {archived} END AS final_path")
-    )
+    expired = F.col("dated_at") < wall_time(now - timedelta(days=retention_days))
+    real = lake.dated(lake.list(LOAD_ZONE).files("*.csv").where(f"path != '{LOAD_ZONE}/' || name"))
+    members = [real.entries.selectExpr("path", "size", "dated_at", "path AS file_path", "false AS promoted")]
+    folders = lake.promoted_folders()
+    for folder in folders:
+        file_path = F.concat(F.lit(f"{LOAD_ZONE}/{folder}/"), "name").alias("file_path")
+        current = lake.promoted(folder).read().where(F.col("place") == IN_LOAD_SET)
+        members.append(current.select("path", "size", "dated_at", file_path, F.lit(True).alias("promoted")))
+    files = last_wins(union_by_name(members), ["file_path"], ["promoted"])
+    below = F.substr("file_path", F.lit(len(LOAD_ZONE) + 2))
+    files = checkpoint(files.withColumns({"action": F.when(expired, mode).otherwise("keep"), "below": below}))
     if not dry_run:
-        to_archive = files.where("action = 'archive'").select("path", "size", "final_path")
-        to_archive.for_each(lambda root, file: copy_file(root, file["path"], root, file["final_path"]))
-        lake.retire(files.where("action != 'keep'"))
-    return files.entries.selectExpr("path AS file_path", "action", "final_path", "size")
+        to_archive = FileSet.measure(lake.root, files.where("action = 'archive'").select("path", "size", "below"))
+        to_archive.for_each(partial(_archive_file, lake.archive))
+        # A real file goes with its promoted namesake, which it would otherwise succeed.
+        gone = files.where("action != 'keep'").selectExpr("file_path AS path")
+        lake.retire(real.transform(lambda entries: entries.join(gone, "path", "left_semi")))
+        run_concurrently(lake.spark, partial(_release_files, lake, expired, mode), folders)
+    archived = F.when(F.col("action") == "archive", F.concat(F.lit(lake.address(lake.archive)), "below"))
+    final_path = archived.when(F.col("action") == "keep", F.col("file_path"))
+    return files.select("file_path", "action", final_path.alias("final_path"), "size")
+
+
+def _release_files(lake: Lake, expired: Column, place: str, folder: str) -> None:
+    """Note where a load set's expired files went, and retire the copies that were kept for them."""
+    table = lake.promoted(folder)
+    before, leaves = table.read(), expired & (F.col("place") == IN_LOAD_SET)
+    if before.where(leaves).isEmpty():
+        return
+    table.replace(before.withColumn("place", F.when(leaves, place).otherwise(F.col("place"))))
+    if lake.root.exists(kept := f"{PROMOTED_ZONE}/{folder}/{_KEPT}"):
+        needed = table.read().where(F.col("place") == IN_LOAD_SET)
+        lake.retire(lake.list(kept).transform(lambda entries: entries.join(needed, "path", "left_anti")))
+
+
+def _archive_file(archive: Folder, root: Folder, file: dict) -> None:
+    copy_file(root, file["path"], archive, file["below"], unpack=True)
 
 
 def _compress(root: Folder, file: dict) -> Iterator[dict]:

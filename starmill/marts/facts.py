@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.joins import join_aggregate, join_unique, within_span
+from starmill.operators.joins import join_aggregate, within_span
 from starmill.operators.merge import last_wins
-from starmill.operators.skew import hot_values
 from starmill.tables.merges import merge_increment
 from starmill.tables.table import Table
 
@@ -24,8 +23,8 @@ MEASURES = ("unitprice", "orderqty", "revenue")
 HEADER_COLUMNS = ("salesorderid", "customerid", "creditcardid", "shiptoaddressid", "status", "orderdate")
 LINE_COLUMNS = (*LINE_KEY, "productid", "unitprice", "orderqty")
 
-# Order ids grow with time, so new and revised lines mostly fall into the last few parts.
-ORDERS_PER_PART = 10_000_000
+# A stored fact starts with this many ranges of order ids. Ids grow with time, so new lines fall into the last few.
+ORDER_RANGES = 8
 
 
 class Relationship(NamedTuple):
@@ -47,34 +46,30 @@ RELATIONSHIPS = (
 )
 
 
-def sales_fact(lines: DataFrame, headers: DataFrame, extra_line_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per line whose order has a header.
+def sales_fact(lines: DataFrame, headers: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per line whose order has a header, with any `extra` expressions over the line and `HEADER_COLUMNS`.
 
     Keys are hashed rather than looked up, and only after the join, so the shuffle carries narrow ids.
     """
-    hot_orders = hot_values(lines, "salesorderid")
-    lines, headers = lines.select(*LINE_COLUMNS, *extra_line_columns), headers.select(*HEADER_COLUMNS)
-    return join_unique(lines, headers, ["salesorderid"], hot=hot_orders).select(
+    return lines.join(headers.select(*HEADER_COLUMNS), "salesorderid").select(
         surrogate_key(*LINE_KEY).alias("sales_key"),
         *(surrogate_key(F.expr(link.natural_key)).alias(link.fact_key) for link in RELATIONSHIPS),
         *LINE_KEY,
         "unitprice",
         "orderqty",
         F.expr(f"{REVENUE} AS revenue"),
-        *extra_line_columns,
+        *extra,
     )
 
 
-def refresh_sales_fact(
-    table: Table, lines: DataFrame, headers: DataFrame, orders_per_part: int = ORDERS_PER_PART
-) -> None:
+def refresh_sales_fact(table: Table, lines: DataFrame, headers: DataFrame, parts: int = ORDER_RANGES) -> None:
     """Bring a stored fact of each line's latest version up to date, from the lines modified since the last run."""
 
     def as_fact(changed: DataFrame) -> DataFrame:
         return sales_fact(changed, within_span(headers, changed, "salesorderid"), ["modifieddate"])
 
     changes = lines.select(*LINE_COLUMNS, "modifieddate")
-    merge_increment(table, changes, LINE_KEY, "modifieddate", as_fact, partition=f"salesorderid div {orders_per_part}")
+    merge_increment(table, changes, LINE_KEY, "modifieddate", as_fact, parts)
 
 
 def order_fact(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ from starmill.functions.text import case_label
 from starmill.marts.dimensions import DAY_ATTRIBUTES, NO_STATUS, ORDER_STATUSES
 from starmill.marts.facts import LINE_KEY, MEASURES, RELATIONSHIPS, REVENUE
 from starmill.operators.columns import require_columns
-from starmill.operators.joins import Lookup, join_aggregate, join_lookups, join_unique, within_span
-from starmill.operators.skew import find_hot_keys
+from starmill.operators.joins import Lookup, join_aggregate, join_lookups, within_span
 from starmill.sources.extracts import Sources
 
 
@@ -76,18 +75,16 @@ def orders(star: Sources, attributes: Sequence[str] = (), year: int | None = Non
     narrow = headers.selectExpr(
         "salesorderid", "date(orderdate) AS date_day", "status AS order_status", "buyer_id", "paid_with", "shipped_to"
     )
-    lookups = _lookups(star, attributes, narrow)
-    return join_lookups(narrow, lookups, find_hot_keys(headers, *(lookup.foreign_key for lookup in lookups)))
+    return join_lookups(narrow, _lookups(star, attributes, narrow))
 
 
 def sales(star: Sources, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """One row per sale: its ids, `sold_productid` and measures, its order's columns and any of the `ATTRIBUTES`."""
     lines = _lines(star, year).withColumnRenamed("productid", "sold_productid")
     lookups = _lookups(star, attributes, lines)
-    hot = find_hot_keys(lines, "salesorderid", *(lookup.foreign_key for lookup in lookups))
     lines = lines.selectExpr(*LINE_KEY, "sold_productid", "unitprice", "orderqty", f"{REVENUE} AS revenue")
-    sold = join_unique(lines, orders(star, attributes, year), ["salesorderid"], hot=hot["salesorderid"])
-    return _with_derived(join_lookups(sold, lookups, hot), attributes)
+    sold = lines.join(orders(star, attributes, year), "salesorderid")
+    return _with_derived(join_lookups(sold, lookups), attributes)
 
 
 def order_sales(star: Sources, attributes: Sequence[str] = (), year: int | None = None) -> DataFrame:
@@ -108,11 +105,10 @@ def widen_fact(star: Sources) -> DataFrame:
     """The same table from the stored fact and dimensions. All lines of an order share its five keys."""
     fact = star["fct_sales"]
     product, *of_orders = (Lookup(star[link.dimension], link.fact_key, link.key) for link in RELATIONSHIPS)
-    hot = find_hot_keys(fact, "salesorderid", *(link.fact_key for link in RELATIONSHIPS))
     order_keys = fact.select("salesorderid", *(lookup.foreign_key for lookup in of_orders)).distinct()
-    lines = join_lookups(fact.select(*LINE_KEY, *MEASURES, product.foreign_key), [product], hot)
-    described_orders = join_lookups(order_keys, of_orders, hot)
-    return _as_wide_table(join_unique(lines, described_orders, ["salesorderid"], hot=hot["salesorderid"]))
+    lines = join_lookups(fact.select(*LINE_KEY, *MEASURES, product.foreign_key), [product])
+    described_orders = join_lookups(order_keys, of_orders)
+    return _as_wide_table(lines.join(described_orders, "salesorderid"))
 
 
 def _lines(star: Sources, year: int | None) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.marts import dimensions
 from starmill.marts.facts import LINE_KEY, RELATIONSHIPS, sales_fact
 from starmill.marts.sales import wide_sales
 from starmill.quality.checks import ColumnTests
+from starmill.runtime import run_concurrently, written
 from starmill.sources.extracts import Extracts, Sources
+from starmill.storage import Folder
 
 MARTS_SCHEMA = "marts"
 
@@ -81,3 +84,15 @@ class Star(Sources):
 
     def __len__(self) -> int:
         return len(self._sources) + len(MODELS)
+
+
+def publish_star(star: Star, folder: Folder, dimension_names: Sequence[str]) -> dict[str, DataFrame]:
+    """Write the fact and some dimensions as plain Parquet for analysts. The fact is laid out by its `order_year`."""
+    fact = sales_fact(star["salesorderdetail"], star["salesorderheader"], [F.year("orderdate").alias("order_year")])
+    layouts = {"fct_sales": (fact, ["order_year"]), **{name: (star[name], None) for name in dimension_names}}
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        rows, partition_by = layouts[name]
+        return name, written(rows, folder / name, partition_by)
+
+    return dict(run_concurrently(fact.sparkSession, write, layouts))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import join_summary
-from starmill.operators.skew import hot_values
 from starmill.runtime import scratch_folder, written
 
 # With Spark's default batch size, a task contracts a million links at a time.
@@ -43,7 +42,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    attached = join_summary(links, least, ["root"], "left", hot_values(links, "root"))
+    attached = join_summary(links, least, ["root"], "left")
     return attached.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 

@@ -1,19 +1,20 @@
 """Joins of a large table to tables that have one row per key.
 
-Nothing here forces a broadcast: Spark chooses one once it has measured a side as small. Otherwise both
-sides are shuffled, with the rows of hot keys salted.
+They are plain joins, the same at every size, so filters and projections reach the scans. Spark broadcasts a side
+once it has measured it as small. Otherwise both are shuffled, and adaptive execution splits the hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.names import quoted
-from starmill.operators.skew import SALT, HotValues, Key, find_hot_keys, is_large, salted
+
+_ROUTE = "_route"
 
 
 class Lookup(NamedTuple):
@@ -24,45 +25,26 @@ class Lookup(NamedTuple):
     key: str
 
 
-def join_unique(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues = ()
-) -> DataFrame:
-    """An inner, left, semi or anti join to a `table` with one row per key. `hot` comes from `find_hot_keys`."""
-    if not hot:
-        return rows.join(table, list(keys), how)
-    rows, table = salted(rows, table, keys, hot)
-    return rows.join(table, [*keys, SALT], how).drop(SALT)
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues = ()
-) -> DataFrame:
-    """`join_unique` to an aggregate by the same, equally typed `keys`, safe even if the hot keys are not known.
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to an aggregate by the same, equally typed `keys`, in such a way that a hot key can be split.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
     an aggregate is already partitioned by its keys. Also joining on a hash of the keys gives the
     small side that shuffle.
     """
-    if hot:
-        return join_unique(rows, summary, keys, how, hot)
     route = F.xxhash64(*map(quoted, keys))
-    return rows.withColumn(SALT, route).join(summary.withColumn(SALT, route), [*keys, SALT], how).drop(SALT)
+    return rows.withColumn(_ROUTE, route).join(summary.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
-def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], hot: Mapping[Key, HotValues] | None = None) -> DataFrame:
+def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Add the columns of each lookup but its key. A miss gives nulls, and no row is lost.
 
     A lookup may use a column that an earlier one brought, so this serves chains as well as stars.
-    Unless `hot` is given, `rows` is sampled for hot keys.
     """
     names = rows.columns
-    if hot is None:
-        hot = find_hot_keys(rows, *(lookup.foreign_key for lookup in lookups if lookup.foreign_key in names))
     for table, foreign_key, key in lookups:
         names = [*names, *(name for name in table.columns if name != key)]
-        rows = join_unique(
-            rows, table.withColumnRenamed(key, foreign_key), [foreign_key], "left", hot.get(foreign_key, ())
-        )
+        rows = rows.join(table.withColumnRenamed(key, foreign_key), foreign_key, "left")
     return rows.selectExpr(*map(quoted, names)) if lookups else rows
 
 
@@ -78,7 +60,5 @@ def within_span(table: DataFrame, partner: DataFrame, key: str) -> DataFrame:
 
     The bounds reach the scan. Where ids grow with time, most row groups of a large table are never read.
     """
-    if not is_large(table):
-        return table
     low, high = partner.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(F.lit(low), F.lit(high)))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starmill.functions.names import quoted
 from starmill.operators.columns import align_columns, require_columns
 from starmill.operators.joins import join_summary
-from starmill.operators.skew import hot_values
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -62,7 +61,7 @@ def superseded(records: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         F.max(F.struct(place.alias("place"), values.alias("values"))).alias("_winner")
     )
     return (
-        join_summary(keyed, winners, keys, hot=hot_values(keyed, *keys))
+        join_summary(keyed, winners, keys)
         .where(place < F.col("_winner.place"))
         .select(*map(quoted, records.columns), (values != F.col("_winner.values")).alias("differs"))
     )
@@ -73,26 +72,40 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others.select(*map(quoted, keys)), list(keys), "left_anti").select(*map(quoted, rows.columns))
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert new keys, overwrite matching ones and keep the rest. `updates` has one row per non-null key."""
+def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], action: str | None = None) -> DataFrame:
+    """Insert new keys, overwrite matching ones and keep the rest. `updates` has one row per non-null key.
+
+    With `action`, a column of that name says `inserted` or `updated` in those rows.
+    """
     require_keys(updates, keys)
-    return without_keys(stored, updates, keys).unionByName(updates)
+    kept = without_keys(stored, updates, keys)
+    if action:
+        known = stored.select(*map(quoted, keys), F.lit("updated").alias(action))
+        updates = updates.drop(action).join(known, list(keys), "left").fillna({action: "inserted"})
+    return kept.unionByName(updates, allowMissingColumns=bool(action))
 
 
 def replace_by_keys(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the stored rows whose `keys` occur in the load, null matching null, and add the whole load."""
     require_keys(load, keys)
-    replaced = load.select(*map(quoted, keys)).distinct()
-    same_key = " AND ".join(f"stored.{quoted(key)} <=> replaced.{quoted(key)}" for key in keys)
-    return stored.alias("stored").join(replaced.alias("replaced"), F.expr(same_key), "left_anti").unionByName(load)
+    return _matching(stored, load.select(*map(quoted, keys)).distinct(), keys, "left_anti").unionByName(load)
+
+
+def replace_unless_older(stored: DataFrame, load: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`replace_by_keys`, but for the keys whose stored rows come later in `order`. Null is the earliest.
+
+    On each side, all rows of a key agree in `order`.
+    """
+    brought = load.select(*map(quoted, keys), packed(order).alias("_brought")).distinct()
+    stands = packed(order) > F.col("_brought")
+    standing = _matching(stored, brought, keys, "left_semi", stands).select(*map(quoted, keys)).distinct()
+    winning = _matching(load, standing, keys, "left_anti")
+    return _matching(stored, brought, keys, "left_anti", ~stands).unionByName(winning)
 
 
-def upsert_actions(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an upsert does to each key, as `action`: `kept`, `inserted` or `updated`."""
-    names = [quoted(key) for key in keys]
-    sides = stored.selectExpr(*names, "true AS _stored").union(updates.selectExpr(*names, "false"))
-    action = "CASE WHEN every(_stored) THEN 'kept' WHEN any(_stored) THEN 'updated' ELSE 'inserted' END AS action"
-    return sides.groupBy(*names).agg(F.expr(action))
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, *also: Column) -> DataFrame:
+    same_key = [F.expr(f"_own.{quoted(key)} <=> _other.{quoted(key)}") for key in keys]
+    return rows.alias("_own").join(others.alias("_other"), [*same_key, *also], how)
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

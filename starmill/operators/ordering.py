@@ -15,8 +15,6 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, below the partition's index.
 _ROW_BITS = 33
-# The greatest k for which Spark, by default, cuts each task's rows to k per group before the shuffle.
-_PRUNED_RANKS = 1000
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -44,8 +42,10 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Order, name: str)
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
-    """The first `k` rows of each group in `order`, ties cut, with their rank as `name`."""
-    if k > _PRUNED_RANKS:
-        return rank_within(rows, group, order, name).where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
+    """The first `k` rows of each group in `order`, ties cut, with their rank as `name`.
+
+    Spark cuts each task's rows to `k` per group before the shuffle, for any `k` up to its setting
+    `spark.sql.optimizer.windowGroupLimitThreshold`. To rank much of a large group, use `rank_within`.
+    """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= k)

@@ -45,9 +45,10 @@ def revenue_from_drops(
     def load(name: str) -> tuple[str, DataFrame]:
         for seconds, folder in enumerate(drops[name]):
             # Batch ids sort by their second, so each drop gets its own.
-            admit_drop(lake, NAMESPACE, name, BatchLabel.new(started + timedelta(seconds=seconds)), folder=folder)
-        raw = ingest_table(lake, warehouse, TableSpec(name, table_folder(NAMESPACE, name), ORDER_FEED_KEYS[name]))
-        schema, columns = SEEDS[name]
+            admit_drop(lake, NAMESPACE, name, BatchLabel.new(started + timedelta(seconds=seconds)), source=folder)
+        schema, columns, regular = SEEDS[name]
+        spec = TableSpec(name, table_folder(NAMESPACE, name), ORDER_FEED_KEYS[name], regular=regular)
+        raw = ingest_table(lake, warehouse, spec)
         return name, warehouse.store(schema, name, apply_types(raw.read(), parse_schema(columns)))
 
     typed = dict(run_concurrently(lake.spark, load, ORDER_FEED_KEYS))

@@ -13,25 +13,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.findings import Findings
 from starmill.ingest.loader import ingest_table
 from starmill.ingest.specs import Specs
 from starmill.landing.catalog import TABLE, TIME_ORDER, list_batches
-from starmill.landing.lake import DROP_ZONE, Lake, table_folder
-from starmill.landing.land import BatchLabel, dropped_files, for_table, land_files
-from starmill.landing.promote import link_batches
+from starmill.landing.lake import DROP_ZONE, MANIFEST, Lake, table_folder
+from starmill.landing.land import BatchLabel, dropped_files, for_table, store_batches
+from starmill.landing.promote import promote
 from starmill.landing.validate import validate_batches
 from starmill.runtime import run_concurrently, small_table
 from starmill.sources.errors import BadFileError
+from starmill.storage import Folder
 from starmill.tables.table import Table
 from starmill.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_PROBLEMS_NAMED = 5
-
 
 class InvalidLandingError(Exception):
-    """Some batch of the table is structurally broken."""
+    """Some batch of the table is structurally broken. The error carries `Findings` with every problem."""
 
 
 class NoSpecError(Exception):
@@ -56,30 +56,31 @@ def admit_drop(
     table: str,
     label: BatchLabel,
     *,
-    folder: str | None = None,
+    source: Folder | str | None = None,
     pattern: str = "*.csv",
     move: bool = True,
     dry_run: bool = False,
 ) -> None:
-    """Land the table's drop folder, or another `folder` of the lake, validate its batches and promote.
+    """Land the table's drop folder, or any other `source` folder, validate the table's batches and promote.
 
-    The table's latest batch is promoted, and so is the new one where its run date makes it an older one.
+    The new batch is promoted, even if another has a greater run date. If nothing was dropped, the latest one is.
     """
-    folder = folder or f"{DROP_ZONE}/{table_folder(namespace, table)}"
-    dropped = for_table(lake.files(folder, pattern), namespace, table)
+    drop_folder = f"{DROP_ZONE}/{table_folder(namespace, table)}"
+    dropped = lake.source_files(source, pattern) if source else lake.files(drop_folder, pattern)
     if dry_run:
         logger.info("%s/%s: would land %d files as %s", namespace, table, dropped.entries.count(), label.batch_id)
         return
-    land_files(lake, dropped, label)
+    originals = store_batches(lake, for_table(dropped, namespace, table), label)
     contents = list_batches(lake, namespace, table)
     count, problems = validate_batches(contents)
     if count:
-        first = [" ".join(problem).strip() for problem in problems.orderBy(*problems.columns).take(_PROBLEMS_NAMED)]
-        raise InvalidLandingError(f"{namespace}/{table} has {count} landing problems, such as {first}")
-    if latest := contents.entries.agg(F.max_by("batch_path", F.struct(*TIME_ORDER))).first()[0]:
-        link_batches(contents.where(F.col("batch_path").isin(latest, label.folder(namespace, table))))
+        raise InvalidLandingError(Findings.store("landing problems", problems))
+    batch_path = label.folder(namespace, table)
+    if not lake.root.exists(f"{batch_path}/{MANIFEST}"):
+        batch_path = contents.entries.agg(F.max_by("batch_path", F.struct(*TIME_ORDER))).first()[0]
+    promote(lake, contents.where(F.col("batch_path") == batch_path))
     if move:
-        lake.retire(dropped)
+        lake.retire(originals)
 
 
 def run_flow(

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.functions.dates import wall_time
 from starmill.functions.names import quoted
-from starmill.ingest.loader import ingest_table
+from starmill.ingest.loader import RAW_SCHEMA, ingest_table, raw_table
+from starmill.ingest.quarantine import ingest_or_quarantine
+from starmill.ingest.ratings import LOAD_ORDER, RATING_KEY, raw_ratings
 from starmill.ingest.specs import TableSpec, load_specs
-from starmill.landing.lake import DROP_ZONE, LANDING_ZONE, LOAD_ZONE, Lake, unpack_lake
+from starmill.landing.catalog import list_batches
+from starmill.landing.lake import (
+    ARCHIVE_ZONE,
+    DROP_ZONE,
+    IN_LOAD_SET,
+    LANDING_ZONE,
+    LOAD_ZONE,
+    Lake,
+    table_folder,
+    unpack_lake,
+)
 from starmill.landing.land import BatchLabel
+from starmill.landing.profile import profile_files
+from starmill.landing.promote import load_set, promote
 from starmill.landing.queries import AS_OF
-from starmill.operators.columns import long_form, union_by_name
+from starmill.operators.columns import align_columns, long_form, union_by_name
 from starmill.plans.build import build_star
+from starmill.plans.daily import run_daily
 from starmill.plans.flow import InvalidLandingError, run_flow, sweep_drops
 from starmill.plans.nightly import run_nightly
+from starmill.plans.recover import recover_from_records
 from starmill.plans.replay import replay
-from starmill.runtime import small_table
-from starmill.sources.extracts import Extracts
+from starmill.runtime import run_concurrently, scratch_folder, small_table
+from starmill.sources.extracts import Extracts, read_extract
+from starmill.sources.listing import list_tree
+from starmill.tables.snapshots import Snapshots
+from starmill.tables.table import ORIGIN
 from starmill.tables.warehouse import Warehouse
 
+TAKINGS = TableSpec("takings", table_folder("shop", "takings"), load_mode="replace", replace_keys=("date", "name"))
+
+_TAKINGS = "date string, name string, item string, quantity string, amount string, remark string"
 _CELLS = "table_name string, key_1 string, key_2 string, key_3 string, column_name string, value string"
 _TAGS = "userId string, movieId string, timestamp string, tag string"
 _RATINGS = "userId string, movieId string, rating string, timestamp string"
@@ -34,11 +59,11 @@ def ingest_flow(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
         spark, data_dir, *(f"{zone}/{specs['tags'].folder}" for zone in (DROP_ZONE, LANDING_ZONE, LOAD_ZONE))
     )
     label = BatchLabel.new(now, batch_id=f"{now:%Y%m%dT%H%M%SZ}_00000000")
-    try:
+    with suppress(InvalidLandingError):
         run_flow(lake, Warehouse.scratch(spark), specs, "films", "tags", label)
-        snapshot = lake.snapshots.table("tags", label.run_date).read_as(_TAGS)
-    except InvalidLandingError:
-        snapshot = small_table(spark, [], _TAGS)
+    snapshot = small_table(spark, [], _TAGS)
+    if lake.snapshots.exists("tags", label.run_date):
+        snapshot = align_columns(lake.snapshots.read("tags", label.run_date), snapshot.schema)
     return snapshot.toDF("userid", "movieid", "timestamp", "tag")
 
 
@@ -68,7 +93,7 @@ def replay_since(spark: SparkSession, data_dir: str, since: str = "20250901") ->
     spec = specs["ratings"]
     lake = unpack_lake(spark, data_dir, f"{LANDING_ZONE}/{spec.folder}", f"{LOAD_ZONE}/{spec.folder}")
     table = ingest_table(lake, warehouse, spec)
-    supplied = replay(lake, warehouse, specs, namespace="films", table="ratings", since=since).get(spec.name)
+    supplied = replay(lake, warehouse, specs, namespace="films", table="ratings", since=since).supplied.get(spec.name)
     ratings = table.read_as(_RATINGS)
     marks = (ratings.limit(0) if supplied is None else supplied).selectExpr(*spec.keys, "true AS replayed")
     return ratings.join(marks, list(spec.keys), "left").selectExpr(
@@ -81,12 +106,93 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star(Warehouse.scratch(spark), Extracts(spark, data_dir)).summary()
 
 
+def ingest_incremental(spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 9, 1)) -> DataFrame:
+    """Ingest the files promoted before `first_run`, then the rest, then nothing; say which run brought each row."""
+    lake, specs, warehouse = unpack_lake(spark, data_dir, LOAD_ZONE), load_specs().values(), Warehouse.scratch(spark)
+
+    def in_three_runs(spec: TableSpec) -> DataFrame | None:
+        for until in (first_run, None, None):
+            table = ingest_table(lake, warehouse, spec, add_columns=True, until=until)
+        if not table.exists():
+            return None
+        loaded_in = F.when(F.col("dated_at") < wall_time(first_run), 1).otherwise(2).alias("loaded_in")
+        runs = load_set(lake, spec.folder).entries.select(F.col("name").alias(ORIGIN), loaded_in)
+        cells = _cells(spec, table.read(with_origin=True), ORIGIN)
+        return cells.join(runs, ORIGIN).withColumnRenamed(ORIGIN, "file_name")
+
+    return _stacked(spark, run_concurrently(spark, in_three_runs, specs), f"{_CELLS}, file_name string, loaded_in int")
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound files of the unchecked deliveries and quarantine the rest; one row per table, key and column."""
+    lake, specs = unpack_lake(spark, data_dir, packed_in="inbox_files"), load_specs().values()
+    warehouse = Warehouse.scratch(spark)
+    lake.root.make_folder("inbox")
+    ingest_or_quarantine(warehouse, specs, lake.root / "inbox", lake.root / "quarantine")
+    tables = ((spec, raw_table(warehouse, spec)) for spec in specs)
+    return _stacked(spark, [_cells(spec, table.read()) for spec, table in tables if table.exists()], _CELLS)
+
+
+def ingest_replace_mode(spark: SparkSession, data_dir: str, second_run_from: str = "20251001") -> DataFrame:
+    """Promote and load the restated takings in two runs. Of each day and shop, the last batch's records stay."""
+    lake, warehouse = unpack_lake(spark, data_dir, packed_in="restated_files"), Warehouse.scratch(spark)
+    contents, is_early = list_batches(lake, "shop", "takings"), F.col("batch_id") < second_run_from
+    for arrived in (is_early, ~is_early):
+        promote(lake, contents.where(arrived))
+        table = ingest_table(lake, warehouse, TAKINGS, add_columns=True)
+    return table.read_as(_TAKINGS)
+
+
+def daily_cycle(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Do the daily routine, then find each merged file: its place, its checksum and the snapshot rows that it holds."""
+    lake, specs = unpack_lake(spark, data_dir, LANDING_ZONE, LOAD_ZONE), load_specs().values()
+    warehouse = Warehouse.scratch(spark)
+    run_daily(lake, warehouse, specs, now)
+
+    def merged_files(spec: TableSpec) -> DataFrame:
+        places = {
+            IN_LOAD_SET: load_set(lake, spec.folder, spec.filename_glob),
+            ARCHIVE_ZONE: list_tree(spark, lake.archive, spec.folder, depth=1).files(spec.filename_glob),
+        }
+        files = [own.select("path", "size", "name", f"'{place}' AS place") for place, own in places.items()]
+        live = raw_table(warehouse, spec).read_as(f"{ORIGIN} string").groupBy(F.col(ORIGIN).alias("name")).count()
+        found = union_by_name([profile_files(own, unpack=True) for own in files]).join(live, "name", "left")
+        return found.selectExpr(
+            f"'{spec.target}' AS table_name", "name AS promoted_name", "place", "md5", "coalesce(count, 0) AS live_rows"
+        )
+
+    return union_by_name(run_concurrently(spark, merged_files, specs))
+
+
+def snapshot_restore(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[str] = ("20250731", "20250930", "20251031"),
+    last_trusted_day: str = "20251015",
+) -> DataFrame:
+    """Save the ratings that had arrived by each day, then recover the table in an empty warehouse."""
+    records = read_extract(spark, data_dir, "rating_records")
+    snapshots = Snapshots(spark, scratch_folder(spark, "snapshots"))
+
+    def save(day: str) -> None:
+        snapshots.export("ratings", raw_ratings(records.where(F.left("batch_id", F.lit(8)) <= day)), day)
+
+    run_concurrently(spark, save, days)
+    table = Warehouse.scratch(spark).table(RAW_SCHEMA, "rating_feed")
+    recover_from_records(snapshots, "ratings", table, records, RATING_KEY, LOAD_ORDER, last_trusted_day)
+    return table.read(with_origin=True).withColumn("replayed", F.isnotnull(ORIGIN)).drop(ORIGIN)
+
+
 def _snapshot_cells(lake: Lake, specs: Iterable[TableSpec], day: str) -> DataFrame:
-    tables = [small_table(lake.spark, [], _CELLS)]
-    for spec in specs:
-        snapshot = lake.snapshots.table(spec.target, day)
-        if snapshot.exists():
-            keys = [f"{quoted(key)} AS key_{place}" for place, key in enumerate(spec.keys, 1)]
-            cells = long_form(snapshot.read(), spec.keys)
-            tables.append(cells.selectExpr(f"'{spec.target}' AS table_name", *keys, "column_name", "value"))
-    return union_by_name(tables)
+    saved = (spec for spec in specs if lake.snapshots.exists(spec.target, day))
+    return _stacked(lake.spark, [_cells(spec, lake.snapshots.read(spec.target, day)) for spec in saved], _CELLS)
+
+
+def _cells(spec: TableSpec, rows: DataFrame, *carried: str) -> DataFrame:
+    keys = [f"{quoted(key)} AS key_{place}" for place, key in enumerate(spec.keys, 1)]
+    cells = long_form(rows, [*spec.keys, *carried])
+    return cells.selectExpr(f"'{spec.target}' AS table_name", *keys, "column_name", "value", *carried)
+
+
+def _stacked(spark: SparkSession, tables: Iterable[DataFrame | None], layout: str) -> DataFrame:
+    return union_by_name([small_table(spark, [], layout), *(table for table in tables if table is not None)])

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.findings import Findings
 from starmill.ingest.loader import merge_files, raw_table, snapshot_table
 from starmill.ingest.specs import Specs, TableSpec
-from starmill.landing.catalog import TABLE, TIME_ORDER, distinct_parts, landed_tables, list_batches, summarize_batches
-from starmill.landing.lake import Lake, table_folder
-from starmill.landing.promote import report_missing_parts, reset_load_sets
+from starmill.landing.catalog import TABLE, list_batches, summarize_batches
+from starmill.landing.lake import LANDING_ZONE, Lake, table_folder
+from starmill.landing.promote import BATCH_ORDER, as_promoted, of_table, report_missing_parts, reset_load_sets
 from starmill.runtime import run_concurrently
 from starmill.sources.listing import FileSet
 from starmill.tables.warehouse import Warehouse
@@ -19,6 +21,13 @@ from starmill.tables.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+class Replay(NamedTuple):
+    """The rows that the batches `supplied`, by spec, and all batches that had no parts folder."""
+
+    supplied: dict[str, DataFrame | None]
+    partless_batches: Findings | None
+
+
 def replay(
     lake: Lake,
     warehouse: Warehouse,
@@ -28,31 +37,29 @@ def replay(
     table: str | None = None,
     since: str | None = None,
     snapshot_day: str | None = None,
-) -> dict[str, DataFrame | None]:
+) -> Replay:
     """Merge each table's batches from run date `since` on, and make their files its whole load set.
 
     A table takes one merge however many batches it has, read straight from the landing zone in time order.
-    It is not emptied first: keys that the batches lack stay. Returns, by spec, the rows that were supplied.
+    It is not emptied first: keys that the batches lack stay.
     """
-    landed = [found for found in landed_tables(lake) if namespace in (None, found[0]) and table in (None, found[1])]
-    chosen = [spec for found in landed if (spec := specs.find(*found))]
-    for found in landed:
-        if not specs.find(*found):
-            logger.warning("skipping %s, which has no spec", table_folder(*found))
-    folders = [spec.folder for spec in chosen]
-    folder = F.format_string(table_folder("%s", "%s"), *TABLE)
-    contents = list_batches(lake, namespace, table, since).where(folder.isin(folders))
-    report_missing_parts(summarize_batches(contents))
-
-    def replay_table(spec: TableSpec) -> tuple[str, DataFrame | None]:
-        own = FileSet.measure(lake.root, contents.entries.where((folder == spec.folder) & F.col("is_data")))
-        # A replace load keeps every record, so it must not read both a file and its gzip twin.
-        files = distinct_parts(own) if spec.load_mode == "replace" else own
-        supplied = merge_files(raw_table(warehouse, spec), files, spec, [*TIME_ORDER, "name"], add_columns=True)
+    landed = [
+        found for found in lake.tables_in(LANDING_ZONE) if namespace in (None, found[0]) and table in (None, found[1])
+    ]
+    chosen = {found: spec for found in landed if (spec := specs.find(*found))}
+    for found in sorted(landed - chosen.keys()):
+        logger.warning("skipping %s, which has no spec", table_folder(*found))
+    is_chosen = F.format_string(table_folder("%s", "%s"), *TABLE).isin([spec.folder for spec in chosen.values()])
+    contents = list_batches(lake, namespace, table, since).where(is_chosen)
+    files = as_promoted(lake, contents)
+
+    def replay_table(found: tuple[str, str]) -> tuple[str, DataFrame | None]:
+        spec, own = chosen[found], FileSet.measure(lake.root, files.entries.where(of_table(*found)))
+        supplied = merge_files(raw_table(warehouse, spec), own, spec, add_columns=True, order=BATCH_ORDER)
         if snapshot_day:
             snapshot_table(lake, warehouse, spec, snapshot_day)
         return spec.name, supplied
 
     replayed = dict(run_concurrently(lake.spark, replay_table, chosen))
-    reset_load_sets(lake, folders, contents)
-    return replayed
+    reset_load_sets(lake, list(chosen), files)
+    return Replay(replayed, report_missing_parts(summarize_batches(contents)))

@@ -1,5 +1,6 @@
 """This package's queries restated in DuckDB SQL, as an independent check of their results."""
 
+from starmill.ingest.sql import DEDUPE_LAST_WINS
 from starmill.quality.sql import TEST_FAILURES, WITH_STAR
 
 WAREHOUSE_BUILD = f"{WITH_STAR}, tests AS ({TEST_FAILURES})" + " UNION ALL ".join(
@@ -19,3 +20,9 @@ WAREHOUSE_BUILD = f"{WITH_STAR}, tests AS ({TEST_FAILURES})" + " UNION ALL ".joi
         ("obt_sales", 35, "revenue"),
     )
 )
+
+SNAPSHOT_RESTORE = f"""
+    SELECT userid, movieid, rating, ts,
+           (run_date >= (SELECT min(run_date) FROM rating_records WHERE batch_id[:8] > '20250930')) IS TRUE AS replayed
+    FROM ({DEDUPE_LAST_WINS})
+"""

@@ -10,7 +10,7 @@ from starmill.functions.dates import GRAINS
 from starmill.functions.keys import NULL_KEY
 from starmill.landing.lake import unpack_lake
 from starmill.marts.sales import order_sales, sales
-from starmill.marts.star import Star
+from starmill.marts.star import Star, publish_star
 from starmill.operators.columns import apply_types
 from starmill.reports import dashboard, periods, revenue, trends
 from starmill.runtime import parse_schema, scratch_folder
@@ -21,12 +21,12 @@ from starmill.tables.warehouse import Warehouse
 
 BREAKDOWN = ("product_category_name", "product_subcategory_name", "customerid", "order_status_name", *revenue.GEOGRAPHY)
 
-PAYMENT_MIX_MODELS = ("fct_sales", "dim_date", "dim_order_status", "dim_address", "dim_credit_card")
+PAYMENT_MIX_DIMENSIONS = ("dim_order_status", "dim_address", "dim_credit_card")
 PAYMENT_MIX = f"""
     WITH chosen_orders AS (
         SELECT ship_address_key, creditcard_key, sum(revenue) AS revenue
         FROM fct_sales
-        WHERE order_date_key IN (SELECT date_key FROM dim_date WHERE year(date_day) = :year)
+        WHERE order_year = :year
           AND order_status_key IN (SELECT order_status_key FROM dim_order_status WHERE order_status_name = :status)
         GROUP BY salesorderid, ship_address_key, creditcard_key
     )
@@ -131,11 +131,12 @@ def series_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, data_dir: str, year: int = 2012, status: str = "shipped") -> DataFrame:
-    """An analyst's SQL over the star with bound parameters: revenue and orders per country and way of paying."""
-    star = Star.of_extracts(spark, data_dir)
-    return run_sql(
-        spark, PAYMENT_MIX, {name: star[name] for name in PAYMENT_MIX_MODELS}, {"year": year, "status": status}
-    )
+    """An analyst's SQL over the star with bound parameters: revenue and orders per country and way of paying.
+
+    The models are stored first, the fact by year, so that the question opens only that year's files.
+    """
+    models = publish_star(Star.of_extracts(spark, data_dir), scratch_folder(spark, "star"), PAYMENT_MIX_DIMENSIONS)
+    return run_sql(spark, PAYMENT_MIX, models, {"year": year, "status": status})
 
 
 def _sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

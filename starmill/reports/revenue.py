@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import money_total
 from starmill.marts.facts import LINE_KEY, REVENUE
-from starmill.operators.joins import join_unique
 from starmill.operators.ordering import number_rows, top_k
-from starmill.operators.skew import hot_values
 from starmill.runtime import checkpoint, written
 from starmill.storage import Folder
 
@@ -99,8 +97,7 @@ def export_by_revenue(lines: DataFrame, headers: DataFrame, folder: Folder) -> D
     """
     identity = [*LINE_KEY, "modifieddate"]
     tie_break = [name for name in lines.columns if name == "copy_no"]
-    hot_orders = hot_values(lines, "salesorderid")
     lines = lines.selectExpr(*identity, f"{REVENUE} AS revenue", *tie_break)
-    sold = join_unique(lines, headers.select("salesorderid"), ["salesorderid"], "left_semi", hot_orders)
+    sold = lines.join(headers, "salesorderid", "left_semi")
     ranked = number_rows(sold, [F.desc_nulls_last("revenue"), *identity, *tie_break], "position")
     return written(ranked.select("position", *identity, "revenue"), folder)

@@ -63,8 +63,10 @@ def shared_root(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
-    """A new, empty folder in the shared space."""
-    return ScratchFolder(shared_root(spark), label)
+    """A new, empty folder in the shared space. Results may be read from it, so it lasts until the application ends."""
+    folder = ScratchFolder(shared_root(spark), label)
+    atexit.register(folder.remove)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -73,9 +75,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, folder: Folder) -> DataFrame:
+def written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write `rows` to a new folder and read them back, so that Spark plans with their true size."""
-    rows.write.parquet(str(folder))
+    rows.write.parquet(str(folder), partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 

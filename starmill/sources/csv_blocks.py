@@ -20,11 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starmill.sources.errors import BadFileError
-from starmill.storage import GZIP_ERRORS, Folder
+from starmill.storage import GZIP_ERRORS, GZIP_SUFFIX, Folder
 
 BLOCK_BYTES = 2 << 20
-# No Spark row can hold a record of this size; in practice it means a quote that is never closed.
-_IMPOSSIBLE_RECORD_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -34,6 +32,9 @@ class CsvFormat:
     LF or CRLF ends a record and an empty line is none. A field that starts with the quote may hold
     delimiters, line breaks and doubled quotes. Nothing is trimmed and a backslash is plain text.
     Above the header lie `skip_lines` physical lines and then `meta_records` whole records.
+
+    Two limits turn a malformed delivery into an error before it exhausts memory: a record may have up to
+    `max_record_bytes`, and the files of one load up to `max_headings` different headings.
     """
 
     encoding: str = "utf-8"
@@ -41,6 +42,8 @@ class CsvFormat:
     quote: str = '"'
     skip_lines: int = 0
     meta_records: int = 0
+    max_record_bytes: int = 1 << 30
+    max_headings: int = 10_000
 
     def __post_init__(self):
         codecs.lookup(self.encoding)
@@ -111,8 +114,10 @@ class CsvFile:
         for _ in range(fmt.skip_lines):
             self._read_lines()
         self.head: list[list[str]] = []
+        self.line_end = "\n"
         while len(self.head) <= fmt.meta_records and (line := self._read_lines()):
             record = self._whole_records(line)
+            self.line_end = "\r\n" if line.endswith("\r\n") else "\n"
             if text := record.text.removesuffix("\n"):
                 quoted = (content.replace(fmt.quote * 2, fmt.quote) for content in record.quoted)
                 self.head.append([next(quoted) if part == fmt.quote else part for part in text.split(fmt.delimiter)])
@@ -146,11 +151,13 @@ class CsvFile:
         return data.decode(self._codec)
 
     def _rest_of_record(self) -> str:
-        lines, give_up = [], self._position + _IMPOSSIBLE_RECORD_BYTES
+        lines, give_up = [], self._position + self._format.max_record_bytes
         while self._position < give_up and (line := self._read_lines()):
             lines.append(line)
             if self._format.quote in line and not mask_quotes(line, self._format, in_quotes=True).ends_in_quotes:
                 return "".join(lines)
+        if self._position >= give_up:
+            raise BadFileError(f"{self._path}: a record exceeds max_record_bytes={self._format.max_record_bytes}")
         raise BadFileError(f"{self._path}: a quote is never closed")
 
     def _whole_records(self, text: str) -> Block:
@@ -165,6 +172,8 @@ class CsvFile:
 @contextmanager
 def open_csv(root: Folder, path: str, fmt: CsvFormat) -> Iterator[CsvFile]:
     """Open a plain or gzip CSV file. Content that cannot be unpacked or decoded is a `BadFileError`."""
+    if path.endswith(GZIP_SUFFIX) and (found := root.info(path)) and not found.size:
+        raise BadFileError(f"{path}: a gzip file cannot be empty")
     try:
         with root.open(path, unpack=True) as stream:
             if fmt.splittable:

@@ -9,16 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.findings import Findings
 from starmill.runtime import small_table
 from starmill.sources.csv_blocks import CsvFormat, open_csv
 from starmill.sources.csv_scan import SOURCE, Field, count_records, scan_csv
 from starmill.sources.errors import BadFileError
 from starmill.sources.listing import FileSet
 from starmill.storage import Folder
-
-# More distinct headings than this are no table: the files' first records are data.
-MAX_HEADINGS = 10_000
-_PROBLEMS_NAMED = 20
+from starmill.tables.table import ORIGIN
 
 
 def read_headers(files: FileSet, fmt: CsvFormat, required: Sequence[str] = ()) -> DataFrame:
@@ -33,19 +31,21 @@ def read_headers(files: FileSet, fmt: CsvFormat, required: Sequence[str] = ()) -
 def count_headings(
     files: FileSet, fmt: CsvFormat, order: Sequence[str], required: Sequence[str] = ()
 ) -> dict[str, int]:
-    """All headings as first seen with the files in `order`, each with the most times one header has it."""
+    """All headings as first seen with the files in `order`, each with the most times one header has it.
+
+    If any header is bad, the error carries `Findings` that name every such file.
+    """
+    headers = read_headers(files.select(*dict.fromkeys(["path", *order])), fmt, required)
     found = (
-        read_headers(files.select(*dict.fromkeys(["path", *order])), fmt, required)
-        .groupBy("problem", "heading")
+        headers.groupBy("heading")
         .agg(F.min(F.struct(*order, "position")).alias("first_seen"), F.max("occurrence").alias("times"))
-        .orderBy(F.asc_nulls_last("problem"), "first_seen")
-        .take(MAX_HEADINGS + 1)
+        .orderBy(F.isnotnull("heading"), "first_seen")
+        .take(fmt.max_headings + 1)
     )
-    problems = [row.problem for row in found if row.problem]
-    if problems:
-        raise BadFileError("; ".join(problems[:_PROBLEMS_NAMED]) + ("; and more" if problems[_PROBLEMS_NAMED:] else ""))
-    if len(found) > MAX_HEADINGS:
-        raise BadFileError(f"the files have over {MAX_HEADINGS} different headings; is the header row missing?")
+    if found and found[0].heading is None:
+        raise BadFileError(Findings.store("bad files", headers.where("problem IS NOT NULL").select("problem")))
+    if len(found) > fmt.max_headings:
+        raise BadFileError(f"the files have more different headings than max_headings={fmt.max_headings}")
     return {row.heading: row.times for row in found}
 
 
@@ -56,7 +56,7 @@ def united_fields(headings: Mapping[str, int]) -> list[Field]:
         for heading, times in headings.items()
         for occurrence in range(1, times + 1)
     ]
-    uses = Counter([SOURCE, *(field.name.lower() for field in fields)])
+    uses = Counter([SOURCE, ORIGIN, *(field.name.lower() for field in fields)])
     clashes = [field.name for field in fields if uses[field.name.lower()] > 1]
     if clashes:
         raise BadFileError(f"column names collide once repeats are numbered and case is ignored: {clashes}")

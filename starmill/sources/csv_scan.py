@@ -218,7 +218,7 @@ def _without_surplus(records: _Records) -> _Records:
     return records
 
 
-def _positions(fields: Sequence[Field], header: Sequence[str]) -> list[int]:
+def field_positions(fields: Sequence[Field], header: Sequence[str]) -> list[int]:
     """Where in a record under this header each field lies."""
     seen, places = Counter(), {}
     for position, heading in enumerate(header):
@@ -232,7 +232,7 @@ def _pick_columns(fields: Sequence[Field], allow_surplus: bool, records: _Record
     offsets, values = records.fields.offsets.to_numpy(), records.fields.values
     lengths = np.diff(offsets)
     headers = [byte_range["header"] for byte_range in records.ranges]
-    layouts = {header: _positions(fields, header) for header in set(headers)}
+    layouts = {header: field_positions(fields, header) for header in set(headers)}
     empty = pc.binary_length(values).to_numpy() == 0
     columns = []
     for by_block in np.array([layouts[header] for header in headers]).T:

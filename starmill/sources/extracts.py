@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Source tables by name: extracts on disk, loaded seeds, typed raw tables or any mix of them.
 Sources = Mapping[str, DataFrame]
 
+_PACKED_FILES = "file_path string, file_bytes binary, modified_at timestamp_ntz"
+
 SCHEMAS = {
     "salesorderdetail": """
         salesorderdetailid bigint, salesorderid bigint, orderqty smallint, unitprice decimal(19,4),
@@ -43,7 +45,9 @@ SCHEMAS = {
         batch_id string, run_date string, file_name string, record_no bigint,
         userid string, movieid string, rating string, ts string""",
     "weather_payloads": "fetch_id bigint, fetched_at timestamp_ntz, payload string",
-    "lake_files": "file_path string, file_bytes binary, modified_at timestamp_ntz",
+    "lake_files": _PACKED_FILES,
+    "inbox_files": _PACKED_FILES,
+    "restated_files": _PACKED_FILES,
 }
 
 

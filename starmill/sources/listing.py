@@ -47,7 +47,7 @@ class FileSet:
 
     `entries` starts out with `path` (relative to `root`), `name`, `is_dir`, `size` and `modified_at` (UTC;
     null for folders). Keep `size` for work that reads whole files, and drop it for work that only opens them.
-    Once a set is `narrowed`, its totals are upper bounds.
+    Once a set is `narrowed`, its totals are upper bounds. All of its entries lie in `folder`.
     """
 
     root: Folder
@@ -56,6 +56,7 @@ class FileSet:
     total_bytes: int
     largest_bytes: int
     narrowed: bool = False
+    folder: str = ""
 
     @classmethod
     def measure(cls, root: Folder, entries: DataFrame) -> FileSet:
@@ -76,6 +77,9 @@ class FileSet:
     def select(self, *expressions: str) -> FileSet:
         return replace(self, entries=self.entries.selectExpr(*expressions))
 
+    def drop(self, *names: str) -> FileSet:
+        return replace(self, entries=self.entries.drop(*names))
+
     def with_columns(self, **columns: Column) -> FileSet:
         return replace(self, entries=self.entries.withColumns(columns))
 
@@ -142,6 +146,7 @@ def list_tree(
         count=sum(total.files for total in totals),
         total_bytes=sum(total.bytes for total in totals),
         largest_bytes=max(total.largest for total in totals),
+        folder=folder,
     )
 
 

@@ -12,6 +12,7 @@ from starmill.operators.columns import apply_types
 from starmill.runtime import locate, parse_schema, run_concurrently
 from starmill.sources.csv_blocks import CsvFormat
 from starmill.sources.csv_headers import count_headings
+from starmill.sources.csv_regular import scan_regular
 from starmill.sources.csv_scan import scan_csv
 from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.extracts import SCHEMAS
@@ -21,10 +22,14 @@ from starmill.tables.warehouse import Warehouse
 
 
 class Seed(NamedTuple):
-    """A seed's declaration: the warehouse schema that it is stored in, and its columns with their types."""
+    """A seed's declaration: the warehouse schema that it is stored in, and its columns with their types.
+
+    If its files are `regular`, in the sense of `sources.csv_regular`, Spark's own CSV reader reads them.
+    """
 
     schema: str
     columns: str
+    regular: bool = False
 
 
 _SEEDS_BY_SCHEMA = {
@@ -33,10 +38,14 @@ _SEEDS_BY_SCHEMA = {
     "person": ("address", "person"),
     "lookups": ("code_lists",),
 }
-SEEDS = {name: Seed(schema, SCHEMAS[name]) for schema, names in _SEEDS_BY_SCHEMA.items() for name in names}
+SEEDS = {
+    name: Seed(schema, SCHEMAS[name], regular=True) for schema, names in _SEEDS_BY_SCHEMA.items() for name in names
+}
 
 
-def read_seed(spark: SparkSession, folder: Folder | str, name: str, schema: StructType) -> DataFrame:
+def read_seed(
+    spark: SparkSession, folder: Folder | str, name: str, schema: StructType, regular: bool = False
+) -> DataFrame:
     """`folder/NAME.csv`, which is a file or a folder of files, in the types of `schema`, matched by column name.
 
     An empty field is null. A file that lacks a declared column, or a value that does not fit, fails the job.
@@ -45,14 +54,15 @@ def read_seed(spark: SparkSession, folder: Folder | str, name: str, schema: Stru
     files = list_tree(spark, locate(spark, folder), depth=2, keep=within(seed)).files("*.csv", "*.csv.gz")
     if not count_headings(files, CsvFormat(), ["path"], required=schema.names):
         raise FileNotFoundError(f"{folder} has no {seed} with a header")
-    return apply_types(scan_csv(files, schema.names, CsvFormat(), carry=[]), schema)
+    scan = scan_regular if regular else scan_csv
+    return apply_types(scan(files, schema.names, CsvFormat(), carry=[]), schema)
 
 
 def load_seeds(warehouse: Warehouse, folder: Folder | str, seeds: Mapping[str, Seed] = SEEDS) -> dict[str, DataFrame]:
     """Replace each declared table by its extract in `folder`, and return the stored tables."""
 
     def load(name: str) -> tuple[str, DataFrame]:
-        typed = read_seed(warehouse.spark, folder, name, parse_schema(seeds[name].columns))
+        typed = read_seed(warehouse.spark, folder, name, parse_schema(seeds[name].columns), seeds[name].regular)
         with surfacing_bad_files():
             return name, warehouse.store(seeds[name].schema, name, typed)
 

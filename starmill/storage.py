@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import cached_property
 from typing import BinaryIO
 
@@ -45,6 +45,11 @@ class Folder:
     def __getstate__(self) -> dict:
         return {"uri": self.uri}
 
+    @staticmethod
+    def is_absolute(location: str | os.PathLike | Folder) -> bool:
+        """Whether a location stands by itself, as a URI or a path from the top."""
+        return str(location).startswith("/") or bool(_URI.fullmatch(str(location)))
+
     @property
     def path(self) -> str:
         """The location without its scheme and host."""
@@ -122,10 +127,18 @@ class Folder:
             stream.write(content)
 
     def publish(self, draft: str, final: str) -> None:
-        """Give a finished draft folder its final name, which must be free."""
-        if self.exists(final):
+        """Give a finished folder another name, which must be free. An object store moves its files one by one."""
+        if self.children(final):
             raise FileExistsError(f"{self}/{final} exists already")
-        self._system.move(self._path(draft), self._path(final))
+        if self.can_rename:
+            self.make_folder(posixpath.dirname(final))
+            self._system.move(self._path(draft), self._path(final))
+            return
+        for file in self._system.get_file_info(fs.FileSelector(self._path(draft), recursive=True)):
+            if file.is_file:
+                target = self._path(final) + file.path.removeprefix(self._path(draft))
+                self._system.create_dir(posixpath.dirname(target))
+                self._system.move(file.path, target)
 
 
 class ScratchFolder(Folder):
@@ -141,12 +154,6 @@ class ScratchFolder(Folder):
             with suppress(FileNotFoundError):
                 (self._system.delete_file if found.is_file else self._system.delete_dir)(found.path)
 
-    def backdate(self, relative: str, modified_at: datetime) -> None:
-        """Set a file's modification time (UTC). Only mounted file systems allow it; others keep their own."""
-        if self._system.type_name == "local":
-            nanoseconds = (modified_at - EPOCH) // timedelta(microseconds=1) * 1000
-            os.utime(self._path(relative), ns=(nanoseconds, nanoseconds))
-
 
 def _confined(relative: str) -> str:
     if relative.startswith("/") or ".." in relative.split("/"):

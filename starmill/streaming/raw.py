@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.paths import matches_glob
+from starmill.ingest.loader import as_loads, merge_new_files
 from starmill.ingest.specs import TableSpec
+from starmill.landing.lake import Lake
 from starmill.operators.merge import drop_missing_keys
 from starmill.runtime import checkpoint, locate
-from starmill.sources.csv_headers import count_headings, united_fields
-from starmill.sources.csv_scan import SOURCE, scan_csv
 from starmill.sources.errors import surfacing_bad_files
 from starmill.sources.listing import FileSet, list_tree
 from starmill.storage import Folder
@@ -20,7 +20,7 @@ from starmill.streaming.runner import catch_up
 from starmill.tables.merges import merge_latest
 from starmill.tables.table import Table
 
-_HEADINGS = "headings"
+_UTC_WALL_TIME = "timestamp_ntz'1970-01-01 00:00:00' + unix_micros(modificationTime) * interval '0.000001' second"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark skips files that are a week older than the newest, but a late file may keep an old time.
 _ANY_AGE = "36500d"
@@ -45,52 +45,26 @@ def stream_records(
     catch_up(drop_missing_keys(records, keys), merge, progress)
 
 
-def stream_files(
-    spark: SparkSession, inbox: Folder | str, table: Table, spec: TableSpec, progress: Folder | str
-) -> None:
+def stream_files(lake: Lake, inbox: Folder | str, table: Table, spec: TableSpec, progress: Folder | str) -> None:
     """Merge the CSV files that are new in `inbox` into `table`, as if all had been loaded at once in name order.
 
-    The table has one more column, `SOURCE`. A file is known by its name, so a corrected one needs a new name.
+    The stream knows a file by its name, so a corrected one needs a new name. A bad file stops the stream until it is
+    withdrawn from the `lake`, in which the inbox need not lie.
     """
-    if spec.load_mode != "upsert":
-        raise ValueError(f"{spec.name}: a replace load depends on arrival order and cannot be streamed")
-    inbox = locate(spark, inbox)
+    spark, inbox = lake.spark, locate(lake.spark, inbox)
 
-    def merge_arrivals(entries: DataFrame, _) -> None:
-        merge_in_name_order(table, FileSet.measure(inbox, checkpoint(entries)), spec)
+    def merge(files: FileSet) -> None:
+        merge_new_files(table, as_loads(lake.without_retired(files)), spec, add_columns=True)
 
     arrivals = (
         spark.readStream.load(str(inbox), "binaryFile", _BINARY_FILE, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .withColumn("name", F.substring_index("path", "/", -1))
         .where(F.endswith("path", F.concat(F.lit(f"{inbox.path}/"), "name")) & matches_glob("name", spec.filename_glob))
-        .selectExpr("name AS path", "name", "length AS size")
+        .selectExpr("name AS path", "name", "length AS size", f"{_UTC_WALL_TIME} AS modified_at")
     )
     with surfacing_bad_files():
-        catch_up(arrivals, merge_arrivals, progress)
-        # Spark's file source never reports names like these. Merging a file twice is harmless, so they are swept up.
-        hidden = list_tree(spark, inbox, depth=1, keep=lambda name, _: name.startswith(("_", ".")))
-        if hidden.count:
-            merge_in_name_order(table, hidden.files(spec.filename_glob), spec)
-
-
-def merge_in_name_order(table: Table, files: FileSet, spec: TableSpec) -> None:
-    """Merge more files into a table that remembers where each row came from and which headings it has seen."""
-    known = table.version().properties.get(_HEADINGS, {})
-    found = count_headings(files, spec.format, ["name"], required=spec.keys)
-    if not found:
-        return
-    headings = known | {heading: max(times, known.get(heading, 0)) for heading, times in found.items()}
-    fields = united_fields(headings)
-    now_numbered = {heading: f"{heading}_1" for heading, times in known.items() if times == 1 < headings[heading]}
-    if now_numbered:
-        table.replace(table.read().withColumnsRenamed(now_numbered), table.version().partition, {_HEADINGS: headings})
-    records = drop_missing_keys(scan_csv(files, fields, spec.format), spec.keys)
-    merge_latest(
-        table,
-        records,
-        spec.keys,
-        [SOURCE],
-        add_columns=True,
-        partition=spec.partition,
-        properties={_HEADINGS: headings},
-    )
+        catch_up(arrivals, lambda entries, _: merge(FileSet.measure(inbox, checkpoint(entries))), progress)
+    # Spark's file source never reports names like these. The table knows which of them it has taken.
+    hidden = list_tree(spark, inbox, depth=1, keep=lambda name, _: name.startswith(("_", ".")))
+    if hidden.count:
+        merge(hidden.files(spec.filename_glob))

@@ -10,20 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import money_total
-from starmill.marts.facts import HEADER_COLUMNS, LINE_COLUMNS, ORDERS_PER_PART, sales_fact
+from starmill.marts.facts import HEADER_COLUMNS, LINE_COLUMNS, ORDER_RANGES, sales_fact
 from starmill.marts.sales import sales
 from starmill.marts.star import MARTS_SCHEMA, Star
 from starmill.operators.columns import union_by_name
-from starmill.operators.joins import join_unique, within_span
+from starmill.operators.joins import within_span
 from starmill.operators.merge import last_wins
-from starmill.operators.skew import hot_values
 from starmill.reports.dashboard import CATEGORY, monthly_totals
 from starmill.runtime import staged
 from starmill.sources.extracts import Sources
 from starmill.storage import Folder
 from starmill.streaming.runner import Delivery, catch_up
 from starmill.tables.merges import upsert_into
-from starmill.tables.table import Table
+from starmill.tables.table import Table, range_partition
 from starmill.tables.warehouse import Warehouse
 
 STATE_SCHEMA = "stream_state"
@@ -62,18 +61,18 @@ class SalesFactStream(NamedTuple):
                 new_headers = last_wins(
                     rows.where("is_header").select(*HEADER_COLUMNS), ["salesorderid"], HEADER_COLUMNS
                 )
-                by_order = f"salesorderid div {ORDERS_PER_PART}"
-                upsert_into(
-                    self.headers, new_headers, ["salesorderid"], partition=by_order, properties=delivery.receipt
-                )
+                if self.headers.version().parts:
+                    upsert_into(self.headers, new_headers, ["salesorderid"], properties=delivery.receipt)
+                else:
+                    by_order = range_partition(new_headers, "salesorderid", ORDER_RANGES)
+                    self.headers.replace(new_headers, by_order, delivery.receipt)
             lines = rows.where("NOT is_header").select(*LINE_COLUMNS)
             if self.waiting.exists():
                 lines = lines.unionByName(self.waiting.read())
             headers = self.headers.read(self.headers.parts_of(lines))
             if not delivery.is_in(self.fact):
                 self.fact.append(sales_fact(lines, headers), delivery.receipt)
-            orphans = join_unique(lines, headers, ["salesorderid"], "left_anti", hot_values(lines, "salesorderid"))
-            self.waiting.replace(orphans, properties=delivery.receipt)
+            self.waiting.replace(lines.join(headers, "salesorderid", "left_anti"), properties=delivery.receipt)
 
 
 def stream_monthly_sales(lines: DataFrame, at_rest: Sources, totals: Table, progress: Folder | str) -> None:

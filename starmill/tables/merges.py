@@ -8,13 +8,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.names import quoted
 from starmill.operators.columns import align_columns
-from starmill.operators.merge import last_wins, replace_by_keys, require_keys, upsert, without_keys
+from starmill.operators.merge import (
+    last_wins,
+    replace_by_keys,
+    replace_unless_older,
+    require_keys,
+    upsert,
+    without_keys,
+)
 from starmill.runtime import staged
-from starmill.tables.table import Table
+from starmill.tables.table import ORIGIN, Table, range_partition
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +47,7 @@ def merge_into(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     *,
     add_columns: bool = False,
+    renamed: Mapping[str, str] | None = None,
     partition: str | None = None,
     properties: Mapping | None = None,
 ) -> None:
@@ -47,20 +55,27 @@ def merge_into(
 
     The load is written first. It is thus computed once, and Spark knows its size: a small one is
     broadcast past the stored rows, which then need no shuffle. `partition` applies when the table is created.
+    Stored columns are `renamed` in the same change, which rewrites every part.
     """
     if not table.exists():
         table.replace(load, partition, properties)
         return
-    schema = evolve_schema(table.version().schema, load.schema, add_columns)
+    version, renamed = table.version(), dict(renamed or {})
+    stored = StructType([StructField(renamed.get(field.name, field.name), field.dataType) for field in version.schema])
+    schema = evolve_schema(stored, load.drop(ORIGIN).schema, add_columns).add(ORIGIN, StringType())
     with staged(align_columns(load, schema)) as updates:
-        parts = table.parts_of(updates)
-        table.replace_parts(parts, combine(align_columns(table.read(parts), schema), updates), properties)
+        parts = {*table.parts_of(updates), *(version.parts if renamed else ())}
+        rows = align_columns(table.read(parts, with_origin=True).withColumnsRenamed(renamed), schema)
+        table.replace_parts(parts, combine(rows, updates), properties)
 
 
-def upsert_into(table: Table, updates: DataFrame, keys: Sequence[str], **options) -> None:
-    """Insert new keys and overwrite matching rows, with nulls too. `updates` has one row per key."""
+def upsert_into(table: Table, updates: DataFrame, keys: Sequence[str], action: str | None = None, **options) -> None:
+    """Insert new keys and overwrite matching rows, with nulls too. `updates` has one row per key.
+
+    With `action`, a stored table gains a column of that name, in which these rows say `inserted` or `updated`.
+    """
     require_keys(updates, keys)
-    merge_into(table, updates, partial(upsert, keys=keys), **options)
+    merge_into(table, updates, partial(upsert, keys=keys, action=action), **options)
 
 
 def replace_into(table: Table, load: DataFrame, replace_keys: Sequence[str], **options) -> None:
@@ -72,12 +87,7 @@ def replace_into(table: Table, load: DataFrame, replace_keys: Sequence[str], **o
 def merge_latest(table: Table, records: DataFrame, keys: Sequence[str], order: Sequence[str], **options) -> None:
     """Keep each key's greatest row by `order`, stored or new, so late and repeated loads do no harm."""
     require_keys(records, keys)
-
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        contested = stored.join(updates.select(*map(quoted, keys)), list(keys), "left_semi")
-        winners = last_wins(updates.unionByName(contested), keys, order)
-        return without_keys(stored, updates, keys).unionByName(winners)
-
+    combine = partial(replace_unless_older, keys=keys, order=order)
     merge_into(table, last_wins(records, keys, order), combine, **options)
 
 
@@ -87,22 +97,24 @@ def merge_increment(
     keys: Sequence[str],
     cursor: str,
     model: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    partition: str | None = None,
+    parts: int = 16,
 ) -> None:
     """Take the `changes` whose `cursor` is past the greatest one stored, and merge the `model` of each key's latest.
 
-    The mark moves after the merge, so a stop between the two only repeats a merge that changes nothing.
+    The first load is cut into about `parts` ranges of the first key, a whole number, and later ones rewrite only
+    the ranges that they touch. The mark moves after the merge, so a stop between the two only repeats a merge that
+    changes nothing.
     """
     mark = table.version().properties.get(_HIGH_WATER_MARK)
     if mark is not None:
         changes = changes.where(F.col(cursor) > F.lit(mark).cast(changes.schema[cursor].dataType))
     with staged(last_wins(changes, keys, [cursor])) as latest:
-        rows = model(latest)
-        table.create(rows.schema, partition)
-        if mark is not None and (latest.isEmpty() or rows.isEmpty()):
+        rows, touched = model(latest), None
+        if not table.version().parts:
+            table.replace(rows, range_partition(latest, quoted(keys[0]), parts))
+        elif latest.isEmpty() or rows.isEmpty():
             return
-        parts = table.parts_of(latest)
-        if table.version().parts.keys() & parts:
-            rows = without_keys(table.read(parts), latest, keys).unionByName(rows)
-        table.replace_parts(parts, rows)
-    table.note({_HIGH_WATER_MARK: table.read(parts).agg(F.max(cursor).cast("string")).first()[0]})
+        else:
+            touched = table.parts_of(latest)
+            table.replace_parts(touched, without_keys(table.read(touched), latest, keys).unionByName(rows))
+    table.note({_HIGH_WATER_MARK: table.read(touched).agg(F.max(cursor).cast("string")).first()[0]})

@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.ingest.ratings import RATING_KEY, RECORD_ORDER, raw_ratings, split_by_arrival
+from starmill.ingest.ratings import BY_VIEWER, RATING_KEY, RECORD_ORDER, raw_ratings, split_by_arrival
 from starmill.operators.columns import union_by_name
-from starmill.operators.merge import row_changes, upsert_actions
+from starmill.operators.merge import row_changes
 from starmill.runtime import scratch_folder
 from starmill.sources.extracts import read_extract
 from starmill.tables.logs import append_audited
@@ -37,10 +37,9 @@ def upsert_raw_table(spark: SparkSession, data_dir: str, second_load_from: str =
         raw_ratings, split_by_arrival(read_extract(spark, data_dir, "rating_records"), second_load_from)
     )
     table = Warehouse.scratch(spark).table("raw", "rating_feed")
-    upsert_into(table, first, RATING_KEY)
-    actions = upsert_actions(table.read(), second, RATING_KEY)
-    upsert_into(table, second, RATING_KEY)
-    return table.read().join(actions, list(RATING_KEY))
+    upsert_into(table, first, RATING_KEY, partition=BY_VIEWER)
+    upsert_into(table, second, RATING_KEY, action="action")
+    return table.read().fillna({"action": "kept"})
 
 
 def replace_by_keys(

@@ -1,37 +1,57 @@
-"""Dated full copies of tables, under `root/YYYYMMDD/NAME`."""
+"""Dated full copies of tables: plain Parquet folders `root/YYYYMMDD/NAME`, which any reader can open."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.operators.columns import union_by_name
 from starmill.runtime import locate
 from starmill.storage import Folder
-from starmill.tables.table import Table
+
+# The list of a snapshot's columns. It is put in place last, and so also says that the snapshot is complete.
+_COLUMNS = "_columns.ddl"
+_UNUSED = "_unused"
 
 
 class Snapshots:
-    """A folder of snapshots, from which any saved day can be read or restored."""
+    """A folder of snapshots, from which any saved day can be read."""
 
     def __init__(self, spark: SparkSession, root: Folder | str):
         self.spark, self.root = spark, locate(spark, root)
 
-    def export(self, name: str, content: Table | DataFrame, day: str) -> None:
-        """Save a stored table, or any rows, under a day. This replaces that day's snapshot of it and no other."""
-        if isinstance(content, Table):
-            self.table(name, day).copy_from(content)
-        else:
-            self.table(name, day).replace(content)
+    def export(self, name: str, rows: DataFrame, day: str) -> None:
+        """Save `rows` under a day. An earlier snapshot of that day is set aside once the new one is written."""
+        final, draft = _folder(name, day), f"{_UNUSED}/{day}-{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(str(self.root / draft))
+        if self.root.exists(final):
+            self.root.publish(final, f"{draft}-replaced")
+        self.root.publish(draft, final)
+        self.root.write_bytes(f"{final}/{_COLUMNS}", rows.schema.toNullable().toDDL().encode())
+
+    def exists(self, name: str, day: str) -> bool:
+        return self.root.exists(f"{_folder(name, day)}/{_COLUMNS}")
 
     def days(self, name: str) -> list[str]:
         """The days on which the table was saved, in order."""
-        return [day for day in self.root.subfolders() if Table(self.spark, self.root / day / name).exists()]
+        return [day for day in self.root.subfolders() if _is_day(day) and self.exists(name, day)]
+
+    def newest(self, name: str, last_day: str) -> str:
+        """The last day up to `last_day` on which the table was saved."""
+        days = [day for day in self.days(name) if _folder(name, day) <= _folder(name, last_day)]
+        if not days:
+            raise FileNotFoundError(f"{self.root} holds no snapshot of {name} from {last_day} or earlier")
+        return days[-1]
 
     def read(self, name: str, day: str) -> DataFrame:
-        return self.table(name, day).read()
+        if not self.exists(name, day):
+            raise FileNotFoundError(f"{self.root} holds no snapshot of {name} from {day}")
+        folder = self.root / _folder(name, day)
+        return self.spark.read.schema(StructType.fromDDL(folder.read_bytes(_COLUMNS).decode())).parquet(str(folder))
 
     def read_all(self, name: str) -> DataFrame:
         """Every snapshot of the table with its `snapshot_date`; a filter on that skips the other days."""
@@ -40,12 +60,16 @@ class Snapshots:
             raise FileNotFoundError(f"{self.root} holds no snapshot of {name}")
         return union_by_name([self.read(name, day).select(F.lit(day).alias("snapshot_date"), "*") for day in days])
 
-    def restore(self, name: str, day: str, table: Table) -> None:
-        """Put `table` back to how it was saved on `day`."""
-        table.copy_from(self.table(name, day))
+    def stale_folders(self) -> list[Folder]:
+        """Replaced snapshots and unfinished drafts, which their owner may remove while no export runs."""
+        return [self.root / _UNUSED / name for name in self.root.subfolders(_UNUSED)]
+
+
+def _is_day(text: str) -> bool:
+    return bool(re.fullmatch("[0-9]{8}", text))
+
 
-    def table(self, name: str, day: str) -> Table:
-        """Where the table's snapshot of that day is, or would be, stored."""
-        if not re.fullmatch("[0-9]{8}", day):
-            raise ValueError(f"a snapshot day is written YYYYMMDD, not {day!r}")
-        return Table(self.spark, self.root / day / name)
+def _folder(name: str, day: str) -> str:
+    if not _is_day(day):
+        raise ValueError(f"a snapshot day is written YYYYMMDD, not {day!r}")
+    return f"{day}/{name}"

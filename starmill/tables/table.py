@@ -1,39 +1,37 @@
 """A Parquet table that changes all at once or not at all.
 
-Parquet cannot be overwritten while it is read, and an overwrite that fails leaves nothing. So every change
-writes a new folder and then a small numbered file that names the folders now making up the table.
-A table has one writer at a time.
+Parquet cannot be overwritten while it is read, and an overwrite that fails leaves nothing. So a change is written
+to a new folder, and on success the table is switched to it by replacing one small file. No history is kept.
+A table has one writer at a time; nothing here enforces that.
 """
 
 from __future__ import annotations
 
 import json
-import shutil
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starmill.operators.columns import align_columns
 from starmill.runtime import parse_schema, small_table
-from starmill.sources.listing import list_tree, within
-from starmill.storage import CHUNK_BYTES, Folder
+from starmill.storage import Folder
 
 PART = "_part"
 MAX_PARTS = 4096
+# A text column in which a loader may note where each row came from. It is stored, but no part of the table's schema.
+ORIGIN = "_origin"
+
 _DATA = "data-"
-_VERSIONS = "_versions"
-# Up to this many parts, every task may write a file to each. Beyond it, rows are first shuffled by part.
-_FEW_PARTS = 16
+_POINTER = "_current.json"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `properties` are notes of its writers, such as how far a load has come."""
+    """The state of a table. `properties` are notes of its writer, such as how far a load has come."""
 
     number: int
     columns: dict
@@ -46,7 +44,7 @@ class Version:
         return StructType.fromJson(self.columns)
 
 
-_NOTHING_YET = Version(0, {}, {}, None, {})
+_NOTHING_YET = Version(0, StructType().jsonValue(), {}, None, {})
 
 
 class Table:
@@ -61,89 +59,83 @@ class Table:
 
     def version(self) -> Version:
         """The current state; its number is 0 until the first write."""
-        names = [child.base_name for child in self.folder.children(_VERSIONS) if child.extension == "json"]
-        return Version(**json.loads(self.folder.read_bytes(f"{_VERSIONS}/{max(names)}"))) if names else _NOTHING_YET
+        return Version(**json.loads(self.folder.read_bytes(_POINTER))) if self.exists() else _NOTHING_YET
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.folder.exists(_POINTER)
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, parts: Iterable[str] | None = None, with_origin: bool = False) -> DataFrame:
         """The current rows, or only some parts of them. Later changes do not affect the DataFrame."""
         version = self._stored_version()
         wanted = version.parts if parts is None else [part for part in parts if part in version.parts]
+        schema = version.schema.add(ORIGIN, StringType()) if with_origin else version.schema
         folders = [str(self.folder / version.parts[part]) for part in wanted]
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def read_as(self, layout: str) -> DataFrame:
         """The rows with exactly the columns of a DDL list, null where not stored; no rows if there is no table."""
         if not self.exists():
             return small_table(self.spark, [], layout)
-        return align_columns(self.read(), parse_schema(layout))
+        return align_columns(self.read(with_origin=True), parse_schema(layout))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that hold, or would hold, the keys of `rows`; never more than `MAX_PARTS`."""
-        version = self.version()
-        if not version.partition:
-            return list(dict.fromkeys(["0", *version.parts]))
-        return [str(part) for (part,) in rows.select(_part_number(version.partition)).distinct().collect()]
-
-    def create(self, schema: StructType, partition: str | None = None) -> None:
-        """Start an empty table, unless there is one already."""
-        if not self.exists():
-            self._commit(_NOTHING_YET, columns=_stored_form(schema), partition=partition)
+        if not (partition := self.version().partition):
+            return ["0"]
+        return [str(part) for (part,) in rows.select(_part_number(partition)).distinct().collect()]
 
     def replace(self, rows: DataFrame, partition: str | None = None, properties: Mapping | None = None) -> None:
-        """Make `rows` the whole table."""
-        before = self.version()
-        parts = self._write(rows, partition)
-        self._commit(before, properties, columns=_stored_form(rows.schema), parts=parts, partition=partition)
+        """Make `rows` the whole table. Earlier properties described other rows, and go with them."""
+        changes = {"parts": self._write(rows, partition), "partition": partition, "properties": dict(properties or {})}
+        self._switch(self.version(), columns=_stored_form(rows.schema), **changes)
 
     def replace_parts(self, parts: Collection[str], rows: DataFrame, properties: Mapping | None = None) -> None:
         """Swap some parts for `rows`. Columns that only `rows` has read as null in the other parts."""
         before = self.version()
         kept = {part: folder for part, folder in before.parts.items() if part not in parts}
-        written = self._write(rows, before.partition, len(parts))
+        written = self._write(rows, before.partition)
         if kept.keys() & written.keys():
             raise ValueError(f"rows fell outside the parts being replaced; is {before.partition} made of keys only?")
-        self._commit(before, properties, columns=_stored_form(rows.schema), parts=kept | written)
+        noted = {**before.properties, **(properties or {})}
+        self._switch(before, columns=_stored_form(rows.schema), parts=kept | written, properties=noted)
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
-        """Add `rows` as a new part, creating the table if needed. Stored files are not touched."""
+        """Add `rows` as a subfolder, creating the table if needed. The cost does not depend on what is stored."""
         before = self.version()
+        if not before.number:
+            self.replace(rows, properties=properties)
+            return
         if before.partition:
             raise ValueError(f"{self.folder} is partitioned by key; merge into it instead")
-        if before.number and before.schema.simpleString() != rows.schema.simpleString():
+        if before.schema.simpleString() != rows.schema.simpleString():
             raise ValueError(f"cannot append {rows.schema.simpleString()} to {before.schema.simpleString()}")
-        parts = {**before.parts, str(before.number): self._write(rows, None)["0"]}
-        self._commit(before, properties, columns=_stored_form(rows.schema), parts=parts)
-
-    def copy_from(self, source: Table) -> None:
-        """Make the table a full copy of another. Tasks copy its files as they are, without decoding a row."""
-        before, copied, name = self.version(), source._stored_version(), _new_data_folder()
-        targets = {folder: f"{name}/{PART}={part}" for part, folder in copied.parts.items()}
-        writes = {folder.split("/")[0] for folder in targets}
-        files = list_tree(self.spark, source.folder, keep=within(*writes)).files("*.parquet")
-        files.select("path", "size").for_each(partial(_copy_file, self.folder, targets))
-        parts = {part: targets[folder] for part, folder in copied.parts.items()}
-        self._commit(before, columns=copied.columns, parts=parts, partition=copied.partition)
+        rows.write.parquet(str(self.folder / self._clear_next_append(before)), mode="append")
+        self._switch(before, properties={**before.properties, **(properties or {})})
 
     def compact(self) -> None:
         """Rewrite the table into files of a good size, as is due after many small appends."""
-        partition = self.version().partition
-        self.replace(self.read() if partition else self.read().hint("rebalance"), partition)
+        before = self._stored_version()
+        if not before.partition:
+            self._clear_next_append(before)
+        self.replace(self.read(with_origin=True).hint("rebalance"), before.partition, before.properties)
 
     def note(self, properties: Mapping) -> None:
         """Change properties only."""
-        self._commit(self._stored_version(), properties)
+        before = self._stored_version()
+        self._switch(before, properties={**before.properties, **properties})
+
+    def new_folder(self) -> str:
+        """A fresh name for data that a property will name, and that is in use for as long as it does."""
+        return f"{_DATA}{uuid.uuid4().hex}"
 
     def stale_folders(self) -> list[Folder]:
-        """Data that the current version does not use. Its owner may remove it while nothing reads or writes."""
-        used = set(self.version().parts.values())
-        stale = []
-        for write in (name for name in self.folder.subfolders() if name.startswith(_DATA)):
-            leaves = [f"{write}/{part}" for part in self.folder.subfolders(write)] or [write]
-            stale += [self.folder / leaf for leaf in leaves if leaf not in used]
-        return stale
+        """Data that the table no longer uses. Its owner may remove it while nothing reads or writes."""
+        version, stale = self.version(), []
+        used = {*version.parts.values(), *map(str, version.properties.values())}
+        for write in (name for name in self.folder.subfolders() if name.startswith(_DATA) and name not in used):
+            leaves = {f"{write}/{part}" for part in self.folder.subfolders(write)}
+            stale += sorted(leaves - used) if leaves & used else [write]
+        return [self.folder / name for name in stale]
 
     def _stored_version(self) -> Version:
         version = self.version()
@@ -151,42 +143,38 @@ class Table:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
         return version
 
-    def _write(self, rows: DataFrame, partition: str | None, parts_expected: int = MAX_PARTS) -> dict[str, str]:
-        name = _new_data_folder()
+    def _clear_next_append(self, version: Version) -> str:
+        """The next append's folder. If one stopped there before its switch, its rows are set aside, to come again."""
+        name = f"{version.parts['0']}/append-{version.number}"
+        if self.folder.exists(name):
+            self.folder.publish(name, self.new_folder())
+        return name
+
+    def _write(self, rows: DataFrame, partition: str | None) -> dict[str, str]:
+        name = self.new_folder()
         if not partition:
             rows.write.parquet(str(self.folder / name))
             return {"0": name}
         if PART in map(str.lower, rows.columns):
             raise ValueError(f"a partitioned table cannot have a column named {PART}")
-        rows = rows.withColumn(PART, _part_number(partition))
-        if parts_expected > _FEW_PARTS:
-            rows = rows.hint("rebalance", PART)
-        rows.write.partitionBy(PART).parquet(str(self.folder / name))
+        by_part = rows.withColumn(PART, _part_number(partition)).hint("rebalance", PART)
+        by_part.write.partitionBy(PART).parquet(str(self.folder / name))
         return {leaf.removeprefix(f"{PART}="): f"{name}/{leaf}" for leaf in self.folder.subfolders(name)}
 
-    def _commit(self, before: Version, properties: Mapping | None = None, **changes) -> None:
-        if self.version().number != before.number:
-            raise RuntimeError(f"another job changed {self.folder} meanwhile")
-        after = replace(
-            before, number=before.number + 1, properties={**before.properties, **(properties or {})}, **changes
-        )
-        self.folder.write_bytes(f"{_VERSIONS}/{after.number:012}.json", json.dumps(asdict(after)).encode())
+    def _switch(self, before: Version, **changes) -> None:
+        after = replace(before, number=before.number + 1, **changes)
+        self.folder.write_bytes(_POINTER, json.dumps(asdict(after)).encode())
 
 
-def _new_data_folder() -> str:
-    return f"{_DATA}{uuid.uuid4().hex}"
+def range_partition(rows: DataFrame, number: str, parts: int) -> str:
+    """A `partition` that cuts the present span of a whole number, outliers aside, into about `parts` ranges."""
+    low, high = rows.selectExpr(f"percentile_approx({number}, array(0.01, 0.99), 1000)").first()[0] or (0, 0)
+    return f"{number} div {max((high - low) // parts, 1)}"
 
 
 def _stored_form(schema: StructType) -> dict:
-    return schema.toNullable().jsonValue()
+    return StructType([field for field in schema if field.name != ORIGIN]).toNullable().jsonValue()
 
 
 def _part_number(partition: str) -> Column:
     return F.expr(f"coalesce(int(pmod({partition}, {MAX_PARTS})), 0)")
-
-
-def _copy_file(target_root: Folder, targets: Mapping[str, str], root: Folder, file: dict) -> None:
-    folder, _, name = file["path"].rpartition("/")
-    if folder in targets:
-        with root.open(file["path"]) as original, target_root.create(f"{targets[folder]}/{name}") as copy:
-            shutil.copyfileobj(original, copy, CHUNK_BYTES)

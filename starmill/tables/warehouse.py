@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import threading
 from collections import defaultdict
@@ -15,6 +16,7 @@ from starmill.storage import Folder
 from starmill.tables.table import PART, Table, Version
 
 _VIEW_SUFFIX = ".view.sql"
+_SHOWN_FILES = "starmill.files"
 _CATALOG_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
@@ -87,30 +89,60 @@ class NamedTable(Table):
         self.warehouse, self.schema_name, self.name = warehouse, schema_name, name
 
     def register(self) -> None:
-        """Point an external table at the current files. A table of several parts shows them as partitions."""
+        """Make SQL see the current files, with the table's own columns only.
+
+        The name is a view, which is switched in one step between two external tables. So a reader never meets a
+        missing or half-filled table.
+        """
         version, sql, catalog = self.version(), self.spark.sql, self.spark.catalog
-        name = f"{quoted(self.schema_name)}.{quoted(self.name)}"
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in version.schema)
-        locations = {part: f"LOCATION {_literal(self.folder / folder)}" for part, folder in version.parts.items()}
+        name = self._sql_name()
         self.warehouse.create_schema(self.schema_name)
         with _CATALOG_LOCKS[name]:
-            if catalog.tableExists(name):
-                # Dropping an external table leaves its files; dropping a managed one would destroy them.
-                if catalog.getTable(name).tableType != "EXTERNAL":
-                    raise ValueError(f"the catalog already has {name} as a view or managed table")
-                sql(f"DROP TABLE {name}")
-            create = f"CREATE TABLE {name} ({columns}) USING parquet"
-            if len(locations) == 1 and not version.partition:
-                sql(f"{create} {locations.popitem()[1]}")
+            shown = None
+            if catalog.tableExists(name) and not (shown := self._shown_files()):
+                raise ValueError(f"the catalog already has {name} as another view or managed table")
+            # A view's mark is the external table that it reads, and a digest of what that table points at.
+            layout = hashlib.sha256(repr((self.folder.uri, version.columns, version.parts)).encode()).hexdigest()
+            if shown and shown.endswith(f":{layout}"):
+                catalog.refreshTable(self._sql_name(f"__files_{shown[0]}"))
                 return
-            sql(f"{create} PARTITIONED BY ({PART} int) LOCATION {_literal(self.folder)}")
-            if partitions := " ".join(f"PARTITION ({PART} = {part}) {at}" for part, at in locations.items()):
-                sql(f"ALTER TABLE {name} ADD {partitions}")
-
-    def _commit(self, before: Version, properties: Mapping | None = None, **changes) -> None:
-        super()._commit(before, properties, **changes)
-        if changes:
-            self.register()
+            side = "b" if shown and shown[0] == "a" else "a"
+            files = self._sql_name(f"__files_{side}")
+            self._create_external(files, version)
+            query = f"SELECT {', '.join(map(quoted, version.schema.names))} FROM {files}"
+            mark = f"TBLPROPERTIES ('{_SHOWN_FILES}' = '{side}:{layout}')"
+            if shown:
+                sql(f"ALTER VIEW {name} AS {query}")
+                sql(f"ALTER VIEW {name} SET {mark}")
+            else:
+                sql(f"CREATE VIEW {name} {mark} AS {query}")
+
+    def _sql_name(self, suffix: str = "") -> str:
+        return f"{quoted(self.schema_name)}.{quoted(self.name + suffix)}"
+
+    def _shown_files(self) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name()}").collect()).get(_SHOWN_FILES)
+
+    def _create_external(self, name: str, version: Version) -> None:
+        sql, catalog = self.spark.sql, self.spark.catalog
+        if catalog.tableExists(name):
+            # Dropping an external table leaves its files; dropping a managed one would destroy them.
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"the catalog already has {name} as a view or managed table")
+            sql(f"DROP TABLE {name}")
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in version.schema)
+        locations = {part: f"LOCATION {_literal(self.folder / folder)}" for part, folder in version.parts.items()}
+        create = f"CREATE TABLE {name} ({columns}) USING parquet"
+        if not version.partition:
+            sql(f"{create} OPTIONS (recursiveFileLookup true) {locations['0']}")
+            return
+        sql(f"{create} PARTITIONED BY ({PART} int) LOCATION {_literal(self.folder)}")
+        if partitions := " ".join(f"PARTITION ({PART} = {part}) {at}" for part, at in locations.items()):
+            sql(f"ALTER TABLE {name} ADD {partitions}")
+
+    def _switch(self, before: Version, **changes) -> None:
+        super()._switch(before, **changes)
+        self.register()
 
 
 def _identifier(name: str) -> str:

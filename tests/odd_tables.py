@@ -358,14 +358,43 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def odd_inbox():
+    links = {
+        "a.csv": "movieId,imdbId\n1,plain\n2,plain\n",
+        "a.csv.gz": gzip.compress(b"movieId,imdbId\n1,first") + gzip.compress(b" and second member\n"),
+        "b.csv": "movieId,extra\n1,x\n2,x,\n",
+        "c.csv": b"movieId\n3\n\xff\n",
+        "d.csv.gz": "movieId\n4\n",
+        "e.csv.gz": b"",
+        "f.csv": "movieid\n5\n",
+        "_g 1%.csv": "",
+    }
+    files = {f"inbox/namespace=films/table=links/{name}": content for name, content in links.items()}
+    return files | {"inbox/namespace=films/table=movies/open.csv": 'movieId\n"1\n'}
+
+
+def odd_restatements():
+    newest = b"name,date,item,remark\nA,mon,new,x\nA,mon,new,x\n,,new,\n"
+    return {
+        **batch_files("shop/takings", "20250901", "20250901", {"a.csv": "date,name,item\nmon,A,old\nmon,a,old\n,,old\n"}),
+        **batch_files("shop/takings", "20250902", "20251002", {"a.csv": newest, "a.csv.gz": gzip.compress(newest)}),
+        **batch_files("shop/takings", "20250801", "20251003", {"a.csv": "date,name,amount\nmon,a,1\ntue,a,2\n"}),
+        **batch_files("shop/takings", "20250903", "20251004.tmp", {"a.csv": "date,name\nmon,A\n"}),
+    }
+
+
 def write_odd_tables(folder):
-    ages = ("2025-09-02 11:59:59.999999", "2025-09-02 12:00:00", "2025-10-30")
-    packed = [
-        {
-            "file_path": path,
-            "file_bytes": content.encode() if isinstance(content, str) else content,
-            "modified_at": ages[number % 3],
-        }
-        for number, (path, content) in enumerate(odd_lake().items())
-    ]
-    return write_tables(folder, {**_sales(), **_feeds(), "lake_files": packed})
+    ages = ("2025-09-02 11:59:59.999999", "2025-09-02 12:00:00", "2025-10-30", "2025-08-31")
+
+    def packed(files):
+        return [
+            {
+                "file_path": path,
+                "file_bytes": content.encode() if isinstance(content, str) else content,
+                "modified_at": ages[number % len(ages)],
+            }
+            for number, (path, content) in enumerate(files.items())
+        ]
+
+    trees = {"lake_files": odd_lake(), "inbox_files": odd_inbox(), "restated_files": odd_restatements()}
+    return write_tables(folder, {**_sales(), **_feeds(), **{name: packed(files) for name, files in trees.items()}})

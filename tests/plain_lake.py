@@ -6,6 +6,7 @@ import hashlib
 import io
 import json
 import re
+import zlib
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from statistics import fmean
@@ -87,13 +88,27 @@ def merge(feed, contents):
     return [name for name in united if name not in key], rows
 
 
+def winning_files(feed, files):
+    """For each key, the name of the last of these files that has it."""
+    return {key: name for name in sorted(files) for key in merge(feed, [files[name]])[1]}
+
+
+def is_sound(feed, name, content):
+    try:
+        merge(feed, [unpacked(name, content)])
+    except (ValueError, OSError, EOFError, csv.Error, zlib.error):
+        return False
+    return bool(content) or not name.endswith(".gz")
+
+
 def cells(columns, rows):
     return [(*key, name, row.get(name)) for key, row in rows.items() for name in columns]
 
 
 class PlainLake:
-    def __init__(self, data_dir):
-        packed = pq.read_table(f"{data_dir}/lake_files.parquet").to_pydict()
+    def __init__(self, data_dir, table="lake_files"):
+        packed = pq.read_table(f"{data_dir}/{table}.parquet").to_pydict()
+        self.data_dir, self.times = data_dir, dict(zip(packed["file_path"], packed["modified_at"]))
         self.files = dict(sorted(zip(packed["file_path"], packed["file_bytes"])))
         members = defaultdict(dict)
         for path, content in self.files.items():
@@ -147,7 +162,7 @@ class PlainLake:
 
     def replayed(self, feed, since=""):
         batches = [batch for batch in self.batches if batch[:2] == feed and batch[2] >= since]
-        return merge(feed, [content for batch in batches for content in self.parts(batch).values()])
+        return merge(feed, [content for batch in batches for _, (_, content) in sorted(self.distinct_parts(batch).items())])
 
     def flow(self, feed):
         if any(self.problems(batch) for batch in self.batches if batch[:2] == feed):
@@ -353,6 +368,45 @@ class PlainLake:
     def ingest_all_tables(self):
         return self.all_cells(self.raw)
 
+    def ingest_incremental(self):
+        sources = {}
+        for feed in FEEDS:
+            files = {path: content for path, _, content in self.folder("db_ingestion", feed)}
+            for key, path in winning_files(feed, files).items():
+                run = 1 if self.times[path] < datetime(2025, 9, 1) else 2
+                sources[feed[1], *key, *[None] * (3 - len(key))] = (path.rpartition("/")[2], run)
+        return [(*cell, *sources[cell[:4]]) for cell in self.ingest_all_tables()]
+
+    def ingest_quarantine(self):
+        def load(feed):
+            pattern = rf"inbox/namespace={feed[0]}/table={feed[1]}/[^/]*\.csv(\.gz)?"
+            files = [file for file in inbox.items() if re.fullmatch(pattern, file[0]) and is_sound(feed, *file)]
+            return merge(feed, [unpacked(*file) for file in files])
+
+        inbox = PlainLake(self.data_dir, "inbox_files").files
+        return self.all_cells(load)
+
+    def ingest_replace_mode(self):
+        lake, stored = PlainLake(self.data_dir, "restated_files"), {}
+        for batch in lake.batches:
+            load = defaultdict(list)
+            for row in (row for _, content in lake.distinct_parts(batch).values() for row in as_dicts(parse(content))):
+                load[row.get("date"), row.get("name")].append(tuple(map(row.get, ["item", "quantity", "amount", "remark"])))
+            stored |= load
+        return [(*key, *values) for key, records in stored.items() for values in records]
+
+    def daily_cycle(self):
+        rows = []
+        for feed in FEEDS:
+            paths = {name: path for path, name, _ in self.folder("db_ingestion", feed)}
+            paths |= {name: path for *table, name, path, _ in self.batch_promote() if tuple(table) == feed}
+            files = {name: unpacked(path, self.files[path]) for name, path in paths.items()}
+            live = Counter(winning_files(feed, files).values())
+            for name, path in paths.items():
+                place = "archive" if self.times[path] < datetime(2025, 9, 2, 12) else "load_set"
+                rows.append((feed[1], name, place, figures(files[name])[1], live[name]))
+        return rows
+
     def replay_all(self):
         return self.all_cells(self.replayed)
 

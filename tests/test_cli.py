@@ -5,7 +5,8 @@ import pytest
 from starmill.cli import main
 from starmill.runtime import parse_schema
 from starmill.sources.seeds import SEEDS
-from tests.support import put_files
+from starmill.storage import Folder
+from tests.support import files_on_disk, put_files
 
 
 @pytest.fixture
@@ -62,7 +63,41 @@ def test_the_steps_can_be_run_one_by_one(lake, starmill):
     starmill("stream", "movies", str(lake.root / inbox))
     starmill("compact", "live", "movies")
     assert "First" in starmill("sql", "FROM live.movies")
-    assert ".link" in starmill("clean-promoted", "--dry-run", now="2999-01-01")
+    assert "_a.csv" in starmill("clean-promoted", "--dry-run", now="2999-01-01")
+
+
+def test_sources_archive_and_snapshots_may_lie_outside_the_lake(starmill, tmp_path):
+    put_files(Folder(tmp_path / "mail"), {f"{number}.csv": f"movieId\n{number}\n" for number in range(60)})
+    roots = ("--archive", str(tmp_path / "cold"), "--snapshots", str(tmp_path / "saved"))
+    starmill(*roots, "flow", "films", "links", "--src", str(tmp_path / "mial"), code=1)
+    starmill(*roots, "flow", "films", "links", "--src", str(tmp_path / "mail"))
+    assert starmill("retired").count(f"file\tfile:{tmp_path}/mail/") == 60
+    starmill(*roots, "daily", now="2999-01-01")
+    assert len(list(tmp_path.glob("cold/*/*/*.csv"))) == 60 and not (tmp_path / "lake" / "snapshots").exists()
+    starmill(*roots, "recover", "20251101", "links")
+    assert starmill("sql", "SELECT count(*) AS n FROM raw.links") == "n\n60\n"
+    put_files(Folder(tmp_path / "unchecked"), {"namespace=films/table=links/a.csv": "imdbId\n1\n"})
+    assert "the header lacks" in starmill("admit", str(tmp_path / "unchecked"), str(tmp_path / "held"), "links", code=1)
+
+
+def test_seeds_and_tests_declared_in_a_file_need_no_code(starmill, warehouse, tmp_path):
+    def declare(column):
+        (tmp_path / "shops.toml").write_text(
+            '[[seeds]]\nname = "shops"\n'
+            'config = { schema = "retail", column_types = { id = "integer", rent = "numeric" } }\n'
+            f'columns = [{{ name = "{column}", tests = ["unique", "not_null"] }}]\n'
+        )
+        return "--declarations", str(tmp_path / "shops.toml")
+
+    starmill("test", *declare("id"), code=1)
+    put_files(Folder(tmp_path), {"shops.csv": "rent,id\n0.25,1\n0.25,2\n"})
+    starmill("seed", str(tmp_path), *declare("id"))
+    before = files_on_disk(warehouse.root)
+    starmill("test", "shops", *declare("id"))
+    assert "retail.shops\trent\tunique\t1\tFalse" in starmill("test", *declare("rent"), code=1)
+    with pytest.raises(ValueError, match="unknown tested columns of shops"):
+        starmill("test", *declare("floor"))
+    assert files_on_disk(warehouse.root) == before and "0.2500" in starmill("sql", "FROM retail.shops")
 
 
 def test_the_star_can_be_built_from_seeds(lake, starmill):
@@ -74,4 +109,5 @@ def test_the_star_can_be_built_from_seeds(lake, starmill):
     put_files(lake.root, seeds)
     starmill("seed", str(lake.root), "salescustomer", "store", "person")
     starmill("build", "dim_customer")
+    starmill("test", "dim_customer")
     assert "Corner Shop" in starmill("sql", "FROM marts.dim_customer")

@@ -14,10 +14,11 @@ from starmill.runtime import small_table
 from starmill.sources import csv_blocks
 from starmill.sources.csv_blocks import CsvFormat, mask_quotes, split_fields
 from starmill.sources.csv_headers import check_files, count_headings, united_fields
+from starmill.sources.csv_regular import scan_regular
 from starmill.sources.csv_scan import RANGE_BYTES_SETTING, SOURCE, scan_csv, scan_ragged
 from starmill.sources.errors import BadFileError, surfacing_bad_files
 from starmill.sources.inference import infer_types
-from tests.support import assert_same_rows, put_files, rows_of
+from tests.support import assert_same_rows, executed_plan, put_files, rows_of
 
 TRICKY = ["a", "é表", ",", '"', '""', "\n", "\r\n", "\n\n", " ", "\\", ',"', '"\n', '\n"']
 
@@ -116,6 +117,30 @@ def test_a_check_finds_each_file_s_first_problem_in_any_range(lake, configure):
     assert c[1] is None and "can't decode" in c[2]
 
 
+def test_both_readers_agree_on_regular_files(lake):
+    chance, files = random.Random(5), {"empty.csv": "", "header.csv": "v,k\n"}
+    for name, ending, header in [("a [1]+%20*.csv", "\n", "kvw"), ("b.csv", "\r\n", "vk"), ("c.csv", "\n", "kw")]:
+        pieces = ["a", ",", '"', "\n", "\r\n", "\r", " ", "\\", "#", "é表", "NA", "null", "\t", "\x00"]
+        records = [["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in header] for _ in range(400)]
+        files[name] = as_csv([[*header], *records], lineterminator=ending)
+    put_files(lake.root / "in", files | {"d.csv.gz": gzip.compress(f"\ufeff{files['b.csv']}".encode())})
+    exact, regular = (scan(lake.files("in", "*"), ["k", "v"], CsvFormat()) for scan in (scan_csv, scan_regular))
+    assert "InArrow" not in executed_plan(regular)
+    exact, regular = (rows_of(own.orderBy(SOURCE).select(f"{SOURCE}.name", "k", "v")) for own in (exact, regular))
+    assert regular == exact
+    put_files(lake.root / "in", {"_hidden.csv": "k\n"})
+    with pytest.raises(BadFileError, match="_hidden.csv"):
+        scan_regular(lake.files("in"), ["k"], CsvFormat())
+
+
+def test_the_limits_on_records_and_headings_can_be_set_and_say_what_they_are(lake):
+    put_files(lake.root, {"wide/a.csv": "a,b,c\n", "long/a.csv": '"k\n' + "and on\n" * 9 + '"\n'})
+    with pytest.raises(BadFileError, match="max_headings=2"):
+        count_headings(lake.files("wide"), CsvFormat(max_headings=2), ["name"])
+    with pytest.raises(BadFileError, match="max_record_bytes=20"):
+        count_headings(lake.files("long"), CsvFormat(max_record_bytes=20), ["name"])
+
+
 def test_an_absent_folder_has_no_records(lake):
     assert scanned(lake, {}) == []
 

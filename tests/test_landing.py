@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -13,9 +14,9 @@ from hypothesis import strategies as st
 from starmill.landing.catalog import list_batches, resolve_batch, summarize_batches
 from starmill.landing.lake import WorkingCopy
 from starmill.landing.land import BatchLabel, land_folder
-from starmill.landing.profile import measure
+from starmill.landing.profile import measure, measure_file
 from starmill.landing.promote import load_set, promote_batch
-from starmill.landing.repair import repair_files
+from starmill.landing.repair import repaired_files
 from starmill.landing.retention import RetentionPolicy, age_out_promoted, clean_landing
 from starmill.landing.validate import validate_batches, verify_manifests
 from starmill.runtime import small_table, utc_now
@@ -32,7 +33,7 @@ DROP = f"manual_drop/{FOLDER}"
 
 
 def listed(files, column="path"):
-    return sorted(value for (value,) in files.entries.where("NOT is_dir").select(column).collect())
+    return sorted(entry[column] for entry in files.entries.collect() if not entry.asDict().get("is_dir"))
 
 
 class Trickle(io.BytesIO):
@@ -95,6 +96,18 @@ def test_a_moved_file_leaves_the_drop_folder_until_it_is_dropped_again(lake):
     assert listed(lake.files(DROP), "name") == ["a.csv"]
 
 
+def test_other_bytes_under_a_moved_name_are_landed_even_with_the_same_size_and_time(lake, tmp_path):
+    outside = tmp_path / "elsewhere" / FOLDER
+    for content in ("k\n1\n", "k\n2\n"):
+        put_files(Folder(outside), {"a.csv": content})
+        os.utime(outside / "a.csv", (1, 1))
+        assert lake.purgeable().isEmpty()
+        assert [land_folder(lake, str(outside), move=True).count() for _ in range(2)] == [1, 0]
+    assert rows_of(lake.purgeable()) == [(f"file:{outside}/a.csv", False)]
+    with pytest.raises(FileNotFoundError, match="no source folder"):
+        land_folder(lake, f"manual_dorp/{FOLDER}")
+
+
 @pytest.mark.parametrize("change", [{"a.csv": "k\n2\n"}, {"b.csv": "k\n"}], ids=["edited", "added"])
 def test_a_landed_batch_is_never_altered(lake, change):
     label = BatchLabel.new(NOW)
@@ -115,8 +128,10 @@ def test_promotion_resolves_batches_and_keeps_earlier_files(lake):
     )
     put_files(lake.root, batch_files("n/t", "20241231", "z", {}) | {f"db_ingestion/{FOLDER}/earlier.csv": "k\n"})
     landed = files_on_disk(lake.root / "landing")
-    for batch_id in ("latest", "a", "a"):
+    for batch_id in ("latest", "a"):
         assert promote_batch(lake, "n", "t", batch_id=batch_id).count() == 1
+    before = files_on_disk(lake.root)
+    assert promote_batch(lake, "n", "t", batch_id="a").count() == 0 and files_on_disk(lake.root) == before
     assert (
         listed(load_set(lake, FOLDER), "name")
         == ["earlier.csv", "t_20250101_batch_id=a_x.csv", "t_20250101_batch_id=b_y.csv"]
@@ -147,13 +162,14 @@ def test_retention_finishes_after_a_stop_and_deletes_nothing_from_a_given_lake(l
         clean_landing(lake, NOW)
         assert listed(list_batches(lake).where("is_data"), "name") == ["10.csv", "100.csv.gz", "70.csv.gz"]
     assert summarize_batches(list_batches(lake)).count() == 3
-    assert before.items() <= files_on_disk(lake.root).items()
+    changed = {path for path, _ in before.items() - files_on_disk(lake.root).items()}
+    assert changed == {f"promoted/{FOLDER}/_current.json"}
     (promoted,) = listed(load_set(lake, FOLDER))
     with lake.root.open(promoted, unpack=True) as stream:
         assert stream.read() == b"k\n70\n"
 
 
-def test_links_follow_compression_and_lapse_with_their_batch(spark):
+def test_promoted_files_outlast_their_batches_and_are_archived_with_their_bytes(spark):
     files = (
         batch_files("n/t", "20250101", "a", {"x.csv": "k\n"}) | batch_files("n/t", "20250102", "b", {"y.csv": "k\n"})
     )
@@ -163,8 +179,13 @@ def test_links_follow_compression_and_lapse_with_their_batch(spark):
     for batch_id in "ab":
         promote_batch(lake, "n", "t", batch_id=batch_id)
     clean_landing(lake, NOW, RetentionPolicy(protected=1))
-    assert listed(load_set(lake, FOLDER)) == [f"landing/{FOLDER}/run_date=20250102/batch_id=b/parts/y.csv.gz"]
     assert not lake.root.exists(f"landing/{FOLDER}/run_date=20250101/batch_id=a")
+    assert [measure_file(lake.root, path, unpack=True)["content_size"] for path in listed(load_set(lake, FOLDER))] == [2, 2]
+    assert age_out_promoted(lake, NOW + timedelta(days=60)).where("action != 'keep'").isEmpty()
+    age_out_promoted(lake, NOW + timedelta(days=61))
+    names = ("t_20250101_batch_id=a_x.csv", "t_20250102_batch_id=b_y.csv")
+    assert files_on_disk(lake.archive) == {f"{FOLDER}/{name}": b"k\n" for name in names}
+    assert listed(load_set(lake, FOLDER)) == []
 
 
 @pytest.mark.parametrize("path", ["../outside.csv", "/outside.csv"])
@@ -190,10 +211,11 @@ def test_repair_takes_any_dialect_and_changes_no_repaired_copy(lake, configure):
     configure({"spark.starmill.csv.rangeBytes": "9"})
     original = "k\n1;;\n;;\n'a;''表'''\r\n2;x;\n3; \n"
     put_files(lake.root / "in", {"a.csv": original.encode("cp932"), "empty.csv": ""})
-    copies = repair_files(lake.files("in"), CsvFormat("cp932", ";", "'"), "utf-16")
-    repaired = {name: content.decode("utf-16") for name, content in files_on_disk(copies.root).items()}
-    assert repaired == {"a.csv": "k\n1\n''\n'a;''表'''\n2;x;\n3; \n", "empty.csv": ""}
-    assert (
-        files_on_disk(repair_files(copies, CsvFormat("utf-16", ";", "'"), "utf-16").root) == files_on_disk(copies.root)
-    )
+    with repaired_files(lake.files("in"), CsvFormat("cp932", ";", "'"), "utf-16") as (copies, records):
+        repaired = {name: content.decode("utf-16") for name, content in files_on_disk(copies.root).items()}
+        assert repaired == {"a.csv": "k\n1\n''\n'a;''表'''\n2;x;\n3; \n", "empty.csv": ""}
+        with repaired_files(copies, CsvFormat("utf-16", ";", "'"), "utf-16") as again:
+            assert files_on_disk(again.copies.root) == files_on_disk(copies.root)
+            assert_same_rows(again.records.drop("repaired"), records.drop("repaired"))
+    assert not copies.root.exists()
     assert lake.root.read_bytes("in/a.csv").decode("cp932") == original

@@ -1,7 +1,7 @@
 """The relational building blocks against brute force, on skewed input that spans several tasks."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from starmill.operators import components
 from starmill.operators.columns import align_columns, long_form, union_by_name
-from starmill.operators.joins import join_unique
+from starmill.operators.joins import Lookup, join_lookups
 from starmill.operators.merge import current_records, last_wins, replace_by_keys, superseded
 from starmill.operators.ordering import number_rows, rank_within, top_k
-from starmill.operators.skew import LARGE_TABLE_SETTING, hot_values
 from starmill.operators.windows import moving_average
 from starmill.runtime import parse_schema, small_table
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -120,15 +119,19 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join
     assert "skew=true" in executed_plan(join(rows))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_spreads_exact_copies_and_changes_no_row(spark, configure, how):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
-    rows = spark.range(0, 9000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
-    table = spark.range(0, 9000, 2).selectExpr("int(id) AS key", "id * 10 AS value")
-    assert hot_values(rows, "key") == []
-    configure({LARGE_TABLE_SETTING: "0"})
-    hot = hot_values(rows, "key")
-    assert len(hot) == 2
-    joined = join_unique(rows, table, ["key"], how, hot)
-    assert_same_rows(joined, rows.join(table, "key", how))
-    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
+def test_a_lookup_spreads_a_hot_key_over_tasks_and_changes_no_row(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 9000, 1, 16).selectExpr(key, "md5(string(id)) AS text")
+    table = spark.range(0, 9000, 2).selectExpr("id", "id * 10 AS value")
+    joined = rows_of(join_lookups(rows, [Lookup(table, "key", "id")]).withColumn("task", F.spark_partition_id()))
+    expected = [(key, text, key * 10 if key and key % 2 == 0 else None) for key, text in rows_of(rows)]
+    assert_same_rows([row[:3] for row in joined], expected)
+    assert max(Counter(row[3] for row in joined).values()) < 1000

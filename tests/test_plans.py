@@ -7,20 +7,27 @@ from datetime import date, datetime
 
 import pytest
 
+from starmill.findings import findings_of
 from starmill.ingest import loader
 from starmill.ingest.loader import ingest_table
+from starmill.ingest.quarantine import QUARANTINE_LOG, ingest_or_quarantine
 from starmill.ingest.specs import TableSpec, load_specs, parse_specs
+from starmill.landing import land
 from starmill.landing.catalog import list_batches
 from starmill.landing.land import BatchLabel
 from starmill.landing.promote import load_set
 from starmill.marts.dimensions import calendar
 from starmill.plans import flow
 from starmill.plans.build import build_star
+from starmill.plans.end_to_end import revenue_from_drops
 from starmill.plans.flow import InvalidLandingError, run_flow, sweep_drops
+from starmill.plans.recover import recover_tables
 from starmill.plans.replay import replay
+from starmill.runtime import parse_schema
 from starmill.sources.errors import BadFileError
-from starmill.sources.extracts import Extracts
+from starmill.sources.extracts import SCHEMAS, Extracts
 from starmill.storage import Folder
+from starmill.tables.warehouse import Warehouse
 from tests.support import assert_same_rows, batch_files, files_on_disk, put_files, rows_of
 
 FOLDER = "namespace=n/table=t"
@@ -65,16 +72,21 @@ def test_bad_files_are_named_and_leave_the_table_as_it_was(lake, warehouse):
     table = ingest_table(lake, warehouse, SPECS["t"])
     before = table.version()
     put_files(promoted, {"b.csv": "v\nx\n", "c.csv": "K,v\n1,x\n"})
-    with pytest.raises(BadFileError, match="b.csv: the header lacks .* .*c.csv: the header lacks"):
+    put_files(promoted, {f"d{number}.csv": "v\n" for number in range(23)})
+    with pytest.raises(BadFileError, match="b.csv: the header lacks .*first of 25 bad files") as refusal:
         ingest_table(lake, warehouse, SPECS["t"])
+    stored = lake.spark.read.parquet(str(findings_of(refusal.value).location))
+    named = {problem.split(": ")[0].rpartition("/")[2] for (problem,) in stored.collect()}
+    assert named == files_on_disk(promoted).keys() - {"a.csv"}
+    put_files(promoted, {f"d{number}.csv": "" for number in range(23)})
     put_files(promoted, {"b.csv": "k,v\n1,b\n", "c.csv": "k,v\n1,x,y\n"})
     with pytest.raises(BadFileError, match="c.csv: record 1"):
         ingest_table(lake, warehouse, SPECS["t"])
     assert (table.version(), rows_of(table.read())) == (before, [("1", "a")])
 
 
-def test_a_later_ingest_starts_at_the_first_new_file_and_equals_a_whole_one(lake, warehouse, monkeypatch):
-    scan, names_read = loader.scan_csv, []
+def test_a_later_ingest_opens_only_new_files_and_equals_a_whole_one(lake, warehouse, monkeypatch):
+    scan, names_read = loader.count_headings, []
 
     def ingest(files):
         put_files(lake.root / "db_ingestion" / FOLDER, files)
@@ -85,18 +97,28 @@ def test_a_later_ingest_starts_at_the_first_new_file_and_equals_a_whole_one(lake
         names_read.extend(sorted(row.name for row in files.entries.collect()))
         return scan(files, *arguments, **options)
 
-    monkeypatch.setattr(loader, "scan_csv", watched_scan)
-    monkeypatch.setattr(loader, "_NUMBER_FILES_ABOVE_BYTES", 0)
+    monkeypatch.setattr(loader, "count_headings", watched_scan)
     ingest({"a.csv": "k,v\n1,a\n2,a\n3,a\n", "c.csv": "k,v\n3,c\n"})
     table = ingest({"b.csv": "k,v\n2,b\n3,b\n"})
-    assert names_read == ["b.csv", "c.csv"]
+    assert names_read == ["b.csv"]
     assert_same_rows(table.read(), [("1", "a"), ("2", "b"), ("3", "c")])
-    assert table.version() == ingest({}).version() and names_read == []
+    before = files_on_disk(table.folder)
+    assert files_on_disk(ingest({}).folder) == before and names_read == []
 
     table.replace(table.read().limit(0))
     assert_same_rows(ingest({}).read(), [("1", "a"), ("2", "b"), ("3", "c")])
 
 
+def test_ignored_columns_can_be_added_later_and_a_repeat_renames_the_stored_one(lake, warehouse):
+    spec = TableSpec("t", FOLDER, ["k"], partition="int(k)")
+    for name, text in {"a.csv": "k,note\n1,a\n", "b.csv": "k,note,note\n2,b,c\n"}.items():
+        put_files(lake.root / "db_ingestion" / FOLDER, {name: text})
+        assert ingest_table(lake, warehouse, spec).read().columns == ["k", "note"]
+    stored = ingest_table(lake, warehouse, spec, add_columns=True).read()
+    assert stored.columns == ["k", "note_1", "note_2"]
+    assert_same_rows(stored, [("1", "a", None), ("2", "b", "c")])
+
+
 def test_any_heading_can_be_a_column(lake, warehouse):
     spec = TableSpec("t", FOLDER, ["my.key", "`"], partition="xxhash64(`my.key`) % 2")
     for name, text in {
@@ -111,16 +133,17 @@ def test_any_heading_can_be_a_column(lake, warehouse):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(Folder, "publish"), (flow, "link_batches"), (loader, "upsert_into")],
-    ids=["before_publishing", "before_promoting", "before_merging"],
+    [(Folder, "publish"), (land, "_write_manifests"), (flow, "promote"), (loader, "merge_into")],
+    ids=["before_publishing", "before_the_manifest_on_an_object_store", "before_promoting", "before_merging"],
 )
 def test_a_stopped_flow_loses_no_file_even_if_more_arrive(lake, warehouse, monkeypatch, owner, step):
+    monkeypatch.setattr(Folder, "can_rename", owner is not land)
     drop = lake.root / "manual_drop" / FOLDER
     put_files(drop, {"a.csv": "k,v\n1,a\n2,a\n"})
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(owner, step, None)
         run_flow(lake, warehouse, SPECS, "n", "t", label(1))
-    assert list_batches(lake).count == (0 if step == "publish" else 2)
+    assert list_batches(lake).count == (0 if owner in (Folder, land) else 2)
     put_files(drop, {"b.csv": "w,k\nb,2\n"})
     run_flow(lake, warehouse, SPECS, "n", "t", label(2))
     assert_same_rows(lake.snapshots.read("t", "20251102"), [("1", "a", None), ("2", None, "b")])
@@ -191,6 +214,73 @@ def test_a_replace_feed_swaps_groups_and_reads_no_file_twice(lake, warehouse):
     assert_same_rows(table.read(), [("mon", "x"), ("mon", "x"), ("tue", "c")])
 
 
+def test_every_batch_without_parts_is_reported(lake, warehouse):
+    for number in range(25):
+        put_files(lake.root, batch_files("n/t", "20250101", f"b{number}", {}))
+    assert replay(lake, warehouse, SPECS).partless_batches.rows.count() == 25
+    with pytest.raises(InvalidLandingError) as refusal:
+        run_flow(lake, warehouse, SPECS, "n", "t")
+    assert findings_of(refusal.value).rows.count() == 25
+
+
+def test_in_replace_mode_the_greatest_batch_of_a_key_stays_in_flows_and_replay_alike(lake, warehouse, tmp_path):
+    specs = parse_specs({"tables": {"t": {"folder": FOLDER, "load_mode": "replace", "replace_keys": ["day"]}}})
+    drops = [
+        (3, {"a.csv": "day,v\nmon,old\ntue,old\n,old\n"}),
+        (5, {"a.csv": "day,v\nmon,new\n,new\n", "b.csv": "v,day\nnew,mon\n"}),
+        (1, {"a.csv": "day,v\nmon,late\nwed,late\n"}),
+    ]
+    for day, files in drops:
+        put_files(lake.root / "manual_drop" / FOLDER, files)
+        table = run_flow(lake, warehouse, specs, "n", "t", label(day))
+    expected = [("mon", "new"), ("mon", "new"), (None, "new"), ("tue", "old"), ("wed", "late")]
+    assert_same_rows(table.read(), expected)
+    fresh = Warehouse(lake.spark, tmp_path / "fresh")
+    replay(lake, fresh, specs)
+    assert_same_rows(fresh.table("raw", "t").read(), expected)
+
+
+def test_a_lost_table_is_recovered_with_its_late_batches(lake, warehouse):
+    lake.snapshots.export("t", lake.spark.sql("VALUES ('0', 'saved'), ('1', 'second') AS (k, v)"), "20250102")
+    lake.snapshots.export("t", lake.spark.sql("VALUES ('9', 'damaged') AS (k, v)"), "20250109")
+    put_files(lake.root, batch_files("n/t", "20250102", "20250102T0", {"a.csv": "k,v\n1,second\n"}))
+    put_files(lake.root, batch_files("n/t", "20250101", "20250105T0", {"a.csv": "k,v\n1,late\n2,late\n"}))
+    before = files_on_disk(lake.root)
+    recover_tables(lake, warehouse, SPECS.values(), "20250108")
+    assert_same_rows(warehouse.table("raw", "t").read(), [("0", "saved"), ("1", "second"), ("2", "late")])
+    assert files_on_disk(lake.root) == before
+
+
+def test_bad_files_are_quarantined_whole_and_block_nothing(warehouse, tmp_path):
+    bad = {"cut.csv.gz": gzip.compress(b"k,w\n3,x\n")[:-3], "open.csv": b'k,w\n1,x\n2,"x', "void.csv.gz": b""}
+    put_files(Folder(tmp_path / "in") / FOLDER, {"a.csv": "k,v\n1,a\n", **bad})
+    for _ in range(2):
+        ingest_or_quarantine(warehouse, SPECS.values(), tmp_path / "in", tmp_path / "held")
+        assert rows_of(warehouse.table("raw", "t").read()) == [("1", "a")]
+        assert warehouse.table(*QUARANTINE_LOG).read().count() == 3
+    assert {path.rpartition("/")[2]: own for path, own in files_on_disk(Folder(tmp_path / "held")).items()} == bad
+    with pytest.raises(FileNotFoundError, match="no source folder"):
+        ingest_or_quarantine(warehouse, SPECS.values(), tmp_path / "mistyped", tmp_path / "held")
+
+
+def test_dropped_orders_become_revenue(spark, lake, warehouse, odd_dir):
+    def export(name, *rows):
+        columns = parse_schema(SCHEMAS[name]).names
+        return "".join(",".join(map(str, line)) + "\n" for line in [columns, *([row.get(own, "") for own in columns] for row in rows)])
+
+    line = {"salesorderid": 1, "salesorderdetailid": 1, "unitprice": "2.5", "orderqty": 2}
+    orders = [{"salesorderid": at, "status": 5, "orderdate": f"201{at}-06-01 00:00:00"} for at in (1, 2)]
+    files = {
+        "orders/a.csv": export("salesorderheader", *orders),
+        "early/a.csv": export("salesorderdetail", line, line | {"salesorderdetailid": 2}, line | {"salesorderid": 2}),
+        "late/a.csv": export("salesorderdetail", line | {"orderqty": 3}, line | {"orderqty": 4}),
+    }
+    put_files(lake.root, files)
+    drops = {"salesorderheader": ["orders"], "salesorderdetail": ["early", "late"]}
+    revenue = revenue_from_drops(lake, warehouse, drops, Extracts(spark, odd_dir), 2011)
+    assert rows_of(revenue) == [(None, None, "shipped", None, 15, 2)]
+
+
 def test_a_build_takes_chosen_models_and_a_failed_one_keeps_the_old_table(spark, warehouse, odd_dir):
     sources = Extracts(spark, odd_dir)
     assert build_star(warehouse, sources, ["dim_address"]).passed

@@ -34,6 +34,10 @@ FILE_QUERIES = [
     plans.ingest_flow,
     plans.ingest_auto,
     plans.ingest_all_tables,
+    plans.ingest_incremental,
+    plans.ingest_quarantine,
+    plans.ingest_replace_mode,
+    plans.daily_cycle,
     plans.replay_all,
     plans.replay_since,
     marts.stage_orders,

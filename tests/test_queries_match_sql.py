@@ -10,7 +10,6 @@ from starmill.landing import queries as landing
 from starmill.landing import sql as landing_sql
 from starmill.marts import queries as marts
 from starmill.marts import sql as marts_sql
-from starmill.operators.skew import LARGE_TABLE_SETTING
 from starmill.plans import queries as plans
 from starmill.plans import sql as plans_sql
 from starmill.quality import queries as quality
@@ -25,6 +24,7 @@ from tests.support import assert_matches_sql
 
 RESTATED = {
     plans.warehouse_build: plans_sql.WAREHOUSE_BUILD,
+    plans.snapshot_restore: plans_sql.SNAPSHOT_RESTORE,
     landing.file_profile: landing_sql.FILE_PROFILE,
     landing.batch_catalog: landing_sql.BATCH_CATALOG,
     landing.batch_resolve: landing_sql.BATCH_RESOLVE,
@@ -110,8 +110,8 @@ def test_weather_log_matches_its_sql_apart_from_the_clock(spark, data_dir):
     ],
     ids=lambda query: query.__name__,
 )
-def test_the_salted_plan_for_large_tables_gives_the_same_rows(spark, configure, odd_dir, query):
-    configure({LARGE_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_shuffled_joins_give_the_same_rows_as_broadcast_ones(spark, configure, odd_dir, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(query(spark, odd_dir), odd_dir, RESTATED[query])
 
 

@@ -12,7 +12,6 @@ from starmill.marts import queries as marts
 from starmill.marts.facts import RELATIONSHIPS
 from starmill.marts.sales import ATTRIBUTES
 from starmill.marts.star import Star
-from starmill.operators.skew import LARGE_TABLE_SETTING
 from starmill.quality import queries as quality
 from starmill.reports import queries as reports
 from tests.support import executed_plan, rows_of
@@ -60,14 +59,26 @@ def test_a_payload_is_parsed_once(spark, odd_dir):
     assert executed_plan(marts.weather_daily(spark, odd_dir)).count("from_json") == 1
 
 
-def test_salting_leaves_columns_pruned_and_the_year_pushed_down(spark, configure, odd_dir):
-    configure({LARGE_TABLE_SETTING: "0"})
+def test_a_year_s_report_reads_only_the_span_of_its_orders(spark, odd_dir):
     plan = executed_plan(reports.revenue_breakdown(spark, odd_dir))
-    assert "_salt" in plan and "LessThan(orderdate,2012-01-01T00:00)" in plan and "rowguid" not in plan
+    assert "LessThan(orderdate,2012-01-01T00:00)" in plan and "rowguid" not in plan
     assert "GreaterThanOrEqual(salesorderid,1)" in plan
     assert reports.revenue_breakdown(spark, odd_dir, year=1999).isEmpty()
 
 
+def test_the_dashboard_filters_the_year_below_the_join(spark, configure, sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scans = executed_plan(reports.monthly_sales_filtered(spark, sample_dir)).splitlines()
+    (headers,) = [line for line in scans if "FileScan" in line and "salesorderheader" in line]
+    assert re.search(r"DataFilters: \[[^]]*LIKE 20_2", headers)
+
+
+def test_an_analyst_s_year_prunes_the_stored_fact(spark, sample_dir):
+    plan = executed_plan(reports.sql_query(spark, sample_dir))
+    assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2012", plan)
+    assert not re.search("md5|salesorderheader", plan)
+
+
 def test_the_wide_table_has_every_dimension_column_but_the_keys(spark, odd_dir):
     star = Star.of_extracts(spark, odd_dir)
     assert list(ATTRIBUTES) == [name for link in RELATIONSHIPS for name in star[link.dimension].drop(link.key).columns]

@@ -9,9 +9,7 @@ from starmill.ingest.ratings import LOAD_ORDER, RATING_KEY, RATING_VALUES
 from starmill.ingest.specs import TableSpec
 from starmill.ingest.sql import DEDUPE_LAST_WINS, USABLE_OBSERVATIONS
 from starmill.marts.sql import FCT_SALES
-from starmill.operators.skew import LARGE_TABLE_SETTING
 from starmill.reports.sql import MONTHLY_TOTALS
-from starmill.sources.csv_scan import SOURCE
 from starmill.sources.errors import BadFileError
 from starmill.sources.extracts import Extracts
 from starmill.storage import Folder
@@ -19,6 +17,7 @@ from starmill.streaming.raw import stream_files, stream_records
 from starmill.streaming.runner import read_inbox
 from starmill.streaming.sales import SalesFactStream, stream_monthly_sales
 from starmill.streaming.weather import stream_observations
+from starmill.tables.table import ORIGIN
 from tests.support import assert_matches_sql, assert_same_rows, put_files, rows_of
 
 
@@ -83,8 +82,7 @@ def test_lines_meet_their_headers_in_any_order(warehouse, odd_dir, deliver, prog
     assert rows_of(job.waiting.read().select("salesorderid")) == [(404,)]
 
 
-def test_monthly_totals_count_a_delivery_once(spark, configure, warehouse, odd_dir, deliver, progress):
-    configure({LARGE_TABLE_SETTING: "0"})
+def test_monthly_totals_count_a_delivery_once(spark, warehouse, odd_dir, deliver, progress):
     totals = warehouse.table("marts", "totals")
 
     def run(condition):
@@ -97,21 +95,21 @@ def test_monthly_totals_count_a_delivery_once(spark, configure, warehouse, odd_d
     assert all("None" not in stream for stream in totals.version().properties)
 
 
-def test_files_are_taken_once_and_merge_as_if_loaded_together(spark, warehouse, tmp_path, progress):
+def test_files_are_taken_once_and_merge_as_if_loaded_together(lake, warehouse, tmp_path, progress):
     inbox, table, spec = Folder(tmp_path / "in box"), warehouse.table("raw", "files"), TableSpec("t", "", ["k"])
     put_files(inbox, {"m 5%.csv": "k,note\n1,middle\n2,middle\n", "skipped.txt": "k\n9\n"})
-    stream_files(spark, inbox, table, spec, progress)
+    stream_files(lake, inbox, table, spec, progress)
     before = table.version()
-    stream_files(spark, inbox, table, spec, progress)
+    stream_files(lake, inbox, table, spec, progress)
     assert table.version() == before
 
     put_files(
         inbox, {"a%20[1].csv": "note,k,note\nlate,1,x\nlate,3,y\n", "_hidden.csv": "k\n3\n4\n", "day=1/z.csv": "k\n1\n"}
     )
     os.utime(tmp_path / "in box" / "a%20[1].csv", (1, 1))
-    stream_files(spark, inbox, table, spec, progress)
+    stream_files(lake, inbox, table, spec, progress)
     assert_same_rows(
-        table.read().select("k", "note_1", "note_2", f"{SOURCE}.name"),
+        table.read(with_origin=True).select("k", "note_1", "note_2", ORIGIN),
         [
             ("1", "middle", None, "m 5%.csv"),
             ("2", "middle", None, "m 5%.csv"),
@@ -120,6 +118,13 @@ def test_files_are_taken_once_and_merge_as_if_loaded_together(spark, warehouse,
         ],
     )
 
-    put_files(inbox, {"keyless.csv": "note\nx\n"})
+    before = table.version()
+    stream_files(lake, inbox, table, spec, progress)
+    assert table.version() == before
+
+    put_files(inbox, {"keyless.csv": "note\nx\n", "sound.csv": "k\n5\n"})
     with pytest.raises(BadFileError, match="keyless.csv"):
-        stream_files(spark, inbox, table, spec, progress)
+        stream_files(lake, inbox, table, spec, progress)
+    lake.withdraw(inbox / "keyless.csv")
+    stream_files(lake, inbox, table, spec, progress)
+    assert table.read().count() == 5

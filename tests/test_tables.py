@@ -3,9 +3,13 @@
 import logging
 from datetime import datetime
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+from starmill.plans.recover import restore
 from starmill.runtime import small_table
+from starmill.storage import Folder
 from starmill.tables.logs import append_audited
 from starmill.tables.merges import merge_increment, replace_into, upsert_into
 from starmill.tables.models import SqlModel, materialize, run_sql
@@ -81,20 +85,21 @@ def test_a_partitioned_merge_rewrites_only_the_parts_it_touches(spark, table, pa
     assert {part for part in after if after[part] != before.get(part)} == {"1", "2"}
     expected = [(1, "a", None), (11, None, "x"), (12, "c", None), (25, None, "y"), (-30, "d", None)]
     assert_same_rows(table.read(), expected)
-    assert_same_rows(spark.sql("SELECT k, v, w FROM raw.things"), expected)
+    assert_same_rows(spark.sql("SELECT * FROM raw.things"), expected)
     assert [folder.uri for folder in table.stale_folders()] == [(table.folder / before["1"]).uri]
 
 
 def test_an_increment_takes_only_rows_past_the_stored_mark(spark, warehouse):
     def run(*rows):
         table = Warehouse(spark, warehouse.root).table("marts", "growing")
-        merge_increment(table, small_table(spark, rows, "k bigint, v string, at int"), ["k"], "at", partition="k")
+        merge_increment(table, small_table(spark, rows, "k bigint, v string, at int"), ["k"], "at")
         return table
 
     assert run().read().count() == 0
-    run((1, "old", 5), (1, "older", 4), (2, "kept", 9))
+    before = run((1, "old", 5), (1, "older", 4), (2, "kept", 9)).version().parts
     table = run((1, None, 10), (2, "not after the mark", 9), (3, "new", 100))
     assert_same_rows(table.read(), [(1, None, 10), (2, "kept", 9), (3, "new", 100)])
+    assert [part for part, folder in table.version().parts.items() if folder == before.get(part)] == ["2"]
     assert table.version() == run((3, "new", 100)).version()
 
 
@@ -109,9 +114,9 @@ def test_a_log_carries_on_without_gaps_and_reports_refusals(table, pairs):
     assert (report.appended, report.refused, rows_of(report.refused_rows)) == (2, 1, [(2, None)])
     table.compact()
     assert len(table.version().parts) == 1
-    earlier = files_on_disk(table.folder)
+    earlier = files_on_disk(table.folder / table.version().parts["0"])
     append(pairs((0, "a")), 2)
-    assert earlier.items() <= files_on_disk(table.folder).items()
+    assert earlier.items() <= files_on_disk(table.folder / table.version().parts["0"]).items()
     assert_same_rows(
         table.read(), [(1, "a", datetime(2025, 3, 1)), (2, "", datetime(2025, 3, 1)), (3, "a", datetime(2025, 3, 2))]
     )
@@ -119,25 +124,43 @@ def test_a_log_carries_on_without_gaps_and_reports_refusals(table, pairs):
         table.append(pairs((1, "a")))
 
 
-def test_a_snapshot_replaces_only_its_day_and_can_be_restored(lake, table, pairs):
+def test_appends_leave_sql_the_same_columns_and_the_table_no_history(spark, table, pairs, monkeypatch):
+    for key in range(3):
+        table.append(pairs((key, "a")))
+        assert_same_rows(spark.table("raw.things"), [(earlier, "a") for earlier in range(key + 1)])
+    assert len(table.folder.children()) == 2 and len(table.version().parts) == 1
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(table, "_switch", None)
+        table.append(pairs((3, "b")))
+    table.append(pairs((3, "b")))
+    assert spark.table("raw.things").count() == 4 and len(table.stale_folders()) == 1
+
+
+@pytest.mark.parametrize("can_rename", [True, False], ids=["disk", "object_store"])
+def test_a_snapshot_is_plain_parquet_and_replaces_only_its_day(spark, lake, pairs, monkeypatch, can_rename):
+    monkeypatch.setattr(Folder, "can_rename", can_rename)
     for day, value in [("20250101", "a"), ("20250102", "b"), ("20250102", "c")]:
         lake.snapshots.export("things", pairs((1, value)), day)
     assert_same_rows(lake.snapshots.read_all("things"), [("20250101", 1, "a"), ("20250102", 1, "c")])
-    lake.snapshots.restore("things", "20250101", table)
-    assert rows_of(table.read()) == [(1, "a")]
+    folder = f"{lake.snapshots.root.path}/20250102/things"
+    assert rows_of(spark.read.parquet(folder)) == rows_of(pq.read_table(folder)) == [(1, "c")]
+    assert duckdb.sql(f"FROM '{folder}/**/*.parquet'").fetchall() == [(1, "c")]
+    assert len(lake.snapshots.stale_folders()) >= 1
     with pytest.raises(ValueError, match="YYYYMMDD"):
         lake.snapshots.export("things", pairs(), "2025-01-01")
 
 
-def test_a_snapshot_of_a_stored_table_is_a_copy_of_its_current_files(spark, lake, table, pairs):
+def test_a_table_is_restored_from_its_newest_trusted_snapshot(spark, lake, table, pairs):
     upsert_into(table, pairs((1, "a"), (11, "b")), ["k"], partition="k div 10")
     upsert_into(table, small_table(spark, [(11, "x")], "k bigint, w string"), ["k"], add_columns=True)
-    lake.snapshots.export("things", table, "20250101")
+    lake.snapshots.export("things", table.read(), "20250101")
     table.replace(pairs())
-    assert all("/snapshots/20250101/things/" in file for file in lake.snapshots.read("things", "20250101").inputFiles())
-    lake.snapshots.restore("things", "20250101", table)
+    lake.snapshots.export("things", table.read(), "20250301")
+    assert restore(lake.snapshots, "things", table, "20250228", "k div 10") == "20250101"
     upsert_into(table, pairs((2, "c")), ["k"])
-    assert_same_rows(spark.sql("SELECT k, v, w FROM raw.things"), [(1, "a", None), (11, None, "x"), (2, "c", None)])
+    assert_same_rows(spark.sql("SELECT * FROM raw.things"), [(1, "a", None), (11, None, "x"), (2, "c", None)])
+    with pytest.raises(FileNotFoundError, match="from 20241231 or earlier"):
+        restore(lake.snapshots, "things", table, "20241231")
 
 
 def test_a_view_follows_its_table_and_survives_the_session(spark, warehouse, pairs):
@@ -152,7 +175,7 @@ def test_a_view_follows_its_table_and_survives_the_session(spark, warehouse, pai
     assert rows_of(spark.table("main_models.filled")) == [(3,)]
 
     spark.sql("DROP VIEW main_models.filled")
-    spark.sql("DROP TABLE own.base")
+    spark.sql("DROP VIEW own.base")
     Warehouse(spark, warehouse.root).attach()
     assert rows_of(spark.table("main_models.filled")) == [(3,)]
     assert rows_of(warehouse.describe()) == [("own", "base", 1, "k", "bigint"), ("own", "base", 2, "v", "string")]
