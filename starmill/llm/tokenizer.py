@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -12,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starmill.llm.arrays import lists_of, raw_bytes
+from starmill.llm.arrays import bounds_of, lists_of, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 _MEMO_BYTES = 24 << 20
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_STRING = 64
 _ID_LISTS = pa.list_(pa.uint32())
 
 # Unicode white space beyond ASCII.
@@ -39,13 +41,20 @@ class Encoder:
         self._by_word = _never_merges_across_words(json.loads(self._definition))
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
         self.version = f"{file.stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
-        self.id_limit = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_limit = max(vocabulary.values()) + 1
+        self._id_bytes = np.zeros(self.id_limit, np.int32)
+        self._id_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._id_bytes[number] = len(token.content.encode())
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives each task one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -57,8 +66,7 @@ class Encoder:
             return self._encode_each(texts)
         data, bounds = raw_bytes(texts)
         cuts = _word_cuts(data, bounds)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = words.dictionary_encode()
+        distinct = _cut_at(data, cuts).dictionary_encode()
         ids = self._recall(distinct.dictionary).take(distinct.indices)
         return lists_of(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values)
 
@@ -72,40 +80,55 @@ class Encoder:
         places[found] = np.arange(len(found))
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(found) + np.arange(len(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(words.take(new))])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
         self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
         return self._known_ids.take(places[:-1])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words cost less when strung together. Their ids are told apart again by the bytes that each id stands for."""
+        data, bounds = raw_bytes(words)
+        is_break = ~np.isin(bounds, _word_cuts(data, bounds[:0]), kind="table")
+        is_break[::_WORDS_PER_STRING] = True
+        ids = self._encode_each(_cut_at(data, bounds[is_break])).flatten()
+        return lists_of(np.searchsorted(bounds_of(self._id_bytes.take(ids.to_numpy())), bounds), ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            chunk = texts[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
 
 def _never_merges_across_words(definition: dict) -> bool:
-    """The byte-level split pattern always breaks where white space follows anything else, and never looks back."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether every byte ends up in one id, and ids break wherever `_word_cuts` does.
+
+    The byte-level split pattern breaks at all those places, and never looks back.
+    """
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and "merges" in model
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token.get("lstrip") or token.get("rstrip") or token["content"].split() != [token["content"]]
+            any(map(token.get, ("lstrip", "rstrip", "single_word"))) or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each blank or line feed that follows a character other than white space."""
+    """The `bounds`, each blank or line feed after anything but white space, and each `.` or `,` after a to z."""
+    before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide] = ~_ENDS_WIDE_SPACE[data[after_wide - 2].astype(np.int64) << 8 | data[after_wide - 1]]
+    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before - ord("a") < 26)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
