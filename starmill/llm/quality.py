@@ -82,12 +82,13 @@ def measure(docs: DataFrame) -> DataFrame:
         *counts,
         """if(windows IS NULL, 0, size(array_distinct(flatten(transform(
                filter(sequence(1, size(windows) - 1), i -> windows[i].words = windows[i - 1].words),
-               i -> concat(sequence(windows[i].at, windows[i].at + 2), sequence(windows[i - 1].at, windows[i - 1].at + 2))
+               i -> sequence(windows[i].at, windows[i].at + 2) || sequence(windows[i - 1].at, windows[i - 1].at + 2)
            ))))) AS n_repeat_words""",
     )
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    longs = (F.col(name).cast("long") for name in (*COUNTS, "n_lines"))
-    return repeats.select(*kept, *longs).withColumn("base_failed", F.expr(base_failed))
+    longs = F.struct(*(F.col(name).cast("long").alias(name) for name in (*COUNTS, "n_lines")))
+    # A generator keeps later filters from being pushed into the lambdas, where each word would split its text again.
+    return repeats.select(*kept, F.inline_outer(F.array(longs))).withColumn("base_failed", F.expr(base_failed))
 
 
 def sketch(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
