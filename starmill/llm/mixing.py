@@ -93,16 +93,18 @@ def mix_sources(docs: DataFrame, weights: Weights, volume: float, max_repeats: f
     Rows that agree in source, id and text are one document to the mix: one of them stands for all their copies.
     """
     plan = _draw(_sized(docs), weights, volume, max_repeats, seed)
-    copies = plan.where("copies > 0").groupBy(*_IDENTITY).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(*_identity(), F.struct("*").alias("row")).dropDuplicates(list(_IDENTITY))
-    drawn = join_on(rows, copies, _IDENTITY)
+    copies = plan.where("copies > 0").groupBy(F.struct(*_IDENTITY).alias("key")).agg(F.sum("copies").alias("copies"))
+    # With one key for both steps, the texts are shuffled once.
+    rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
+    drawn = rows.dropDuplicates(["key"]).join(copies, "key")
     # Two steps, so that no array grows with the number of copies.
     batches = drawn.selectExpr("row", "copies", "explode(sequence(0, copies - 1, 10000)) AS done")
     return batches.selectExpr("row", "explode(sequence(1, least(copies - done, 10000)))").select("row.*")
 
 
 def _identity() -> list[Column]:
-    return [F.col("source").cast("string"), document_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    return [F.col("source").cast("string").alias("source"), document_id(), text_hash]
 
 
 def _sized(docs: DataFrame) -> DataFrame:
