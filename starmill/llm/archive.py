@@ -57,9 +57,9 @@ class ContentArchive:
             F.sha2(payload, 256).alias("sha256"),
             F.length(payload).cast("long").alias("n_bytes"),
         )
-        captures = captures.withColumn("record_id", warc.record_id(*map(F.col, ("page_id", "uri", "sha256")), F.lit(str(captured_at))))
+        record_id = warc.record_id(F.col("page_id"), F.col("uri"), F.col("sha256"), F.lit(str(captured_at)))
         with Workspace(self._spark, "archive") as work:
-            captures = work.store(captures)
+            captures = work.store(captures.withColumn("record_id", record_id))
             originals = captures.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("sha256")
             latest = F.max(F.struct("page_id", "record_id", "uri")).alias("original")
             originals = work.store(originals.agg(latest, F.count("*").alias("count")).where("count > 1"))

@@ -56,7 +56,7 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it lies within the limits of its language and source."""
     verdicts = quality.assess_quality(read_table(spark, data_dir, "documents"))
-    return verdicts.select("doc_id", *quality.COUNTS, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+    return verdicts.select("doc_id", *quality.COUNTS, "base_failed", "kept", "outliers")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     written = sharding.read_shards(spark, folder)
     shard = written[written.columns[-1]]
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return written.select("doc_id", n_bytes.alias("n_bytes"), shard.alias("shard"), (F.length(shard) - 1).alias("depth"))
+    depth = F.length(F.substring_index(shard, "-", 1)) - 1
+    return written.select("doc_id", n_bytes.alias("n_bytes"), shard.alias("shard"), depth.alias("depth"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,10 @@ def _repeats(texts: DataFrame, runs: DataFrame, length: int, choices: int, limit
 
     in_pieces = _repeats_in_pieces(pieces, length, choices, limit, work)
     placed = join_counted(pieces.select("digest", "source", F.col("start").alias("at")), in_pieces, "digest")
-    parts = placed.selectExpr("source", "at", "inline(spans)").selectExpr("source AS digest", "at + start", "at + end", "1L")
+    parts = placed.selectExpr("source", "at", "inline(spans)").selectExpr("source", "at + start", "at + end", "1L")
     copied = distinct.where("count > 1").selectExpr("digest", "0", "n_bytes", "count")
     spans = parts.union(copied).toDF("digest", "start", "end", "count").groupBy("digest")
-    spans = work.store(spans.agg(F.max("count").alias("count"), F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = work.store(spans.agg(F.expr("max(count) AS count"), F.expr("collect_list(struct(start, end)) AS spans")))
     work.release(pieces)
     return spans
 
@@ -206,7 +206,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         kept_bounds = bounds - bounds_of(np.bincount(owners, ends - starts, len(rows)).astype(np.int64))
-        kept = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(kept_bounds), pa.py_buffer(kept)])
+        kept = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, *map(pa.py_buffer, (kept_bounds, kept))])
         columns = [rows["doc_id"], np.diff(bounds), spans, kept.cast(pa.binary())]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
 

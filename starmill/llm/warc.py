@@ -58,7 +58,7 @@ def target_uri(url: Column) -> Column:
 
 
 def html_capture_header(fields: dict[str, Column], captured_at: datetime, n_bytes: Column, revisit: Column) -> Column:
-    """The header of a response with `n_bytes` of HTML, or of a revisit, which has no payload. Null fields are left out."""
+    """The header of a response with `n_bytes` of HTML, or of a revisit to one. Null fields are left out."""
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     http = F.concat(F.lit(status), n_bytes.cast("string"), F.lit("\r\n\r\n"))
     fields = {

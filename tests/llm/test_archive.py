@@ -49,7 +49,8 @@ def test_foreign_records_come_back_exactly_and_each_payload_is_stored_once(spark
     store = ContentArchive(spark, tmp_path / "archive")
     for path in ("a.warc", "b.warc.gz"):
         store.add_records(read(spark, tmp_path, path))
-    assert_same_rows(store.table("payloads"), [(hashlib.sha256(own).digest(), own) for own in (BODY, b"software: none\r\n")])
+    payloads = (BODY, b"software: none\r\n")
+    assert_same_rows(store.table("payloads"), [(hashlib.sha256(own).digest(), own) for own in payloads])
     assert sorted(header + payload + b"\r\n\r\n" for header, payload in rows_of(store.records())) == sorted(FOREIGN * 2)
     index = warc.write_warc(store.records(), tmp_path / "out", file_bytes=1)
     exported = [gzip.decompress((tmp_path / "out" / row.path).read_bytes()) for row in index.collect()]
@@ -66,7 +67,8 @@ def test_odd_pages_and_a_payload_that_most_pages_share(spark, tmp_path):
     records = warc.read_warc(warc.write_warc(store.records(), tmp_path / "out"), tmp_path / "out")
     expected = []
     for page_id, _, html in rows:
-        payload, role = (html or "").encode(), ("revisit", 1199) if html == large and page_id != 1199 else ("response", None)
+        payload = (html or "").encode()
+        role = ("revisit", 1199) if html == large and page_id != 1199 else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role))
     assert_same_rows(describe_pages(records), expected)
     assert store.table("payloads").count() == 3
@@ -79,7 +81,8 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
 
 
 def test_an_altered_payload_is_never_handed_out(spark, tmp_path):
-    small_table(spark, [(b"address", b"header")], "address binary, header binary").write.parquet(str(tmp_path / "headers"))
+    headers = small_table(spark, [(b"address", b"header")], "address binary, header binary")
+    headers.write.parquet(str(tmp_path / "headers"))
     (tmp_path / "payloads").mkdir()
     pq.write_table(pa.table({"address": [b"address"], "payload": [b"altered"]}), tmp_path / "payloads" / "a.parquet")
     with pytest.raises(Exception, match="lost or altered"):

@@ -23,7 +23,8 @@ def test_every_choice_of_two_replaced_words_is_found_and_none_of_three(spark):
     rows = [(at, f"{prose(at, 5)} {edited(ITEM, *places)} {prose(-at, 5)}") for at, places in enumerate(choices)]
     found = contamination(documents(spark, rows), benchmark(spark, (7, ITEM)))
     clean = (False, 0, None, [])
-    assert_same_rows(found, [(at, *((True, 13, len(own), [7]) if len(own) < 3 else clean)) for at, own in enumerate(choices)])
+    verdicts = [(True, 13, len(places), [7]) if len(places) < 3 else clean for places in choices]
+    assert_same_rows(found, [(at, *verdict) for at, verdict in enumerate(verdicts)])
 
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 28], ids=["saturated_filter", "roomy_filter"])

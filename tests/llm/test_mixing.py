@@ -37,7 +37,8 @@ def test_the_plan_meets_every_target_within_one_document_however_it_is_partition
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     mixed = mixing.mix_sources(docs.repartition(7), **queries.MIX)
     assert mixed.columns == docs.columns
-    assert_same_rows(mixed.select("doc_id", mixing.word_count()), [(row[0], row[2]) for row in plan for _ in range(row[5])])
+    planned = [(doc_id, size) for doc_id, _, size, *_, copies in plan for _ in range(copies)]
+    assert_same_rows(mixed.select("doc_id", mixing.word_count()), planned)
 
 
 def test_named_weights_and_the_seed(spark):

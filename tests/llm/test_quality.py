@@ -45,7 +45,8 @@ def test_limits_follow_each_source_and_small_groups_borrow_from_their_language(s
     probes = [(marked, "aa", None), (marked, "aa", "prose"), (marked, "aa", "rare"), (glued, None, "rare")]
     rows += [(-1 - at, *probe) for at, probe in enumerate(probes)]
     failing = quality.assess_quality(documents(spark, rows), min_docs=25).where("NOT kept")
-    assert_same_rows(failing.select("doc_id", "outliers"), [(-2, ["symbols"]), (-3, ["symbols"]), (-4, ["word_length"])])
+    expected = [(-2, ["symbols"]), (-3, ["symbols"]), (-4, ["word_length"])]
+    assert_same_rows(failing.select("doc_id", "outliers"), expected)
 
 
 def test_sketches_merge_exactly_and_their_quartiles_are_within_one_percent(spark):
@@ -66,7 +67,7 @@ def test_without_a_document_to_learn_from_none_is_kept(spark, rows):
 
 
 def test_texts_are_measured_without_python_or_a_shuffle_and_split_once(spark, sample_dir):
-    plan = executed_plan(quality.measure(queries.read_table(spark, sample_dir, "documents")))
+    plan = executed_plan(quality.measure(queries.read_table(spark, sample_dir, "documents")).where("base_failed"))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
     assert plan.count("split(") == 2
 

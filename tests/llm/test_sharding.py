@@ -25,7 +25,8 @@ def test_the_directory_equals_splitting_by_hand(spark, limit):
     directory = sharding.build_directory(docs, limit)
     assert_same_rows(directory.select("depth", "prefix", "n_bytes"), split_by_hand(rows_of(hashed), limit))
     placed = sharding.assign_shards(docs, directory, limit)
-    assert placed.count() == placed.where("startswith('b' || lpad(bin(xxhash64(string(row.doc_id))), 64, '0'), shard)").count() == 400
+    by_its_hash = "startswith('b' || lpad(bin(xxhash64(string(row.doc_id))), 64, '0'), shard)"
+    assert placed.count() == placed.where(by_its_hash).count() == 400
 
 
 def test_every_row_is_written_once_and_only_a_single_row_exceeds_the_limit(spark, tmp_path):
@@ -46,7 +47,8 @@ def test_every_row_is_written_once_and_only_a_single_row_exceeds_the_limit(spark
 def test_growth_moves_rows_only_out_of_buckets_that_split(spark):
     def shards(count):
         docs = documents(spark, [(at, "x" * 10) for at in range(count)])
-        return dict(sharding.assign_shards(docs, sharding.build_directory(docs, 200), 200)["row.doc_id", "shard"].collect())
+        placed = sharding.assign_shards(docs, sharding.build_directory(docs, 200), 200)
+        return dict(placed.select("row.doc_id", "shard").collect())
 
     before, after = shards(300), shards(330)
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())

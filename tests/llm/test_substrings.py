@@ -76,13 +76,14 @@ def test_a_line_that_most_texts_share_is_dealt_into_buckets_that_fit(spark, monk
     sort, largest = substrings._sorted_buckets, []
 
     def measured(pieces, length):
-        largest.append(pieces.selectExpr("anchor", "length(text) AS n").groupBy("anchor").sum("n").groupBy().max().first()[1])
+        buckets = pieces.selectExpr("anchor", "length(text) AS n").groupBy("anchor").sum("n")
+        largest.append(max((size for _, size in buckets.collect()), default=0))
         return sort(pieces, length)
 
     monkeypatch.setattr(substrings, "_sorted_buckets", measured)
     rows = [(at, f"{prose(at % 90, 20)} {prose('line', 25)} {prose(-at % 70, 20)}") for at in range(200)]
     assert_removes_repeats(spark, rows, 200, bucket_bytes=2000)
-    assert len(largest) > 1 and max(size or 0 for size in largest) <= 2000
+    assert len(largest) > 1 and max(largest) <= 2000
 
 
 def test_no_documents_give_no_rows(spark):

@@ -52,7 +52,8 @@ def test_a_tokenizer_that_normalises_gets_whole_texts():
 @pytest.mark.parametrize("id_limit", [1, 3, 50_257, range_coder.MAX_IDS])
 def test_the_range_coder_gives_back_any_ids(count, id_limit):
     chance = np.random.default_rng(count)
-    for ids in (chance.integers(id_limit, size=count), np.full(count, id_limit - 1), chance.zipf(1.5, count) % id_limit):
+    skewed = chance.zipf(1.5, count) % id_limit
+    for ids in (chance.integers(id_limit, size=count), np.full(count, id_limit - 1), skewed):
         assert np.array_equal(range_coder.decode(range_coder.encode(ids, id_limit), count, id_limit), ids)
 
 
@@ -135,8 +136,14 @@ def test_a_commit_that_stops_halfway_counts_once_when_repeated(spark, tmp_path,
     rollup, changes = TokenRollup(spark, tmp_path), inserts(counts(spark, ("web", "aa", "v1", 1, 2)))
     rollup.commit("one", changes)
     write = Folder.write_bytes
-    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(Folder, "write_bytes", lambda own, name, data: 1 / (name != failing_file) and write(own, name, data))
+
+    def write_or_stop(folder, name, content):
+        if name == failing_file:
+            raise ConnectionError("this stop is made up for the test")
+        write(folder, name, content)
+
+    with monkeypatch.context() as stopped, pytest.raises(ConnectionError):
+        stopped.setattr(Folder, "write_bytes", write_or_stop)
         rollup.commit("two", changes)
     assert [rollup.commit(batch, changes) for batch in ("one", "two", "two")] == [False, True, False]
     assert rows_of(rollup.totals()) == [("web", "aa", "v1", 2, 2, 4)]
