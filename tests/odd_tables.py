@@ -374,9 +374,10 @@ def odd_inbox():
 
 
 def odd_restatements():
+    oldest = "date,name,item\nmon,A,old\nmon,a,old\n,,old\n"
     newest = b"name,date,item,remark\nA,mon,new,x\nA,mon,new,x\n,,new,\n"
     return {
-        **batch_files("shop/takings", "20250901", "20250901", {"a.csv": "date,name,item\nmon,A,old\nmon,a,old\n,,old\n"}),
+        **batch_files("shop/takings", "20250901", "20250901", {"a.csv": oldest}),
         **batch_files("shop/takings", "20250902", "20251002", {"a.csv": newest, "a.csv.gz": gzip.compress(newest)}),
         **batch_files("shop/takings", "20250801", "20251003", {"a.csv": "date,name,amount\nmon,a,1\ntue,a,2\n"}),
         **batch_files("shop/takings", "20250903", "20251004.tmp", {"a.csv": "date,name\nmon,A\n"}),

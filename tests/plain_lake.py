@@ -162,7 +162,8 @@ class PlainLake:
 
     def replayed(self, feed, since=""):
         batches = [batch for batch in self.batches if batch[:2] == feed and batch[2] >= since]
-        return merge(feed, [content for batch in batches for _, (_, content) in sorted(self.distinct_parts(batch).items())])
+        parts = (part for batch in batches for _, part in sorted(self.distinct_parts(batch).items()))
+        return merge(feed, [content for _, content in parts])
 
     def flow(self, feed):
         if any(self.problems(batch) for batch in self.batches if batch[:2] == feed):
@@ -391,7 +392,8 @@ class PlainLake:
         for batch in lake.batches:
             load = defaultdict(list)
             for row in (row for _, content in lake.distinct_parts(batch).values() for row in as_dicts(parse(content))):
-                load[row.get("date"), row.get("name")].append(tuple(map(row.get, ["item", "quantity", "amount", "remark"])))
+                values = tuple(map(row.get, ["item", "quantity", "amount", "remark"]))
+                load[row.get("date"), row.get("name")].append(values)
             stored |= load
         return [(*key, *values) for key, records in stored.items() for values in records]
 

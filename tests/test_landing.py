@@ -180,7 +180,8 @@ def test_promoted_files_outlast_their_batches_and_are_archived_with_their_bytes(
         promote_batch(lake, "n", "t", batch_id=batch_id)
     clean_landing(lake, NOW, RetentionPolicy(protected=1))
     assert not lake.root.exists(f"landing/{FOLDER}/run_date=20250101/batch_id=a")
-    assert [measure_file(lake.root, path, unpack=True)["content_size"] for path in listed(load_set(lake, FOLDER))] == [2, 2]
+    paths = listed(load_set(lake, FOLDER))
+    assert [measure_file(lake.root, path, unpack=True)["content_size"] for path in paths] == [2, 2]
     assert age_out_promoted(lake, NOW + timedelta(days=60)).where("action != 'keep'").isEmpty()
     age_out_promoted(lake, NOW + timedelta(days=61))
     names = ("t_20250101_batch_id=a_x.csv", "t_20250102_batch_id=b_y.csv")

@@ -266,7 +266,8 @@ def test_bad_files_are_quarantined_whole_and_block_nothing(warehouse, tmp_path):
 def test_dropped_orders_become_revenue(spark, lake, warehouse, odd_dir):
     def export(name, *rows):
         columns = parse_schema(SCHEMAS[name]).names
-        return "".join(",".join(map(str, line)) + "\n" for line in [columns, *([row.get(own, "") for own in columns] for row in rows)])
+        records = ([str(row.get(column, "")) for column in columns] for row in rows)
+        return "".join(",".join(record) + "\n" for record in [columns, *records])
 
     line = {"salesorderid": 1, "salesorderdetailid": 1, "unitprice": "2.5", "orderqty": 2}
     orders = [{"salesorderid": at, "status": 5, "orderdate": f"201{at}-06-01 00:00:00"} for at in (1, 2)]
