@@ -61,7 +61,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         work.release(witnesses)
         every_set = work.store(shingle_sets(texts.join(linkable, "doc_id", "left_semi"), similarity.words))
         sets, copies = _distinct_sets(every_set, work)
-        components = _components(sets, copies, similarity, work)
+        components = _components(_with_prefixes(sets, similarity, work), copies, similarity, work)
         classes = sizes.join(components, sizes["doc_id"] == components["node"], "left")
         return keep(classes.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
@@ -89,32 +89,37 @@ def _linkable(witnesses: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _distinct_sets(every_set: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """One numbered row per distinct set, under the least id that has it, and the links from the other ids to that."""
-    firsts = work.store(every_set.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")))
-    copies = join_counted(every_set.select("digest", "doc_id"), firsts.where("count > 1"), "digest")
+    same = [F.first(name).alias(name) for name in ("size", "shingles")]
+    sets = every_set.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"), *same)
+    sets = work.store(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    copies = join_counted(every_set.select("digest", "doc_id"), sets.where("count > 1"), "digest")
     copies = work.store(copies.where("doc_id != first").select("doc_id", "first"))
-    sets = every_set.join(firsts.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"], "left_semi")
-    sets = work.store(sets.select(F.monotonically_increasing_id().alias("set_no"), "doc_id", "size", "shingles"))
     work.release(every_set)
-    return sets, copies
+    return sets.selectExpr("set_no", "first AS doc_id", "size", "shingles"), copies
 
 
-def _grouped(sets: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The groups (`group`, `size`, `prefix`) and their members (`group`, `set_no`, `doc_id`).
+def _with_prefixes(sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The sets that can still link, each with its `prefix`, and with only those `shingles` that another set has too.
 
-    A set's private shingles come first in the order and can match nothing, so they are left out of its prefix.
-    Texts that fill in one template thereby fall into one group. A group is named by its least `set_no`.
+    A set's private shingles come first in the order and can match nothing, so they count only towards its `size`.
+    Texts that fill in one template thereby get the same prefix.
     """
     uses = sets.select("set_no", F.explode("shingles").alias("shingle"))
     frequencies = work.store(uses.groupBy("shingle").count().where("count > 1"))
-    ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     shared = join_counted(uses, frequencies, "shingle").repartition("set_no").groupBy("set_no")
-    shared = shared.agg(ordered.alias("shared")).join(sets.select("set_no", "doc_id", "size"), "set_no")
+    shared = shared.agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
     length = similarity.prefix_length(F.col("size")) - (F.col("size") - F.size("shared"))
-    prefixes = shared.where(length > 0).withColumn("prefix", F.slice("shared", 1, length.cast("int"))).drop("shared")
-    prefixes = work.store(prefixes.withColumn("key", digest(F.struct("size", "prefix").cast("string"))))
-    names = work.store(prefixes.groupBy("key").agg(F.min("set_no").alias("group"), F.count("*").alias("count")))
-    members = join_counted(prefixes.select("key", "set_no", "doc_id"), names, "key").select("group", "set_no", "doc_id")
-    groups = prefixes.select(F.col("set_no").alias("group"), "size", "prefix").join(names, "group", "left_semi")
+    linkable = shared.join(sets.drop("shingles"), "set_no").withColumn("length", length.cast("int")).where("length > 0")
+    ordered = linkable.selectExpr("set_no", "doc_id", "size", "length", "sort_array(shared).shingle AS shingles")
+    prefixed = ordered.withColumn("prefix", F.expr("slice(shingles, 1, length)")).drop("length")
+    return work.store(prefixed.withColumn("key", digest(F.struct("size", "prefix").cast("string"))))
+
+
+def _grouped(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The groups (`group`, `size`, `prefix`), each named by its least `set_no`, and their members."""
+    names = work.store(sets.groupBy("key").agg(F.min("set_no").alias("group"), F.count("*").alias("count")))
+    members = join_counted(sets.select("key", "set_no", "doc_id"), names, "key").select("group", "set_no", "doc_id")
+    groups = sets.select(F.col("set_no").alias("group"), "size", "prefix").join(names, "group", "left_semi")
     return work.store(groups), work.store(members)
 
 
@@ -124,7 +129,7 @@ def _components(sets: DataFrame, copies: DataFrame, similarity: Similarity, work
     def merged(known: DataFrame, pairs: DataFrame) -> DataFrame:
         return connected_components(known.union(work.store(_verified(work.store(pairs), sets, similarity))))
 
-    groups, members = _grouped(sets, similarity, work)
+    groups, members = _grouped(sets, work)
     # A cell is the members of one group that lie in one component, named by the least of them. At first nothing is
     # known to be connected, and the first pass takes each group as a whole.
     postings = _postings(groups.withColumns({"cell": F.col("group"), "component": F.col("group")}), similarity)
@@ -199,8 +204,10 @@ def _expanded(cell_pairs: DataFrame, cell_members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of those pairs of set numbers that are similar enough."""
-    others = sets.toDF(*(f"other_{name}" for name in sets.columns))
-    both = pairs.toDF("set_no", "other_set_no").join(sets, "set_no").join(others, "other_set_no")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    return both.where(similarity.reached_by(overlap, F.col("size"), F.col("other_size")))[["doc_id", "other_doc_id"]]
+    """The ids of those pairs of set numbers that are similar enough. Both ends share one shuffle of the sets."""
+    both = pairs.toDF("a_no", "b_no")
+    for end in "ab":
+        both = both.join(sets.alias(end), F.expr(f"{end}_no = {end}.set_no"))
+    overlap = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
+    linked = both.where(similarity.reached_by(overlap, F.col("a.size"), F.col("b.size")))
+    return linked.selectExpr("a.doc_id", "b.doc_id AS other_doc_id")
