@@ -56,7 +56,8 @@ def _split(rows: DataFrame, top: int, max_bytes: int) -> DataFrame:
     ancestors = deepest.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bottom))))
     tree = ancestors.groupBy("depth", _prefix(F.col("least"), F.col("depth")).alias("prefix")).agg(*merged)
     tree = tree.withColumn("splits", F.expr(f"n_bytes > {max_bytes} AND least != greatest")).drop("least", "greatest")
-    halves = tree.where("splits").selectExpr("depth + 1 AS depth", "explode(array(2 * prefix, 2 * prefix + 1)) AS prefix")
+    either_half = "explode(array(2 * prefix, 2 * prefix + 1)) AS prefix"
+    halves = tree.where("splits").selectExpr("depth + 1 AS depth", either_half)
     reached = tree.where(F.col("depth") == top).unionByName(tree.join(halves, ["depth", "prefix"], "left_semi"))
     return reached.where(~F.col("splits") | (F.col("depth") == bottom))
 
