@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,12 +62,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
 
 def _repeats(texts: DataFrame, runs: DataFrame, length: int, choices: int, limit: int, work: Workspace) -> DataFrame:
     """`digest`, `count` (of rows) and repeated `spans` of each distinct text that has any. Spans may overlap."""
-    distinct = runs.groupBy("digest", "n_bytes").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
-    distinct = work.store(distinct.where(F.col("n_bytes") >= length))
-    own_runs = join_on(runs, distinct, ["digest", "doc_id"], "left_semi").select("digest", "doc_id", "runs")
-    own_runs = work.store(own_runs.withColumn("text_no", F.monotonically_increasing_id()))
-    wanted = work.store(_shared_runs(own_runs, work))
-    work.release(own_runs)
+    distinct = runs.where(F.col("n_bytes") >= length).groupBy("digest", "n_bytes")
+    distinct = distinct.agg(*map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS count", "first(runs) AS runs"]))
+    distinct = work.store(distinct.withColumn("text_no", F.monotonically_increasing_id()))
+    wanted = work.store(_shared_runs(distinct, work))
     pieces = work.store(_pieces(join_on(texts, wanted, ["digest", "doc_id"]), length))
     work.release(wanted)
 
@@ -88,7 +85,7 @@ def _shared_runs(runs: DataFrame, work: Workspace) -> DataFrame:
     shared = work.store(each.groupBy("anchor").agg(F.sum("uses").alias("count")).where("count > 1"))
     wanted = join_counted(each.drop("uses"), shared, "anchor").repartition("text_no").groupBy("text_no")
     wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("start", "windows", "anchor"))).alias("runs"))
-    return wanted.join(runs.drop("runs"), "text_no").drop("text_no")
+    return wanted.join(runs.select("text_no", "digest", "doc_id"), "text_no").drop("text_no")
 
 
 def _repeats_in_pieces(pieces: DataFrame, length: int, choices: int, limit: int, work: Workspace) -> DataFrame:
@@ -98,7 +95,6 @@ def _repeats_in_pieces(pieces: DataFrame, length: int, choices: int, limit: int,
     crowded = work.store(sizes.where((F.col("n_bytes") > limit) & F.lit(choices > 1)).drop("n_bytes"))
     counted = pieces.groupBy("anchor", "text").agg(F.count("*").alias("copies"))
     if crowded.isEmpty():
-        # Tasks count their equal pieces before the one shuffle that brings a bucket together.
         return work.store(_sorted_buckets(counted, length))
     counted = work.store(counted)
     fitting = _sorted_buckets(join_counted(counted, crowded, "anchor", "left_anti"), length)

@@ -86,6 +86,18 @@ def test_a_line_that_most_texts_share_is_dealt_into_buckets_that_fit(spark, monk
     assert len(largest) > 1 and max(largest) <= 2000
 
 
+def test_repeated_rows_are_not_joined_with_each_other(spark, monkeypatch):
+    cut, texts_cut = substrings._pieces, []
+
+    def counted(texts, length):
+        texts_cut.append(texts.count())
+        return cut(texts, length)
+
+    monkeypatch.setattr(substrings, "_pieces", counted)
+    assert_removes_repeats(spark, [(None, prose(1, 60))] * 100 + [(2, f"{prose(1, 60)} and more")], 200)
+    assert texts_cut == [101]
+
+
 def test_no_documents_give_no_rows(spark):
     assert_removes_repeats(spark, [], 200)
 
