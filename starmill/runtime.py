@@ -84,7 +84,7 @@ def written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] | None
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a written table that lasts for the `with` block."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+    folder = ScratchFolder(shared_root(rows.sparkSession), "stage")
     try:
         yield written(rows, folder / "rows")
     finally:

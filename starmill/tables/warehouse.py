@@ -6,7 +6,6 @@ import hashlib
 import re
 import threading
 from collections import defaultdict
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
