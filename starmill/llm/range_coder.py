@@ -15,44 +15,53 @@ import numpy as np
 
 MAX_IDS = 1 << 19
 
-_LANE_IDS = 512
+# Not a power of two, at which all lanes would compete for the same lines of the processor's cache.
+_LANE_IDS = 500
 _FREQUENCY_BITS = 20
 _WEIGHT_BITS = 10
+_WHOLE_WEIGHT = 1 << _WEIGHT_BITS
 _PROBABILITY_BITS = np.uint64(_FREQUENCY_BITS + _WEIGHT_BITS)
 _PAIR_SLOTS = 1 << 18
 _WORD_BITS = np.uint64(32)
 _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.uint64((1 << 64) - 1)
-# A slot holds a predicted id above two bits of confidence. The change in confidence after a miss, then after a hit:
-_CONFIDENCE_STEPS = np.array([0, -1, -1, -1, 1, 1, 1, 0])
 # Weights are kept for each pair of confidences, and for whether both orders predict the same id.
 _SITUATIONS = 4 * 4 * 2
 # How often neither prediction, only order 1, only order 2 and both are taken to have come true before any id is seen.
 _PRIOR_OUTCOMES = np.array([8, 1, 1, 0])
 _STEPS_PER_WEIGHING = 4
+# Order 0 is derived again whenever the evidence for it has grown fourfold.
+_RECOUNT_STEPS = (1, 4, 16, 64, 256)
 
 
 class _Successors:
-    """For each context, the id that has lately followed it most, by majority vote."""
+    """For each context, the id that has lately followed it most, by majority vote.
+
+    A slot holds that id above two bits of confidence, which a hit raises and a miss lowers. A miss at no confidence
+    replaces the id.
+    """
 
     def __init__(self, contexts: int):
-        self._slots = np.zeros(contexts, np.int64)
+        self._slots = np.zeros(contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._slots.take(contexts)
-        self.ids, self.confidence = self._entries >> 2, self._entries & 3
+        self._contexts, entries = contexts, self._slots[contexts]
+        self.ids, self.confidence = entries >> 2, entries.astype(np.int8) & 3
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Returns where the prediction was right. Of lanes in the same context, the last one has the say."""
+        """Returns 1 where the prediction was right. Of lanes in the same context, the last one has the say."""
         right = ids == self.ids
-        outcome = self.confidence + 4 * right
-        replacement = (outcome == 0) * ((ids << 2) - self._entries)
-        self._slots.put(self._contexts, self._entries + _CONFIDENCE_STEPS.take(outcome) + replacement)
-        return right
+        stays = right | (self.confidence > 0)
+        confidence = self.confidence + (right & (self.confidence < 3)).view(np.int8) - (stays ^ right).view(np.int8)
+        self._slots[self._contexts] = (ids + (self.ids - ids) * stays) << 2 | confidence
+        return right.view(np.int8)
 
 
 class _Mixture:
-    """The model: call `predict`, then `interval` or `locate`, then `learn`, once for each step."""
+    """The model: call `predict`, then `interval` or `locate`, then `learn`, once for each step.
+
+    Arrays that index a table are 64 bits wide, and all others as narrow as they can be, which halves the time.
+    """
 
     def __init__(self, id_limit: int, lanes: int):
         self._counts = np.zeros(id_limit, np.int64)
@@ -66,53 +75,61 @@ class _Mixture:
     def _recount(self) -> None:
         spare = (1 << _FREQUENCY_BITS) - len(self._counts)
         smoothed = 16 * self._counts + 1
-        self._widths = 1 + smoothed * spare // smoothed.sum()
-        self._starts = np.cumsum(self._widths) - self._widths
+        self._widths = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
         self._id_at = None
 
     def _reweigh(self) -> None:
         """Derive the weights from the outcomes, which then count half, so that recent ones matter most."""
         outcomes = self._outcomes + _PRIOR_OUTCOMES
         _, only_order1, only_order2, both = outcomes.T
-        shares = np.stack([only_order1, only_order2 + both]) * ((1 << _WEIGHT_BITS) - 1) // outcomes.sum(axis=1)
-        self._weights = ((1 << _WEIGHT_BITS) - shares.sum(axis=0), *(shares << _FREQUENCY_BITS))
+        shares = np.stack([only_order1, only_order2 + both]) * (_WHOLE_WEIGHT - 1) // outcomes.sum(axis=1)
+        self._weights = (shares[0] << _WEIGHT_BITS | shares[1]).astype(np.int32)
         self._outcomes >>= 1
 
     def predict(self) -> None:
         order1, order2 = self._order1, self._order2
         order1.predict(self._last)
         order2.predict(((self._second_last * 0x9E3779B1 >> 14) + self._last) & (_PAIR_SLOTS - 1))
-        self._situations = order1.confidence + 4 * order2.confidence + 16 * (order1.ids == order2.ids)
-        self._scale, self._mass1, self._mass2 = (weights.take(self._situations) for weights in self._weights)
+        self._situations = order1.confidence + 4 * order2.confidence + 16 * (order1.ids == order2.ids).view(np.int8)
+        weights = self._weights[self._situations.astype(np.int64)]
+        weight1, weight2 = weights >> _WEIGHT_BITS, weights & (_WHOLE_WEIGHT - 1)
+        self._scale = _WHOLE_WEIGHT - weight1 - weight2
+        self._mass1, self._mass2 = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of each id's share of the mixed distribution."""
-        start, width = self._scale * self._starts.take(ids), self._scale * self._widths.take(ids)
+        start, width, narrow = self._scale * self._starts[ids], self._scale * self._widths[ids], ids.astype(np.int32)
         for predicted, mass in ((self._order1.ids, self._mass1), (self._order2.ids, self._mass2)):
-            start += mass * (predicted < ids)
-            width += mass * (predicted == ids)
-        return start.view(np.uint64), width.view(np.uint64)
+            start += mass * (predicted < narrow)
+            width += mass * (predicted == narrow)
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold these points: take out the mass of the predicted ids, then ask order 0."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
+            every_id = np.arange(len(self._widths), dtype=np.min_scalar_type(len(self._widths)))
+            self._id_at = np.repeat(every_id, self._widths)
         ids1, ids2 = self._order1.ids, self._order2.ids
-        past1 = points - self._scale * self._starts.take(ids1) - self._mass2 * (ids2 < ids1)
-        past2 = points - self._scale * self._starts.take(ids2) - self._mass1 * (ids1 <= ids2)
-        plain = points - np.minimum(np.maximum(past1, 0), self._mass1) - np.minimum(np.maximum(past2, 0), self._mass2)
-        return self._id_at.take(plain // self._scale, mode="clip").astype(np.int64)
+        start1 = self._scale * self._starts[ids1.astype(np.int64)] + self._mass2 * (ids2 < ids1)
+        start2 = self._scale * self._starts[ids2.astype(np.int64)] + self._mass1 * (ids1 <= ids2)
+        plain = points - np.minimum(np.maximum(points, start1) - start1, self._mass1)
+        plain -= np.minimum(np.maximum(points, start2) - start2, self._mass2)
+        # Both numbers are far below 2 ** 53, so that the quotient of doubles rounds down to the exact one.
+        return self._id_at[(plain / self._scale).astype(np.int64)].astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
-        outcomes = 4 * self._situations + self._order1.learn(ids) + 2 * self._order2.learn(ids)
-        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(self._outcomes.shape)
-        np.add.at(self._counts, ids, 1)
+        narrow = ids.astype(np.int32)
+        right1, right2 = self._order1.learn(narrow), self._order2.learn(narrow)
         self._second_last, self._last = self._last, ids
         self._steps += 1
-        # Order 0 is derived again whenever the evidence for it has doubled.
-        if self._steps & (self._steps - 1) == 0:
+        if self._steps <= _RECOUNT_STEPS[-1]:
+            np.add.at(self._counts, ids, 1)
+        if self._steps in _RECOUNT_STEPS:
             self._recount()
         if self._steps % _STEPS_PER_WEIGHING == 0:
+            outcomes = np.bincount(4 * self._situations + right1 + 2 * right2, minlength=self._outcomes.size)
+            self._outcomes += _STEPS_PER_WEIGHING * outcomes.reshape(self._outcomes.shape)
             self._reweigh()
 
 
@@ -129,10 +146,9 @@ def encode(ids: np.ndarray, id_limit: int) -> bytes:
     by_step = np.ascontiguousarray(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T)
     model = _Mixture(id_limit, lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE)
-    # A step gives at most one word. Words have room for carries, which are passed on at the end.
-    words = np.zeros(lanes * (steps + 2), np.uint64)
-    firsts = np.arange(lanes) * (steps + 2)
-    cursors = firsts.copy()
+    # A step gives a lane at most one word. Words have room for carries, which are passed on at the end.
+    words = np.zeros((steps + 2) * lanes, np.uint64)
+    cursors = np.arange(lanes)
     for row in by_step:
         step_ids = row.astype(np.int64)
         model.predict()
@@ -142,15 +158,15 @@ def encode(ids: np.ndarray, id_limit: int) -> bytes:
         start *= unit
         low += start
         span = unit * width
-        words[cursors[np.flatnonzero(low < start)] - 1] += np.uint64(1)
+        words[cursors[np.flatnonzero(low < start)] - lanes] += np.uint64(1)
         narrow = np.flatnonzero(span < _WORD)
         narrow_low, narrow_cursors = low[narrow], cursors[narrow]
         words[narrow_cursors] = narrow_low >> _WORD_BITS
-        cursors[narrow], low[narrow] = narrow_cursors + 1, narrow_low << _WORD_BITS
+        cursors[narrow], low[narrow] = narrow_cursors + lanes, narrow_low << _WORD_BITS
         span[narrow] <<= _WORD_BITS
-    words[cursors], words[cursors + 1] = low >> _WORD_BITS, low % _WORD
-    lengths = cursors + 2 - firsts
-    words = words.reshape(lanes, -1)[np.arange(steps + 2) < lengths[:, None]]
+    words[cursors], words[cursors + lanes] = low >> _WORD_BITS, low % _WORD
+    lengths = cursors // lanes + 2
+    words = words.reshape(-1, lanes)[: lengths.max()].T[np.arange(lengths.max()) < lengths[:, None]]
     while len(carrying := np.flatnonzero(words >= _WORD)):
         words[carrying] -= _WORD
         words[carrying - 1] += np.uint64(1)
@@ -169,7 +185,7 @@ def decode(coded: bytes, count: int, id_limit: int) -> np.ndarray:
     for row in by_step:
         model.predict()
         unit = span >> _PROBABILITY_BITS
-        row[:] = step_ids = model.locate((above_low // unit).view(np.int64))
+        row[:] = step_ids = model.locate((above_low // unit).astype(np.int32))
         start, width = model.interval(step_ids)
         model.learn(step_ids)
         above_low -= unit * start

@@ -66,7 +66,7 @@ def write_token_files(
             name = f"part-{TaskContext.get().partitionId():06d}.tok"
             yield _write_file(folder, name, chain([first], blocks), id_limit)
 
-    ordered = docs.select(document_id(), document_text()).repartitionByRange("doc_id")
+    ordered = docs.select(document_id(), "text").repartitionByRange("doc_id").select("doc_id", document_text())
     with Workspace(spark, "token-files") as work:
         blocks = work.store(ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write_part, _BLOCKS))
         return write_table(sum_before(blocks, [], ["file", "offset"], "n_tokens", "start"), folder / "index")

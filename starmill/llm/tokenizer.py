@@ -20,6 +20,8 @@ from starmill.llm.arrays import bounds_of, lists_of, raw_bytes
 DEFAULT_FILE = "byte_bpe_50k.json"
 _MEMO_BYTES = 24 << 20
 _WORDS_PER_STRING = 64
+# The split pattern leaves a blank followed by Latin letters in one piece, so it need not be run over such words.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _ID_LISTS = pa.list_(pa.uint32())
 
 # Unicode white space beyond ASCII.
@@ -49,7 +51,7 @@ class Encoder:
             self._id_bytes[number] = len(token.content.encode())
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer)}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -60,10 +62,16 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _without_pattern(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No text may be null."""
         if not self._by_word:
-            return self._encode_each(texts)
+            return _encode_each(self._tokenizer, texts)
         data, bounds = raw_bytes(texts)
         cuts = _word_cuts(data, bounds)
         distinct = _cut_at(data, cuts).dictionary_encode()
@@ -79,22 +87,30 @@ class Encoder:
         places = np.full(len(words) + 1, -1)
         places[found] = np.arange(len(found))
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(found) + np.arange(len(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
-        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, tokenizer in ((new[is_plain], self._without_pattern), (new[~is_plain], self._tokenizer)):
+            places[some] = len(self._known_words) + np.arange(len(some))
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(tokenizer, words.take(some))])
+            self._known_words = pa.concat_arrays([self._known_words, words.take(some)])
         return self._known_ids.take(places[:-1])
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Words cost less when strung together. Their ids are told apart again by the bytes that each id stands for."""
+    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+        """Words cost less when strung together. Their ids are told apart again by the bytes that each id stands for.
+
+        As long as no id spans two words, each word was merged just as it would be alone.
+        """
         data, bounds = raw_bytes(words)
         is_break = ~np.isin(bounds, _word_cuts(data, bounds[:0]), kind="table")
         is_break[::_WORDS_PER_STRING] = True
-        ids = self._encode_each(_cut_at(data, bounds[is_break])).flatten()
-        return lists_of(np.searchsorted(bounds_of(self._id_bytes.take(ids.to_numpy())), bounds), ids)
+        ids = _encode_each(tokenizer, _cut_at(data, bounds[is_break])).flatten()
+        id_bounds = bounds_of(self._id_bytes.take(ids.to_numpy()))
+        firsts = np.searchsorted(id_bounds, bounds)
+        return lists_of(firsts, ids) if (id_bounds[firsts] == bounds).all() else _encode_each(self._tokenizer, words)
+
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
 
 def _never_merges_across_words(definition: dict) -> bool:
@@ -110,7 +126,7 @@ def _never_merges_across_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and "merges" in model
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             any(map(token.get, ("lstrip", "rstrip", "single_word"))) or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", [])
