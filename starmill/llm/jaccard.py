@@ -80,7 +80,7 @@ def _linkable(witnesses: DataFrame, similarity: Similarity) -> DataFrame:
     known = witnesses.where("doc_id IS NOT NULL AND size > 0")
     owners = known.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = owners.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
-    evidence = private.selectExpr("doc_id", "1L AS private", "0L AS size").union(known.selectExpr("doc_id", "0", "size"))
+    evidence = known.selectExpr("doc_id", "size", "0L AS private").union(private.selectExpr("doc_id", "0L", "1L"))
     totals = evidence.groupBy("doc_id").agg(
         F.sum("private").alias("private"), F.max("size").alias("size"), F.count_if(F.col("size") > 0).alias("texts")
     )
@@ -126,33 +126,38 @@ def _grouped(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
 def _components(sets: DataFrame, copies: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """`node` and `root` for each document that is not the least of its component."""
 
-    def merged(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        return connected_components(known.union(work.store(_verified(work.store(pairs), sets, similarity))))
+    def merged(known: DataFrame, pairs: DataFrame, among: DataFrame) -> DataFrame:
+        return connected_components(known.union(work.store(_verified(work.store(pairs), among, similarity))))
 
     groups, members = _grouped(sets, work)
     # A cell is the members of one group that lie in one component, named by the least of them. At first nothing is
-    # known to be connected, and the first pass takes each group as a whole.
+    # known to be connected, so the first pass takes each group as a whole, and any of them may lead.
     postings = _postings(groups.withColumns({"cell": F.col("group"), "component": F.col("group")}), similarity)
-    within_groups = members.where("set_no != group").select("set_no", "group")
-    components = merged(copies, _leader_pairs(postings, postings, similarity, work).union(within_groups))
+    between_groups = _leader_pairs(postings.withColumn("in_minority", F.lit(True)), similarity, work)
+    components = merged(copies, between_groups.union(members.where("set_no != group").select("set_no", "group")), sets)
     pairs_before = float("inf")
     while True:
         cells, cell_members = _cells(members, components, work)
         postings, n_postings, n_pairs = _contested(_postings(cells.join(groups, "group"), similarity), work)
         if not n_pairs:
             return components
-        minority = postings.where("in_minority")
+        # Settled cells stay settled, so from here on the work follows what is still open.
+        postings = work.store(postings)
+        cell_members = work.store(cell_members.join(postings.select("cell").distinct(), "cell", "left_semi"))
+        sets = work.store(sets.join(cell_members, "set_no", "left_semi").select("set_no", "doc_id", "size", "shingles"))
         if n_pairs <= _PAIRS_PER_POSTING * n_postings or n_pairs > _WORTHWHILE_SHRINKAGE * pairs_before:
-            return merged(components, _expanded(work.store(_remaining_pairs(postings, similarity)), cell_members))
-        components, pairs_before = merged(components, _leader_pairs(postings, minority, similarity, work)), n_pairs
+            return merged(components, _expanded(work.store(_remaining_pairs(postings, similarity)), cell_members), sets)
+        components = merged(components, _leader_pairs(postings, similarity, work), sets)
+        members, pairs_before = cell_members, n_pairs
 
 
 def _cells(members: DataFrame, components: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The cells (`cell`, `group`, `component`) and their members (`cell`, `set_no`)."""
+    """The cells (`cell`, `group`, `component`) and the members with their `cell`."""
     placed = members.join(components, members["doc_id"] == components["node"], "left")
-    placed = work.store(placed.selectExpr("set_no", "struct(`group`, coalesce(root, doc_id) AS component) AS place"))
+    place = "struct(`group`, coalesce(root, doc_id) AS component) AS place"
+    placed = work.store(placed.selectExpr("group", "set_no", "doc_id", place))
     cells = work.store(placed.groupBy("place").agg(F.min("set_no").alias("cell"), F.count("*").alias("count")))
-    return cells.select("cell", "place.*"), join_counted(placed, cells, "place").select("cell", "set_no")
+    return cells.select("cell", "place.*"), join_counted(placed, cells, "place").drop("place", "count")
 
 
 def _postings(cells: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,24 +187,24 @@ def _may_link(similarity: Similarity) -> Column:
     return reachable & (F.col("component") != F.col("other.component"))
 
 
-def _leader_pairs(postings: DataFrame, contenders: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """Pair each cell with the leaders of its shingles: the contenders with the least share of rarer shingles."""
+def _leader_pairs(postings: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Pair each cell with the leaders of its shingles: in each minority, the cell that ranks it earliest."""
     leader = F.struct(F.expr("-rest / size").alias("rank"), "cell", "component", "size", "rest")
-    leaders = contenders.groupBy("shingle").agg(F.min(leader).alias("other"))
-    leaders = work.store(postings.groupBy("shingle").count().where("count > 1").join(leaders, "shingle"))
+    best = F.min(F.when(F.col("in_minority"), leader)).alias("other")
+    leaders = work.store(postings.groupBy("shingle").agg(best, F.count("*").alias("count")).where("count > 1"))
     pairs = join_counted(postings, leaders, "shingle").where(_may_link(similarity))
     return pairs.select("cell", F.col("other.cell").alias("other_cell")).distinct()
 
 
 def _remaining_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    others = postings.where("in_minority").select("shingle", F.struct("cell", "component", "size", "rest").alias("other"))
+    others = postings.where("in_minority").selectExpr("shingle", "struct(cell, component, size, rest) AS other")
     once = ~F.col("in_minority") | (F.col("cell") < F.col("other.cell"))
     pairs = postings.join(others, "shingle").where(once & _may_link(similarity))
     return pairs.selectExpr("least(cell, other.cell) AS cell", "greatest(cell, other.cell) AS other_cell").distinct()
 
 
 def _expanded(cell_pairs: DataFrame, cell_members: DataFrame) -> DataFrame:
-    other_members = cell_members.toDF("other_cell", "other_set_no")
+    other_members = cell_members.selectExpr("cell AS other_cell", "set_no AS other_set_no")
     return cell_pairs.join(cell_members, "cell").join(other_members, "other_cell").select("set_no", "other_set_no")
 
 
