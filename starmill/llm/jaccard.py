@@ -68,7 +68,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, whose id is the least of its component. Rows without an id stay."""
-    later = near_duplicate_classes(docs, similarity).where("component_id < doc_id")
+    # Stored by themselves, the ids have their true size, by which Spark decides whether the texts need a shuffle.
+    later = keep(near_duplicate_classes(docs, similarity).where("component_id < doc_id").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
