@@ -45,6 +45,10 @@ class Workspace:
         self._names[id(table)] = name
         return table
 
+    def new_folder(self) -> Folder:
+        """A place for files that are not tables."""
+        return self._folder / f"files-{next(self._numbers)}"
+
     def release(self, *tables: DataFrame) -> None:
         """Free the space of stored tables that nothing will read again."""
         for table in tables:

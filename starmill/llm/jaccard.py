@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from starmill.llm.frames import Workspace, digest, document_id, document_text, join_counted, keep
 from starmill.llm.shingles import low_shingles, shingle_sets
+from starmill.llm.skip_lists import SkipLists
 from starmill.operators.components import connected_components
 
 # Leader passes end when this many pairs per posting are left, or when a pass no longer removes a quarter of them.
 _PAIRS_PER_POSTING = 8
 _WORTHWHILE_SHRINKAGE = 0.75
+_TAKES_PART = "doc_id IS NOT NULL AND size > 0"
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         # Half as many again as the share of its shingles that a document may have to itself.
         witnesses = work.store(low_shingles(texts, similarity.words, 1.5 * max(100 - similarity.percent, 10) / 100))
         sizes = work.store(witnesses.select("doc_id", F.col("size").alias("n_shingles")))
-        linkable = work.store(_linkable(witnesses, similarity))
+        loners = SkipLists(work.new_folder())
+        loners.write(work.store(_loners(witnesses, similarity)))
         work.release(witnesses)
-        every_set = work.store(shingle_sets(texts.join(linkable, "doc_id", "left_semi"), similarity.words))
+        every_set = work.store(shingle_sets(texts, similarity.words, skip=loners).where(_TAKES_PART))
         sets, copies = _distinct_sets(every_set, work)
         components = _components(_with_prefixes(sets, similarity, work), copies, similarity, work)
         classes = sizes.join(components, sizes["doc_id"] == components["node"], "left")
@@ -73,19 +76,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
-def _linkable(witnesses: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids left once those are gone whose whole prefix is shingles that no other document has.
+def _loners(witnesses: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id` and `task` of the documents whose whole prefix is shingles that no other document has.
 
-    Only part of the hash range is counted. That can overlook such a document, but never remove another.
+    Only part of the hash range is counted. That can overlook such a document, but never names another.
     """
-    known = witnesses.where("doc_id IS NOT NULL AND size > 0")
+    known = witnesses.where(_TAKES_PART)
     owners = known.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = owners.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
-    evidence = known.selectExpr("doc_id", "size", "0L AS private").union(private.selectExpr("doc_id", "0L", "1L"))
-    totals = evidence.groupBy("doc_id").agg(
-        F.sum("private").alias("private"), F.max("size").alias("size"), F.count_if(F.col("size") > 0).alias("texts")
-    )
-    return totals.where((F.col("private") < similarity.prefix_length(F.col("size"))) | (F.col("texts") > 1))[["doc_id"]]
+    evidence = known.select("doc_id", "size", "task").unionByName(private.select("doc_id"), allowMissingColumns=True)
+    has_one_text = F.count("size") == 1
+    has_private_prefix = F.count_if(F.isnull("size")) >= similarity.prefix_length(F.max("size"))
+    is_loner = (has_one_text & has_private_prefix).alias("is_loner")
+    return evidence.groupBy("doc_id").agg(F.max("task").alias("task"), is_loner).where("is_loner").drop("is_loner")
 
 
 def _distinct_sets(every_set: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:

@@ -10,17 +10,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Words, bounds_of, lists_of, mix, slices, spread
+from starmill.llm.skip_lists import SkipLists
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+def shingle_sets(texts: DataFrame, width: int, skip: SkipLists) -> DataFrame:
     """`doc_id`, `size`, the 64-bit hashes of the distinct `shingles`, and a 128-bit `digest` of that set."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(skip.unlisted(batches)):
             hashes, bounds = hash_shingles(rows["text"], width)
             digests = [hashlib.sha256(hashes[start:end]).digest()[:16] for start, end in pairwise(bounds.tolist())]
             columns = [rows["doc_id"], np.diff(bounds), lists_of(bounds, hashes.view(np.int64)), digests]
@@ -30,7 +32,7 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def low_shingles(texts: DataFrame, width: int, share: float) -> DataFrame:
-    """`doc_id`, the whole set's `size`, and those `shingles` whose hashes lie in the lowest `share` of their range."""
+    """`doc_id`, the whole set's `size`, its `shingles` in the lowest `share` of the hashes, and the reading `task`."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +42,8 @@ def low_shingles(texts: DataFrame, width: int, share: float) -> DataFrame:
             columns = [rows["doc_id"], np.diff(bounds), lists_of(bounds_of(low)[bounds], hashes[low].view(np.int64))]
             yield pa.record_batch(columns, ["doc_id", "size", "shingles"])
 
-    return texts.mapInArrow(task, "doc_id long, size long, shingles array<long>")
+    low_sets = texts.mapInArrow(task, "doc_id long, size long, shingles array<long>")
+    return low_sets.withColumn("task", F.spark_partition_id())
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

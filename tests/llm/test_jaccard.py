@@ -6,6 +6,9 @@ import pytest
 
 from starmill.llm import jaccard, queries
 from starmill.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
+from starmill.llm.shingles import low_shingles, shingle_sets
+from starmill.llm.skip_lists import SkipLists
+from starmill.runtime import locate
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows
@@ -68,6 +71,24 @@ def test_large_groups_of_copies_are_never_expanded_into_all_pairs(spark, monkeyp
     assert sum(verified) < 10 * len(rows)
 
 
+def test_empty_texts_under_repeated_ids_link_nothing(spark):
+    rows = [(1, ""), (1, prose("a", 40)), (2, prose("a", 40)), (3, None), (3, prose("b", 40)), (4, prose("b", 40))]
+    found = near_duplicate_classes(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(found, [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3), (4, 3)])
+
+
+def test_skip_lists_need_no_shuffle_and_never_hide_an_unlisted_document(spark, tmp_path):
+    documents(spark, [(at, prose(at, 10)) for at in range(30)]).write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    skip = SkipLists(locate(spark, tmp_path / "lists"))
+    skip.write(low_shingles(texts, 5, 0.5).where("doc_id >= 10"))
+    sets = shingle_sets(texts, 5, skip)
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(sets.select("doc_id"), [*zip(range(10))])
+    dealt_otherwise = shingle_sets(texts.repartition(5, "text"), 5, skip)
+    assert {row.doc_id for row in dealt_otherwise.collect()} >= set(range(10))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, prose(2, 300))]], ids=["empty", "unrelated"])
 def test_nothing_to_link(spark, rows):
     assert_same_rows(near_duplicate_classes(documents(spark, rows)), brute_force.near_duplicate_classes(rows))
