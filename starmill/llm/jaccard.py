@@ -25,6 +25,7 @@ from starmill.operators.components import connected_components
 # Leader passes end when this many pairs per posting are left, or when a pass no longer removes a quarter of them.
 _PAIRS_PER_POSTING = 8
 _WORTHWHILE_SHRINKAGE = 0.75
+_POSTINGS_PER_TILE = 500
 _TAKES_PART = "doc_id IS NOT NULL AND size > 0"
 
 
@@ -45,6 +46,13 @@ class Similarity:
     def reached_by(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
+    def is_early(self, rest: Column, size: Column) -> Column:
+        """Whether the `rest` of a set suffices to link with one that is at least as large.
+
+        That holds for the smaller end of every link at its first common shingle, so two late ends never need to meet.
+        """
+        return self.reached_by(rest, size, size)
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles` and `component_id`, the least id that links lead to, its own included.
@@ -168,21 +176,25 @@ def _postings(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per cell and shingle of its prefix. `rest` counts the shingles of the set from that one on."""
     private = similarity.prefix_length(F.col("size")) - F.size("prefix")
     entries = cells.select("cell", "component", "size", private.alias("private"), F.posexplode("prefix"))
-    return entries.selectExpr("col AS shingle", "cell", "component", "size", "size - private - pos AS rest")
+    postings = entries.selectExpr("col AS shingle", "cell", "component", "size", "size - private - pos AS rest")
+    return postings.withColumn("early", similarity.is_early(F.col("rest"), F.col("size")))
 
 
 def _contested(postings: DataFrame, work: Workspace) -> tuple[DataFrame, int, float]:
-    """The postings of shingles that several components share, their number, and the pairs that they would give.
+    """The postings of shingles at which two components could link, their number, and the pairs they would give.
 
     `in_minority` marks those outside the shingle's largest component; every open pair has at least one such end.
+    `list_length` counts the postings of the shingle.
     """
     postings = work.store(postings)
-    shares = postings.groupBy("shingle", "component").count().groupBy("shingle")
-    lists = shares.agg(F.sum("count").alias("count"), F.max(F.struct("count", "component")).alias("largest"))
-    lists = work.store(lists.where("largest.count < count"))
-    n_postings, n_pairs = lists.selectExpr("sum(count)", "sum(double(count - largest.count) * count)").first()
-    in_minority = (F.col("component") != F.col("largest.component")).alias("in_minority")
-    return join_counted(postings, lists, "shingle").select(*postings.columns, in_minority), n_postings, n_pairs
+    shares = postings.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.count_if("early").alias("n_early"))
+    largest = F.max(F.struct("n", "component", "n_early")).alias("largest")
+    lists = shares.groupBy("shingle").agg(F.sum("n").alias("count"), F.sum("n_early").alias("n_early"), largest)
+    lists = work.store(lists.where("largest.n < count AND n_early > 0"))
+    pairs = "double(n_early - largest.n_early) * count + double(largest.n_early) * (count - largest.n)"
+    n_postings, n_pairs = lists.selectExpr("sum(count)", f"sum({pairs})").first()
+    added = ["component != largest.component AS in_minority", "count AS list_length"]
+    return join_counted(postings, lists, "shingle").selectExpr(*postings.columns, *added), n_postings, n_pairs
 
 
 def _may_link(similarity: Similarity) -> Column:
@@ -201,9 +213,20 @@ def _leader_pairs(postings: DataFrame, similarity: Similarity, work: Workspace)
 
 
 def _remaining_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    others = postings.where("in_minority").selectExpr("shingle", "struct(cell, component, size, rest) AS other")
-    once = ~F.col("in_minority") | (F.col("cell") < F.col("other.cell"))
-    pairs = postings.join(others, "shingle").where(once & _may_link(similarity))
+    """All pairs of cells that may link. Each has an early end and an end in the minority, which may be the same.
+
+    So an early posting of the minority meets its whole list, and one of the majority only the late minority.
+    A long list is cut into tiles, which different tasks take.
+    """
+    most_tiles = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.least(F.ceil(F.col("list_length") / _POSTINGS_PER_TILE), F.lit(most_tiles))
+    other = F.struct("cell", "component", "size", "rest").alias("other")
+    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    others = postings.where("early").select("shingle", F.col("in_minority").alias("meets_all"), each_tile, other)
+    met_by = F.expr("explode(if(in_minority AND NOT early, array(true, false), array(true)))")
+    listed = postings.withColumn("tile", F.pmod(F.hash("cell"), tiles)).withColumn("meets_all", met_by)
+    once = ~(F.col("in_minority") & F.col("early")) | (F.col("cell") < F.col("other.cell"))
+    pairs = listed.join(others, ["shingle", "meets_all", "tile"]).where(once & _may_link(similarity))
     return pairs.selectExpr("least(cell, other.cell) AS cell", "greatest(cell, other.cell) AS other_cell").distinct()
 
 

@@ -41,7 +41,8 @@ def test_thresholds_chains_and_odd_rows(spark):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 75), (2, 50), (5, 75), (1, 100)])
-def test_a_tangle_of_borderline_pairs_matches_brute_force(spark, width, percent):
+def test_a_tangle_of_borderline_pairs_matches_brute_force(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard, "_POSTINGS_PER_TILE", 4)
     chance, texts = random.Random(width), [prose(seed, 10 * width + 5).split() for seed in range(3)]
     while len(texts) < 250:
         words = list(chance.choice(texts))
@@ -71,6 +72,21 @@ def test_large_groups_of_copies_are_never_expanded_into_all_pairs(spark, monkeyp
     assert sum(verified) < 10 * len(rows)
 
 
+def test_texts_that_share_a_template_but_too_little_of_it_are_never_paired(spark, monkeypatch):
+    contested, open_pairs = jaccard._contested, []
+
+    def counted(*arguments):
+        postings, n_postings, n_pairs = contested(*arguments)
+        open_pairs.append(n_pairs or 0)
+        return postings, n_postings, n_pairs
+
+    monkeypatch.setattr(jaccard, "_contested", counted)
+    template = prose("template", 804)
+    rows = [(at, " ".join([template, *(f"own{at}x{word}" for word in range(150 + at))])) for at in range(100)]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), [(at, 950 + at, at) for at in range(100)])
+    assert open_pairs == [0]
+
+
 def test_empty_texts_under_repeated_ids_link_nothing(spark):
     rows = [(1, ""), (1, prose("a", 40)), (2, prose("a", 40)), (3, None), (3, prose("b", 40)), (4, prose("b", 40))]
     found = near_duplicate_classes(documents(spark, rows)).select("doc_id", "component_id")
