@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -59,6 +60,16 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     return (batch[rows] for batch in batches for rows in row_ranges(batch["text"], max_bytes))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task.
+
+    Spark keeps idle Python workers, which would otherwise hold their peak while the joins that follow fill the heap.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def strip_characters(words: pa.Array, clean: pa.Array, pattern: str) -> pa.Array:
     """Remove what `pattern` matches, without running it over the words already known to be `clean`."""
     marked = pc.invert(clean)

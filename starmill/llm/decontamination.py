@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Words, lists_of, mix, slices, strip_characters
+from starmill.llm.arrays import Words, lists_of, mix, release_memory, slices, strip_characters
 from starmill.llm.frames import Workspace, document_id, document_text, join_on, keep
 
 # The Bloom filter of test seeds never exceeds 32 MiB. A fuller one only lets more seeds on to the join.
@@ -146,6 +146,7 @@ def _seeds(docs: DataFrame, overlap: Overlap, spans: Sequence[int], choose: Call
                         "words": lists_of(np.arange(len(starts) + 1) * span, windows.ravel()),
                     }
                 )
+        release_memory()
 
     return docs.select(document_id(), _text_hash(), document_text()).mapInArrow(task, _SEEDS)
 

@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Words, bounds_of, lists_of, raw_bytes, row_ranges, slices, spread, strip_characters
+from starmill.llm.arrays import (
+    Words,
+    bounds_of,
+    lists_of,
+    raw_bytes,
+    release_memory,
+    row_ranges,
+    slices,
+    spread,
+    strip_characters,
+)
 from starmill.llm.frames import document_id, document_text, share
 
 UNDETERMINED = "und"
@@ -82,6 +92,7 @@ def train(docs: DataFrame) -> LanguageModel:
         for number, row in counts.items():
             seen = np.flatnonzero(row[1:]) + 1
             yield pa.record_batch({"cell": number << _FEATURE_BITS | seen, "count": row[seen]})
+        release_memory()
 
     totals = labelled.mapInArrow(count_ngrams, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(labels), 1 << _FEATURE_BITS), np.float32)

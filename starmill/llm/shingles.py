@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Words, bounds_of, lists_of, mix, slices, spread
+from starmill.llm.arrays import Words, bounds_of, lists_of, mix, release_memory, slices, spread
 from starmill.llm.skip_lists import SkipLists
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -27,6 +27,7 @@ def shingle_sets(texts: DataFrame, width: int, skip: SkipLists) -> DataFrame:
             digests = [hashlib.sha256(hashes[start:end]).digest()[:16] for start, end in pairwise(bounds.tolist())]
             columns = [rows["doc_id"], np.diff(bounds), lists_of(bounds, hashes.view(np.int64)), digests]
             yield pa.record_batch(columns, ["doc_id", "size", "shingles", "digest"])
+        release_memory()
 
     return texts.mapInArrow(task, "doc_id long, size long, shingles array<long>, digest binary")
 
@@ -41,6 +42,7 @@ def low_shingles(texts: DataFrame, width: int, share: float) -> DataFrame:
             low = hashes <= highest
             columns = [rows["doc_id"], np.diff(bounds), lists_of(bounds_of(low)[bounds], hashes[low].view(np.int64))]
             yield pa.record_batch(columns, ["doc_id", "size", "shingles"])
+        release_memory()
 
     low_sets = texts.mapInArrow(task, "doc_id long, size long, shingles array<long>")
     return low_sets.withColumn("task", F.spark_partition_id())
