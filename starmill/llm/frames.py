@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -68,6 +69,14 @@ def write_table(rows: DataFrame, folder: Folder, mode: str = "error") -> DataFra
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def publish_table(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
+    """`write_table` to a draft that gets its `name` only when whole, so a stopped job leaves nothing under it."""
+    draft = f"draft-{uuid.uuid4().hex}"
+    write_table(rows, folder / draft)
+    folder.publish(draft, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder / name))
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
