@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import warc
-from starmill.llm.frames import Workspace, join_counted, keep, write_table
+from starmill.llm.frames import Workspace, join_counted, join_spread, keep, write_table
 from starmill.runtime import locate, small_table
 from starmill.storage import Folder
 
@@ -81,7 +81,7 @@ class ContentArchive:
     def records(self) -> DataFrame:
         """`header` and `payload` of every record, byte for byte. A lost or altered payload fails the job."""
         headers = self.table("headers")
-        with_payload = headers.where("address IS NOT NULL").join(self.table("payloads"), "address", "left")
+        with_payload = join_spread(headers.where("address IS NOT NULL"), self.table("payloads"), "address", "left")
         damaged = F.raise_error(F.concat(F.lit("the archive has lost or altered the payload "), F.hex("address")))
         sound = F.when(F.unhex(F.sha2("payload", 256)) == F.col("address"), F.col("payload")).otherwise(damaged)
         without = headers.where("address IS NULL").select("header", F.lit(b""))
@@ -116,7 +116,7 @@ def describe_pages(records: DataFrame) -> DataFrame:
     responses = described.where("record_type = 'response'")
     targets = responses.withColumnRenamed("page_id", "refers_to").drop("record_type").distinct()
     revisits = described.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
-    resolved = revisits.join(keep(targets), "response_id", "left")
+    resolved = join_spread(revisits, keep(targets), "response_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 

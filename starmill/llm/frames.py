@@ -130,8 +130,17 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner"
 
     The commonest keys are salted by the content of the rows, so a retried task sends each row the same way.
     """
+    return _join_salted(rows, table, key, how, counts=table)
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`join_counted` for a `table` without counts, at the cost of one more pass over the key of stored `rows`."""
+    return _join_salted(rows, table, key, how, counts=rows.groupBy(key).count())
+
+
+def _join_salted(rows: DataFrame, table: DataFrame, key: str, how: str, counts: DataFrame) -> DataFrame:
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    commonest = table.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count")).limit(_HOT_KEYS)
+    commonest = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count")).limit(_HOT_KEYS)
     hot = dict(commonest.select(F.xxhash64(key), "count").collect())
     if not hot:
         return rows.join(table, key, how)

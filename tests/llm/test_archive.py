@@ -75,6 +75,23 @@ def test_odd_pages_and_a_payload_that_most_pages_share(spark, tmp_path):
     assert rows_of(records.select(warc.field("WARC-Date")).distinct()) == [("2025-03-09T02:30:00Z",)]
 
 
+@pytest.mark.parametrize("n_bytes", [999, 1000], ids=["responses", "revisits"])
+def test_a_payload_that_a_third_of_the_pages_share_is_spread_over_tasks(spark, configure, tmp_path, n_bytes):
+    def largest_task(rows, column):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(column)).collect()]
+        assert sum(sizes) == 15_000
+        return max(sizes)
+
+    store, html = ContentArchive(spark, tmp_path), f"if(id % 3 = 0, repeat('x', {n_bytes}), string(id)) AS html"
+    store.add_pages(spark.range(15_000).selectExpr("id AS page_id", "'u' AS url", html), NOW)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.files.maxPartitionBytes": "1m"})
+    if n_bytes < archive.MIN_REVISIT_BYTES:
+        assert largest_task(store.records(), "payload") < 2500
+    else:
+        assert largest_task(describe_pages(store.records()), "payload_digest") < 2500
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).count() == 0
