@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.llm import language
@@ -9,7 +11,13 @@ from starmill.llm.decontamination import drop_contaminated
 from starmill.llm.frames import Workspace, keep
 from starmill.llm.jaccard import drop_near_duplicates
 from starmill.llm.mixing import mix_sources
-from starmill.llm.queries import MIX, read_table, tokenize_and_verify
+from starmill.llm.queries import END_ID, MIX, read_table, tokenize_and_verify
+from starmill.llm.token_files import write_token_files
+from starmill.llm.tokenizer import Encoder
+from starmill.runtime import locate
+from starmill.session import build_session
+from starmill.storage import Folder
+from starmill.tables.table import Table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +63,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.release(*stored)
             stored = [docs]
         return keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def prepare(spark: SparkSession, sf_dir: str, location: Folder | str, encoder: Encoder, end_id: int = END_ID) -> Folder:
+    """Like `run`, but each stage's result lasts, under its name in `location`. Returns the folder of token files.
+
+    A stopped run goes on after the last stage that it finished, so other input or settings need another `location`.
+    """
+    folder, docs = locate(spark, location), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        result = Table(spark, folder / name)
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
+    tokens = folder / STAGES[-1][0]
+    if not tokens.exists("index"):
+        write_token_files(docs, tokens, encoder, end_id)
+    return tokens
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the results go; give it again to go on after a stop")
+    parser.add_argument("--tokenizer", help="a tokenizers file; by default the byte-level BPE in TOKENIZER_DIR")
+    parser.add_argument("--end-id", type=int, default=END_ID, help="the id that follows each document")
+    options = parser.parse_args()
+    print(prepare(build_session(), options.data, options.output, Encoder(options.tokenizer), options.end_id))
+
+
+if __name__ == "__main__":
+    main()

@@ -2,8 +2,11 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starmill.llm.token_files import read_token_files
+from starmill.llm.tokenizer import Encoder
 from starmill.runtime import small_table
 from tests.llm.brute_force import token_index
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
@@ -58,3 +61,26 @@ def test_each_stage_removes_its_own_cases_and_a_run_with_lost_tasks_agrees(spark
 def test_a_corpus_without_text_gives_no_tokens(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_preparation_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise ConnectionError("this stop is made up for the test")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    write_corpus(spark, tmp_path, CLEAN)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), corpus_pipeline.STAGES[-1]])
+    arguments = (spark, str(tmp_path), tmp_path / "prepared", Encoder())
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.prepare(*arguments)
+    for _ in range(2):
+        read = read_token_files(spark, corpus_pipeline.prepare(*arguments))
+    assert calls == [0, 1, 1]
+    assert_same_rows(read.select("doc_id", "start", "n_tokens", F.crc32("ids")), token_index(CLEAN[2:]))
