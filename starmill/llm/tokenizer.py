@@ -16,18 +16,23 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmill.llm.arrays import bounds_of, lists_of, raw_bytes
+from starmill.llm.word_memo import WordMemo
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-_MEMO_BYTES = 24 << 20
+_MEMO_BYTES = 48 << 20
 _WORDS_PER_STRING = 64
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
 # The split pattern leaves a blank followed by Latin letters in one piece, so it need not be run over such words.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_PLAIN_WORD = f"^ {_LATIN_LETTER}+$"
 _ID_LISTS = pa.list_(pa.uint32())
 
 # Unicode white space beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _ENDS_WIDE_SPACE = np.zeros(1 << 16, bool)
 _ENDS_WIDE_SPACE[[int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]] = True
+_LATIN_LETTERS = re.findall(_LATIN_LETTER, "".join(map(chr, range(0x250))))
+_IS_LATIN_LETTER = np.zeros(1 << 16, bool)
+_IS_LATIN_LETTER[[int.from_bytes(letter.encode()) for letter in _LATIN_LETTERS]] = True
 
 
 class Encoder:
@@ -41,7 +46,6 @@ class Encoder:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE)
         self._definition = file.read_text(encoding="utf-8")
         self._by_word = _never_merges_across_words(json.loads(self._definition))
-        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
         self.version = f"{file.stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
         vocabulary = self._tokenizer.get_vocab()
         self.id_limit = max(vocabulary.values()) + 1
@@ -51,7 +55,11 @@ class Encoder:
             self._id_bytes[number] = len(token.content.encode())
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer)}
+        return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer | WordMemo)}
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(_MEMO_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -75,24 +83,15 @@ class Encoder:
         data, bounds = raw_bytes(texts)
         cuts = _word_cuts(data, bounds)
         distinct = _cut_at(data, cuts).dictionary_encode()
-        ids = self._recall(distinct.dictionary).take(distinct.indices)
+        ids = self._memo.recall(distinct.dictionary, self._encode_new).take(distinct.indices)
         return lists_of(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values)
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, through a memo that forgets its newer, and so rarer, half when it is full."""
-        while self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            older = np.arange(len(self._known_words) // 2)
-            self._known_words, self._known_ids = self._known_words.take(older), self._known_ids.take(older)
-        found = pc.index_in(self._known_words, value_set=words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[found] = np.arange(len(found))
-        new = np.flatnonzero(places[:-1] < 0)
-        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        for some, tokenizer in ((new[is_plain], self._without_pattern), (new[~is_plain], self._tokenizer)):
-            places[some] = len(self._known_words) + np.arange(len(some))
-            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(tokenizer, words.take(some))])
-            self._known_words = pa.concat_arrays([self._known_words, words.take(some)])
-        return self._known_ids.take(places[:-1])
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._encode_words(self._without_pattern, words.filter(is_plain))
+        others = self._encode_words(self._tokenizer, words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
         """Words cost less when strung together. Their ids are told apart again by the bytes that each id stands for.
@@ -127,21 +126,26 @@ def _never_merges_across_words(definition: dict) -> bool:
         and "merges" in model
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            any(map(token.get, ("lstrip", "rstrip", "single_word"))) or re.search(r"[\s.,]", token["content"])
-            for token in definition.get("added_tokens", [])
-        )
+        and all(map(_is_found_within_words, definition.get("added_tokens", [])))
     )
 
 
+def _is_found_within_words(token: dict) -> bool:
+    """Whether an added token ignores its neighbours, is never cut, and cannot hide in a plain word."""
+    cut_or_plain = re.search(rf"\s|{_LATIN_LETTER}[!-/:;?]|^{_LATIN_LETTER}+$", token["content"])
+    return not cut_or_plain and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+
+
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The `bounds`, each blank or line feed after anything but white space, and each `.` or `,` after a to z."""
+    """The `bounds`, each blank or line feed after anything but white space, and punctuation after a Latin letter."""
     before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide] = ~_ENDS_WIDE_SPACE[data[after_wide - 2].astype(np.int64) << 8 | data[after_wide - 1]]
-    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before - ord("a") < 26)
+    marks = np.flatnonzero((after - ord("!") <= ord("/") - ord("!")) | (after - ord(":") < 2) | (after == ord("?"))) + 1
+    last = data[marks - 1].astype(np.int64)
+    is_cut[marks] = _IS_LATIN_LETTER[np.where(last < 0x80, last, data[marks - 2].astype(np.int64) << 8 | last)]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 

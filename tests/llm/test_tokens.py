@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starmill.llm import queries, range_coder, token_counts, tokenizer
 from starmill.llm.token_counts import TokenRollup, UnbalancedBatchError, deletes, inserts, revisions
@@ -34,6 +35,27 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [*map(brute_force.token_ids, texts)]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("aZsrlÑɏ×÷ǅя一1 \n!\"#'*,-./:;<?", max_size=30), max_size=4))
+def test_cutting_before_punctuation_changes_no_id(encoder, texts):
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [*map(brute_force.token_ids, texts)]
+
+
+def test_words_that_differ_only_in_their_tail_are_not_confused(encoder):
+    texts = [stem * length + tail for stem in "x\x00" for length in range(30) for tail in ("", "y", "é", "\x00")]
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_pylist() == [*map(brute_force.token_ids, texts)]
+
+
+@pytest.mark.parametrize("token", ["MASK", "<a-b>", "<b>"])
+def test_added_tokens_are_found_wherever_they_stand(tmp_path, token):
+    extended, text = Tokenizer.from_str(brute_force.tokenizer().to_str()), f"one {token} two{token}three."
+    extended.add_tokens([token])
+    extended.save(str(tmp_path / "extended.json"))
+    found = tokenizer.Encoder(tmp_path / "extended.json").encode(pa.array([text])).to_pylist()
+    assert found == [extended.encode(text, add_special_tokens=False).ids]
+
+
 def test_a_full_memo_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 500)
     encoder = tokenizer.Encoder()
