@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Words, lists_of, mix, release_memory, slices, strip_characters
-from starmill.llm.frames import Workspace, document_id, document_text, join_on, keep
+from starmill.llm.frames import Workspace, document_id, document_text, join_on, keep, map_texts
 
 # The Bloom filter of test seeds never exceeds 32 MiB. A fuller one only lets more seeds on to the join.
 _FILTER_BITS_PER_SEED = 64
@@ -148,7 +148,7 @@ def _seeds(docs: DataFrame, overlap: Overlap, spans: Sequence[int], choose: Call
                 )
         release_memory()
 
-    return docs.select(document_id(), _text_hash(), document_text()).mapInArrow(task, _SEEDS)
+    return map_texts(docs.select(document_id(), _text_hash(), document_text()), task, _SEEDS)
 
 
 def _bloom_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import count
@@ -19,6 +19,8 @@ from starmill.runtime import scratch_folder
 from starmill.storage import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 8 << 20
 # A key is spread over one task per this many rows. Only the commonest keys are, so that their list has a fixed
 # size; any other key then holds less than one row in `_HOT_KEYS` and is left to adaptive execution.
 _ROWS_PER_SALT = 500
@@ -87,6 +89,21 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python `TEXT_BATCH_BYTES` at a time, unless its owner has chosen a size.
+
+    A batch is held several times over outside the JVM's heap, where an executor has little room.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(TEXT_BATCH_BYTES))
+
+
+def map_texts(rows: DataFrame, task: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    send_small_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size along with its code, as executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(value))

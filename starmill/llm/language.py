@@ -28,7 +28,7 @@ from starmill.llm.arrays import (
     spread,
     strip_characters,
 )
-from starmill.llm.frames import document_id, document_text, share
+from starmill.llm.frames import document_id, document_text, map_texts, send_small_batches, share
 
 UNDETERMINED = "und"
 # A model takes 1 MiB per language, so this bounds what is collected and broadcast.
@@ -94,7 +94,7 @@ def train(docs: DataFrame) -> LanguageModel:
             yield pa.record_batch({"cell": number << _FEATURE_BITS | seen, "count": row[seen]})
         release_memory()
 
-    totals = labelled.mapInArrow(count_ngrams, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    totals = map_texts(labelled, count_ngrams, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(labels), 1 << _FEATURE_BITS), np.float32)
     counts.put(totals[0].to_numpy(), totals[1].to_numpy())
     learnt = np.flatnonzero(counts.any(axis=1))
@@ -111,6 +111,7 @@ def prediction(spark: SparkSession, model: LanguageModel, selection: Selection =
     is its share times its probability against the languages that were not selected. Of equally likely languages,
     the first by code point wins. Without a letter in the text or a language in the model, it is `und` and 0.
     """
+    send_small_batches(spark)
     shared = share(spark, model)
     slice_bytes = 8 * _SLICE_CELLS // max(len(model.languages), 2)
 

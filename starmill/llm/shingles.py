@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Words, bounds_of, lists_of, mix, release_memory, slices, spread
+from starmill.llm.frames import map_texts
 from starmill.llm.skip_lists import SkipLists
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -29,7 +30,7 @@ def shingle_sets(texts: DataFrame, width: int, skip: SkipLists) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "size", "shingles", "digest"])
         release_memory()
 
-    return texts.mapInArrow(task, "doc_id long, size long, shingles array<long>, digest binary")
+    return map_texts(texts, task, "doc_id long, size long, shingles array<long>, digest binary")
 
 
 def low_shingles(texts: DataFrame, width: int, share: float) -> DataFrame:
@@ -44,7 +45,7 @@ def low_shingles(texts: DataFrame, width: int, share: float) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "size", "shingles"])
         release_memory()
 
-    low_sets = texts.mapInArrow(task, "doc_id long, size long, shingles array<long>")
+    low_sets = map_texts(texts, task, "doc_id long, size long, shingles array<long>")
     return low_sets.withColumn("task", F.spark_partition_id())
 
 

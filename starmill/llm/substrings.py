@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import bounds_of, lists_of, raw_bytes, slices, spread
-from starmill.llm.frames import Workspace, digest, document_id, join_counted, join_on, keep
+from starmill.llm.frames import Workspace, digest, document_id, join_counted, join_on, keep, map_texts
 from starmill.llm.suffixes import anchored_runs, repeated_windows
 
 MIN_LENGTH = 200
@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
         spans = _repeats(texts, runs, min_length, choices, bucket_bytes, work)
         found = keep(join_counted(runs.select("digest", "doc_id").distinct(), spans, "digest").drop("count"))
     marked = join_on(texts, found, ["digest", "doc_id"], "left")
-    return marked.mapInArrow(_cut, f"doc_id long, n_bytes long, {_SPANS}, kept binary")
+    return map_texts(marked, _cut, f"doc_id long, n_bytes long, {_SPANS}, kept binary")
 
 
 def _repeats(texts: DataFrame, runs: DataFrame, length: int, choices: int, limit: int, work: Workspace) -> DataFrame:
@@ -117,7 +117,7 @@ def _runs(texts: DataFrame, length: int, choices: int) -> DataFrame:
             columns = [rows["digest"], rows["doc_id"], np.diff(bounds).astype(np.int32), lists]
             yield pa.record_batch(columns, ["digest", "doc_id", "n_bytes", "runs"])
 
-    return texts.mapInArrow(task, _RUNS)
+    return map_texts(texts, task, _RUNS)
 
 
 def _pieces(texts: DataFrame, length: int) -> DataFrame:
@@ -144,7 +144,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
                     }
                 )
 
-    return texts.mapInArrow(task, _PIECES)
+    return map_texts(texts, task, _PIECES)
 
 
 def _sorted_buckets(pieces: DataFrame, length: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import row_ranges
-from starmill.llm.frames import document_text, share, write_table
+from starmill.llm.frames import document_text, send_small_batches, share, write_table
 from starmill.llm.tokenizer import Encoder
 from starmill.runtime import locate, small_table
 from starmill.storage import Folder
@@ -28,6 +28,7 @@ class UnbalancedBatchError(ValueError):
 
 def token_count(spark: SparkSession, encoder: Encoder) -> Column:
     """The number of ids in the whole `text`; 0 for a null or empty one."""
+    send_small_batches(spark)
     shared = share(spark, encoder)
 
     @F.arrow_udf("long")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.llm import range_coder
 from starmill.llm.arrays import bounds_of, slices
-from starmill.llm.frames import Workspace, document_id, document_text, publish_table, share, sum_before
+from starmill.llm.frames import Workspace, document_id, document_text, map_texts, publish_table, share, sum_before
 from starmill.llm.tokenizer import Encoder
 from starmill.runtime import locate
 from starmill.storage import Folder
@@ -68,7 +68,7 @@ def write_token_files(
 
     ordered = docs.select(document_id(), "text").repartitionByRange("doc_id").select("doc_id", document_text())
     with Workspace(spark, "token-files") as work:
-        blocks = work.store(ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write_part, _BLOCKS))
+        blocks = work.store(map_texts(ordered.sortWithinPartitions("doc_id", "text"), write_part, _BLOCKS))
         return publish_table(sum_before(blocks, [], ["file", "offset"], "n_tokens", "start"), folder, "index")
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import publish_table
+from starmill.llm.frames import map_texts, publish_table
 from starmill.runtime import locate
 from starmill.storage import CHUNK_BYTES, GZIP_ERRORS, Folder
 
@@ -96,7 +96,7 @@ def write_warc(records: DataFrame, location: Folder | str, file_bytes: int = FIL
             yield pa.record_batch({"path": [path], "n_records": [n_records], "n_bytes": [n_bytes]})
 
     content = F.concat("header", F.coalesce("payload", F.lit(b"")), F.lit(RECORD_END)).alias("record")
-    files = records.select(content).mapInArrow(task, "path string, n_records long, n_bytes long")
+    files = map_texts(records.select(content), task, "path string, n_records long, n_bytes long")
     return publish_table(files, folder, "index")
 
 
