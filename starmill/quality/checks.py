@@ -6,13 +6,14 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmill.functions.names import column, quoted
-from starmill.operators.columns import union_by_name
+from starmill.runtime import run_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def repeated_values(rows: DataFrame, name: str) -> DataFrame:
 def run_checks(models: Mapping[str, DataFrame], declared: Mapping[str, ColumnTests]) -> list[CheckResult]:
     """Run every declared test, log the failing ones and the overall verdict, and return all results.
 
-    Each model is scanned once and all tests share one shuffle. A null test adds a row to it only for a null.
+    Each model is scanned once and its tests share one shuffle. A null test adds a row to it only for a null.
     """
     tests = [(model, name, kind) for model, own in declared.items() for name, kind in own.listed()]
     failures = _count_failures(models, tests) if tests else {}
@@ -74,15 +75,22 @@ def run_checks(models: Mapping[str, DataFrame], declared: Mapping[str, ColumnTes
 
 
 def _count_failures(models: Mapping[str, DataFrame], tests: Sequence[tuple[str, str, str]]) -> dict[int, int]:
-    """Failures by the test's place in `tests`. Each row offers its nulls and its supposedly unique values."""
+    """Failures by the test's place in `tests`. Each row offers its nulls and its supposedly unique values.
+
+    Every model is a job of its own. In a union, adaptive execution shares the cores out among the models, so the
+    largest ones get a few tasks, each of which sorts and counts several times as many rows in memory.
+    """
     probes = defaultdict(list)
     for place, (model, name, kind) in enumerate(tests):
         is_null = f"{quoted(name)} IS NULL"
         probe = f"NOT {is_null}, string({quoted(name)})" if kind == UNIQUE else f"{is_null}, string(NULL)"
         probes[model].append(f"{place}, {probe}")
-    offered = [
-        models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, suspect, value)").where("suspect")
-        for model, own in probes.items()
-    ]
-    counted = union_by_name(offered).groupBy("test", "value").count()
-    return dict(counted.groupBy("test").agg(F.expr("sum(if(value IS NULL, count, int(count > 1)))")).collect())
+
+    def count(model: str) -> list[Row]:
+        own = probes[model]
+        offered = models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, suspect, value)")
+        counted = offered.where("suspect").groupBy("test", "value").count()
+        return counted.groupBy("test").agg(F.expr("sum(if(value IS NULL, count, int(count > 1)))")).collect()
+
+    spark = models[next(iter(probes))].sparkSession
+    return dict(chain.from_iterable(run_concurrently(spark, count, probes)))
