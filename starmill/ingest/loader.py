@@ -38,6 +38,9 @@ _NAME_ORDER = ("name",)
 _FILE_IDENTITY = ["name", "stamp"]
 _HEADINGS, _FILES_TAKEN, _SPEC = "headings", "files_taken", "spec"
 
+# One task reads a regular file and sorts it to find each key's last record. A larger file is dealt out in between.
+_MOST_BYTES_SORTED_WHOLE = 128 << 20
+
 
 def raw_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     return warehouse.table(RAW_SCHEMA, spec.target)
@@ -140,7 +143,10 @@ def _merge(
     merge = partial(merge_into, table, partition=spec.partition, properties=notes, **options)
     with surfacing_bad_files():
         if spec.load_mode == "upsert":
-            winners = current_records(scan(carry=order), spec.keys, [SOURCE])
+            records = scan(carry=order)
+            if spec.regular and files.largest_bytes > _MOST_BYTES_SORTED_WHOLE:
+                records = records.hint("rebalance", SOURCE)
+            winners = current_records(records, spec.keys, [SOURCE])
             merge(load := winners.withColumn(ORIGIN, F.col(SOURCE)["name"]).drop(SOURCE))
             return load
         records = scan(carry=["load"]).withColumn(ORIGIN, F.col(SOURCE)["load"]).drop(SOURCE)

@@ -45,7 +45,8 @@ def scan_regular(
         decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
         path = F.regexp_replace(decoded, "^[a-z0-9]+:(//[^/]*)?", "")
         described = files.entries.select(F.concat(F.lit(f"{files.root.path}/"), "path").alias("file"), *carry)
-        records = records.join(described, path == described["file"])
+        # A row per file is sent to the records. Shuffling those by file would sort whole files in single tasks.
+        records = records.join(F.broadcast(described), path == described["file"])
     return records.select(F.struct(*carry, "record_no").alias(SOURCE), "values.*")
 
 
